@@ -1,0 +1 @@
+"""How flights affect each other: aircraft rotations, congestion and connections."""

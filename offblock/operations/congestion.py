@@ -1,0 +1,41 @@
+"""How crowded the timetable is around each departure."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from offblock.functions import measures, times
+from offblock.operators.joins import join_lookup
+
+
+def departure_congestion(flights: DataFrame, minutes: int = 30) -> DataFrame:
+    """Give each departure the number and mean taxi time of the others planned within ``minutes`` at its airport.
+
+    No two flights are ever paired. Departures are totalled per airport and minute, a sliding window adds up the
+    minutes around each, and a flight takes itself out of the total of its own minute.
+    """
+    departures = flights.where(measures.operated() & times.has_planned_departure()).select(
+        "record_id", "origin_airport", "taxi_out", times.planned_departure().alias("planned")
+    )
+    slots = departures.groupBy("origin_airport", "planned").agg(
+        F.count("*").alias("flights"), F.sum("taxi_out").alias("taxi_minutes"), F.count("taxi_out").alias("taxi_reports")
+    )
+
+    # The window runs per day, not per airport. A minute near midnight is lent to the day next to it.
+    day = times.MINUTES_PER_DAY
+    days = F.expr(f"explode(sequence(floor((planned - {minutes}) / {day}), floor((planned + {minutes}) / {day})))")
+    around = Window.partitionBy("origin_airport", "day").orderBy("planned").rangeBetween(-minutes, minutes)
+    nearby = (
+        slots.withColumn("day", days)
+        .withColumns({name: F.sum(name).over(around) for name in ("flights", "taxi_minutes", "taxi_reports")})
+        .where(f"day = floor(planned / {day})")
+        .drop("day")
+    )
+    return join_lookup(departures, nearby, ["origin_airport", "planned"], spread_by=["record_id"]).selectExpr(
+        "record_id",
+        "origin_airport",
+        "taxi_out",
+        "flights - 1 AS nearby_departures",
+        "try_divide(taxi_minutes - coalesce(taxi_out, 0), taxi_reports - int(taxi_out IS NOT NULL)) AS nearby_avg_taxi_out",
+    )

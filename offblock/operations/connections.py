@@ -1,0 +1,128 @@
+"""What delays and cancellations mean for a passenger's onward journey."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from offblock.functions import times
+from offblock.operators.ordering import with_previous
+from offblock.schemas import ROUTE
+
+# Time is cut into aligned blocks of these many minutes, largest first.
+_BLOCK_MINUTES = (16, 4, 1)
+# No flight can be planned to last longer than the calendar.
+_LONGEST_FLIGHT = 10_000 * 366 * times.MINUTES_PER_DAY
+
+
+def next_flight_after_cancellation(flights: DataFrame) -> DataFrame:
+    """Give each cancelled flight the next one that ran on its route, and the minutes between their planned times.
+
+    This as-of join is one backward sweep over each route, in which a cancelled flight takes the last operated
+    flight that the sweep has passed.
+    """
+    timeline = flights.where("cancelled IN (0, 1)").select(
+        "record_id", *ROUTE, "airline", "cancelled", times.planned_departure().alias("planned")
+    )
+    operated = F.when(F.expr("cancelled = 0 AND planned IS NOT NULL"), F.struct("record_id", "airline", "planned"))
+    # Flights without a time come first and so find nothing. Within a minute the cancelled come first as well.
+    backwards = [-F.col("planned"), -F.col("cancelled"), F.bitwise_not("record_id")]
+    return (
+        with_previous(timeline, operated, backwards, "next", ROUTE)
+        .where("cancelled = 1")
+        .selectExpr(
+            "record_id",
+            *ROUTE,
+            "next.record_id AS next_record_id",
+            "next.airline AS next_airline",
+            "next.planned - planned AS wait_minutes",
+        )
+    )
+
+
+def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 120) -> DataFrame:
+    """Count each airline's connections at each airport, and how many of them were missed.
+
+    A connection is an arrival and a departure planned ``shortest`` to ``longest`` minutes later. It is missed if
+    either is cancelled or the delays leave under ``shortest`` minutes between them.
+
+    Pairs grow with the square of the traffic, so they are counted without being listed. Each arrival's span of
+    departure minutes is tiled with about a dozen aligned blocks of time. Within a block, a running sum in order
+    of actual time tells how many of its departures left late enough for each arrival.
+    """
+    timed = flights.where(times.has_planned_departure()).select(
+        "airline",
+        *ROUTE,
+        "scheduled_time",
+        times.planned_departure().alias("planned"),
+        F.expr("IF(cancelled = 1, double('-inf'), coalesce(departure_delay, 0)) AS departure_delay"),
+        F.expr("IF(cancelled = 1, double('inf'), coalesce(arrival_delay, 0)) AS arrival_delay"),
+    )
+    departures = (
+        timed.groupBy("airline", F.col("origin_airport").alias("airport"), "planned", "departure_delay")
+        .count()
+        .selectExpr("*", f"explode(array{_BLOCK_MINUTES}) AS span")
+        .selectExpr(
+            "airline",
+            "airport",
+            "span",
+            "planned - pmod(planned, span) AS start",
+            "planned + departure_delay AS moment",
+            "count AS departing",
+            "0L AS arriving",
+        )
+    )
+    widest = _BLOCK_MINUTES[0]
+    arrivals = (
+        timed.where(f"abs(scheduled_time) < {_LONGEST_FLIGHT}")
+        .groupBy(
+            "airline",
+            F.col("destination_airport").alias("airport"),
+            F.expr(f"planned + ceil(scheduled_time) + {shortest} AS first_minute"),
+            F.expr("int(scheduled_time = floor(scheduled_time)) AS whole"),
+            F.expr(f"planned + scheduled_time + arrival_delay + {shortest} AS moment"),
+        )
+        .count()
+        .selectExpr("*", f"inline({_tilings(longest - shortest)}[whole][int(pmod(first_minute, {widest}))])")
+        .selectExpr("airline", "airport", "span", "first_minute + shift AS start", "moment", "0L", "count")
+    )
+
+    block = Window.partitionBy("airline", "airport", "span", "start").orderBy(F.desc("moment"), "arriving")
+    offered = F.sum("departing").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    caught = F.sum("departing").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pairs = departures.union(arrivals).select(
+        "airline",
+        "airport",
+        (F.col("arriving") * offered).alias("connections"),
+        (F.col("arriving") * (offered - caught)).alias("missed"),
+    )
+    # A flight back to its origin with a negative planned duration was just counted as connecting with itself.
+    with_itself = timed.where(f"origin_airport = destination_airport AND -scheduled_time BETWEEN {shortest} AND {longest}")
+    corrections = with_itself.selectExpr(
+        "airline", "origin_airport", "-1L", f"IF(departure_delay - scheduled_time - arrival_delay < {shortest}, -1L, 0L)"
+    )
+    return (
+        pairs.union(corrections)
+        .groupBy("airline", "airport")
+        .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+        .where("connections > 0")
+        .withColumn("missed_pct", F.expr("100D * missed / connections"))
+    )
+
+
+def _tilings(minutes: int) -> str:
+    """SQL for the blocks that tile a span, by whether it has one more minute and by where in a block it starts.
+
+    An arrival on a whole minute reaches both ends of its span, and so one departure minute more than others do.
+    """
+
+    def tiling(start: int, length: int) -> str:
+        blocks, shift = [], 0
+        while shift < length:
+            span = next(size for size in _BLOCK_MINUTES if (start + shift) % size == 0 and shift + size <= length)
+            blocks.append(f"struct({span} AS span, {shift} AS shift)")
+            shift += span
+        return f"array({', '.join(blocks)})"
+
+    by_start = (", ".join(tiling(start, minutes + extra) for start in range(_BLOCK_MINUTES[0])) for extra in (0, 1))
+    return "array({})".format(", ".join(f"array({tilings})" for tilings in by_start))

@@ -1,0 +1,33 @@
+"""The operational analyses, run with their default settings on the flights of a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offblock.operations import congestion, connections, rotations
+from offblock.sources.inputs import read_input
+
+
+def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each aircraft stays on the ground between two legs."""
+    return rotations.turnarounds(read_input(spark, data_dir, "flights"))
+
+
+def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the late arrivals that went on to delay their aircraft's later legs."""
+    return rotations.knock_on_delay_chains(read_input(spark, data_dir, "flights"))
+
+
+def departure_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each departure's taxi time beside the traffic planned in the hour around it."""
+    return congestion.departure_congestion(read_input(spark, data_dir, "flights"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each airline's connections of 30 to 120 minutes fail most often."""
+    return connections.missed_connections(read_input(spark, data_dir, "flights"))
+
+
+def next_flight_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long the passengers of each cancelled flight had to wait for another."""
+    return connections.next_flight_after_cancellation(read_input(spark, data_dir, "flights"))

@@ -1,0 +1,73 @@
+"""An aircraft's rotation: the legs it flew, in order of planned departure."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offblock.functions import measures, times
+from offblock.operators.ordering import with_previous
+from offblock.sources.scratch import materialize
+
+_AIRCRAFT = ["tail_number"]
+_IN_ORDER = ["planned", "record_id"]
+
+
+def turnarounds(flights: DataFrame) -> DataFrame:
+    """Pair each leg with the one before it, giving the planned and actual minutes on the ground between them.
+
+    ``same_airport`` is false where the aircraft left from somewhere other than where it landed.
+    """
+    leg = F.struct("record_id", "destination_airport", "planned", "scheduled_time", "arrival_delay")
+    planned_ground = "planned - previous.planned - previous.scheduled_time"
+    return (
+        with_previous(_legs(flights), leg, _IN_ORDER, "previous", _AIRCRAFT)
+        .where("previous IS NOT NULL")
+        .selectExpr(
+            "record_id",
+            "tail_number",
+            "origin_airport",
+            "previous.record_id AS prev_record_id",
+            "previous.destination_airport = origin_airport AS same_airport",
+            f"{planned_ground} AS planned_ground_minutes",
+            f"{planned_ground} + departure_delay - previous.arrival_delay AS actual_ground_minutes",
+        )
+    )
+
+
+def knock_on_delay_chains(flights: DataFrame) -> DataFrame:
+    """Attribute late-aircraft minutes to the leg that started them.
+
+    A leg inherits delay when it blames a late aircraft and the leg before it did arrive late at its origin. One
+    row describes each unbroken run of such legs together with its root, the leg before the run.
+    """
+    leg = F.struct("record_id", "airline", "origin_airport", "destination_airport", "arrival_delay")
+    inherits = "late_aircraft_delay > 0 AND previous.arrival_delay > 0 AND previous.destination_airport = origin_airport"
+    # Only legs that inherit delay or arrived late themselves can be part of a chain.
+    links = materialize(
+        with_previous(_legs(flights), F.struct("destination_airport", "arrival_delay"), _IN_ORDER, "previous", _AIRCRAFT)
+        .withColumn("inherits", F.expr(f"coalesce({inherits}, false)"))
+        .where("inherits OR arrival_delay > 0")
+        .select(*_AIRCRAFT, *_IN_ORDER, "inherits", "late_aircraft_delay", F.when(~F.col("inherits"), leg).alias("leg"))
+    )
+    return (
+        with_previous(links, F.col("leg"), _IN_ORDER, "root", _AIRCRAFT)
+        .where("inherits")
+        .groupBy(
+            F.col("root.record_id").alias("root_record_id"),
+            "tail_number",
+            F.col("root.airline").alias("airline"),
+            F.col("root.origin_airport").alias("origin_airport"),
+            F.col("root.arrival_delay").alias("root_arrival_delay"),
+        )
+        .agg(
+            F.count("*").alias("knock_on_legs"),
+            F.sum("late_aircraft_delay").alias("knock_on_minutes"),
+            F.max_by("record_id", F.struct(*_IN_ORDER)).alias("last_record_id"),
+        )
+    )
+
+
+def _legs(flights: DataFrame) -> DataFrame:
+    flown = measures.operated() & F.isnotnull("tail_number") & times.has_planned_departure()
+    return flights.where(flown).withColumn("planned", times.planned_departure())
