@@ -1,3 +1,10 @@
 """Flight operations analytics on Apache Spark: a layered lake, reports, models and streams."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little code that runs in Python tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,11 +13,9 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.forecasting import models as model_package
 from offblock.forecasting.models import arima, ets, theta
 from offblock.forecasting.models.fitting import Block
 
@@ -34,9 +32,6 @@ HORIZON = 9
 _SERIES_PER_BLOCK = 256
 _WIDTH_STEP = 12
 
-# The model code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(model_package)
-
 
 def select_models(
     series: DataFrame, models: Sequence[str] = tuple(MODELS), period: int = SEASON_LENGTH, horizon: int = HORIZON

@@ -65,6 +65,16 @@ def register_bronze(lake: Lake, data_dir: str) -> None:
         lake.bronze(name).register(input_path(data_dir, name), read_input(lake.spark, data_dir, name))
 
 
+def with_record_ids(flights: DataFrame) -> DataFrame:
+    """Give flights that came from CSV files a ``record_id`` that rises in load order, without shuffling them."""
+    if dict(flights.dtypes).get("record_id") == "bigint":
+        return flights
+    sizes = materialize(flights.groupBy("file_name").agg(F.max("line_no").alias("lines")))
+    starts = with_running_total(sizes, "lines", ["file_name"], "end").selectExpr("file_name", "end - lines AS _start")
+    placed = join_lookup(flights, starts, ["file_name"], spread_by=["line_no"])
+    return placed.withColumn("record_id", F.expr("_start + line_no")).drop("_start")
+
+
 def separate_records(csv: CsvFiles, dataset: Dataset = FLIGHTS) -> tuple[DataFrame, DataFrame]:
     """Parse files once and return their usable records, typed, and the others with their fault and line."""
     records = materialize(csv.parse(dataset).withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))

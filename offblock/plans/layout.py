@@ -12,7 +12,7 @@ from offblock.operators.joins import join_lookup
 from offblock.operators.ordering import nulls_last, with_position
 from offblock.schemas import ValidationError
 from offblock.sources import files
-from offblock.sources.lake import Table, Written, write_parquet
+from offblock.sources.lake import Table, write_parquet
 from offblock.sources.scratch import materialize
 
 BY_MONTH = ("year", "month")
@@ -20,13 +20,13 @@ DELIVERY_DAY = "delivery_day"
 TARGET_FILE_BYTES = 128 << 20
 
 
-def store_by_delivery_day(table: Table, flights: DataFrame) -> Written:
+def store_by_delivery_day(table: Table, flights: DataFrame) -> None:
     """Store flights as daily appends leave them: in separate files for each day of delivery."""
     delivered = flights.withColumn(DELIVERY_DAY, utc_day("received_at"))
-    return table.overwrite(delivered.hint("rebalance", DELIVERY_DAY), [DELIVERY_DAY])
+    table.overwrite(delivered.hint("rebalance", DELIVERY_DAY), [DELIVERY_DAY])
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written:
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite a flights table into partitions by flight month, with files of about the target size.
 
     A month gets as many files as its rows need, each written by a different task where the hashing allows. The
@@ -53,7 +53,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written
         if not differences.groupBy(*BY_MONTH).agg(F.sum("count").alias("gained")).where("gained <> 0").isEmpty():
             raise ValidationError(f"compaction changed the row counts of {table.name}; the old files stay in use")
 
-    return table.swap(rewritten, BY_MONTH, same_counts, maxRecordsPerFile=math.ceil(1.25 * rows_per_file))
+    table.swap(rewritten, BY_MONTH, same_counts, maxRecordsPerFile=math.ceil(1.25 * rows_per_file))
 
 
 def describe_months(table: Table) -> DataFrame:

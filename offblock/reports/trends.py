@@ -15,6 +15,11 @@ from offblock.functions.rounding import rounded_percent, rounded_quotient
 from offblock.schemas import ROUTE
 
 
+def flight_count(flights: DataFrame) -> DataFrame:
+    """One row with the number of flight records."""
+    return flights.agg(F.count("*").alias("total_flights"))
+
+
 def monthly_totals(flights_monthly: DataFrame, period: Sequence[str] = ("month",)) -> DataFrame:
     """Add the monthly silver table up over all airlines."""
     return flights_monthly.groupBy(*period).agg(F.sum("total_flights").alias("total_flights"))

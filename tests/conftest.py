@@ -8,6 +8,7 @@ import pytest
 from offblock.session import build_session, overridden
 from offblock.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from offblock.sources.lake import Lake
+from tests.awkward_data import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,13 @@ def tight_limits(spark):
     """Limits so low that small inputs take the routes meant for huge ones: no broadcasts, and hot groups split."""
     with overridden(spark, {BROADCAST_BYTES.key: 0, ROWS_PER_TASK.key: 25, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session", params=["a year of flights", "awkward rows"])
+def any_dir(request, data_root, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward rows" else str(data_root / "sf0.01")
