@@ -10,23 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from offblock.functions.sql_text import identifier
+from offblock.operators.tuning import planned_bytes
 from offblock.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import materialize_measured
 
-# The planner's size estimate counts compressed file bytes; rows in memory take about this many times as much.
-_COMPRESSION = 16
+# The planner's estimate counts compressed file bytes. It is trusted only this far below the limit.
+_COMPRESSION_MARGIN = 64
 # Keys outside the busiest thousand hold under a thousandth of the rows each, and are joined unsalted.
 _MOST_HOT_KEYS = 1000
 # A key that fills one task shows up about this often in the sample that looks for hot keys.
 _SAMPLED_PER_TASK = 100
+# A stream cannot be sampled ahead, so all of its keys are salted alike.
 _STREAM_SALTS = 16
 
 
-def planned_bytes(df: DataFrame) -> int:
-    """The planner's estimate of a result's size, from the size of the files it reads. Runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -39,24 +36,25 @@ def join_lookup(
     """
     on = list(on)
     limit = BROADCAST_BYTES.of(facts.sparkSession)
-    size = planned_bytes(lookup) * _COMPRESSION
+    size = planned_bytes(lookup) * _COMPRESSION_MARGIN
     if size > limit:
-        lookup = materialize(lookup)
-        size = lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0
+        lookup, measured = materialize_measured(lookup, size=F.sum(_row_bytes(lookup)))
+        size = measured["size"] or 0
     if size <= limit:
         return facts.join(F.broadcast(lookup), on, how)
 
     salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, on)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*map(identifier, spread_by)), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(df: DataFrame) -> Column:
+    """About what a row takes in memory: eight bytes per column and its header, plus its text and collections."""
     variable = [
         f"coalesce(octet_length(string({identifier(field.name)})), 0)"
         for field in df.schema
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
+        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
     ]
     return F.expr(" + ".join([f"{8 * (len(df.columns) + 2)}L", *variable]))
 

@@ -1,4 +1,4 @@
-"""Running numbers, running totals and previous values over groups of any size.
+"""Running numbers, running totals, ranks and previous values over groups of any size.
 
 A window function gives each group to one task. These operators first measure the groups. If one would overfill
 a task, the sort order is cut into slices of equal size, the window runs inside each slice, and a one-row summary
@@ -18,13 +18,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offblock.operators.joins import join_lookup
+from offblock.operators.tuning import computed_once, planned_bytes
 from offblock.settings import ROWS_PER_TASK
 
 Order = Sequence[Column | str]
 
-# Groups this small are not worth cutting, however many cores are idle.
+# Input of so few bytes is not worth measuring, and groups of so few rows are not worth cutting.
+_SMALLEST_MEASURED_BYTES = 16 << 10
 _SMALLEST_SLICE = 2000
-# Bounds the sampled keys and the carried summaries, and keeps part file numbers at five digits.
+# Bounds the cut points and the carried summaries, and keeps part file numbers at five digits.
 _MOST_SLICES = 50_000
 _MOST_SAMPLED = 1_000_000
 _SAMPLED_PER_SLICE = 200
@@ -33,10 +36,10 @@ _SAMPLED_PER_SLICE = 200
 class _Fold(NamedTuple):
     """How to compute a running value in one slice and continue it in the next."""
 
-    within: Callable[[WindowSpec], Column]
-    summarize: Callable[[Column], Column]
-    accumulate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    within_slice: Callable[[WindowSpec], Column]
+    summarize_slice: Column
+    accumulate_summaries: Callable[[Column], Column]
+    add_carried: Callable[[Column, Column], Column]
 
 
 def nulls_last(column: str) -> list[Column]:
@@ -58,7 +61,12 @@ def top_k_per_group(df: DataFrame, k: int, group_by: Sequence[str], order_by: Or
 
 def with_position(df: DataFrame, order_by: Order, name: str = "position", group_by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 without gaps. Without groups, the partitions and their rows come out in that order."""
-    fold = _Fold(lambda window: F.row_number().over(window).cast("bigint"), lambda _: F.count("*"), F.sum, _add)
+    fold = _Fold(
+        within_slice=lambda window: F.row_number().over(window).cast("bigint"),
+        summarize_slice=F.count("*"),
+        accumulate_summaries=F.sum,
+        add_carried=_plus,
+    )
     return _running(df, name, order_by, group_by, fold)
 
 
@@ -67,10 +75,10 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of the non-null column ``value`` up to and including each row."""
     fold = _Fold(
-        lambda window: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        lambda _: F.sum(value),
-        F.sum,
-        _add,
+        within_slice=lambda window: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summarize_slice=F.sum(value),
+        accumulate_summaries=F.sum,
+        add_carried=_plus,
     )
     return _running(df, name, order_by, group_by, fold)
 
@@ -78,15 +86,27 @@ def with_running_total(
 def with_previous(df: DataFrame, value: Column, order_by: Order, name: str, group_by: Sequence[str] = ()) -> DataFrame:
     """Add the last non-null ``value`` among the rows before each row: a lag, or the match of an as-of join."""
     fold = _Fold(
-        lambda window: _last_known(value).over(_earlier_rows(window)),
-        lambda key: F.max_by(value, F.when(value.isNotNull(), key)),
-        _last_known,
-        F.coalesce,
+        within_slice=lambda window: _last_known(value).over(_earlier_rows(window)),
+        summarize_slice=F.max_by(value, F.when(value.isNotNull(), F.struct(*order_by))),
+        accumulate_summaries=_last_known,
+        add_carried=F.coalesce,
     )
     return _running(df, name, order_by, group_by, fold)
 
 
-def _add(own: Column, carried: Column) -> Column:
+def with_rank(df: DataFrame, value: str, name: str = "rank", dense: bool = False) -> DataFrame:
+    """Rank rows from the greatest ``value`` down. Equal values share a rank, and a null has none."""
+    if _plan_slices(df, ())[1] == 1:
+        rank = (F.dense_rank() if dense else F.rank()).over(Window.orderBy(F.desc(value)))
+        return df.withColumn(name, F.when(F.isnotnull(value), rank.cast("bigint")))
+    places = F.lit(1).cast("bigint") if dense else F.count("*")
+    values = df.dropna(subset=[value]).groupBy(value).agg(places.alias("places"))
+    taken = with_running_total(values, "places", [-F.col(value)], "taken")
+    ranks = taken.select(value, F.expr("taken - places + 1").alias(name))
+    return join_lookup(df, ranks, [value], spread_by=df.columns).select(*df.columns, name)
+
+
+def _plus(own: Column, carried: Column) -> Column:
     return own + F.coalesce(carried, F.lit(0))
 
 
@@ -101,28 +121,31 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 def _running(df: DataFrame, name: str, order_by: Order, group_by: Sequence[str], fold: _Fold) -> DataFrame:
     rows, slices = _plan_slices(df, group_by)
     if slices == 1:
-        return df.withColumn(name, fold.within(Window.partitionBy(*group_by).orderBy(*order_by)))
+        return df.withColumn(name, fold.within_slice(Window.partitionBy(*group_by).orderBy(*order_by)))
 
     parts = [F.col(part) if isinstance(part, str) else part for part in (*group_by, *order_by)]
     key = F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
-    sliced = _with_slice(df, key, _cut_points(df, key, rows, slices), slices)
+    cuts = _cut_points(df, key, rows, slices)
+    sliced = _with_slice(df, key, cuts, slices)
     local = sliced.repartitionById(slices, "_slice").withColumn(
-        name, fold.within(Window.partitionBy(*group_by, "_slice").orderBy(*order_by))
+        name, fold.within_slice(Window.partitionBy(*group_by, "_slice").orderBy(*order_by))
     )
 
-    # Only the group that straddles a slice's start has anything to carry, so this has under _MOST_SLICES rows.
+    # Only the group that goes on past a slice's end has anything to carry, so there is at most one row per slice.
+    continuing = sliced
+    for index, column in enumerate(group_by):
+        continuing = continuing.where(F.get(cuts, "_slice")[f"k{index}"].eqNullSafe(F.col(column)))
+    so_far = Window.partitionBy(*group_by).orderBy("_slice")
     piece = F.struct("_slice", *group_by).alias("_piece")
-    earlier_slices = _earlier_rows(Window.partitionBy(*group_by).orderBy("_slice"))
     carried = (
-        sliced.groupBy("_slice", *group_by)
-        .agg(fold.summarize(key).alias("_summary"))
-        .select(piece, fold.accumulate(F.col("_summary")).over(earlier_slices).alias("_carried"))
-        .where("_carried IS NOT NULL")
+        continuing.groupBy((F.col("_slice") + 1).alias("_slice"), *group_by)
+        .agg(fold.summarize_slice.alias("_summary"))
+        .select(piece, fold.accumulate_summaries(F.col("_summary")).over(so_far).alias("_carried"))
     )
     return (
         local.select("*", piece)
         .join(F.broadcast(carried), "_piece", "left")
-        .withColumn(name, fold.combine(F.col(name), F.col("_carried")))
+        .withColumn(name, fold.add_carried(F.col(name), F.col("_carried")))
         .drop("_piece", "_slice", "_carried")
     )
 
@@ -130,26 +153,35 @@ def _running(df: DataFrame, name: str, order_by: Order, group_by: Sequence[str],
 def _plan_slices(df: DataFrame, group_by: Sequence[str]) -> tuple[int, int]:
     """Count the rows and choose the number of slices, which is 1 if no group exceeds a task's fair share."""
     spark = df.sparkSession
+    limit = ROWS_PER_TASK.of(spark)
+    # Rows that all differ take at least a byte each.
+    if (size := planned_bytes(df)) <= min(limit, _SMALLEST_MEASURED_BYTES):
+        return size, 1
     rows, largest = df.groupBy(*group_by).count().agg(F.sum("count"), F.max("count")).first()
     if not rows:
         return 0, 1
     fair_share = max(_SMALLEST_SLICE, math.ceil(rows / spark.sparkContext.defaultParallelism))
-    slice_rows = min(fair_share, ROWS_PER_TASK.of(spark))
+    slice_rows = min(fair_share, limit)
     return rows, 1 if largest <= slice_rows else min(_MOST_SLICES, math.ceil(rows / slice_rows))
 
 
 def _cut_points(df: DataFrame, key: Column, rows: int, slices: int) -> Column:
     """A sorted array of the keys at which slices begin, taken once from a sample of bounded size."""
     fraction = min(rows, _MOST_SAMPLED, slices * _SAMPLED_PER_SLICE) / rows
-    sample = df.select(key.alias("key")).sample(fraction, seed=0).selectExpr("sort_array(collect_list(key)) AS keys")
-    cuts = sample.selectExpr(f"transform(sequence(1L, {slices - 1}L), i -> get(keys, int(i * size(keys) div {slices})))")
-    return df.sparkSession.createDataFrame(cuts.toDF("cuts").toArrow()).scalar()
+    cuts = (
+        df.select(key.alias("key"))
+        .sample(fraction, seed=0)
+        .selectExpr("sort_array(collect_list(key)) AS keys")
+        .selectExpr(f"transform(sequence(1L, {slices - 1}L), i -> get(keys, int(i * size(keys) div {slices}))) AS cuts")
+    )
+    return df.sparkSession.createDataFrame(cuts.toArrow()).scalar()
 
 
 def _with_slice(df: DataFrame, key: Column, cuts: Column, slices: int) -> DataFrame:
     """Add ``_slice``, the number of cut points at or below a row's key, by binary search."""
-    df = df.withColumns({"_key": key, "_slice": F.lit(0)})
+    df = df.withColumns({"_key": key, "_passed": F.lit(0)})
     for bit in reversed(range((slices - 1).bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        df = df.withColumn("_slice", F.when(F.col("_key") >= F.get(cuts, further - 1), further).otherwise(df["_slice"]))
-    return df.drop("_key")
+        further = F.col("_passed") + (1 << bit)
+        reached = F.col("_key") >= F.get(cuts, further - 1)
+        df = df.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
+    return computed_once(df, "_slice", F.col("_passed")).drop("_key", "_passed")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,12 +21,20 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so wide rows run faster through many short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that go batch by batch repeat their plans, and need not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches per airport stay in a hash table instead of falling back to a sort after 128 keys.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Unlike the legacy default, this encoding has the statistics that let a filter on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates planning time for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 4
+
 
 def build_session(name: str = "offblock", config: Mapping[str, object] | None = None) -> SparkSession:
     """Return the running session, or start one with the recommended settings overlaid by ``config``."""
@@ -50,6 +59,6 @@ def overridden(spark: SparkSession, config: Mapping[str, object]) -> Iterator[No
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark work side by side, so that small jobs fill the cores a large one leaves idle."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

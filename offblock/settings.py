@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """An integer in the session's configuration."""
+
     key: str
     default: int
 

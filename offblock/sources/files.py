@@ -6,57 +6,60 @@ import json
 import uuid
 from typing import Any, NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder."""
+
     name: str
     size: int
-    modified: int
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system that holds a path, and the path in the form it takes."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the absolute form of a path, with its scheme."""
-    fs, hadoop_path = _open(spark, path)
+    fs, hadoop_path = locate(spark, path)
     return fs.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _open(spark, path)
+    fs, hadoop_path = locate(spark, path)
     return fs.exists(hadoop_path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    fs, hadoop_path = _open(spark, path)
+    fs, hadoop_path = locate(spark, path)
     fs.mkdirs(hadoop_path)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """Count the files and folders that match a glob pattern."""
-    fs, hadoop_path = _open(spark, pattern)
+    fs, hadoop_path = locate(spark, pattern)
     return len(fs.globStatus(hadoop_path) or ())
 
 
 def matches(spark: SparkSession, pattern: str) -> list[Entry]:
     """List the files and folders that match a glob pattern, in name order."""
-    fs, hadoop_path = _open(spark, pattern)
+    fs, hadoop_path = locate(spark, pattern)
     found = fs.globStatus(hadoop_path) or ()
-    return sorted(Entry(status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in found)
+    return sorted(Entry(status.getPath().getName(), status.getLen()) for status in found)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    fs, hadoop_path = _open(spark, path)
+    fs, hadoop_path = locate(spark, path)
     return fs.getContentSummary(hadoop_path).getLength()
 
 
 def read_state(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a JSON state file; one that was never written is empty."""
-    fs, hadoop_path = _open(spark, path)
+    fs, hadoop_path = locate(spark, path)
     if not fs.exists(hadoop_path):
         return {}
     stream = fs.open(hadoop_path)
@@ -68,7 +71,7 @@ def read_state(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def write_state(spark: SparkSession, path: str, state: dict[str, Any]) -> None:
     """Save a JSON state file through a rename, so that a stop leaves either the old state or the new one."""
-    fs, target = _open(spark, path)
+    fs, target = locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = fs.create(draft)
     try:

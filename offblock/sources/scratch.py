@@ -1,11 +1,23 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+Each result gets a folder with a random name. It is removed when the enclosing ``temporary_steps`` block ends or,
+outside such a block, when the application does. Nothing else is ever removed here.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
+from offblock.sources import files
+
+_steps_of_block: ContextVar[list[str] | None] = ContextVar("steps_of_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +43,32 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table can be read by column, and it tells the planner its true size.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "step")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_folder(spark, "step")
+    df.write.parquet(folder)
+    if (steps := _steps_of_block.get()) is not None:
+        steps.append(folder)
+    else:
+        file_system, path = files.locate(spark, folder)
+        file_system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the values of some aggregates over the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    return stored, observation.get
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` stores during a ``with`` block, for jobs that leave their result in a table."""
+    steps: list[str] = []
+    token = _steps_of_block.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_block.reset(token)
+        for folder in steps:
+            file_system, path = files.locate(spark, folder)
+            file_system.delete(path, True)
