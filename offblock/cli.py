@@ -18,7 +18,7 @@ from offblock.session import build_session
 from offblock.sources.csv_files import DataFolder
 from offblock.sources.inputs import SCHEMAS
 from offblock.sources.jdbc import Database
-from offblock.sources.lake import Lake, write_parquet
+from offblock.sources.lake import Lake
 from offblock.streaming.ingest import ingest_csv
 from offblock.study import questions, run_study
 
@@ -28,7 +28,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _QUERY_PACKAGES = (
-    "plans", "quality", "reports", "operations", "network", "regression", "forecasting", "learning", "streaming",
+    "plans",
+    "quality",
+    "reports",
+    "timetable",
+    "network",
+    "regression",
+    "forecasting",
+    "learning",
+    "streaming",
 )
 
 _OPTIONS = {
@@ -48,7 +56,7 @@ _OPTIONS = {
     "--max-flights": {"type": int, "help": "load only this many flights, the first in file order"},
     "--sample": {"type": float, "default": 1.0, "help": "share of flights for the regression (default: all)"},
     "--store-as": {"help": "table to replace with the result, such as gold.busy_days"},
-    "--output": {"help": "folder to replace with the result as Parquet; without it the first rows are printed"},
+    "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
     "statement": {"help": "Spark SQL, in which {bronze}, {silver} and {gold} stand for the databases"},
     "query": {"help": "a name from the output of 'offblock queries'"},
 }
@@ -111,13 +119,17 @@ def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database:
     return Database(spark, arguments.url, properties)
 
 
+def _bronze_flights(lake: Lake) -> DataFrame:
+    return bronze.with_record_ids(lake.bronze("flights").read())
+
+
 def _typed(spark: SparkSession, path: str, table: str = "flights") -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def _deliver(result: DataFrame, output: str | None, name: str = "") -> None:
     if output:
-        write_parquet(result, f"{output}/{name}")
+        result.write.parquet(f"{output}/{name}")
     else:
         print(name)
         result.show(truncate=40)
@@ -155,10 +167,10 @@ def _gold(spark: SparkSession, arguments: argparse.Namespace) -> None:
     gold.build_gold(_lake(spark, arguments), arguments.gold_table)
 
 
-@_command("lake", "--data-dir", "--root")
+@_command("lake", "--data-dir", "--root", "--gold-table")
 def _all_layers(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Build bronze, silver and gold from CSV files, resuming a stopped run."""
-    rebuild.rebuild_lake(_lake(spark, arguments), arguments.data_dir)
+    rebuild.rebuild_lake(_lake(spark, arguments), arguments.data_dir, arguments.gold_table)
 
 
 @_command("ingest", "--data-dir", "--root", "--every")
@@ -185,10 +197,31 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge corrections and withdrawals into the corrected flights, which start as a copy of bronze."""
     lake = _lake(spark, arguments)
     if not lake.bronze(corrections.CURRENT_FLIGHTS).exists():
-        corrections.store_current_flights(lake, bronze.with_record_ids(lake.bronze("flights").read()))
+        corrections.store_current_flights(lake, _bronze_flights(lake))
     corrections.merge_updates(lake, _typed(spark, arguments.updates, "flight_updates"))
 
 
+@_command("monthly", "--updates", "--root", "--output")
+def _monthly(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Correct the monthly silver table for all updates so far, and show how its counts moved."""
+    updates = _typed(spark, arguments.updates, "flight_updates")
+    _deliver(corrections.update_monthly(_lake(spark, arguments), updates), arguments.output)
+
+
+@_command("dedupe", "--root")
+def _dedupe(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the last delivered record of every bronze flight in a table of its own."""
+    lake = _lake(spark, arguments)
+    lake.bronze(corrections.LATEST_DELIVERIES).overwrite(corrections.latest_deliveries(_bronze_flights(lake)))
+
+
+@_command("export", "--root")
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store all bronze flights in timetable order as a gold table."""
+    lake = _lake(spark, arguments)
+    layout.export_timetable(_bronze_flights(lake), lake.gold(layout.TIMETABLE))
+
+
 @_command("compact", "--root", "--table", "--file-mb")
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite a bronze flights table into few large files per month."""
@@ -218,7 +251,7 @@ def _relational(spark: SparkSession, arguments: argparse.Namespace) -> None:
 @_command("questions", "--url", "--user", "--password-variable", "--output")
 def _questions(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Answer the standard questions from the flights in a relational database."""
-    flights = _database(spark, arguments).read("SELECT * FROM flights", split_on="flight_id")
+    flights = relational.read_flights(_database(spark, arguments))
     for name, result in questions(flights, row_id="flight_id"):
         _deliver(result, arguments.output, name)
 

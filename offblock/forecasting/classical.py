@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.forecasting.series import monthly_points
 from offblock.functions.times import month_number
 
+# Errors that differ by less than this are rounding noise.
 _NEGLIGIBLE = 1e-9
 
+# The simple forecasts in name order, each from a month with the point y for the month so many steps later.
+_BASELINES = {"drift": "y + step * slope", "mean": "mean", "naive": "y", "seasonal_naive": "year_before"}
+
 
 def baseline_backtest(history: DataFrame, steps: int = 3) -> DataFrame:
     """Score four simple forecasts from every month of every series, up to ``steps`` months ahead.
 
     All four are scored on the same cases: those where the target and the month a year before it have a point.
+    Of equally good forecasts the first by name ``is_best``.
     """
     so_far = _by_month().rangeBetween(Window.unboundedPreceding, 0)
     slope = F.try_divide(F.col("y") - F.first("y").over(so_far), F.col("t") - F.min("t").over(so_far))
-    targets = (
+    targets = [
         F.struct(F.lit(step).alias("step"), _point_at(step).alias("target"), _point_at(step - 12).alias("year_before"))
         for step in range(1, steps + 1)
-    )
-    forecasts = {"drift": "y + step * slope", "mean": "mean", "naive": "y", "seasonal_naive": "year_before"}
-    scores = (f"struct('{name}' AS model, avg(abs(target - ({value}))) AS mae)" for name, value in forecasts.items())
-    return (
+    ]
+    cases = (
         _points(history)
-        .select("unique_id", "y", F.avg("y").over(so_far).alias("mean"), slope.alias("slope"), F.array(*targets).alias("targets"))
+        .withColumns({"mean": F.avg("y").over(so_far), "slope": slope, "targets": F.array(*targets)})
         .selectExpr("*", "inline(targets)")
         .where("target IS NOT NULL AND year_before IS NOT NULL")
-        .groupBy("unique_id")
-        .agg(F.count("*").alias("cases"), F.expr(f"array({', '.join(scores)}) AS scores"))
-        .withColumn("scores", F.expr(f"transform(scores, s -> struct(s.model, IF(s.mae < {_NEGLIGIBLE}, 0, s.mae) AS mae))"))
-        .withColumn("best", F.expr(f"filter(scores, s -> s.mae <= array_min(scores.mae) + {_NEGLIGIBLE})[0].model"))
-        .selectExpr("*", "inline(scores)")
+    )
+    errors = {name: f"avg(abs(target - ({forecast})))" for name, forecast in _BASELINES.items()}
+    scores = (f"struct('{name}' AS model, IF({mae} < {_NEGLIGIBLE}, 0, {mae}) AS mae)" for name, mae in errors.items())
+    best = f"filter(scores, score -> score.mae <= array_min(scores.mae) + {_NEGLIGIBLE})[0].model"
+    return (
+        cases.groupBy("unique_id")
+        .agg(F.expr("count(*) AS cases"), F.expr(f"array({', '.join(scores)}) AS scores"))
+        .selectExpr("unique_id", "cases", "inline(scores)", f"{best} AS best")
         .selectExpr("unique_id", "model", "cases", "mae", "model = best AS is_best")
     )
 
@@ -41,7 +47,8 @@ def baseline_backtest(history: DataFrame, steps: int = 3) -> DataFrame:
 def seasonal_decomposition(history: DataFrame) -> DataFrame:
     """Split each series into a centred twelve-month ``trend``, a fixed yearly ``seasonal`` and a ``remainder``."""
     around = _by_month().rangeBetween(-6, 6)
-    trend = F.when(F.count("y").over(around) == 13, (F.sum("y").over(around) - (_point_at(-6) + _point_at(6)) / 2) / 12)
+    weighted_sum = F.sum("y").over(around) - (_point_at(-6) + _point_at(6)) / 2
+    trend = F.when(F.count("y").over(around) == 13, weighted_sum / 12)
     series, same_month = Window.partitionBy("unique_id"), Window.partitionBy("unique_id", F.month("ds"))
     # Each month of the year enters the series' average once, through its first row.
     once = F.when(F.col("t") == F.col("first_t"), F.col("effect"))
@@ -58,7 +65,7 @@ def _points(history: DataFrame) -> DataFrame:
     return monthly_points(history.where("y IS NOT NULL")).withColumn("t", month_number("ds"))
 
 
-def _by_month():
+def _by_month() -> WindowSpec:
     return Window.partitionBy("unique_id").orderBy("t")
 
 

@@ -34,35 +34,28 @@ class Forecasts:
         horizon: int = HORIZON,
         test_months: int = TEST_MONTHS,
     ) -> Forecasts:
-        """Fit every usable series of ``history`` and give each model its holdout ``mae`` and an ``is_best`` flag."""
+        """Fit every usable series of ``history`` and give each model its holdout ``mae`` and an ``is_best`` flag.
+
+        The fits are stored, so the views below can be taken in any number without fitting again.
+        """
         if test_months > horizon:
             raise ValueError("the horizon must cover the withheld months")
         series = materialize(train_test_split(history, test_months))
         usable = series.where("status = 'ok'")
-        errors = "transform(test, (actual, ahead) -> abs(actual - mean[ahead]))"
-        scored = (
-            select_models(usable, models, period, horizon)
-            .join(usable.selectExpr("unique_id", "last_trained", "test", "bigint(size(train)) AS points"), "unique_id")
-            .withColumn("mae", F.expr(f"try_divide(aggregate({errors}, 0D, (total, error) -> total + error), size(test))"))
-            .withColumn("is_best", F.row_number().over(Window.partitionBy("unique_id").orderBy("mae", "model")) == 1)
+        context = usable.selectExpr(
+            "unique_id", "last_trained", "test", "bigint(size(train)) AS points", "element_at(train, -1) AS last_point"
         )
-        return cls(series, scored, tuple(models))
+        errors = "transform(test, (actual, ahead) -> abs(actual - mean[ahead]))"
+        mae = F.expr(f"try_divide(aggregate({errors}, 0D, (total, error) -> total + error), size(test))")
+        is_best = F.row_number().over(Window.partitionBy("unique_id").orderBy("mae", "model")) == 1
+        selected = select_models(usable, models, period, horizon).join(context, "unique_id")
+        return cls(series, materialize(selected.withColumn("mae", mae).withColumn("is_best", is_best)), tuple(models))
 
     def steps(self, level: int = 90) -> DataFrame:
         """One row per fitted series, model and step, with its month, ``phase``, ``actual`` value and forecast."""
-        return forecast_steps(self.models, level).selectExpr(
-            "unique_id",
-            "model",
-            "step",
-            "add_months(last_trained, int(step)) AS ds",
-            "IF(step <= size(test), 'test', 'future') AS phase",
-            "get(test, int(step) - 1) AS actual",
-            "yhat",
-            f"lo_{level}",
-            f"hi_{level}",
-            "mae",
-            "is_best",
-        )
+        forecast = ("yhat", f"lo_{level}", f"hi_{level}")
+        dated = self._dated_steps(level)
+        return dated.select("unique_id", "model", "step", "ds", "phase", "actual", *forecast, "mae", "is_best")
 
     def side_by_side(self, level: int = 90) -> DataFrame:
         """One row per fitted series and step, with each model's forecast and bounds as columns, and the winner."""
@@ -72,9 +65,37 @@ class Forecasts:
             for name in self.names
             for value, suffix in suffixes.items()
         ]
-        winner = [F.expr("max(IF(is_best, model, NULL)) AS best_model"), F.min("mae").alias("best_mae")]
+        winner = [F.expr("max(IF(is_best, model, NULL)) AS best_model"), F.expr("min(mae) AS best_mae")]
         return self.steps(level).groupBy("unique_id", "step", "ds", "actual").agg(*columns, *winner)
 
+    def timeline(self, level: int = 90) -> DataFrame:
+        """Every month of each fitted series, ready to plot: its ``phase``, actual value and all forecasts."""
+        points = self.series.selectExpr("*", "posexplode(train) AS (place, actual)")
+        month = "add_months(last_trained, place + 1 - size(train))"
+        trained = points.selectExpr("unique_id", f"{month} AS ds", "'train' AS phase", "actual")
+        ahead = self.side_by_side(level).withColumn("phase", F.expr("IF(actual IS NULL, 'future', 'test')"))
+        return trained.unionByName(ahead.drop("step"), allowMissingColumns=True)
+
+    def accuracy(self, level: int = 90) -> DataFrame:
+        """How each model did on the withheld months of all series.
+
+        ``error_vs_naive`` is its total error over that of repeating the last training point, and ``coverage_pct``
+        the share of withheld points within its bounds, which should be near ``level``.
+        """
+        withheld = self._dated_steps(level).where("phase = 'test'")
+        return withheld.groupBy("model").agg(
+            F.expr("count_if(step = 1) AS series"),
+            F.expr("count_if(step = 1 AND is_best) AS wins"),
+            F.expr("avg(abs(actual - yhat)) AS mae"),
+            F.expr("try_divide(sum(abs(actual - yhat)), sum(abs(actual - last_point))) AS error_vs_naive"),
+            F.expr(f"100D * count_if(actual BETWEEN lo_{level} AND hi_{level}) / count(*) AS coverage_pct"),
+        )
+
+    def details(self) -> DataFrame:
+        """What each model's search settled on for each fitted series; ``parameters`` is a JSON object."""
+        choice = ("form", "seasonal", "to_json(parameters) AS parameters", "criterion", "score", "candidates")
+        return self.models.selectExpr("unique_id", "model", "points", *choice, "mae", "is_best")
+
     def with_unfitted(self, rows: DataFrame, **filled: object) -> DataFrame:
         """Give rows about fitted series a ``status``, and add one row for each series that could not be fitted."""
         unfitted = self.series.where("status <> 'ok'").select(
@@ -82,18 +103,10 @@ class Forecasts:
         )
         return unfitted.unionByName(rows.withColumn("status", F.lit("ok")), allowMissingColumns=True)
 
-    def details(self) -> DataFrame:
-        """What each model's search settled on for each fitted series; ``parameters`` is a JSON object."""
-        return self.models.selectExpr(
-            "unique_id",
-            "model",
-            "points",
-            "form",
-            "seasonal",
-            "to_json(parameters) AS parameters",
-            "criterion",
-            "score",
-            "candidates",
-            "mae",
-            "is_best",
+    def _dated_steps(self, level: int) -> DataFrame:
+        return forecast_steps(self.models, level).selectExpr(
+            "*",
+            "add_months(last_trained, int(step)) AS ds",
+            "IF(step <= size(test), 'test', 'future') AS phase",
+            "get(test, int(step) - 1) AS actual",
         )

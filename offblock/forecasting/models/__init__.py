@@ -1,5 +1,5 @@
 """The arithmetic that runs inside a task: fitting one model form to a block of series at once.
 
-Each family offers ``forms(y, period)``, the forms worth trying for a series, and ``fit(block, spec)``. Spreading
-the forms over the cluster and choosing between them is done with DataFrames in ``offblock.forecasting.search``.
+Each family has a ``Form``, a function ``forms`` that lists those worth trying for a series, and a function ``fit``.
+Spreading the forms over the cluster and choosing between them is done in ``offblock.forecasting.search``.
 """

@@ -1,110 +1,183 @@
-"""Seasonal ARIMA with differencing chosen by tests (Hyndman and Khandakar, 2008), fitted by exact likelihood."""
+"""Seasonal ARIMA with differencing chosen by tests (Hyndman and Khandakar, 2008), fitted by Gaussian likelihood."""
 
 from __future__ import annotations
 
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
-from offblock.forecasting.models.fitting import Block, Fitted, aicc, future, least_squares, moving_trend, phase_means
+from offblock.forecasting.models.fitting import (
+    Block,
+    Fitted,
+    Unknown,
+    Values,
+    geometric_mean,
+    is_flat,
+    minimize_squares,
+    moving_trend,
+    phase_means,
+)
 
 # The 5% critical value of the KPSS level test, and the seasonal strength from which a season is differenced.
-KPSS_CRITICAL = 0.463
-STRONG_SEASON = 0.64
-MAX_ORDER = 2
-MAX_TOTAL_ORDER = 3
+_KPSS_CRITICAL = 0.463
+_STRONG_SEASON = 0.64
 
+_ORDERS, _SEASONAL_ORDERS, _MOST_COEFFICIENTS = (0, 1, 2), (0, 1), 3
 
-def forms(y: np.ndarray, period: int) -> dict[str, list[int]]:
+# The four lag polynomials are searched through their partial autocorrelations, from these first guesses. Within
+# the edge every trial is stationary and invertible.
+_FIRST_GUESS = {"ar": 0.1, "ma": 0.2, "sar": 0.1, "sma": 0.5}
+_EDGE = 0.99
+
+
+class Form(NamedTuple):
+    """The orders of the four lag polynomials and of the differences, and whether those have a mean."""
+
+    ar: int = 0
+    differences: int = 0
+    ma: int = 0
+    sar: int = 0
+    seasonal_differences: int = 0
+    sma: int = 0
+    constant: bool = False
+
+    def __str__(self) -> str:
+        season = f"({self.sar},{self.seasonal_differences},{self.sma})" if self.seasonal else ""
+        constant = f" with {self.constant_name}" if self.constant else ""
+        return f"ARIMA({self.ar},{self.differences},{self.ma}){season}{constant}"
+
+    @property
+    def seasonal(self) -> bool:
+        return bool(self.sar or self.seasonal_differences or self.sma)
+
+    @property
+    def constant_name(self) -> str:
+        return "drift" if self.differences or self.seasonal_differences else "mean"
+
+
+def forms(y: np.ndarray, period: int) -> list[Form]:
     """Settle the differencing, then offer every small order with and, where it is allowed, without a constant."""
-    noise_floor, seasonal = 1e-9 * np.abs(y).max(), int(1 < period <= len(y) // 2)
-    big_d = int(seasonal and _seasonal_strength(y, period, noise_floor) > STRONG_SEASON)
-    w, d = y[period:] - y[:-period] if big_d else y, 0
-    while d + big_d < 2 and len(w) > 3 and np.ptp(w) > noise_floor and _kpss(w) > KPSS_CRITICAL:
-        w, d = np.diff(w), d + 1
-    offered = {}
-    orders = (range(MAX_ORDER + 1),) * 2 + (range(seasonal + 1),) * 2
-    for p, q, big_p, big_q, constant in product(*orders, (1, 0) if d + big_d < 2 else (0,)):
-        order, has_season = p + q + big_p + big_q, int(big_p + big_d + big_q > 0)
-        if order == 0 or (order <= MAX_TOTAL_ORDER and len(w) > order + constant + 3 + period * (big_p or big_q)):
-            name = f"ARIMA({p},{d},{q})" + f"({big_p},{big_d},{big_q})[{period}]" * has_season
-            name += (" with drift" if d + big_d else " with mean") * constant
-            offered[name] = [has_season, p, d, q, big_p, big_d, big_q, constant]
+    two_seasons = 1 < period <= len(y) // 2
+    seasonal_differences = int(two_seasons and _seasonal_strength(y, period) > _STRONG_SEASON)
+    rest, differences = y[period:] - y[:-period] if seasonal_differences else y, 0
+    most_differences = 2 - seasonal_differences
+    while differences < most_differences and len(rest) > 3 and not is_flat(rest, y) and _kpss(rest) > _KPSS_CRITICAL:
+        rest, differences = np.diff(rest), differences + 1
+
+    seasonal_orders = _SEASONAL_ORDERS if two_seasons else (0,)
+    constants = (True, False) if differences < most_differences else (False,)
+    offered = []
+    for ar, ma, sar, sma, constant in product(_ORDERS, _ORDERS, seasonal_orders, seasonal_orders, constants):
+        coefficients = ar + ma + sar + sma
+        points_needed = coefficients + constant + 4 + (period if sar or sma else 0)
+        if not coefficients or (coefficients <= _MOST_COEFFICIENTS and len(rest) >= points_needed):
+            offered.append(Form(ar, differences, ma, sar, seasonal_differences, sma, constant))
     return offered
 
 
-def fit(block: Block, spec: list[int]) -> Fitted:
-    """Search partial autocorrelations, which keeps every trial stationary and invertible."""
-    (_, p, d, q, big_p, big_d, big_q, constant), (y, n, scale, period, horizon) = spec, block
-    operator = np.eye(y.shape[1] + horizon)
-    w = np.pad(y, ((0, 0), (0, horizon)))
-    for lag in [period] * big_d + [1] * d:
-        w, n, operator = w[:, lag:] - w[:, :-lag], n - lag, operator[lag:] - operator[:-lag]
-    span, width = w.shape[1], w.shape[1] - horizon
-    seen = np.arange(span) < n[:, None]
-    angles = np.linspace(0, np.pi, 3 * period * (span // period + 2) + 1)
-    factors = {"ar": (p, 1, -1), "ma": (q, 1, 1), "sar": (big_p, period, -1), "sma": (big_q, period, 1)}
-
-    def process(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
-        """The mean, the autocovariances (from the spectrum) and the named coefficients."""
-        partials, spectrum, named = iter(np.moveaxis(values, -1, 0)), np.ones((*values.shape[:-1], len(angles))), {}
-        for name, (order, stride, power) in factors.items():
-            terms = [np.ones(values.shape[:-1])]
-            for _, partial in zip(range(order), partials):
-                terms = [a - partial * b for a, b in zip([*terms, 0], [0, *terms[::-1]])]
-            if order:
-                lagged = np.stack([sum(a * b for a, b in zip(terms, terms[k:])) * (1 + (k > 0)) for k in range(order + 1)], -1)
-                spectrum *= (lagged @ np.cos(np.outer(stride * np.arange(order + 1), angles))) ** power
-                named |= {f"{name}{k}": power * terms[k] for k in range(1, order + 1)}
-        return values[..., -1:] if constant else np.zeros((*values.shape[:-1], 1)), np.fft.irfft(spectrum), named
-
-    def residuals(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Standardized innovations by the Schur recursion, scaled so that their squares give the likelihood."""
-        mean, covariances, _ = process(values)
-        rest = np.moveaxis(w[rows, None, :width] - mean, -1, 0).copy()
-        forward = np.moveaxis(covariances[..., :width], -1, 0).copy()
-        backward, variances = forward.copy(), np.empty_like(forward)
-        for t in range(width):
-            variances[t] = forward[0]
-            rest[t + 1 :] -= forward[1:] * (rest[t] / forward[0])
-            forward, backward = forward[:-1], backward[1:]
-            reflection = backward[:1] / forward[:1]
-            forward, backward = forward - reflection * backward, backward - reflection * forward
-        known = seen[rows, None, :width]
-        rest, variances = np.moveaxis(rest, 0, -1).copy(), np.where(known, np.moveaxis(variances, 0, -1), 1).copy()
-        return known * rest / np.sqrt(variances) * np.exp(np.log(variances).sum(-1) / (2 * n[rows, None]))[..., None]
-
-    order = p + q + big_p + big_q
-    start = np.column_stack([np.tile([0.1] * p + [0.2] * q + [0.1] * big_p + [0.5] * big_q, (len(y), 1)), (w * seen).sum(-1) / n])
-    bounds = [(-0.99, 0.99)] * order + [(-np.inf, np.inf)] * constant
-    best, squares = least_squares(residuals, start[:, : len(bounds)], bounds)
-
-    # The Cholesky factor's rows for future steps give both their expectation and their exposure to future shocks.
-    mean, covariances, named = process(best[:, None])
-    factor = np.linalg.cholesky(covariances[:, 0, np.abs(np.arange(span) - np.arange(span)[:, None])] * (1 + 1e-10 * np.eye(span)))
-    shocks = np.linalg.solve(factor, (w - mean[:, 0])[..., None])[..., 0] * seen
-    ahead, integrate = future(factor, n, horizon), np.linalg.inv(operator[-horizon:, -horizon:])
-    # Beyond its last point w holds what the known values contribute to each future difference.
-    forecast = (integrate * (mean[:, 0] + (ahead * shocks[:, None]).sum(-1) - future(w, n, horizon))[:, None]).sum(-1)
-    noise = (shocks**2).sum(-1) / np.maximum(n - len(bounds), 1)
-    variance = noise[:, None] * ((integrate @ (ahead * ~seen[:, None])) ** 2).sum(-1)
+def fit(block: Block, form: Form) -> Fitted:
+    """Fit the differences as a stationary process, forecast them and sum them back."""
+    whole, differencing = block.extended(), np.eye(block.width + block.horizon)
+    for lag in [block.period] * form.seasonal_differences + [1] * form.differences:
+        whole = whole._replace(y=whole.y[:, lag:] - whole.y[:, :-lag], n=whole.n - lag)
+        differencing = differencing[lag:] - differencing[:-lag]
+    known = whole._replace(y=whole.y[:, : -block.horizon])
+
+    unknowns = {
+        f"{name}{lag}": Unknown(guess, -_EDGE, _EDGE)
+        for name, guess in _FIRST_GUESS.items()
+        for lag in range(1, getattr(form, name) + 1)
+    }
+    if form.constant:
+        unknowns["constant"] = Unknown((known.y * known.seen).sum(-1) / known.n)
+    values, squares = minimize_squares(known, unknowns, _residuals)
 
     # A root on the unit circle means the wrong differencing, except that a fixed season puts one in "sma".
-    on_edge = (np.abs(best[:, : order - big_q]) >= 0.99).any(-1)
-    parameters = {name: value[:, 0] for name, value in named.items()}
-    parameters |= {"drift" if d + big_d else "mean": scale * best[:, -1] / (period if big_d else 1)} if constant else {}
-    score = np.where(on_edge, np.inf, aicc(squares, n, scale, len(bounds)))
-    return Fitted(score, scale[:, None] * forecast, scale[:, None] * np.sqrt(variance), parameters)
+    score = known.aicc(squares, len(unknowns))
+    for name in values.keys() - {"sma1", "constant"}:
+        score[np.abs(values[name][:, 0]) >= _EDGE] = np.inf
+    summing = np.linalg.inv(differencing[-block.horizon :, -block.horizon :])
+    return Fitted(score, *_forecast(whole, values, summing), _parameters(block, values, form))
 
 
-def _kpss(w: np.ndarray) -> float:
-    deviations, lags = w - w.mean(), int(3 * np.sqrt(len(w)) / 13)
+def _kpss(y: np.ndarray) -> float:
+    deviations, lags = y - y.mean(), int(3 * np.sqrt(len(y)) / 13)
     lagged = sum(2 * (1 - k / (lags + 1)) * deviations[k:] @ deviations[:-k] for k in range(1, lags + 1))
-    return (np.cumsum(deviations) ** 2).sum() / (len(w) * (deviations @ deviations + lagged))
+    return (np.cumsum(deviations) ** 2).sum() / (len(y) * (deviations @ deviations + lagged))
 
 
-def _seasonal_strength(y: np.ndarray, period: int, noise_floor: float) -> float:
+def _seasonal_strength(y: np.ndarray, period: int) -> float:
     """The share of the detrended variance that a fixed season explains, allowing for the means it estimates."""
     detrended = y - moving_trend(y, period)
     remainder = detrended - np.resize(phase_means(detrended, period), len(y))
-    return 1 - remainder.var(ddof=period) / detrended.var(ddof=1) if np.ptp(detrended) > noise_floor else 0.0
+    return 0.0 if is_flat(detrended, y) else 1 - remainder.var(ddof=period) / detrended.var(ddof=1)
+
+
+def _polynomial(values: Values, name: str) -> list[np.ndarray | float]:
+    """A lag polynomial's terms, from lag 0, by the Durbin-Levinson recursion on its partial autocorrelations."""
+    terms = [1.0]
+    while (partial := values.get(f"{name}{len(terms)}")) is not None:
+        terms = [own - partial * mirrored for own, mirrored in zip([*terms, 0], [0, *reversed(terms)])]
+    return terms
+
+
+def _autocovariances(block: Block, values: Values, points: int) -> np.ndarray:
+    """The process's autocovariances for unit shocks, shaped (series, trial, lag), from its spectrum."""
+    angles = np.linspace(0, np.pi, 3 * block.period * ((points + block.horizon) // block.period + 2) + 1)
+    spectrum = np.ones((len(block.y), 1, len(angles)))
+    for name in _FIRST_GUESS:
+        terms = _polynomial(values, name)
+        if len(terms) > 1:
+            lags = np.arange(len(terms))
+            weights = np.stack([sum(a * b for a, b in zip(terms, terms[k:])) * (2 if k else 1) for k in lags], -1)
+            gain = weights @ np.cos(np.outer(lags * (block.period if name in ("sar", "sma") else 1), angles))
+            spectrum = spectrum / gain if name in ("ar", "sar") else spectrum * gain
+    return np.fft.irfft(spectrum)[..., : block.width]
+
+
+def _residuals(block: Block, values: Values) -> np.ndarray:
+    """Standardized one-step errors by the Schur recursion, scaled so that their squares give the likelihood."""
+    centred = block.y[:, None] - (values["constant"][..., None] if "constant" in values else 0)
+    both = np.broadcast_arrays(centred, _autocovariances(block, values, block.width))
+    errors, forward = (np.moveaxis(each, -1, 0).copy() for each in both)
+    backward, variances = forward.copy(), np.empty_like(forward)
+    for t in range(block.width):
+        variances[t] = forward[0]
+        errors[t + 1 :] -= forward[1:] * (errors[t] / forward[0])
+        forward, backward = forward[:-1], backward[1:]
+        reflection = backward[:1] / forward[:1]
+        forward, backward = forward - reflection * backward, backward - reflection * forward
+    errors, variances = (np.moveaxis(each, 0, -1).copy() for each in (errors, variances))
+    return np.where(block.seen[:, None], errors * np.sqrt(geometric_mean(variances, block) / variances), 0)
+
+
+def _forecast(whole: Block, values: Values, summing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and deviation of each future point. ``summing`` turns future differences back into points.
+
+    The future rows of the covariances' Cholesky factor give both the expectation, from the shocks so far, and the
+    exposure to those still to come.
+    """
+    time, constant = np.arange(whole.width), values.get("constant", 0.0)
+    covariances = _autocovariances(whole, values, whole.width - whole.horizon)[:, 0, np.abs(time - time[:, None])]
+    factor = np.linalg.cholesky(covariances * (1 + 1e-10 * np.eye(whole.width)))
+    shocks = np.linalg.solve(factor, (whole.y - constant)[..., None])[..., 0] * whole.seen
+    noise = (shocks**2).sum(-1) / np.maximum(whole.n - len(values), 1)
+
+    # Beyond its last point a differenced series holds what the known points contribute to each future difference.
+    exposure = whole.future(factor)
+    expected = constant + (exposure * shocks[:, None]).sum(-1) - whole.future(whole.y)
+    variance = noise[:, None] * ((summing @ (exposure * ~whole.seen[:, None])) ** 2).sum(-1)
+    return (summing * expected[:, None]).sum(-1), np.sqrt(variance)
+
+
+def _parameters(block: Block, values: Values, form: Form) -> dict[str, np.ndarray]:
+    """The coefficients with their customary signs, and the constant in the series' own units per step."""
+    parameters = {}
+    for name in _FIRST_GUESS:
+        for lag, term in enumerate(_polynomial(values, name)[1:], 1):
+            parameters[f"{name}{lag}"] = -term[:, 0] if name in ("ar", "sar") else term[:, 0]
+    if form.constant:
+        steps = block.period if form.seasonal_differences else 1
+        parameters[form.constant_name] = block.scale * values["constant"][:, 0] / steps
+    return parameters

@@ -2,82 +2,120 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
-from offblock.forecasting.models.fitting import Block, Fitted, aicc, future, least_squares
+from offblock.forecasting.models.fitting import Block, Fitted, Unknown, Values, geometric_mean, minimize_squares
 
-_ANY = (-np.inf, np.inf)
+# The fewest points that each kind of trend is tried on. A season needs one period more.
+_FEWEST_POINTS = {"N": 7, "A": 9, "Ad": 10}
 
 
-def forms(y: np.ndarray, period: int) -> dict[str, list[int]]:
-    """Error, trend and season combinations that the series has enough points for; multiplicative ones need y > 0."""
-    kinds = 2 if y.min() > 0 else 1
-    seasons = 1 + kinds if 1 < period <= len(y) // 2 else 1
-    return {
-        f"ETS({'AM'[error]},{('N', 'A', 'Ad')[trend]},{'NAM'[season]})": [season, error, trend]
-        for error, trend, season in product(range(kinds), range(3), range(seasons))
-        if (error or season < 2) and (error + trend + season == 0 or len(y) > (6, 8, 9)[trend] + period * bool(season))
-    }
+class Form(NamedTuple):
+    """Each part is absent (N), additive (A), additive and damped (Ad) or multiplicative (M)."""
 
+    error: str = "A"
+    trend: str = "N"
+    season: str = "N"
 
-def fit(block: Block, spec: list[int]) -> Fitted:
+    def __str__(self) -> str:
+        return f"ETS({self.error},{self.trend},{self.season})"
+
+    @property
+    def seasonal(self) -> bool:
+        return self.season != "N"
+
+
+def forms(y: np.ndarray, period: int) -> list[Form]:
+    """The forms that the series has enough points for, the simplest first. Multiplicative ones need y > 0."""
+
+    def suits(form: Form) -> bool:
+        if form.seasonal and not 1 < period <= len(y) // 2:
+            return False
+        # Additive errors with a multiplicative season have no finite forecast variance.
+        stable = y.min() > 0 if form.error == "M" else form.season != "M"
+        return stable and len(y) >= _FEWEST_POINTS[form.trend] + period * form.seasonal
+
+    candidates = map(Form._make, product("AM", _FEWEST_POINTS, "NAM"))
+    return [form for form in candidates if form == Form() or suits(form)]
+
+
+def fit(block: Block, form: Form) -> Fitted:
     """Estimate smoothing weights and initial states together, by maximum likelihood."""
-    (season, relative, trend), (y, n, scale, period, horizon) = spec, block
-    width, m = y.shape[1], period if season else 1
-    y = np.pad(y, ((0, 0), (0, horizon)))
-    seen = np.arange(width + horizon) < n[:, None]
-
-    slope = (y[:, m : 2 * m].mean(-1) - y[:, :m].mean(-1)) / m if season else (y[:, 6] - y[:, 0]) / 6
-    slope *= bool(trend)
-    level = y[:, :m].mean(-1) - slope * (m + 1) / 2
-    free = {"alpha": (0.2, (1e-4, 0.9999)), "level": (level, _ANY)}
-    free |= {"beta": (0.1, (1e-4, 1)), "slope": (slope, _ANY)} if trend else {}
-    free |= {"phi": (0.95, (0.8, 0.98))} if trend == 2 else {}
-    free |= {"gamma": (0.05, (1e-4, 1))} if season else {}
-    for phase in range(m - 1):
-        offset = y[:, phase] - level - slope * (phase + 1)
-        free[f"season{phase}"] = (offset / y[:, :m].mean(-1) if season == 2 else offset, _ANY)
-
-    def named(values: np.ndarray) -> dict[str, np.ndarray]:
-        """Beta and gamma are searched as shares of their upper limits, alpha and 1 - alpha."""
-        p = {"beta": 0.0, "slope": 0.0, "phi": 1.0, "gamma": 0.0} | dict(zip(free, np.moveaxis(values, -1, 0).copy()))
-        return p | {"beta": p["beta"] * p["alpha"], "gamma": p["gamma"] * (1 - p["alpha"])}
-
-    def predictions(rows: np.ndarray, p: dict[str, np.ndarray], steps: int) -> np.ndarray:
-        offsets = [p[f"season{phase}"] for phase in range(m - 1)]
-        level, slope, states = p["level"], p["slope"], [each + (season == 2) for each in (*offsets, -sum(offsets))]
-        path = []
-        for t, (actual, known) in enumerate(zip(y[rows, :steps].T[..., None], seen[rows].T[..., None])):
-            slope, state = slope * p["phi"], states[t % m]
-            base = level + slope
-            path.append(base * state if season == 2 else base + state)
-            error = (actual - path[-1]) * known
-            for_level, for_season = (error / state, error / base) if season == 2 else (error, error)
-            level, slope = base + p["alpha"] * for_level, slope + p["beta"] * for_level
-            states[t % m] = state + p["gamma"] * for_season
-        return np.moveaxis(np.array(path), 0, -1).copy()
-
-    def residuals(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        path, known = predictions(rows, named(values), width), seen[rows, None, :width]
-        errors = (y[rows, None, :width] - path) * known
-        if not relative:
-            return errors
-        # Scaling relative errors by the predictions' geometric mean turns their likelihood into a sum of squares.
-        size = np.where(known, np.abs(path), 1)
-        return errors / size * np.exp(np.log(size).sum(-1) / n[rows, None])[..., None]
-
-    start = np.column_stack([np.broadcast_to(value, len(y)) for value, _ in free.values()])
-    best, squares = least_squares(residuals, start, [bounds for _, bounds in free.values()])
-    p = named(best[:, None])
-    path = predictions(np.arange(len(y)), p, width + horizon)[:, 0]
-    errors = np.where(seen, (y - path) / (path if relative else 1), 0)
-    noise = ((errors**2).sum(-1) / np.maximum(n - len(free), 1))[:, None]
+    unknowns = _unknowns(block, form)
+    values, squares = minimize_squares(block, unknowns, partial(_residuals, form=form))
+
+    whole, weights = block.extended(), _weights(values)
+    path = _predictions(whole, values, form)[:, 0]
+    mean, relative = block.future(path), form.error == "M"
+    errors = np.where(whole.seen, (whole.y - path) / (path if relative else 1), 0)
+    noise = (errors**2).sum(-1) / np.maximum(block.n - len(unknowns), 1)
 
     # An error j steps back still moves the forecast by impact[j - 1] times its size.
-    mean, lags = future(path, n, horizon), np.arange(1, horizon + 1)
-    impact = p["alpha"] + p["beta"] * np.cumsum(p["phi"] ** lags, -1) + p["gamma"] * (lags % m == 0)
-    variance = noise * (1 + np.cumsum(impact**2, -1) - impact**2) * (mean**2 if relative else 1)
-    weights = {name: p[name][:, 0] for name in ("alpha", "beta", "gamma", "phi") if name in free}
-    return Fitted(aicc(squares, n, scale, len(free)), scale[:, None] * mean, scale[:, None] * np.sqrt(variance), weights)
+    lags = np.arange(1, block.horizon + 1)
+    through_trend = weights["beta"] * np.cumsum(weights["phi"] ** lags, -1)
+    impact = weights["alpha"] + through_trend + weights["gamma"] * (lags % block.period == 0)
+    variance = noise[:, None] * (1 + np.cumsum(impact**2, -1) - impact**2) * (mean**2 if relative else 1)
+    parameters = {name: weight[:, 0] for name, weight in weights.items() if name in unknowns}
+    return Fitted(block.aicc(squares, len(unknowns)), mean, np.sqrt(variance), parameters)
+
+
+def _unknowns(block: Block, form: Form) -> dict[str, Unknown]:
+    """The form's parameters, with initial states guessed from the first points."""
+    y, cycle = block.y, block.period if form.seasonal else 1
+    first_mean, slope = y[:, :cycle].mean(-1), 0.0
+    if form.trend != "N":
+        slope = (y[:, cycle : 2 * cycle].mean(-1) - first_mean) / cycle if form.seasonal else (y[:, 6] - y[:, 0]) / 6
+    level = first_mean - slope * (cycle + 1) / 2
+
+    unknowns = {"alpha": Unknown(0.2, 1e-4, 0.9999), "level": Unknown(level)}
+    if form.trend != "N":
+        unknowns.update(beta=Unknown(0.1, 1e-4, 1), slope=Unknown(slope))
+    if form.trend == "Ad":
+        unknowns["phi"] = Unknown(0.95, 0.8, 0.98)
+    if form.seasonal:
+        unknowns["gamma"] = Unknown(0.05, 1e-4, 1)
+    # The seasonal offsets add up to 0, which determines the last of them.
+    for phase in range(cycle - 1):
+        offset = y[:, phase] - level - slope * (phase + 1)
+        unknowns[f"season{phase}"] = Unknown(offset / first_mean if form.season == "M" else offset)
+    return unknowns
+
+
+def _weights(values: Values) -> Values:
+    """The smoothing weights. Beta and gamma are searched as shares of their upper limits, alpha and 1 - alpha."""
+    alpha = values["alpha"]
+    beta, gamma = values.get("beta", 0.0) * alpha, values.get("gamma", 0.0) * (1 - alpha)
+    return {"alpha": alpha, "beta": beta, "gamma": gamma, "phi": values.get("phi", 1.0)}
+
+
+def _predictions(block: Block, values: Values, form: Form) -> np.ndarray:
+    """Predict each point from those before it. Beyond a series' end the states run on uncorrected."""
+    weights, multiplies = _weights(values), form.season == "M"
+    offsets = [value for name, value in values.items() if name.startswith("season")]
+    seasons = [offset + multiplies for offset in (*offsets, -sum(offsets))]
+    level, slope, path = values["level"], values.get("slope", 0.0), []
+    for t, (actual, seen) in enumerate(zip(block.y.T[..., None], block.seen.T[..., None])):
+        slope, season = slope * weights["phi"], seasons[t % len(seasons)]
+        trend = level + slope
+        path.append(trend * season if multiplies else trend + season)
+
+        error = (actual - path[-1]) * seen
+        trend_error, season_error = (error / season, error / trend) if multiplies else (error, error)
+        level = trend + weights["alpha"] * trend_error
+        slope = slope + weights["beta"] * trend_error
+        seasons[t % len(seasons)] = season + weights["gamma"] * season_error
+    return np.stack(path, axis=-1)
+
+
+def _residuals(block: Block, values: Values, form: Form) -> np.ndarray:
+    path, seen = _predictions(block, values, form), block.seen[:, None]
+    errors = (block.y[:, None] - path) * seen
+    if form.error == "A":
+        return errors
+    # Scaling relative errors by the predictions' geometric mean turns their likelihood into a sum of squares.
+    size = np.where(seen, np.abs(path), 1)
+    return errors / size * geometric_mean(size, block)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 # Series are scaled to a size near 1, so a variance below this is a perfect fit.
 PERFECT_FIT = 1e-16
-_PROBE = 1e-6
+
+_MOST_STEPS = 40
+_SETTLED_CHANGE = 1e-4
+_NUDGE = 1e-6
+
+# Parameter values by name, each shaped (series, trial), so that many trials are evaluated in one pass over time.
+Values = dict[str, np.ndarray]
 
 
 class Block(NamedTuple):
@@ -21,9 +27,44 @@ class Block(NamedTuple):
     period: int
     horizon: int
 
+    @classmethod
+    def of(cls, series: Sequence[np.ndarray], width: int, period: int, horizon: int) -> Block:
+        y = np.zeros((len(series), width))
+        for row, points in enumerate(series):
+            y[row, : len(points)] = points
+        # Dividing by a power of two loses no precision.
+        scale = np.ldexp(1.0, np.frexp(np.abs(y).max(axis=1))[1] - 1)
+        return cls(y / scale[:, None], np.array([len(points) for points in series]), scale, period, horizon)
+
+    @property
+    def width(self) -> int:
+        return self.y.shape[1]
+
+    @property
+    def seen(self) -> np.ndarray:
+        """Which entries of ``y`` are points rather than padding."""
+        return np.arange(self.width) < self.n[:, None]
+
+    def take(self, rows: np.ndarray) -> Block:
+        return self._replace(y=self.y[rows], n=self.n[rows], scale=self.scale[rows])
+
+    def extended(self) -> Block:
+        """The same series with room for their forecasts."""
+        return self._replace(y=np.pad(self.y, ((0, 0), (0, self.horizon))))
+
+    def future(self, path: np.ndarray) -> np.ndarray:
+        """Pick from each row of ``path`` the entries that follow that series' last point."""
+        return path[np.arange(len(self.n))[:, None], self.n[:, None] + np.arange(self.horizon)]
+
+    def aicc(self, squares: np.ndarray, parameters: int) -> np.ndarray:
+        """The corrected Akaike criterion of a Gaussian fit, counting its variance as one more parameter."""
+        n, k = self.n, parameters + 1
+        log_variance = np.log(np.maximum(squares / n, PERFECT_FIT)) + 2 * np.log(self.scale)
+        return n * (np.log(2 * np.pi) + log_variance + 1) + 2 * k * n / np.maximum(n - k - 1, 1)
+
 
 class Fitted(NamedTuple):
-    """Per series and in its own units: a score (lower is better), forecasts, their deviations and parameters."""
+    """Per series: a score (lower is better), scaled forecasts, their standard deviations and the parameters."""
 
     score: np.ndarray
     mean: np.ndarray
@@ -31,47 +72,61 @@ class Fitted(NamedTuple):
     parameters: dict[str, np.ndarray]
 
 
-def future(path: np.ndarray, n: np.ndarray, horizon: int) -> np.ndarray:
-    """Pick from each row the ``horizon`` entries that follow its own last point."""
-    return path[np.arange(len(n))[:, None], n[:, None] + np.arange(horizon)]
-
+class Unknown(NamedTuple):
+    """A parameter to estimate: its first guess, for all series or for each, and its bounds."""
 
-def aicc(squares: np.ndarray, n: np.ndarray, scale: np.ndarray, parameters: int) -> np.ndarray:
-    """The corrected Akaike criterion of a Gaussian fit, counting its variance as one more parameter."""
-    k, log_variance = parameters + 1, np.log(np.maximum(squares / n, PERFECT_FIT)) + 2 * np.log(scale)
-    return n * (np.log(2 * np.pi) + log_variance + 1) + 2 * k * n / np.maximum(n - k - 1, 1)
+    start: float | np.ndarray
+    low: float = -np.inf
+    high: float = np.inf
 
 
-def least_squares(
-    residuals: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, bounds: list[tuple], steps: int = 40
-) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize every series' squared residuals within bounds by Levenberg-Marquardt; return parameters and sums.
+def minimize_squares(
+    block: Block, unknowns: dict[str, Unknown], residuals: Callable[[Block, Values], np.ndarray]
+) -> tuple[Values, np.ndarray]:
+    """Minimize each series' squared residuals by Levenberg-Marquardt, and return its best values and their sum.
 
-    ``residuals(rows, parameters)`` maps parameters shaped (series, trial, parameter) to (series, trial, time).
+    ``residuals`` returns an array shaped (series, trial, time). A series leaves the search once it has settled.
     """
-    (count, size), (lower, upper) = start.shape, np.array(bounds, float).reshape(-1, 2).T
-    best, trial, rows = start.copy(), start, np.arange(count)
+    count, size = len(block.y), len(unknowns)
+    low, high = np.array([each.low for each in unknowns.values()]), np.array([each.high for each in unknowns.values()])
+    best = np.empty((count, size))
+    for column, unknown in enumerate(unknowns.values()):
+        best[:, column] = unknown.start
+
+    def named(points: np.ndarray) -> Values:
+        return {name: points[..., column].copy() for column, name in enumerate(unknowns)}
+
+    rows, trial = np.arange(count), best.copy()
     squares, damping = np.full(count, np.inf), np.full(count, 0.3)
     curvature, slope = np.zeros((count, size, size)), np.zeros((count, size))
-    for _ in range(steps if size else 1):
-        probed = residuals(rows, trial[:, None] + _PROBE * np.eye(size + 1, size, -1))
-        jacobian, tried = (probed[:, 1:] - probed[:, :1]) / _PROBE, (probed[:, 0] ** 2).sum(-1)
+    for _ in range(_MOST_STEPS if size else 1):
+        # The first evaluation is the trial itself, and each further one nudges one parameter for its derivative.
+        probed = residuals(block.take(rows), named(trial[:, None] + _NUDGE * np.eye(size + 1, size, -1)))
+        jacobian, tried = (probed[:, 1:] - probed[:, :1]) / _NUDGE, (probed[:, 0] ** 2).sum(-1)
         better = (tried < squares[rows]) & (np.abs(jacobian) < 1e8).all((1, 2))
-        settled = (np.abs(squares[rows] - tried) <= 1e-4 * tried) | (tried < PERFECT_FIT**1.5)
+        settled = (np.abs(squares[rows] - tried) <= _SETTLED_CHANGE * tried) | (tried < PERFECT_FIT**1.5)
+
         moved, jacobian = rows[better], jacobian[better]
         best[moved], squares[moved] = trial[better], tried[better]
         curvature[moved], slope[moved] = jacobian @ jacobian.mT, (jacobian * probed[better, :1]).sum(-1)
         damping[rows] = np.maximum(damping[rows] * np.where(better, 0.25, 8), 1e-8)
-
         rows = rows[~settled & (damping[rows] < 1e5)]
         if not len(rows):
             break
+
         # A parameter that presses against its bound sits this step out.
-        free = ~np.where(slope[rows] > 0, best[rows] <= lower, best[rows] >= upper)
+        free = ~np.where(slope[rows] > 0, best[rows] <= low, best[rows] >= high)
         system = curvature[rows] * free[:, :, None] * free[:, None]
         system += np.eye(size) * damping[rows, None, None] * (system + squares[rows, None, None].clip(1e-30, 1))
-        trial = np.clip(best[rows] - np.linalg.solve(system, (slope[rows] * free)[..., None])[..., 0], lower, upper)
-    return best, squares
+        step = np.linalg.solve(system, (slope[rows] * free)[..., None])[..., 0]
+        trial = np.clip(best[rows] - step, low, high)
+    return named(best[:, None]), squares
+
+
+def geometric_mean(values: np.ndarray, block: Block) -> np.ndarray:
+    """Average positive values, shaped (series, trial, time), over each series' own points."""
+    logs = np.log(np.where(block.seen[:, None], values, 1))
+    return np.exp(logs.sum(-1, keepdims=True) / block.n[:, None, None])
 
 
 def moving_trend(y: np.ndarray, period: int) -> np.ndarray:
@@ -83,5 +138,11 @@ def moving_trend(y: np.ndarray, period: int) -> np.ndarray:
 
 
 def phase_means(values: np.ndarray, period: int) -> np.ndarray:
+    """The mean of one series' values at each place in the period, such as each month of the year."""
     phase = np.arange(len(values)) % period
     return np.bincount(phase, values) / np.bincount(phase)
+
+
+def is_flat(part: np.ndarray, y: np.ndarray) -> bool:
+    """Say whether something derived from the series ``y`` varies by no more than rounding error."""
+    return np.ptp(part) <= 1e-9 * np.abs(y).max()

@@ -2,71 +2,69 @@
 
 from __future__ import annotations
 
-from itertools import product
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from offblock.forecasting.models.fitting import PERFECT_FIT, Block, Fitted, future, least_squares, moving_trend, phase_means
+from offblock.forecasting.models.fitting import (
+    PERFECT_FIT,
+    Block,
+    Fitted,
+    Unknown,
+    Values,
+    is_flat,
+    minimize_squares,
+    moving_trend,
+    phase_means,
+)
 
 # The normal quantile of the 90% test on the autocorrelation one period apart.
-SEASON_TEST = 1.645
+_SEASON_TEST = 1.645
+# The share of the trend, 1 - 1/theta, that the standard model's theta of 2 carries on.
+_STANDARD_SHARE = 0.5
 
 
-def forms(y: np.ndarray, period: int) -> dict[str, list[int]]:
+class Form(NamedTuple):
+    """A dynamic form refits its trend at every point, and an optimized one estimates theta."""
+
+    dynamic: bool = False
+    optimized: bool = False
+    season: str | None = None
+
+    def __str__(self) -> str:
+        variant = ("dynamic " if self.dynamic else "") + ("optimized" if self.optimized else "standard")
+        return f"Theta({variant}, {self.season} season)" if self.seasonal else f"Theta({variant})"
+
+    @property
+    def seasonal(self) -> bool:
+        return self.season is not None
+
+
+def forms(y: np.ndarray, period: int) -> list[Form]:
     """The four variants, on the seasonally adjusted series if a season is found."""
-    season = (2 if y.min() > 0 else 1) if _has_season(y, period) else 0
-    adjusted = ("", ", additive season", ", multiplicative season")[season]
-    return {
-        f"Theta({'dynamic ' * dynamic}{('standard', 'optimized')[optimized]}{adjusted})": [season, dynamic, optimized]
-        for dynamic, optimized in product((0, 1), repeat=2)
-    }
-
-
-def fit(block: Block, spec: list[int]) -> Fitted:
-    """Minimize the one-step errors of a smoothed level plus a share, 1 - 1/theta, of the series' linear trend."""
-    (season, dynamic, optimized), (y, n, scale, period, horizon) = spec, block
-    width = y.shape[1]
-    y, time = np.pad(y, ((0, 0), (0, horizon))), np.arange(1, width + horizon + 1)
-    seen, factor, shift = time <= n[:, None], np.ones_like(y), np.zeros_like(y)
-    for row, points in enumerate(n if season else ()):
-        trend = moving_trend(y[row, :points], period)
-        if season == 2:
-            indexes = phase_means(y[row, :points] / trend.clip(y[row, :points].min()), period)
-            factor[row] = np.resize(indexes / indexes.mean(), len(time))
-        else:
-            indexes = phase_means(y[row, :points] - trend, period)
-            shift[row] = np.resize(indexes - indexes.mean(), len(time))
-    y = (y - shift) / factor * seen
-    overall_mean = y.sum(-1) / n
-    overall_slope = ((time - (n[:, None] + 1) / 2) * y).sum(-1) * 12 / np.maximum(n**3 - n, 1)
-    # A dynamic trend needs two points to start, so no variant is scored on those.
-    scored = seen & (time > np.minimum(2, n[:, None] - 1))
-
-    def predictions(rows: np.ndarray, values: np.ndarray, steps: int) -> np.ndarray:
-        level, alpha, share = np.moveaxis(values, -1, 0).copy() if optimized else (*np.moveaxis(values, -1, 0).copy(), 0.5)
-        mean, slope = (0.0, 0.0) if dynamic else (overall_mean[rows, None], overall_slope[rows, None])
-        path, decay = [], 1.0
-        for t, actual, known in zip(time[:steps], y[rows].T[..., None], seen[rows].T[..., None]):
-            intercept = mean - slope * (t if dynamic else n[rows, None] + 1) / 2
-            path.append(level + share * (decay * intercept + (1 - decay * (1 - alpha)) / alpha * slope))
-            value = np.where(known, actual, path[-1])
-            level, decay = level + alpha * (value - level), decay * (1 - alpha)
-            if dynamic:
-                slope, mean = ((t - 2) * slope + 6 / t * (value - mean)) / (t + 1) * (t > 1), mean + (value - mean) / t
-        return np.moveaxis(np.array(path), 0, -1).copy()
-
-    def residuals(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        counted = (scored if dynamic else seen)[rows, None, :width]
-        return (y[rows, None, :width] - predictions(rows, values, width)) * counted
-
-    bounds = [(-np.inf, np.inf), (0.1, 0.99), (0, 0.9999)][: 2 + optimized]
-    best, _ = least_squares(residuals, np.column_stack([y[:, 0] / 2, np.full((len(y), 1 + optimized), 0.5)]), bounds)
-    path = predictions(np.arange(len(y)), best[:, None], len(time))[:, 0]
-    mse = ((y - path) ** 2 * scored).sum(-1) / scored.sum(-1)
-    deviation = np.sqrt(mse[:, None] * (1 + np.arange(horizon) * best[:, 1:2] ** 2)) * future(factor, n, horizon)
-    parameters = {"alpha": best[:, 1], "theta": 1 / (1 - best[:, 2]) if optimized else np.full(len(y), 2.0)}
-    mean = future(path * factor + shift, n, horizon)
-    return Fitted(np.maximum(mse, PERFECT_FIT) * scale**2, scale[:, None] * mean, scale[:, None] * deviation, parameters)
+    season = ("multiplicative" if y.min() > 0 else "additive") if _has_season(y, period) else None
+    return [Form(dynamic, optimized, season) for dynamic in (False, True) for optimized in (False, True)]
+
+
+def fit(block: Block, form: Form) -> Fitted:
+    """Minimize the one-step errors of a smoothed level plus a share of the series' linear trend."""
+    whole = block.extended()
+    factor, shift = _season(whole, form)
+    adjusted = whole._replace(y=(whole.y - shift) / factor * whole.seen)
+
+    unknowns = {"level": Unknown(adjusted.y[:, 0] / 2), "alpha": Unknown(0.5, 0.1, 0.99)}
+    if form.optimized:
+        unknowns["share"] = Unknown(_STANDARD_SHARE, 0, 0.9999)
+    values, _ = minimize_squares(adjusted, unknowns, partial(_residuals, form=form))
+
+    path, scored = _predictions(adjusted, values, form)[:, 0], _after_start(adjusted)
+    mse = ((adjusted.y - path) ** 2 * scored).sum(-1) / scored.sum(-1)
+    deviation = np.sqrt(mse[:, None] * (1 + np.arange(block.horizon) * values["alpha"] ** 2)) * block.future(factor)
+    share = values["share"][:, 0] if form.optimized else np.full(len(mse), _STANDARD_SHARE)
+    parameters = {"alpha": values["alpha"][:, 0], "theta": 1 / (1 - share)}
+    score = np.maximum(mse, PERFECT_FIT) * block.scale**2
+    return Fitted(score, block.future(path * factor + shift), deviation, parameters)
 
 
 def _has_season(y: np.ndarray, period: int) -> bool:
@@ -74,8 +72,55 @@ def _has_season(y: np.ndarray, period: int) -> bool:
     if not 1 < period <= len(y) // 2:
         return False
     detrended = y - moving_trend(y, period)
-    if np.ptp(detrended) <= 1e-9 * np.abs(y).max():
+    if is_flat(detrended, y):
         return False
     centred = detrended - detrended.mean()
     correlations = np.correlate(centred, centred, "full")[len(y) : len(y) + period] / (centred @ centred)
-    return correlations[-1] * len(y) / (len(y) - period) > SEASON_TEST * np.sqrt((1 + 2 * (correlations[:-1] ** 2).sum()) / len(y))
+    standard_error = np.sqrt((1 + 2 * (correlations[:-1] ** 2).sum()) / len(y))
+    return correlations[-1] * len(y) / (len(y) - period) > _SEASON_TEST * standard_error
+
+
+def _season(block: Block, form: Form) -> tuple[np.ndarray, np.ndarray]:
+    """The factor and the shift that the season applies at each time, by classical decomposition."""
+    factor, shift = np.ones_like(block.y), np.zeros_like(block.y)
+    for row, points in enumerate(block.n if form.seasonal else ()):
+        y = block.y[row, :points]
+        trend = moving_trend(y, block.period)
+        if form.season == "multiplicative":
+            indexes = phase_means(y / trend.clip(y.min()), block.period)
+            factor[row] = np.resize(indexes / indexes.mean(), block.width)
+        else:
+            indexes = phase_means(y - trend, block.period)
+            shift[row] = np.resize(indexes - indexes.mean(), block.width)
+    return factor, shift
+
+
+def _predictions(block: Block, values: Values, form: Form) -> np.ndarray:
+    """Predict each point from those before it. Beyond a series' end its predictions stand in for its points."""
+    level, alpha, share = values["level"], values["alpha"], values.get("share", _STANDARD_SHARE)
+    n, time = block.n[:, None], np.arange(1, block.width + 1)
+    mean = slope = 0.0
+    if not form.dynamic:
+        mean = block.y.sum(-1, keepdims=True) / n
+        slope = ((time - (n + 1) / 2) * block.y).sum(-1, keepdims=True) * 12 / np.maximum(n**3 - n, 1)
+
+    path, decay = [], 1.0
+    for t, actual, seen in zip(time, block.y.T[..., None], block.seen.T[..., None]):
+        intercept = mean - slope * (t if form.dynamic else n + 1) / 2
+        path.append(level + share * (decay * intercept + (1 - decay * (1 - alpha)) / alpha * slope))
+        point = np.where(seen, actual, path[-1])
+        level, decay = level + alpha * (point - level), decay * (1 - alpha)
+        if form.dynamic:
+            slope = ((t - 2) * slope + 6 / t * (point - mean)) / (t + 1) if t > 1 else 0.0
+            mean = mean + (point - mean) / t
+    return np.stack(path, axis=-1)
+
+
+def _after_start(block: Block) -> np.ndarray:
+    """The points that variants are compared on. A dynamic trend needs the first two to get going."""
+    return block.seen & (np.arange(block.width) >= np.minimum(2, block.n[:, None] - 1))
+
+
+def _residuals(block: Block, values: Values, form: Form) -> np.ndarray:
+    counted = _after_start(block) if form.dynamic else block.seen
+    return (block.y[:, None] - _predictions(block, values, form)) * counted[:, None]

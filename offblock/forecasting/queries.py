@@ -23,6 +23,11 @@ def national_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select("model", "ds", "phase", "actual", *_FORECAST, "mae", "is_best")
 
 
+def national_traffic_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line up total flights per month with all three forecasts and their bounds, as one table to chart."""
+    return Forecasts.fit(series.national_series(flights_monthly(spark, data_dir))).timeline().drop("unique_id")
+
+
 def airport_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each airport's departures from October on with the model closest to its last quarter."""
     steps = Forecasts.fit(series.airport_series(read_input(spark, data_dir, "flights"))).steps()
@@ -50,6 +55,11 @@ def forecast_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.with_unfitted(forecasts.side_by_side(), step=0)
 
 
+def forecast_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each model wins, how far it beats a naive forecast and whether its bounds can be trusted."""
+    return Forecasts.fit(read_input(spark, data_dir, "traffic_history")).accuracy()
+
+
 def forecast_model_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which form and parameters each model chose for every traffic series, and by what score."""
     forecasts = Forecasts.fit(read_input(spark, data_dir, "traffic_history"))

@@ -7,9 +7,12 @@ model. The work therefore spreads over series and forms alike, and no task holds
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from statistics import NormalDist
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,20 +20,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.forecasting.models import arima, ets, theta
-from offblock.forecasting.models.fitting import Block
+from offblock.forecasting.models.fitting import Block, Fitted
+
+
+class Family(NamedTuple):
+    """An automatic model: its kind of form, how to list and to fit forms, and the criterion that scores them."""
+
+    form: Callable[..., Any]
+    forms: Callable[[np.ndarray, int], list[Any]]
+    fit: Callable[[Block, Any], Fitted]
+    criterion: str
+
 
-# Each model's functions to list and to fit its forms, and the criterion that its score is.
 MODELS = {
-    "AutoETS": (ets.forms, ets.fit, "aicc"),
-    "AutoARIMA": (arima.forms, arima.fit, "aicc"),
-    "AutoTheta": (theta.forms, theta.fit, "mse"),
+    "AutoETS": Family(ets.Form, ets.forms, ets.fit, "aicc"),
+    "AutoARIMA": Family(arima.Form, arima.forms, arima.fit, "aicc"),
+    "AutoTheta": Family(theta.Form, theta.forms, theta.fit, "mse"),
 }
 
 SEASON_LENGTH = 12
 HORIZON = 9
 
 _SERIES_PER_BLOCK = 256
+# Series are padded to a multiple of this, so that those of similar length share a block.
 _WIDTH_STEP = 12
+_BLOCK_KEY = ("model", "spec", "width", "shard")
+
+_PROPOSALS = "unique_id string, train array<double>, candidates array<struct<model: string, spec: string>>"
+_FITS = """unique_id string, model string, form string, seasonal boolean, parameters map<string, double>,
+    criterion string, score double, mean array<double>, deviation array<double>"""
 
 
 def select_models(
@@ -44,59 +62,20 @@ def select_models(
     """
     if unknown := sorted(set(models) - set(MODELS)):
         raise ValueError(f"unknown models {unknown}; expected some of {sorted(MODELS)}")
-    chosen = {name: MODELS[name] for name in models}
-
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def candidates(y: np.ndarray) -> list[dict]:
-            # A constant series needs no search: each model's first form, its simplest, reproduces it.
-            most = 1 if np.ptp(y) == 0 else None
-            offers = ((name, list(forms(y, period).items())[:most]) for name, (forms, _, _) in chosen.items())
-            return [{"model": name, "form": form, "spec": spec} for name, offer in offers for form, spec in offer]
-
-        for batch in batches:
-            yield batch.assign(candidates=batch["train"].map(candidates))
+    families = {name: MODELS[name] for name in models}
 
     def fit_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        model, form, width, _ = key
-        (_, fit, criterion), spec = chosen[model], rows["spec"].iloc[0].tolist()
-        n, y = rows["train"].map(len).to_numpy(), np.zeros((len(rows), width))
-        seen = np.arange(width) < n[:, None]
-        y[seen] = np.concatenate(rows["train"].tolist())
-        # Dividing by a power of two loses no precision.
-        scale = np.ldexp(1.0, np.frexp(np.abs(y).max(axis=1))[1] - 1)
-        with np.errstate(all="ignore"):
-            fitted = fit(Block(y / scale[:, None], n, scale, period, horizon), spec)
-        constant = ((y == y[:, :1]) | ~seen).all(axis=1, keepdims=True)
-        mean, deviation = np.where(constant, y[:, :1], fitted.mean), np.where(constant, 0.0, fitted.deviation)
-        result = rows[["unique_id"]].assign(
-            model=model,
-            form=form,
-            seasonal=bool(spec[0]),
-            parameters=[{name: values[row] for name, values in fitted.parameters.items()} for row in range(len(rows))],
-            criterion=criterion,
-            score=fitted.score,
-            mean=list(mean),
-            deviation=list(deviation),
-        )
-        return result[np.isfinite(mean + deviation).all(axis=1) & ~np.isnan(fitted.score)]
-
-    shards = max(1, math.ceil(series.count() / _SERIES_PER_BLOCK))
-    tasks = max(series.sparkSession.sparkContext.defaultParallelism, shards)
-    block_key = ["model", "form", "width", "shard"]
-    proposals = "unique_id string, train array<double>, candidates array<struct<model: string, form: string, spec: array<int>>>"
-    details = {
-        "form": "string",
-        "seasonal": "boolean",
-        "parameters": "map<string, double>",
-        "criterion": "string",
-        "score": "double",
-        "mean": "array<double>",
-        "deviation": "array<double>",
-    }
-    return (
+        model, spec, width, _ = key
+        family, block = families[model], Block.of(rows["train"].tolist(), width, period, horizon)
+        return _fit(family, family.form(*json.loads(spec)), block, rows[["unique_id", "model"]])
+
+    count = max(1, series.count())
+    shards = math.ceil(count / _SERIES_PER_BLOCK)
+    tasks = max(shards, min(count, series.sparkSession.sparkContext.defaultParallelism))
+    candidates = (
         series.select("unique_id", "train")
         .repartition(tasks, "unique_id")
-        .mapInPandas(propose, proposals)
+        .mapInPandas(partial(_propose, families=families, period=period), _PROPOSALS)
         .selectExpr(
             "unique_id",
             "train",
@@ -104,13 +83,12 @@ def select_models(
             f"ceil(size(train) / {_WIDTH_STEP}) * {_WIDTH_STEP} AS width",
             f"pmod(xxhash64(unique_id), {shards}) AS shard",
         )
-        .repartition(tasks, *block_key)
-        .groupBy(*block_key)
-        .applyInPandas(fit_block, ", ".join(["unique_id string, model string", *map(" ".join, details.items())]))
-        .groupBy("unique_id", "model")
-        .agg(F.min_by(F.struct(*details), F.struct("score", F.length("form"), "form")).alias("best"), F.count("*").alias("candidates"))
-        .select("unique_id", "model", "best.*", "candidates")
     )
+    fits = candidates.repartition(tasks, *_BLOCK_KEY).groupBy(*_BLOCK_KEY).applyInPandas(fit_block, _FITS)
+    # Of equally good forms the one with the shortest name, which is the simplest, wins.
+    best = F.expr(f"min_by(struct({', '.join(fits.columns[2:])}), struct(score, length(form), form)) AS best")
+    selected = fits.groupBy("unique_id", "model").agg(best, F.expr("count(*) AS candidates"))
+    return selected.select("unique_id", "model", "best.*", "candidates")
 
 
 def forecast_steps(selected: DataFrame, level: int = 90) -> DataFrame:
@@ -121,3 +99,38 @@ def forecast_steps(selected: DataFrame, level: int = 90) -> DataFrame:
         .selectExpr("*", "ahead + 1L AS step", f"yhat - {reach} AS lo_{level}", f"yhat + {reach} AS hi_{level}")
         .drop("mean", "deviation", "ahead")
     )
+
+
+def _propose(batches: Iterator[pd.DataFrame], families: Mapping[str, Family], period: int) -> Iterator[pd.DataFrame]:
+    """Give each series the list of forms to try, each as its model's name and its fields in JSON."""
+
+    def candidates(y: np.ndarray) -> list[dict[str, str]]:
+        # A constant series needs no search: each model's first form, its simplest, reproduces it.
+        most = 1 if np.ptp(y) == 0 else None
+        return [
+            {"model": model, "spec": json.dumps(form)}
+            for model, family in families.items()
+            for form in family.forms(y, period)[:most]
+        ]
+
+    for batch in batches:
+        yield batch.assign(candidates=batch["train"].map(candidates))
+
+
+def _fit(family: Family, form: Any, block: Block, labels: pd.DataFrame) -> pd.DataFrame:
+    """Fit one form to a block, leaving out the series on which it breaks down numerically."""
+    with np.errstate(all="ignore"):
+        fitted = family.fit(block, form)
+        constant = ((block.y == block.y[:, :1]) | ~block.seen).all(axis=1, keepdims=True)
+        mean = np.where(constant, block.y[:, :1], fitted.mean) * block.scale[:, None]
+        deviation = np.where(constant, 0.0, fitted.deviation) * block.scale[:, None]
+    fits = labels.assign(
+        form=str(form),
+        seasonal=form.seasonal,
+        parameters=[{name: values[row] for name, values in fitted.parameters.items()} for row in range(len(labels))],
+        criterion=family.criterion,
+        score=fitted.score,
+        mean=list(mean),
+        deviation=list(deviation),
+    )
+    return fits[(np.isfinite(mean) & np.isfinite(deviation)).all(axis=1) & ~np.isnan(fitted.score)]

@@ -60,7 +60,9 @@ def monthly_points(history: DataFrame) -> DataFrame:
     return months.agg(F.expr("IF(min(y) = max(y), min(y), avg(y)) AS y"))
 
 
-def train_test_split(history: DataFrame, test_months: int = TEST_MONTHS, fewest_points: int = FEWEST_POINTS) -> DataFrame:
+def train_test_split(
+    history: DataFrame, test_months: int = TEST_MONTHS, fewest_points: int = FEWEST_POINTS
+) -> DataFrame:
     """One row per series with its ``status`` and, if that is ``ok``, the arrays ``train`` and ``test``.
 
     ``test`` withholds the last points and ``last_trained`` is the month before them. A series is ``short`` with

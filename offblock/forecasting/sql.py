@@ -23,16 +23,19 @@ WITH {_POINTS}, origins AS (
     FROM points WINDOW so_far AS (PARTITION BY unique_id ORDER BY t)
 ), cases AS (
     SELECT o.unique_id, target.y AS actual, unnest(['naive', 'seasonal_naive', 'mean', 'drift']) AS model,
-           unnest([o.y, earlier.y, mean, first_y + (o.y - first_y) * (target.t - first_t) / (o.t - first_t)]) AS forecast
+           unnest([o.y, earlier.y, mean, first_y + (o.y - first_y) * (target.t - first_t) / (o.t - first_t)])
+               AS forecast
     FROM origins o
     JOIN points target ON target.unique_id = o.unique_id AND target.t - o.t BETWEEN 1 AND 3
     JOIN points earlier ON earlier.unique_id = o.unique_id AND earlier.t = target.t - 12
 ), scores AS (
-    SELECT unique_id, model, count(*) AS cases, IF(avg(abs(actual - forecast)) < 1e-9, 0, avg(abs(actual - forecast))) AS mae,
+    SELECT unique_id, model, count(*) AS cases,
+           IF(avg(abs(actual - forecast)) < 1e-9, 0, avg(abs(actual - forecast))) AS mae,
            mae <= min(mae) OVER (PARTITION BY unique_id) + 1e-9 AS contends
     FROM cases GROUP BY unique_id, model
 )
-SELECT unique_id, model, cases, mae, model = min(model) FILTER (contends) OVER (PARTITION BY unique_id) AS is_best FROM scores"""
+SELECT unique_id, model, cases, mae, model = min(model) FILTER (contends) OVER (PARTITION BY unique_id) AS is_best
+FROM scores"""
 
 SEASONAL_DECOMPOSITION = f"""
 WITH {_POINTS}, trended AS (

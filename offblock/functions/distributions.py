@@ -4,30 +4,41 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Numerator and denominator coefficients, lowest power first, of the three rational approximations to the normal
-# quantile in Wichura (1988), Algorithm AS 241.
+# The three rational approximations to the normal quantile in Wichura (1988), Algorithm AS 241. Each pair holds the
+# numerator's and the denominator's coefficient of one power, the lowest first.
 _CENTRE = (
-    (3.3871328727963666080, 133.14166789178437745, 1971.5909503065514427, 13731.693765509461125,
-     45921.953931549871457, 67265.770927008700853, 33430.575583588128105, 2509.0809287301226727),
-    (1.0, 42.313330701600911252, 687.18700749205790830, 5394.1960214247511077,
-     21213.794301586595867, 39307.895800092710610, 28729.085735721942674, 5226.4952788528545610),
+    (3.3871328727963666080, 1.0),
+    (133.14166789178437745, 42.313330701600911252),
+    (1971.5909503065514427, 687.18700749205790830),
+    (13731.693765509461125, 5394.1960214247511077),
+    (45921.953931549871457, 21213.794301586595867),
+    (67265.770927008700853, 39307.895800092710610),
+    (33430.575583588128105, 28729.085735721942674),
+    (2509.0809287301226727, 5226.4952788528545610),
 )
 _TAIL = (
-    (1.42343711074968357734, 4.63033784615654529590, 5.76949722146069140550, 3.64784832476320460504,
-     1.27045825245236838258, 0.241780725177450611770, 0.0227238449892691845833, 7.74545014278341407640e-4),
-    (1.0, 2.05319162663775882187, 1.67638483018380384940, 0.689767334985100004550,
-     0.148103976427480074590, 0.0151986665636164571966, 5.47593808499534494600e-4, 1.05075007164441684324e-9),
+    (1.42343711074968357734, 1.0),
+    (4.63033784615654529590, 2.05319162663775882187),
+    (5.76949722146069140550, 1.67638483018380384940),
+    (3.64784832476320460504, 0.689767334985100004550),
+    (1.27045825245236838258, 0.148103976427480074590),
+    (0.241780725177450611770, 0.0151986665636164571966),
+    (0.0227238449892691845833, 5.47593808499534494600e-4),
+    (7.74545014278341407640e-4, 1.05075007164441684324e-9),
 )
 _FAR_TAIL = (
-    (6.65790464350110377720, 5.46378491116411436990, 1.78482653991729133580, 0.296560571828504891230,
-     0.0265321895265761230930, 1.24266094738807843860e-3, 2.71155556874348757815e-5, 2.01033439929228813265e-7),
-    (1.0, 0.599832206555887937690, 0.136929880922735805310, 0.0148753612908506148525,
-     7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15),
+    (6.65790464350110377720, 1.0),
+    (5.46378491116411436990, 0.599832206555887937690),
+    (1.78482653991729133580, 0.136929880922735805310),
+    (0.296560571828504891230, 0.0148753612908506148525),
+    (0.0265321895265761230930, 7.86869131145613259100e-4),
+    (1.24266094738807843860e-3, 1.84631831751005468180e-5),
+    (2.71155556874348757815e-5, 1.42151175831644588870e-7),
+    (2.01033439929228813265e-7, 2.04426310338993978564e-15),
 )
 
 
@@ -36,18 +47,15 @@ def normal_quantile(below: str, above: str) -> Column:
 
     Taking both weights keeps full precision in the upper tail, where a probability would be 1 minus very little.
     """
-
-    def ratio(coefficients: Sequence[Sequence[float]], x: str) -> str:
-        horner = (reduce(lambda rest, c: f"({c}D + {x} * {rest})", terms[-2::-1], f"{terms[-1]}D") for terms in coefficients)
-        return " / ".join(horner)
-
     total = f"double(({below}) + ({above}))"
     offset = f"((({below}) - ({above})) / {total} / 2)"
     depth = f"sqrt(-ln(least({below}, {above}) / {total}))"
     return F.expr(
-        f"CASE WHEN abs({offset}) <= 0.425D THEN {offset} * {ratio(_CENTRE, f'(0.180625D - {offset} * {offset})')} "
-        f"WHEN {depth} <= 5 THEN sign({offset}) * {ratio(_TAIL, f'({depth} - 1.6D)')} "
-        f"ELSE sign({offset}) * {ratio(_FAR_TAIL, f'({depth} - 5D)')} END"
+        f"""CASE
+            WHEN abs({offset}) <= 0.425D THEN {offset} * {_rational(_CENTRE, f"0.180625D - {offset} * {offset}")}
+            WHEN {depth} <= 5 THEN sign({offset}) * {_rational(_TAIL, f"{depth} - 1.6D")}
+            ELSE sign({offset}) * {_rational(_FAR_TAIL, f"{depth} - 5D")}
+        END"""
     )
 
 
@@ -55,7 +63,8 @@ def f_tail(value: float, numerator_df: float, denominator_df: float) -> float:
     """The chance that an F-distributed variable exceeds ``value``."""
     if value <= 0:
         return 1.0
-    a, b, odds = denominator_df / 2, numerator_df / 2, numerator_df * value / denominator_df
+    a, b = denominator_df / 2, numerator_df / 2
+    odds = numerator_df * value / denominator_df
     x = 1 / (1 + odds)
     density = math.exp(b * math.log(odds) - (a + b) * math.log1p(odds) - _log_beta(a, b))
     if x < (a + 1) / (a + b + 2):
@@ -79,6 +88,15 @@ def t_critical(level: float, df: float) -> float:
     return high
 
 
+def _rational(coefficients: Sequence[tuple[float, float]], x: str) -> str:
+    """SQL for the quotient of two polynomials in ``x``, by Horner's rule."""
+    numerator, denominator = (f"{highest!r}D" for highest in coefficients[-1])
+    for above, below in reversed(coefficients[:-1]):
+        numerator = f"({above!r}D + ({x}) * {numerator})"
+        denominator = f"({below!r}D + ({x}) * {denominator})"
+    return f"{numerator} / {denominator}"
+
+
 def _log_beta(a: float, b: float) -> float:
     small, large = sorted((a, b))
     if large < 1e4:

@@ -25,25 +25,21 @@ def delayed() -> Column:
 
 def arrived() -> Column:
     """The flight ran and its arrival delay is known."""
-    return F.expr("cancelled = 0 AND arrival_delay IS NOT NULL")
+    return operated() & F.isnotnull("arrival_delay")
 
 
 def on_time(minutes: float = ON_TIME_MINUTES) -> Column:
+    """The flight ran and arrived at most ``minutes`` late."""
     return operated() & (F.col("arrival_delay") <= minutes)
 
 
-def operated_mean(column: str) -> Column:
-    """The mean over operated flights, early ones included; null if there is none."""
-    return F.avg(F.when(operated(), F.col(column)))
-
-
-def percent_of_rows(condition: Column) -> Column:
-    """The percentage of all rows that meet a condition. Rows where it is null stay in the denominator."""
-    return 100.0 * F.count_if(condition) / F.count("*")
+def if_operated(column: str) -> Column:
+    """A column's value for an operated flight, and null for any other."""
+    return F.when(operated(), F.col(column))
 
 
 def or_zero(column: str) -> Column:
-    return F.coalesce(F.col(column), F.lit(0.0))
+    return F.coalesce(column, F.lit(0.0))
 
 
 def total_minutes(column: str) -> Column:
@@ -51,18 +47,23 @@ def total_minutes(column: str) -> Column:
     return F.sum(or_zero(column))
 
 
-def share_pct(part: Column, whole: Column) -> Column:
-    """``part`` as a percentage of ``whole``, or 0 unless ``whole`` is positive."""
-    return F.when(whole > 0, 100.0 * part / whole).otherwise(0.0)
+def percent_of_rows(condition: Column) -> Column:
+    """The percentage of all rows that meet a condition. Rows where it is null stay in the denominator."""
+    return 100.0 * F.count_if(condition) / F.count("*")
+
+
+def share_pct(part: str, whole: str) -> Column:
+    """One column as a percentage of another, or 0 unless that is positive."""
+    return F.expr(f"IF({whole} > 0, 100D * {part} / {whole}, 0D)")
 
 
 def departure_measures(count_name: str = "total_departures") -> list[Column]:
-    """Departures, how many were late or cancelled, and their mean delay."""
+    """Departures, how many were late or cancelled, and the mean delay of those that ran, early ones included."""
     return [
         F.count("*").alias(count_name),
         F.count_if(delayed()).alias("total_delayed"),
         F.count_if(cancelled()).alias("total_cancelled"),
-        operated_mean("departure_delay").alias("avg_departure_delay"),
+        F.avg(if_operated("departure_delay")).alias("avg_departure_delay"),
     ]
 
 

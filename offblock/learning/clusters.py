@@ -42,6 +42,7 @@ def airport_delay_clusters(flights: DataFrame, k: int = 5, seed: int = 0) -> Dat
 
 
 def _standardized(airports: DataFrame) -> DataFrame:
+    """Add ``point``: each trait in standard deviations from its mean, or 0 if all airports share it."""
     moments = airports.selectExpr(*(f"array(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 0))" for x in _TRAITS))
     scores = (f"({x} - {mean!r}D) / {sd!r}D" if sd else "0D" for x, (mean, sd) in zip(_TRAITS, moments.first()))
     return airports.selectExpr("*", f"array({', '.join(scores)}) AS point")
@@ -61,9 +62,14 @@ def _clusterings(points: DataFrame, k: int, seed: int) -> Iterator[list[list[flo
 
 
 def _nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    squares = (" + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(c)) for c in centres)
+    """Replace each ``point`` with the number of its nearest centre and the distance to it."""
+
+    def distance_to(centre: list[float]) -> str:
+        return "sqrt(" + " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre)) + ")"
+
     return (
-        points.selectExpr("*", f"CAST(array({', '.join(squares)}) AS array<double>) AS squares")
-        .selectExpr("*", "array_position(squares, array_min(squares)) AS cluster", "sqrt(array_min(squares)) AS centre_distance")
-        .drop("point", "squares")
+        points.selectExpr("*", f"CAST(array({', '.join(map(distance_to, centres))}) AS array<double>) AS distances")
+        .withColumn("cluster", F.expr("array_position(distances, array_min(distances))"))
+        .withColumn("centre_distance", F.array_min("distances"))
+        .drop("point", "distances")
     )

@@ -22,7 +22,8 @@ def with_categories(flights: DataFrame) -> DataFrame:
     """Add the weekday and hour of the planned departure as text; an unknown time is a category of its own."""
     planned = times.planned_departure()
     slots = {"weekday": times.weekday_of(planned), "hour": times.hour_of(planned)}
-    return flights.withColumns({name: F.coalesce(slot.cast("string"), F.lit("unknown")) for name, slot in slots.items()})
+    unknown = F.lit("unknown")
+    return flights.withColumns({name: F.coalesce(slot.cast("string"), unknown) for name, slot in slots.items()})
 
 
 def split_by_month(flights: DataFrame, last_training_month: int) -> tuple[DataFrame, DataFrame]:
@@ -43,6 +44,7 @@ class CategoryEffects:
 
     @classmethod
     def fit(cls, training: DataFrame, target: str, mean: float, weight: str = "1") -> CategoryEffects:
+        """Estimate each value's effect from all training months, and again with each of them left out."""
         pairs = ", ".join(f"'{category}', {category}" for category in CATEGORIES)
         other_months = f"(total - own.total) / (n - own.n + {_PRIOR_FLIGHTS})"
         effects = (
@@ -67,7 +69,7 @@ class CategoryEffects:
     def add_to(self, rows: DataFrame, spread_by: list[str]) -> DataFrame:
         """Add the ``EFFECTS`` columns. A code that training never saw has the effect 0."""
         for category, effect in zip(CATEGORIES, EFFECTS):
-            known = self.effects.where(f"category = '{category}'").selectExpr(f"value AS {category}", "overall", "without_month")
+            known = self.effects.where(f"category = '{category}'").drop("category").withColumnRenamed("value", category)
             rows = join_lookup(rows, known, [category], spread_by=spread_by).selectExpr(
                 *rows.columns, f"coalesce(try_element_at(without_month, month), overall, 0) AS {effect}"
             )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from offblock.functions import measures
 from offblock.network.solving import numbered_airports, solve_networks
 from offblock.operators.joins import join_lookup
 from offblock.schemas import ROUTE
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import materialize, materialize_measured
 
 
 def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -22,38 +24,48 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    return solve_networks(
+        flights.where(measures.operated()).groupBy("month", *ROUTE).count(),
+        network=["month"],
+        result_columns="airport string, score double",
+        in_one_task=partial(_in_one_task, damping=damping, tolerance=tolerance),
+        by_joins=partial(_by_joins, damping=damping, tolerance=tolerance),
+    )
+
+
+def _in_one_task(routes: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
+    codes, origin, destination = numbered_airports(routes)
+    weight = routes["count"].to_numpy()
+    chance = damping * weight / np.bincount(origin, weight)[origin]
+    before, score = np.zeros(len(codes)), np.full(len(codes), 1 / len(codes))
+    while (np.abs(score - before) > tolerance * score).any():
+        inflow = np.bincount(destination, chance * score[origin], len(codes))
+        before, score = score, inflow + (1 - inflow.sum()) / len(codes)
+    return pd.DataFrame({"airport": codes, "score": score})
+
+
+def _by_joins(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    origin = ["month", "origin_airport"]
+    departures = routes.groupBy(*origin).agg(F.sum("count").alias("departures"))
+    weighted = join_lookup(routes, departures, origin, spread_by=ROUTE)
+    chances = materialize(weighted.select("month", *ROUTE, (damping * F.expr("count / departures")).alias("chance")))
 
-    def in_one_task(routes: pd.DataFrame) -> pd.DataFrame:
-        codes, origin, destination = numbered_airports(routes)
-        weight = routes["count"].to_numpy()
-        chance = damping * weight / np.bincount(origin, weight)[origin]
-        before, score = np.zeros(len(codes)), np.full(len(codes), 1 / len(codes))
-        while (np.abs(score - before) > tolerance * score).any():
-            inflow = np.bincount(destination, chance * score[origin], len(codes))
-            before, score = score, inflow + (1 - inflow.sum()) / len(codes)
-        return pd.DataFrame({"airport": codes, "score": score})
-
-    def by_joins(routes: DataFrame) -> DataFrame:
-        origin = ["month", "origin_airport"]
-        departures = routes.groupBy(*origin).agg(F.sum("count").alias("departures"))
-        routes = join_lookup(routes, departures, origin, spread_by=ROUTE)
-        routes = materialize(routes.select("month", *ROUTE, (damping * F.expr("count / departures")).alias("chance")))
-        airports = routes.select("month", F.explode(F.array(*ROUTE)).alias("airport")).distinct()
-        flows = airports.selectExpr("*", "0D AS inflow", "0D AS before")
-        while True:
-            jumps = flows.groupBy("month").agg(F.expr("(1 - sum(inflow)) / count(*) AS jump"))
-            flows = join_lookup(flows, jumps, ["month"], spread_by=["airport"])
-            scores = materialize(flows.selectExpr("month", "airport", "inflow + jump AS score", "before"))
-            if scores.where(F.expr("abs(score - before) / score") > tolerance).isEmpty():
-                return scores.drop("before")
-            leaving = scores.selectExpr("month", "airport AS origin_airport", "score")
-            flows = (
-                join_lookup(routes, leaving, origin, spread_by=ROUTE)
-                .selectExpr("month", "destination_airport AS airport", "chance * score AS inflow", "0D AS before")
-                .union(scores.selectExpr("month", "airport", "0D", "score"))
-                .groupBy("month", "airport")
-                .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
-            )
-
-    routes = flights.where(measures.operated()).groupBy("month", *ROUTE).count()
-    return solve_networks(routes, ["month"], in_one_task, "airport string, score double", by_joins)
+    airports = chances.select("month", F.explode(F.array(*ROUTE)).alias("airport")).distinct()
+    flows = airports.selectExpr("*", "0D AS inflow", "0D AS before")
+    while True:
+        jumps = flows.groupBy("month").agg(F.expr("(1 - sum(inflow)) / count(*) AS jump"))
+        with_jumps = join_lookup(flows, jumps, ["month"], spread_by=["airport"])
+        scores, movement = materialize_measured(
+            with_jumps.selectExpr("month", "airport", "inflow + jump AS score", "before"),
+            largest="max(abs(score - before) / score)",
+        )
+        if movement["largest"] <= tolerance:
+            return scores.drop("before")
+        leaving = scores.selectExpr("month", "airport AS origin_airport", "score")
+        flows = (
+            join_lookup(chances, leaving, origin, spread_by=ROUTE)
+            .selectExpr("month", "destination_airport AS airport", "chance * score AS inflow", "0D AS before")
+            .unionByName(scores.selectExpr("month", "airport", "0D AS inflow", "score AS before"))
+            .groupBy("month", "airport")
+            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
+        )

@@ -22,17 +22,22 @@ from offblock.sources.scratch import materialize
 
 def solve_networks(
     edges: DataFrame,
+    *,
     network: Sequence[str],
-    in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
     result_columns: str,
+    in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
     by_joins: Callable[[DataFrame], DataFrame],
-    size: Column | None = None,
+    size: str = "count(*)",
 ) -> DataFrame:
-    """Solve each network in one task if its ``size`` (its edges, by default) is within the limit, else by joins."""
+    """Solve each network in one task if its ``size`` is within ``spark.offblock.rowsPerTask``, else by joins.
+
+    ``network`` names the columns that tell networks apart, and ``size`` is a SQL aggregate over a network's edges.
+    The result has those columns and then the ``result_columns``.
+    """
     spark = edges.sparkSession
     limit = ROWS_PER_TASK.of(spark)
     edges = materialize(edges)
-    sizes = edges.groupBy(*network).agg((F.count("*") if size is None else size).alias("size"))
+    sizes = edges.groupBy(*network).agg(F.expr(f"{size} AS size"))
     total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
 
     def solve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

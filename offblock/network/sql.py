@@ -5,8 +5,9 @@ from __future__ import annotations
 from offblock.functions.sql import TIMED_FLIGHTS
 
 FEWEST_LEGS = """
-WITH RECURSIVE routes AS (SELECT DISTINCT airline, origin_airport, destination_airport FROM flights WHERE cancelled = 0),
-within AS (
+WITH RECURSIVE routes AS (
+    SELECT DISTINCT airline, origin_airport, destination_airport FROM flights WHERE cancelled = 0
+), within AS (
     SELECT DISTINCT airline, origin_airport AS start, 0::BIGINT AS legs, [origin_airport] AS reached FROM routes
     UNION ALL
     SELECT airline, start, legs + 1, reached || list(DISTINCT destination_airport)
@@ -26,7 +27,8 @@ WITH RECURSIVE links AS (
 ), reached AS (
     SELECT airline, month, airport, airport AS start FROM links
     UNION
-    SELECT airline, month, neighbour, start FROM reached JOIN links USING (airline, month, airport) WHERE start < neighbour
+    SELECT airline, month, neighbour, start FROM reached JOIN links USING (airline, month, airport)
+    WHERE start < neighbour
 )
 SELECT airline, month, airport, min(start) AS component,
        count(*) OVER (PARTITION BY airline, month, min(start)) AS component_size
@@ -38,7 +40,8 @@ WITH RECURSIVE {TIMED_FLIGHTS}, legs AS (
            leaves + scheduled_time AS arrives
     FROM timed WHERE cancelled = 0 AND scheduled_time > 0 AND planned IS NOT NULL
 ), journeys AS (
-    SELECT flight_date, destination_airport AS airport, arrives AS minute, true AS nonstop FROM legs WHERE origin_airport = 'LAX'
+    SELECT flight_date, destination_airport AS airport, arrives AS minute, true AS nonstop
+    FROM legs WHERE origin_airport = 'LAX'
     UNION
     SELECT flight_date, destination_airport, arrives, false
     FROM journeys JOIN legs USING (flight_date) WHERE origin_airport = airport AND leaves >= minute + 30

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,8 +39,8 @@ def join_lookup(
     limit = BROADCAST_BYTES.of(facts.sparkSession)
     size = planned_bytes(lookup) * _COMPRESSION_MARGIN
     if size > limit:
-        lookup, measured = materialize_measured(lookup, size=F.sum(_row_bytes(lookup)))
-        size = measured["size"] or 0
+        lookup, measured = materialize_measured(lookup, size=f"coalesce(sum({_row_bytes(lookup)}), 0)")
+        size = measured["size"]
     if size <= limit:
         return facts.join(F.broadcast(lookup), on, how)
 
@@ -49,14 +50,14 @@ def join_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """About what a row takes in memory: eight bytes per column and its header, plus its text and collections."""
+def _row_bytes(df: DataFrame) -> str:
+    """SQL for about what a row takes in memory: eight bytes per column and its header, plus text and collections."""
     variable = [
         f"coalesce(octet_length(string({identifier(field.name)})), 0)"
         for field in df.schema
         if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
     ]
-    return F.expr(" + ".join([f"{8 * (len(df.columns) + 2)}L", *variable]))
+    return " + ".join([f"{8 * (len(df.columns) + 2)}L", *variable])
 
 
 def _salts_per_key(facts: DataFrame, on: list[str]) -> Column:
@@ -69,11 +70,11 @@ def _salts_per_key(facts: DataFrame, on: list[str]) -> Column:
     hot = counts.where(F.col("count") > rows_per_task * fraction).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
 
     # Keys are grouped by the power of two of tasks they need, which keeps the expression short.
-    tiers: dict[int, list[int]] = {}
+    keys_by_tasks = defaultdict(list)
     for row in hot:
         tasks = row["count"] / fraction / rows_per_task
-        tiers.setdefault(2 ** math.ceil(math.log2(tasks) + 1), []).append(row["key"])
+        keys_by_tasks[2 ** math.ceil(math.log2(tasks) + 1)].append(row["key"])
     salts = F.lit(1)
-    for tasks, keys in tiers.items():
+    for tasks, keys in keys_by_tasks.items():
         salts = F.when(key.isin(keys), tasks).otherwise(salts)
     return salts

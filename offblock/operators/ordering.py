@@ -127,29 +127,29 @@ def _running(df: DataFrame, name: str, order_by: Order, group_by: Sequence[str],
     key = F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
     cuts = _cut_points(df, key, rows, slices)
     sliced = _with_slice(df, key, cuts, slices)
-    local = sliced.repartitionById(slices, "_slice").withColumn(
-        name, fold.within_slice(Window.partitionBy(*group_by, "_slice").orderBy(*order_by))
-    )
-
-    # Only the group that goes on past a slice's end has anything to carry, so there is at most one row per slice.
-    continuing = sliced
-    for index, column in enumerate(group_by):
-        continuing = continuing.where(F.get(cuts, "_slice")[f"k{index}"].eqNullSafe(F.col(column)))
-    so_far = Window.partitionBy(*group_by).orderBy("_slice")
-    piece = F.struct("_slice", *group_by).alias("_piece")
-    carried = (
-        continuing.groupBy((F.col("_slice") + 1).alias("_slice"), *group_by)
-        .agg(fold.summarize_slice.alias("_summary"))
-        .select(piece, fold.accumulate_summaries(F.col("_summary")).over(so_far).alias("_carried"))
-    )
+    within_slice = fold.within_slice(Window.partitionBy(*group_by, "_slice").orderBy(*order_by))
     return (
-        local.select("*", piece)
-        .join(F.broadcast(carried), "_piece", "left")
+        sliced.repartitionById(slices, "_slice")
+        .withColumns({name: within_slice, "_piece": F.struct("_slice", *group_by)})
+        .join(F.broadcast(_carried(sliced, cuts, group_by, fold)), "_piece", "left")
         .withColumn(name, fold.add_carried(F.col(name), F.col("_carried")))
         .drop("_piece", "_slice", "_carried")
     )
 
 
+def _carried(sliced: DataFrame, cuts: Column, group_by: Sequence[str], fold: _Fold) -> DataFrame:
+    """What each slice takes over from the earlier ones.
+
+    Only the group that goes on past a slice's end has anything to pass on. The result therefore has at most one
+    row per slice, which is little enough to broadcast.
+    """
+    for index, column in enumerate(group_by):
+        sliced = sliced.where(F.get(cuts, "_slice")[f"k{index}"].eqNullSafe(F.col(column)))
+    summaries = sliced.groupBy(F.expr("_slice + 1 AS _slice"), *group_by).agg(fold.summarize_slice.alias("_summary"))
+    so_far = fold.accumulate_summaries(F.col("_summary")).over(Window.partitionBy(*group_by).orderBy("_slice"))
+    return summaries.select(F.struct("_slice", *group_by).alias("_piece"), so_far.alias("_carried"))
+
+
 def _plan_slices(df: DataFrame, group_by: Sequence[str]) -> tuple[int, int]:
     """Count the rows and choose the number of slices, which is 1 if no group exceeds a task's fair share."""
     spark = df.sparkSession

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,35 +27,46 @@ def bootstrap_mean(
     A resample takes each row a Poisson(1) number of times, so it takes a value that occurs k times a Poisson(k)
     number of times. Drawing per distinct value makes the cost of resampling independent of the number of rows.
     """
-
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, cells in batch.groupby(group, dropna=False):
-                streams = map(np.random.default_rng, cells["seed"])
-                draws = [stream.poisson(count, resamples) for stream, count in zip(streams, cells["count"])]
-                weights = np.column_stack([cells["count"], np.array(draws)])
-                sums = {"n": weights.sum(axis=0), "total": cells[value].to_numpy() @ weights}
-                extremes = {"least": cells[value].min(), "greatest": cells[value].max()}
-                yield pd.DataFrame({group: name, "resample": np.arange(resamples + 1), **sums, **extremes})
-
-    schema = f"{group} {dict(df.dtypes)[group]}, resample int, n bigint, total double, least double, greatest double"
-    means = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(group, value)
+    histogram = (
+        df.selectExpr(f"{group} AS key", f"{value} AS value")
+        .where("value IS NOT NULL")
+        .groupBy("key", "value")
         .count()
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), group, value), 1))
-        .mapInPandas(draw, schema)
-        .groupBy(group, "resample")
-        # The clamp keeps floating-point error from pushing a mean outside the values it averages.
-        .agg(F.expr("sum(n) AS n"), F.expr("least(greatest(try_divide(sum(total), sum(n)), min(least)), max(greatest)) AS mean"))
+        .selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, key, value), 1) AS seed")
+    )
+    sums = f"key {dict(df.dtypes)[group]}, resample int, n bigint, total double, least double, greatest double"
+    # The clamp keeps floating-point error from pushing a mean outside the values it averages.
+    mean = "least(greatest(try_divide(sum(total), sum(n)), min(least)), max(greatest))"
+    means = (
+        histogram.mapInPandas(partial(_resampled_sums, resamples=resamples), sums)
+        .groupBy("key", "resample")
+        .agg(F.expr("sum(n) AS n"), F.expr(f"{mean} AS mean"))
         .where("n > 0")
     )
-    # Resample 0 is the data itself.
-    resampled = F.when(F.col("resample") > 0, F.col("mean"))
-    return means.groupBy(group).agg(
+    resampled = F.expr("IF(resample > 0, mean, NULL)")
+    return means.groupBy(F.col("key").alias(group)).agg(
         F.min_by("n", "resample").alias("n"),
         F.min_by("mean", "resample").alias("mean"),
         F.stddev_samp(resampled).alias("std_err"),
         F.greatest(F.percentile(resampled, (1 - level) / 2), F.min(resampled)).alias("ci_low"),
         F.least(F.percentile(resampled, (1 + level) / 2), F.max(resampled)).alias("ci_high"),
     )
+
+
+def _resampled_sums(batches: Iterator[pd.DataFrame], resamples: int) -> Iterator[pd.DataFrame]:
+    """Sum what each resample takes from a piece of the histogram. Resample 0 is the data itself."""
+    for batch in batches:
+        for key, cells in batch.groupby("key", dropna=False):
+            generators = map(np.random.default_rng, cells["seed"])
+            draws = [generator.poisson(count, resamples) for generator, count in zip(generators, cells["count"])]
+            taken, values = np.column_stack([cells["count"], np.array(draws)]), cells["value"].to_numpy()
+            yield pd.DataFrame(
+                {
+                    "key": key,
+                    "resample": np.arange(resamples + 1),
+                    "n": taken.sum(axis=0),
+                    "total": values @ taken,
+                    "least": values.min(),
+                    "greatest": values.max(),
+                }
+            )

@@ -47,7 +47,7 @@ def run_sql(
     ``:name`` for one of ``parameters``. With ``store_as``, such as ``gold.busy_days``, the result replaces that
     table, even one that the statement reads, and the stored rows are returned.
     """
-    lake.tables()
+    lake.register_all()
     for layer in LAYERS:
         sql = sql.replace(f"{{{layer}}}", lake.database(layer))
     result = lake.spark.sql(sql, dict(parameters) if parameters else None)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,23 +11,21 @@ from pyspark.sql import functions as F
 from offblock.functions.sql_text import identifier, literals
 from offblock.operators.joins import join_lookup
 from offblock.operators.ordering import with_position, with_running_total
-from offblock.quality.deliveries import audit_records
+from offblock.operators.unions import union_all
+from offblock.quality.deliveries import audit_records, header_differences
 from offblock.schemas import DATASETS, FLIGHTS, Dataset, ValidationError
 from offblock.session import concurrently
 from offblock.sources.csv_files import DataFolder
-from offblock.sources.csv_records import MALFORMED, CsvFiles
+from offblock.sources.csv_records import FAULT, MALFORMED, ORIGIN, CsvFiles, without_usable_lines
 from offblock.sources.inputs import input_path, read_input
-from offblock.sources.lake import Lake, Written
-from offblock.sources.scratch import materialize
+from offblock.sources.lake import Lake
+from offblock.sources.scratch import materialize, materialize_measured
+from offblock.sources.tables import Written
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "flights_quarantine"
 
-# Where a record came from.
-ORIGIN = ("file_name", "line_no")
-FAULT = ("reason", "column_name", "line")
-
 _LINES_PER_BLOCK = 1 << 14
 
 
@@ -40,7 +37,7 @@ class BronzeReport(NamedTuple):
 
 
 class _Validated(NamedTuple):
-    dataset: Dataset
+    table_name: str
     rows: DataFrame
     failed_files: DataFrame
 
@@ -52,18 +49,20 @@ def build_bronze(lake: Lake, data_folder: str) -> BronzeReport:
     there if a lookup file is absent or faulty or no flight file passes.
     """
     folder = DataFolder(lake.spark, data_folder)
-    for dataset in DATASETS.values():
-        folder.locate(dataset)
+    folder.require_all()
     validated = concurrently(lake.spark, lambda dataset: _validate(folder.read(dataset), dataset), DATASETS.values())
-    tables = concurrently(lake.spark, lambda each: _store(lake, each.dataset.name, each.rows), validated)
-    return BronzeReport(tables, reduce(DataFrame.unionByName, (each.failed_files for each in validated)))
+    tables = concurrently(lake.spark, lambda each: lake.bronze(each.table_name).overwrite(each.rows), validated)
+    return BronzeReport(tables, union_all(each.failed_files for each in validated))
+
 
+def register_bronze(lake: Lake, data_dir: str, *names: str) -> None:
+    """Register typed Parquet tables, by default all three, as bronze tables where they lie, without copying them."""
 
-def register_bronze(lake: Lake, data_dir: str) -> None:
-    """Register typed Parquet tables as the bronze layer where they lie, without copying them."""
-    for name in DATASETS:
+    def register(name: str) -> None:
         lake.bronze(name).register(input_path(data_dir, name), read_input(lake.spark, data_dir, name))
 
+    concurrently(lake.spark, register, names or DATASETS)
+
 
 def with_record_ids(flights: DataFrame) -> DataFrame:
     """Give flights that came from CSV files a ``record_id`` that rises in load order, without shuffling them."""
@@ -77,71 +76,66 @@ def with_record_ids(flights: DataFrame) -> DataFrame:
 
 def separate_records(csv: CsvFiles, dataset: Dataset = FLIGHTS) -> tuple[DataFrame, DataFrame]:
     """Parse files once and return their usable records, typed, and the others with their fault and line."""
-    records = materialize(csv.parse(dataset).withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))
+    records = materialize(without_usable_lines(csv.parse(dataset)))
     return records.where("reason IS NULL").drop(*FAULT), records.where("reason IS NOT NULL").select(*ORIGIN, *FAULT)
 
 
 def load_with_quarantine(lake: Lake, csv: CsvFiles) -> list[Written]:
     """Replace bronze flights with every usable record, even of faulty files, and the quarantine with the rest."""
-    targets = zip((FLIGHTS.name, QUARANTINE), separate_records(csv))
-    return concurrently(lake.spark, lambda target: _store(lake, *target), targets)
+    rows = dict(zip((FLIGHTS.name, QUARANTINE), separate_records(csv)))
+    return concurrently(lake.spark, lambda name: lake.bronze(name).overwrite(rows[name]), rows)
 
 
 def first_records(csv: CsvFiles, count: int = 500_000, dataset: Dataset = FLIGHTS) -> DataFrame:
     """Return the first ``count`` well-formed records by file name and line, with their ``position``.
 
     Counting lines per block shows which blocks can hold them, and only those are parsed. If too many of their
-    lines turn out to be malformed, the search goes on in the blocks that follow.
+    lines turn out to be malformed, twice as many are tried.
     """
+    block = ["file_name", "block"]
     lines = csv.lines.withColumn("block", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
-    block_key = ["file_name", "block"]
-    sizes = materialize(lines.groupBy(*block_key).count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    blocks = with_running_total(sizes, "count", block_key, "lines_so_far")
-
-    parts, found, start, end = [], 0, 0, count + count // 8 + 1
-    while not parts or (found < count and start < total):
-        wanted = blocks.where(F.expr("lines_so_far - count").between(start, end - 1)).select(*block_key)
-        leading = CsvFiles(join_lookup(lines, wanted, block_key, "left_semi", spread_by=["line_no"]), csv.headers)
-        records = leading.parse(dataset).where(f"reason IS NULL OR reason NOT IN ({literals(MALFORMED)})")
-        parts.append(materialize(records.drop(*FAULT)))
-        found, start, end = found + parts[-1].count(), end, 2 * end
-    numbered = with_position(reduce(DataFrame.unionByName, parts), ORIGIN)
-    return numbered.where(F.col("position") <= count).select("position", *ORIGIN, *dataset.columns)
-
+    sizes, total = materialize_measured(lines.groupBy(*block).count(), lines="coalesce(sum(count), 0)")
+    blocks = with_running_total(sizes, "count", block, "lines_so_far")
 
-def _store(lake: Lake, name: str, rows: DataFrame) -> Written:
-    table = lake.bronze(name)
-    table.overwrite(rows)
-    return table.report()
+    reach = count + count // 8 + 1
+    while True:
+        wanted = blocks.where(f"lines_so_far - count < {reach}").select(*block)
+        leading = CsvFiles(join_lookup(lines, wanted, block, "left_semi", spread_by=["line_no"]), csv.headers)
+        well_formed = leading.parse(dataset).where(f"reason IS NULL OR reason NOT IN ({literals(MALFORMED)})")
+        records, found = materialize_measured(well_formed.drop(*FAULT), records="count(*)")
+        if found["records"] >= count or reach >= total["lines"]:
+            return with_position(records, ORIGIN).where(f"position <= {count}").select("position", *records.columns)
+        reach *= 2
 
 
 def _validate(csv: CsvFiles, dataset: Dataset) -> _Validated:
+    """Parse and audit a dataset's files, and keep the records of those that pass."""
     extras = _extra_columns(csv.headers, dataset)
-    records = materialize(csv.parse(dataset, extras).drop("line", "column_name"))
-    audit = materialize(audit_records(csv.headers, records, dataset))
-    files = audit.selectExpr("count_if(passed) AS passed", "count(*) AS audited").first()
-    failed = audit.where("NOT passed")
-    if files["passed"] < files["audited"]:
-        for row in failed.toLocalIterator():
-            log.warning("file left out: %s", row.asDict())
-        if not files["passed"] or dataset is not FLIGHTS:
-            raise ValidationError(f"cannot load {dataset.name}: {failed.first().asDict()}")
-        records = join_lookup(records, failed.select("file_name"), ["file_name"], "left_anti", spread_by=["line_no"])
-        if extras:
-            kept = _extra_columns(csv.headers.join(failed, "file_name", "left_anti"), dataset)
-            extras = {name: column for name, column in extras.items() if name in kept}
-    elif not files["passed"]:
-        raise ValidationError(f"cannot load {dataset.name}: its files are empty")
-    columns = [*(ORIGIN if dataset is FLIGHTS else ()), *dataset.columns, *map(identifier, extras.values())]
-    return _Validated(dataset, records.select(*columns), failed)
+    records = materialize(csv.parse(dataset, extras).drop("column_name", "line"))
+    audit, found = materialize_measured(
+        audit_records(csv.headers, records, dataset),
+        passed="count_if(passed)",
+        failed="count_if(NOT passed)",
+        extras="flatten(collect_set(IF(passed, extra_columns, NULL)))",
+    )
+    failed_files = audit.where("NOT passed")
+    if found["failed"]:
+        for row in failed_files.toLocalIterator():
+            log.warning("file failed validation: %s", row.asDict())
+        left_out = failed_files.select("file_name")
+        records = join_lookup(records, left_out, ["file_name"], "left_anti", spread_by=["line_no"])
+    if not found["passed"] or (found["failed"] and dataset is not FLIGHTS):
+        raise ValidationError(f"cannot load {dataset.name}: {found['passed']} files passed, {found['failed']} failed")
+
+    origin = ORIGIN if dataset is FLIGHTS else ()
+    kept_extras = (identifier(column) for name, column in extras.items() if name in found["extras"])
+    return _Validated(dataset.name, records.selectExpr(*origin, *dataset.columns, *kept_extras), failed_files)
 
 
 def _extra_columns(headers: DataFrame, dataset: Dataset) -> dict[str, str]:
     """Map the undeclared names in otherwise complete headers to column names that clash with no other."""
-    complete = headers.where(f"size(array_except(array({literals(dataset.required)}), names)) = 0")
-    undeclared = complete.selectExpr(f"explode(array_except(names, array({literals(dataset.columns)})))").distinct()
-    names = sorted(row[0] for row in undeclared.collect())
+    complete = header_differences(headers, dataset).where("size(missing_columns) = 0")
+    names = sorted(name for (name,) in complete.selectExpr("explode(extra_columns)").distinct().collect())
     extras: dict[str, str] = {}
     for name in names:
         column = name

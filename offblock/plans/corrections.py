@@ -5,23 +5,26 @@ A flight without a flight number has no key, so it is never treated as a repeat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.joins import join_lookup
-from offblock.plans.silver import MONTHLY
-from offblock.schemas import FLIGHTS
-from offblock.sources.lake import Lake, Table
+from offblock.plans.bronze import with_record_ids
+from offblock.plans.silver import MONTHLY, TALLIED_COLUMNS
+from offblock.schemas import FLIGHT_MONTH, FLIGHTS
+from offblock.session import concurrently
+from offblock.sources.lake import Lake
+from offblock.sources.partitions import in_partitions_of, merge_partitions
 from offblock.sources.scratch import materialize
+from offblock.sources.tables import Table, Written
 
+LATEST_DELIVERIES = "flights_latest"
 CURRENT_FLIGHTS = "flights_current"
 LATEST_UPDATES = "flight_updates_latest"
 UNKEYED_UPDATES = "flight_updates_unkeyed"
 
-KEY = list(FLIGHTS.key)
-BY_MONTH = ("year", "month")
+KEY = FLIGHTS.key
+HAS_KEY = "flight_number IS NOT NULL"
 
 
 def latest_deliveries(flights: DataFrame) -> DataFrame:
@@ -30,9 +33,9 @@ def latest_deliveries(flights: DataFrame) -> DataFrame:
     Repeats are rare, so they are found from the key columns alone and only their rows are compared in full.
     """
     repeated = materialize(
-        flights.where("flight_number IS NOT NULL")
+        flights.where(HAS_KEY)
         .groupBy(*KEY)
-        .agg(F.count("*").alias("deliveries"), F.max("record_id").alias("latest_id"))
+        .agg(F.expr("count(*) AS deliveries"), F.expr("max(record_id) AS latest_id"))
         .where("deliveries > 1")
     )
     resolved = materialize(
@@ -40,14 +43,13 @@ def latest_deliveries(flights: DataFrame) -> DataFrame:
         .select(*FLIGHTS.columns, "deliveries", "latest_id")
         .distinct()
         .groupBy(*KEY, "deliveries", "latest_id")
-        .agg(F.count("*").alias("versions"))
+        .agg(F.expr("count(*) AS versions"))
     )
+    counts = ("coalesce(deliveries, 1) AS deliveries", "coalesce(versions, 1) AS versions")
     return (
         join_lookup(flights, resolved, KEY, spread_by=["record_id"])
         .where("latest_id IS NULL OR record_id = latest_id")
-        .selectExpr(
-            "record_id", *FLIGHTS.columns, "coalesce(deliveries, 1) AS deliveries", "coalesce(versions, 1) AS versions"
-        )
+        .selectExpr("record_id", *FLIGHTS.columns, *counts)
     )
 
 
@@ -55,7 +57,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     """Keep the deciding update of each flight: the last issued, then the highest id. Withdrawals are kept too."""
     others = [name for name in updates.columns if name not in KEY]
     return (
-        updates.where("flight_number IS NOT NULL")
+        updates.where(HAS_KEY)
         .groupBy(*KEY)
         .agg(F.expr(f"max_by(struct({', '.join(others)}), struct(issued_at, update_id)) AS latest"))
         .selectExpr(*(name if name in KEY else f"latest.{name}" for name in updates.columns))
@@ -67,41 +69,42 @@ def as_current(flights: DataFrame) -> DataFrame:
     return flights.selectExpr("'flights' AS source", "record_id AS source_id", *FLIGHTS.columns)
 
 
-def apply_updates(current: DataFrame, deciding: DataFrame, columns: Sequence[str] = tuple(FLIGHTS.columns)) -> DataFrame:
+def apply_updates(current: DataFrame, deciding: DataFrame) -> DataFrame:
     """Remove every row that a deciding update addresses, and add the updates that are not withdrawals."""
     kept = join_lookup(current, deciding.select(*KEY), KEY, "left_anti", spread_by=["source_id"])
-    added = deciding.where("NOT withdrawn").selectExpr("'update' AS source", "update_id AS source_id", *columns)
-    return kept.selectExpr("source", "source_id", *columns).unionByName(added)
+    added = deciding.where("NOT withdrawn").selectExpr("*", "'update' AS source", "update_id AS source_id")
+    return kept.select(*current.columns).union(added.select(*current.columns))
 
 
 def record_updates(table: Table, updates: DataFrame) -> None:
-    """Fold updates into a table of each flight's deciding update, rewriting only the months they address."""
-    if not table.exists():
-        table.overwrite(latest_updates(updates).hint("rebalance", *BY_MONTH), BY_MONTH)
-        return
-    table.merge_partitions(
-        updates.where("flight_number IS NOT NULL"),
-        lambda stored: latest_updates(stored.unionByName(updates)).hint("rebalance", *BY_MONTH),
-    )
+    """Fold updates into a table of each flight's deciding update, by the flight months they address."""
+
+    def deciding(rows: DataFrame) -> DataFrame:
+        return latest_updates(rows).hint("rebalance", *FLIGHT_MONTH)
 
+    if table.exists():
+        merge_partitions(table, updates.where(HAS_KEY), lambda stored: deciding(stored.unionByName(updates)))
+    else:
+        table.overwrite(deciding(updates), FLIGHT_MONTH)
 
-def store_current_flights(lake: Lake, flights: DataFrame) -> None:
+
+def store_current_flights(lake: Lake, flights: DataFrame) -> Written:
     """Start the corrected table from the delivered flights."""
-    lake.bronze(CURRENT_FLIGHTS).overwrite(as_current(flights), BY_MONTH)
+    return lake.bronze(CURRENT_FLIGHTS).overwrite(as_current(flights), FLIGHT_MONTH)
 
 
 def merge_updates(lake: Lake, updates: DataFrame) -> None:
-    """Merge a feed of updates into the corrected table, rewriting only the months they address.
+    """Merge a feed of updates into the corrected table, by the flight months they address.
 
     Each flight's deciding update is remembered in a table of its own. Feeds can therefore come in any order or
     twice, and an old correction cannot revive a withdrawn flight. Updates without a key are set aside.
     """
-    current, latest, set_aside = (lake.bronze(name) for name in (CURRENT_FLIGHTS, LATEST_UPDATES, UNKEYED_UPDATES))
-    current.read()
-    keyed, unkeyed = updates.where("flight_number IS NOT NULL"), updates.where("flight_number IS NULL")
-    set_aside.swap((set_aside.read().unionByName(unkeyed) if set_aside.exists() else unkeyed).distinct())
-    record_updates(latest, keyed)
-    current.merge_partitions(keyed, lambda stored: apply_updates(stored, latest.read_partitions(keyed)))
+    steps = {LATEST_UPDATES: record_updates, UNKEYED_UPDATES: _set_aside_unkeyed}
+    concurrently(lake.spark, lambda name: steps[name](lake.bronze(name), updates), steps)
+
+    keyed = updates.where(HAS_KEY)
+    deciding = lake.bronze(LATEST_UPDATES).read().where(in_partitions_of(keyed, FLIGHT_MONTH))
+    merge_partitions(lake.bronze(CURRENT_FLIGHTS), keyed, lambda stored: apply_updates(stored, deciding))
 
 
 def update_monthly(lake: Lake, updates: DataFrame) -> DataFrame:
@@ -111,17 +114,20 @@ def update_monthly(lake: Lake, updates: DataFrame) -> DataFrame:
     their stored figures, so a second run changes nothing.
     """
     table, group = lake.silver(MONTHLY.name), list(MONTHLY.keys)
-    measured = [*KEY, "departure_delay", "arrival_delay", "cancelled", "weather_delay"]
-    deciding = materialize(latest_updates(updates.select("update_id", "issued_at", "withdrawn", *measured)))
+    needed = [*KEY, *TALLIED_COLUMNS]
+    deciding = materialize(latest_updates(updates.select("update_id", "issued_at", "withdrawn", *needed)))
     touched = deciding.select(*group).distinct()
 
-    before = join_lookup(as_current(lake.bronze("flights").read()), touched, group, "left_semi", spread_by=["source_id"])
-    after = MONTHLY.of(apply_updates(before, deciding, measured))
+    flights = as_current(with_record_ids(lake.bronze("flights").read())).select("source_id", *needed)
+    before = join_lookup(flights, touched, group, "left_semi", spread_by=["source_id"])
+    after = MONTHLY.of(apply_updates(before, deciding))
     table.swap(table.read().join(touched, group, "left_anti").unionByName(after))
 
     delivered = touched.join(before.groupBy(*group).count(), group, "left").fillna(0, ["count"])
-    return (
-        table.read()
-        .join(delivered, group, "left")
-        .selectExpr(*MONTHLY.columns, "coalesce(total_flights - count, 0) AS flights_change")
-    )
+    changed = table.read().join(delivered, group, "left")
+    return changed.selectExpr(*MONTHLY.columns, "coalesce(total_flights - count, 0) AS flights_change")
+
+
+def _set_aside_unkeyed(table: Table, updates: DataFrame) -> None:
+    unkeyed = updates.where(f"NOT ({HAS_KEY})")
+    table.swap((table.read().unionByName(unkeyed) if table.exists() else unkeyed).distinct())

@@ -9,22 +9,59 @@ from pyspark.sql import DataFrame
 
 from offblock.operators.joins import join_lookup
 from offblock.schemas import CAUSES, FLIGHTS
-from offblock.sources.lake import Lake, Written
+from offblock.sources.lake import Lake
+from offblock.sources.tables import Written
 
 log = logging.getLogger(__name__)
 
 GOLD_TABLE = "flights_enriched"
 
 GOLD_COLUMNS = (
-    "year", "month", "day",
-    "origin_airport", "origin_airport_name", "origin_city", "origin_state",
-    "destination_airport", "destination_airport_name", "airline_name",
-    "departure_delay", "arrival_delay", "cancelled", "cancellation_reason", "distance", *CAUSES,
+    "year",
+    "month",
+    "day",
+    "origin_airport",
+    "origin_airport_name",
+    "origin_city",
+    "origin_state",
+    "destination_airport",
+    "destination_airport_name",
+    "airline_name",
+    "departure_delay",
+    "arrival_delay",
+    "cancelled",
+    "cancellation_reason",
+    "distance",
+    *CAUSES,
 )
 
+# The flight columns that gold is made from.
+SOURCE_COLUMNS = ("airline", *(name for name in GOLD_COLUMNS if name in FLIGHTS.columns))
+
 PREVIEW_ROWS = 5
 
 
+def build_gold(lake: Lake, name: str = GOLD_TABLE) -> Written:
+    """Rebuild the gold table from the three bronze tables, and log a few stored rows to show that it reads."""
+    table = lake.gold(name)
+    written = table.overwrite(gold_flights(*(lake.bronze(each).read() for each in ("flights", "airlines", "airports"))))
+    for row in table.read().take(PREVIEW_ROWS):
+        log.info("%s preview: %s", table, row.asDict())
+    return written
+
+
+def gold_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Give a batch or a stream of flights the gold columns, after any that ``keep`` names.
+
+    No flight is dropped: an unknown code leaves its names null. A code that a lookup repeats repeats the flight.
+    """
+    # Should a join need salting, a row's id lets it spread even copies of one flight.
+    ids = [name for name in ("record_id", "line_no") if name in flights.columns]
+    narrow = flights.select(*dict.fromkeys([*keep, *ids, *SOURCE_COLUMNS]))
+    named = join_destination_airport(join_origin_airport(join_airline(narrow, airlines), airports), airports)
+    return named.select(*keep, *GOLD_COLUMNS)
+
+
 def join_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Add ``airline_name``."""
     return _add_names(flights, airlines, "airline", airline_name="airline")
@@ -41,28 +78,6 @@ def join_destination_airport(flights: DataFrame, airports: DataFrame) -> DataFra
     return _add_names(flights, airports, "destination_airport", destination_airport_name="airport")
 
 
-def gold_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Give a batch or a stream of flights the gold columns, after any that ``keep`` names.
-
-    No flight is dropped: an unknown code leaves its names null. A code that a lookup repeats repeats the flight.
-    """
-    identifying = [name for name in ("record_id", "line_no") if name in flights.columns]
-    own = [name for name in FLIGHTS.columns if name in GOLD_COLUMNS or name == "airline"]
-    narrow = flights.select(*dict.fromkeys([*keep, *identifying, *own]))
-    named = join_destination_airport(join_origin_airport(join_airline(narrow, airlines), airports), airports)
-    return named.select(*keep, *GOLD_COLUMNS)
-
-
-def build_gold(lake: Lake, name: str = GOLD_TABLE) -> Written:
-    """Rebuild the gold table from the three bronze tables, and log a few stored rows to show that it reads."""
-    table = lake.gold(name)
-    table.overwrite(gold_flights(*(lake.bronze(each).read() for each in ("flights", "airlines", "airports"))))
-    written = table.report()
-    for row in table.read().take(PREVIEW_ROWS):
-        log.info("%s preview: %s", written.table_name, row.asDict())
-    return written
-
-
 def _add_names(flights: DataFrame, lookup: DataFrame, code: str, **names: str) -> DataFrame:
     renamed = lookup.selectExpr(f"iata_code AS {code}", *(f"{source} AS {name}" for name, source in names.items()))
     return join_lookup(flights, renamed, [code], "left", spread_by=flights.columns)

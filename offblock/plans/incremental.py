@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from offblock.functions.times import utc_month
 from offblock.operators.cleaning import conform
 from offblock.operators.ordering import with_running_total
-from offblock.plans.silver import DAILY, tallies
-from offblock.quality.constraints import required_value_counts
+from offblock.plans.silver import DAILY
+from offblock.quality.constraints import null_counts
 from offblock.schemas import FLIGHTS, ValidationError
-from offblock.sources.lake import Lake, Table, write_parquet
+from offblock.sources.lake import Lake
 from offblock.sources.scratch import materialize, new_folder
+from offblock.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 BATCH = "batch_month"
 DAILY_TALLIES = "flights_daily_tallies"
+LOAD_AUDIT = "loads"
 
 
 def append_batches(table: Table, flights: DataFrame, load_id: str = "initial") -> None:
@@ -32,51 +34,41 @@ def append_batches(table: Table, flights: DataFrame, load_id: str = "initial") -
 
     The first batch of a load replaces the table. A call with the same ``load_id`` continues that load and skips
     the batches it has noted. Each batch is a partition, so one that was stopped halfway is simply written again.
+    A batch with a null in a required column stops the load before any of it is written.
     """
-    spark = flights.sparkSession
-    batched = conform(flights, FLIGHTS).withColumn(BATCH, utc_month("received_at"))
-    # Sorting the rows into batches once keeps the cost linear however many batches there are.
-    folder = new_folder(spark, "batches")
-    write_parquet(batched, folder, [BATCH])
-    batched = spark.read.schema(batched.schema).parquet(folder)
-    content = [F.expr("count(*) AS rows"), F.expr("bit_xor(xxhash64(record_id)) AS ids")]
-    batches = sorted(batched.groupBy(BATCH).agg(*content, *required_value_counts(FLIGHTS)).collect())
+    batched = _sorted_into_batches(conform(flights, FLIGHTS))
+    content = [F.expr("count(*) AS row_count"), F.expr("bit_xor(xxhash64(*)) AS checksum")]
+    batches = sorted(batched.groupBy(BATCH).agg(*content, *null_counts(FLIGHTS.required)).collect())
     if not batches:
         raise ValidationError("there are no flights to load")
 
-    audit = table.state("loads")
+    audit = table.notes(LOAD_AUDIT)
     stored = audit["batches"] if audit.get("load_id") == load_id and table.exists() else {}
     for batch in batches:
         name = str(batch[BATCH])
-        note = {"rows": batch["rows"], "ids": batch["ids"], "path": f"{table.path}/{BATCH}={name}"}
+        note = {"rows": batch["row_count"], "checksum": batch["checksum"], "path": f"{table.path}/{BATCH}={name}"}
         if stored.get(name) == note:
             continue
-        if incomplete := [column for column in FLIGHTS.required if batch[column]]:
+        if incomplete := [column for column in FLIGHTS.required if batch[f"null_{column}"]]:
             raise ValidationError(f"batch {name} has nulls in {incomplete}")
-        rows = batched.where(F.col(BATCH) == batch[BATCH])
+
+        rows = batched.where(f"{BATCH} = DATE '{name}'")
         if stored:
-            table.replace_partitions(rows)
+            table.replace_partitions(rows, [BATCH])
         else:
-            table.save_state("loads", {})
+            table.save_notes(LOAD_AUDIT, {})
             table.overwrite(rows, [BATCH])
         stored[name] = note
-        table.save_state("loads", {"load_id": load_id, "batches": stored})
+        table.save_notes(LOAD_AUDIT, {"load_id": load_id, "batches": stored})
         total = sum(each["rows"] for each in stored.values())
         log.info("batch %s: %d rows at %s, %d so far", name, note["rows"], note["path"], total)
 
 
 def batch_audit(table: Table) -> DataFrame:
     """Count what each batch left in a table that ``append_batches`` loaded."""
-    batches = (
-        table.read()
-        .groupBy(BATCH)
-        .agg(
-            F.count("*").alias("batch_rows"),
-            F.min("record_id").alias("min_record_id"),
-            F.max("record_id").alias("max_record_id"),
-        )
-    )
-    running = with_running_total(materialize(batches), "batch_rows", [BATCH], "accumulated_rows")
+    figures = ("count(*) AS batch_rows", "min(record_id) AS min_record_id", "max(record_id) AS max_record_id")
+    batches = materialize(table.read().groupBy(BATCH).agg(*map(F.expr, figures)))
+    running = with_running_total(batches, "batch_rows", [BATCH], "accumulated_rows")
     return running.select(BATCH, "batch_rows", "accumulated_rows", "min_record_id", "max_record_id")
 
 
@@ -84,25 +76,37 @@ def update_daily(lake: Lake, flights: DataFrame) -> None:
     """Bring the daily table up to date with each batch in ``flights``, oldest first.
 
     The tallies of every batch and day are kept in a table beside it. A month that a batch touches is summed anew
-    from them, so old flights are never read again and no batch can be counted twice.
+    from them, so old flights are never read again and no batch can be counted twice. The very first batch
+    replaces whatever daily table there was.
     """
     table, ledger = lake.silver(DAILY.name), lake.silver(DAILY_TALLIES)
     offered = materialize(DAILY.tally(flights.withColumn(BATCH, utc_month("received_at")), BATCH))
-    touched = dict(offered.groupBy(BATCH).agg(F.collect_set("month")).collect())
+    months_by_batch = dict(offered.groupBy(BATCH).agg(F.collect_set("month")).collect())
+    if not months_by_batch:
+        raise ValidationError("there are no flights to apply")
 
-    applied_until = datetime.date.min
+    noted_until = datetime.date.min
     if ledger.exists():
-        applied_until = ledger.read().agg(F.max(BATCH)).first()[0] or applied_until
-        offered = ledger.read().where(~F.col(BATCH).isin(*touched)).unionByName(offered)
+        noted = ledger.read()
+        noted_until = noted.agg(F.max(BATCH)).first()[0] or noted_until
+        offered = noted.where(~F.col(BATCH).isin(list(months_by_batch))).unionByName(offered)
+    else:
+        table.drop()
     ledger.swap(offered)
 
     tallied = ledger.read()
-    sums = [F.sum(name).alias(name) for name in tallies()]
-    sums += [F.count("*").alias("batches"), F.max(BATCH).alias("last_batch")]
-    days = tallied.groupBy(*DAILY.keys)
-    table.create_if_absent(DAILY.finish(days.agg(*sums), "batches", "last_batch"), DAILY.partition_by)
-    for batch, months in sorted(touched.items()):
-        known = tallied.where(F.col("month").isin(months) & (F.col(BATCH) <= max(batch, applied_until)))
-        days = known.repartition("month").groupBy(*DAILY.keys).agg(*sums)
-        table.replace_partitions(DAILY.finish(days, "batches", "last_batch"))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in tallied.columns if name not in (*DAILY.keys, BATCH)]
+    history = [F.expr("count(*) AS batches"), F.expr(f"max({BATCH}) AS last_batch")]
+    for batch, months in sorted(months_by_batch.items()):
+        known = tallied.where(F.col("month").isin(months)).where(f"{BATCH} <= DATE '{max(batch, noted_until)}'")
+        days = known.repartition("month").groupBy(*DAILY.keys).agg(*sums, *history)
+        table.replace_partitions(DAILY.finish(days, "batches", "last_batch"), DAILY.partition_by)
         log.info("batch %s rewrote months %s", batch, sorted(months))
+
+
+def _sorted_into_batches(flights: DataFrame) -> DataFrame:
+    """Store flights with a folder per batch, which keeps the cost of a load linear however many batches it has."""
+    batched = flights.withColumn(BATCH, utc_month("received_at"))
+    folder = new_folder(flights.sparkSession, "batches")
+    batched.write.partitionBy(BATCH).parquet(folder)
+    return flights.sparkSession.read.schema(batched.schema).parquet(folder)

@@ -7,63 +7,70 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.sql_text import identifier
 from offblock.functions.times import utc_day
 from offblock.operators.joins import join_lookup
 from offblock.operators.ordering import nulls_last, with_position
-from offblock.schemas import ValidationError
+from offblock.schemas import FLIGHT_MONTH, ValidationError
 from offblock.sources import files
-from offblock.sources.lake import Table, write_parquet
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import materialize_measured
+from offblock.sources.tables import Table, Written
 
-BY_MONTH = ("year", "month")
 DELIVERY_DAY = "delivery_day"
+TIMETABLE = "timetable"
 TARGET_FILE_BYTES = 128 << 20
 
+# A file may exceed the target by this factor, so that uneven hashing does not leave a tiny file beside it.
+_OVERSHOOT = 1.25
 
-def store_by_delivery_day(table: Table, flights: DataFrame) -> None:
+
+def store_by_delivery_day(table: Table, flights: DataFrame) -> Written:
     """Store flights as daily appends leave them: in separate files for each day of delivery."""
     delivered = flights.withColumn(DELIVERY_DAY, utc_day("received_at"))
-    table.overwrite(delivered.hint("rebalance", DELIVERY_DAY), [DELIVERY_DAY])
+    return table.overwrite(delivered.hint("rebalance", DELIVERY_DAY), [DELIVERY_DAY])
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written:
     """Rewrite a flights table into partitions by flight month, with files of about the target size.
 
-    A month gets as many files as its rows need, each written by a different task where the hashing allows. The
-    old files stay in use until the new ones hold the same number of rows in every month.
+    A month is cut into as many pieces as its rows need files, and the pieces are spread over the tasks. The old
+    files stay in use until the new ones hold the same number of rows in every month.
     """
-    spark = table.spark
     rows = table.read().drop(DELIVERY_DAY)
-    months = materialize(rows.groupBy(*BY_MONTH).count())
-    row_count, month_count = months.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    rows_per_file = max(1, target_file_bytes * row_count // max(1, files.total_bytes(spark, table.location)))
+    months, total = materialize_measured(
+        rows.groupBy(*FLIGHT_MONTH).count(), row_count="coalesce(sum(count), 0)", months="count(*)"
+    )
+    stored_bytes = max(1, files.total_bytes(table.spark, table.location))
+    rows_per_file = max(1, target_file_bytes * total["row_count"] // stored_bytes)
+    tasks = math.ceil(total["row_count"] / rows_per_file) + total["months"] + 1
 
-    pieces = months.select(*BY_MONTH, F.ceil(F.col("count") / rows_per_file).alias("_pieces"))
-    identity = [name for name in ("record_id", "file_name", "line_no") if name in rows.columns] or rows.columns
-    tasks = math.ceil(row_count / rows_per_file) + month_count + 1
+    columns = list(map(identifier, rows.columns))
+    identity = [name for name in ("record_id", "source_id", "file_name", "line_no") if name in rows.columns] or columns
+    pieces = months.selectExpr(*FLIGHT_MONTH, f"ceil(count / {rows_per_file}) AS _pieces")
     rewritten = (
-        join_lookup(rows, pieces, BY_MONTH, spread_by=identity)
-        .repartition(tasks, *BY_MONTH, F.pmod(F.xxhash64(*identity), "_pieces"))
-        .select(*(rows[name] for name in rows.columns))
-        .sortWithinPartitions(*BY_MONTH, "day")
+        join_lookup(rows.withColumn("_hash", F.xxhash64(*identity)), pieces, FLIGHT_MONTH, spread_by=["_hash"])
+        .repartition(tasks, *FLIGHT_MONTH, F.pmod("_hash", "_pieces"))
+        .select(*columns)
+        .sortWithinPartitions(*FLIGHT_MONTH, "day")
     )
 
-    def same_counts(written: DataFrame) -> None:
-        differences = written.groupBy(*BY_MONTH).count().unionByName(months.withColumn("count", -F.col("count")))
-        if not differences.groupBy(*BY_MONTH).agg(F.sum("count").alias("gained")).where("gained <> 0").isEmpty():
-            raise ValidationError(f"compaction changed the row counts of {table.name}; the old files stay in use")
+    def require_same_counts(written: DataFrame) -> None:
+        both = written.groupBy(*FLIGHT_MONTH).count().union(months.selectExpr(*FLIGHT_MONTH, "-count"))
+        if not both.groupBy(*FLIGHT_MONTH).agg(F.expr("sum(count) AS gained")).where("gained <> 0").isEmpty():
+            raise ValidationError(f"compaction changed the row counts of {table}; the old files stay in use")
 
-    table.swap(rewritten, BY_MONTH, same_counts, maxRecordsPerFile=math.ceil(1.25 * rows_per_file))
+    most_rows = math.ceil(_OVERSHOOT * rows_per_file)
+    return table.swap(rewritten, FLIGHT_MONTH, require_same_counts, maxRecordsPerFile=most_rows)
 
 
 def describe_months(table: Table) -> DataFrame:
     """Give the rows, delivery days, id range and data files of each flight month in a table."""
     per_file_and_day = (
         table.read()
-        .groupBy(*BY_MONTH, F.col("_metadata.file_path").alias("file"), utc_day("received_at").alias("delivered"))
+        .groupBy(*FLIGHT_MONTH, F.expr("_metadata.file_path AS file"), utc_day("received_at").alias("delivered"))
         .agg(F.expr("count(*) AS n"), F.expr("min(record_id) AS least"), F.expr("max(record_id) AS greatest"))
     )
-    return per_file_and_day.groupBy(*BY_MONTH).agg(
+    return per_file_and_day.groupBy(*FLIGHT_MONTH).agg(
         F.expr("sum(n) AS row_count"),
         F.expr("count(DISTINCT delivered) AS delivery_days"),
         F.expr("min(least) AS min_record_id"),
@@ -72,12 +79,10 @@ def describe_months(table: Table) -> DataFrame:
     )
 
 
-def export_timetable(flights: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with Parquet files that, read in name order, list all flights in timetable order.
+def export_timetable(flights: DataFrame, table: Table) -> Written:
+    """Replace a table with Parquet files that, read in name order, list all flights in timetable order.
 
-    Every row gets its ``position`` in that order. Returns the export as read back.
+    Every row gets its ``position`` in that order.
     """
     order = ["year", "month", "day", *nulls_last("scheduled_departure"), "origin_airport", "record_id"]
-    numbered = with_position(flights, order).select("position", *flights.columns)
-    write_parquet(numbered, path)
-    return flights.sparkSession.read.schema(numbered.schema).parquet(path)
+    return table.overwrite(with_position(flights, order).select("position", *map(identifier, flights.columns)))

@@ -8,12 +8,16 @@ from offblock.plans import analyst_sql, bronze, corrections, gold, incremental,
 from offblock.plans.rebuild import rebuild_lake
 from offblock.schemas import DATASETS, FLIGHTS
 from offblock.session import concurrently
-from offblock.sources.csv_records import CsvFiles
+from offblock.sources.csv_records import ORIGIN
 from offblock.sources.inputs import read_input
 from offblock.sources.jdbc import Database
 from offblock.sources.lake import Lake
-from offblock.sources.line_archive import restore_data_folder, with_archived_line_numbers
-from offblock.sources.scratch import new_folder
+from offblock.sources.line_archive import (
+    archived_deliveries,
+    archived_flight_files,
+    restore_data_folder,
+    with_archived_line_numbers,
+)
 
 
 def bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,24 +25,24 @@ def bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.fresh(spark)
     bronze.build_bronze(lake, restore_data_folder(spark, data_dir))
     stored = with_archived_line_numbers(lake.bronze("flights").read(), read_input(spark, data_dir, "flight_lines"))
-    return stored.select(*bronze.ORIGIN, *FLIGHTS.columns)
+    return stored.select(*ORIGIN, *FLIGHTS.columns)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every usable flight record and return the quarantine, which says why each other record is there."""
     lake = Lake.fresh(spark)
-    bronze.load_with_quarantine(lake, CsvFiles.from_lines(read_input(spark, data_dir, "flight_lines")))
+    bronze.load_with_quarantine(lake, archived_flight_files(spark, data_dir))
     return lake.bronze(bronze.QUARANTINE).read()
 
 
 def csv_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the first 500,000 flight records in file order, as much as a small database holds."""
-    return bronze.first_records(CsvFiles.from_lines(read_input(spark, data_dir, "flight_lines")))
+    return bronze.first_records(archived_flight_files(spark, data_dir))
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three silver tables and total each of them."""
-    lake = _lake_over(spark, data_dir)
+    lake = _lake_over(spark, data_dir, "flights")
     silver.build_silver(lake)
     return silver.silver_totals(lake)
 
@@ -111,16 +115,15 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all flights in timetable order with a running number."""
-    exported = layout.export_timetable(read_input(spark, data_dir, "flights"), new_folder(spark, "export"))
-    return exported.select(
-        "position", "record_id", "year", "month", "day",
-        "scheduled_departure", "origin_airport", "airline", "flight_number",
-    )
+    table = Lake.fresh(spark).gold(layout.TIMETABLE)
+    layout.export_timetable(read_input(spark, data_dir, "flights"), table)
+    when = ("year", "month", "day", "scheduled_departure")
+    return table.read().select("position", "record_id", *when, "origin_airport", "airline", "flight_number")
 
 
 def flights_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last delivered record of every flight."""
-    table = Lake.fresh(spark).bronze("flights_latest")
+    table = Lake.fresh(spark).bronze(corrections.LATEST_DELIVERIES)
     table.overwrite(corrections.latest_deliveries(read_input(spark, data_dir, "flights")))
     return table.read()
 
@@ -135,8 +138,8 @@ def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_monthly_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly table, correct it for the feed of updates and show how each count moved."""
-    lake = _lake_over(spark, data_dir)
-    silver.build_summary(lake, silver.MONTHLY)
+    lake = _lake_over(spark, data_dir, "flights")
+    silver.MONTHLY.store(lake, silver.MONTHLY.of(lake.bronze("flights").read()))
     return corrections.update_monthly(lake, read_input(spark, data_dir, "flight_updates"))
 
 
@@ -144,7 +147,12 @@ def relational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived CSV deliveries into the session's database and return its flights table."""
     database = Database.from_session(spark)
     relational.load_relational(database, restore_data_folder(spark, data_dir))
-    return database.read("SELECT * FROM flights", split_on="flight_id")
+    return relational.read_flights(database)
+
+
+def relational_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that a relational load would refuse, so that they can be mended before it runs."""
+    return relational.refused_records(relational.screen_records(archived_deliveries(spark, data_dir)))
 
 
 def relational_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +162,9 @@ def relational_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.read_late_departures(database)
 
 
-def _lake_over(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_over(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     lake = Lake.fresh(spark)
-    bronze.register_bronze(lake, data_dir)
+    bronze.register_bronze(lake, data_dir, *tables)
     return lake
 
 

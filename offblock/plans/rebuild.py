@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
-
-from pyspark.sql import DataFrame
 
 from offblock.plans.bronze import build_bronze
-from offblock.plans.gold import build_gold
+from offblock.plans.gold import GOLD_TABLE, build_gold
 from offblock.plans.silver import build_silver
-from offblock.schemas import DATASETS
 from offblock.sources import files
 from offblock.sources.csv_files import DataFolder
-from offblock.sources.lake import Lake, Written
+from offblock.sources.lake import Lake
+from offblock.sources.tables import Written
 
 log = logging.getLogger(__name__)
 
 
-def rebuild_lake(lake: Lake, data_folder: str) -> list[Written]:
+def rebuild_lake(lake: Lake, data_folder: str, gold_table: str = GOLD_TABLE) -> list[Written]:
     """Build bronze, silver and gold in that order, and return the tables of all three.
 
     A layer that fails stops the later ones. The next run skips the layers that were finished, unless a delivered
@@ -27,12 +24,12 @@ def rebuild_lake(lake: Lake, data_folder: str) -> list[Written]:
     steps = {
         "bronze": lambda: build_bronze(lake, data_folder).tables,
         "silver": lambda: build_silver(lake),
-        "gold": lambda: [build_gold(lake)],
+        "gold": lambda: [build_gold(lake, gold_table)],
     }
     progress_path = f"{lake.root}/_rebuild.json"
     progress = files.read_state(lake.spark, progress_path)
-    fingerprint = _fingerprint(DataFolder(lake.spark, data_folder))
-    finished = progress["finished"] if progress.get("fingerprint") == fingerprint else {}
+    fingerprint = DataFolder(lake.spark, data_folder).fingerprint()
+    finished = progress["finished"] if progress and progress["fingerprint"] == fingerprint else {}
     if progress and not finished:
         files.write_state(lake.spark, progress_path, {})
 
@@ -44,8 +41,3 @@ def rebuild_lake(lake: Lake, data_folder: str) -> list[Written]:
         files.write_state(lake.spark, progress_path, {"fingerprint": fingerprint, "finished": finished})
     files.write_state(lake.spark, progress_path, {})
     return [Written(*table) for tables in finished.values() for table in tables]
-
-
-def _fingerprint(folder: DataFolder) -> int:
-    listing = reduce(DataFrame.unionByName, map(folder.listing, DATASETS.values()))
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -7,50 +7,50 @@ the tallies of the whole, which the incremental and streaming jobs rely on.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions import measures
+from offblock.functions.measures import ON_TIME_MINUTES
+from offblock.operators.unions import union_all
 from offblock.session import concurrently
-from offblock.sources.lake import Lake, Table, Written
+from offblock.sources.lake import Lake
 from offblock.sources.scratch import materialize
-
-
-def tallies(on_time_minutes: float = measures.ON_TIME_MINUTES) -> dict[str, Column]:
-    """The additive aggregates of a group of flights, by name."""
-    departure, arrival = (F.when(measures.operated(), F.col(name)) for name in ("departure_delay", "arrival_delay"))
+from offblock.sources.tables import Written
+
+# The flight columns that the tallies are taken from.
+TALLIED_COLUMNS = ("cancelled", "departure_delay", "arrival_delay", "weather_delay")
+
+
+def tallies(on_time_minutes: float = ON_TIME_MINUTES) -> list[Column]:
+    """The additive aggregates of a group of flights."""
+    departure, arrival = measures.if_operated("departure_delay"), measures.if_operated("arrival_delay")
+    return [
+        F.count("*").alias("total_flights"),
+        F.count_if(measures.delayed()).alias("total_delayed"),
+        F.sum("cancelled").alias("total_cancelled"),
+        F.count_if(measures.on_time(on_time_minutes)).alias("total_on_time"),
+        F.sum(departure).alias("departure_minutes"),
+        F.count(departure).alias("departure_reports"),
+        F.sum(arrival).alias("arrival_minutes"),
+        F.count(arrival).alias("arrival_reports"),
+        measures.total_minutes("weather_delay").alias("weather_minutes"),
+        F.sum(F.when(measures.delayed(), F.col("departure_delay"))).alias("late_minutes"),
+    ]
+
+
+def _ratios() -> dict[str, Column]:
+    """The columns that derive from finished tallies."""
     return {
-        "total_flights": F.count("*"),
-        "total_delayed": F.count_if(measures.delayed()),
-        "total_cancelled": F.sum("cancelled"),
-        "total_on_time": F.count_if(measures.on_time(on_time_minutes)),
-        "departure_minutes": F.sum(departure),
-        "departure_reports": F.count(departure),
-        "arrival_minutes": F.sum(arrival),
-        "arrival_reports": F.count(arrival),
-        "weather_minutes": measures.total_minutes("weather_delay"),
-        "late_minutes": F.sum(F.when(measures.delayed(), F.col("departure_delay"))),
+        "total_departures": F.col("total_flights"),
+        "avg_departure_delay": F.try_divide("departure_minutes", "departure_reports"),
+        "avg_arrival_delay": F.try_divide("arrival_minutes", "arrival_reports"),
+        "on_time_pct": measures.share_pct("total_on_time", "total_flights"),
+        "pct_weather_delay": measures.share_pct("weather_minutes", "late_minutes"),
     }
 
 
-def _from_tallies(name: str) -> Column:
-    match name:
-        case "total_departures":
-            return F.col("total_flights")
-        case "avg_departure_delay":
-            return F.try_divide("departure_minutes", "departure_reports")
-        case "avg_arrival_delay":
-            return F.try_divide("arrival_minutes", "arrival_reports")
-        case "on_time_pct":
-            return measures.share_pct(F.col("total_on_time"), F.col("total_flights"))
-        case "pct_weather_delay":
-            return measures.share_pct(F.col("weather_minutes"), F.col("late_minutes"))
-        case _:
-            return F.col(name)
-
-
 @dataclass(frozen=True)
 class Summary:
     """One silver table: its grouping, its columns in order, and how it is partitioned."""
@@ -60,22 +60,21 @@ class Summary:
     columns: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
-    def tally(self, flights: DataFrame, *more_keys: str, on_time_minutes: float = measures.ON_TIME_MINUTES) -> DataFrame:
-        aggregates = (column.alias(name) for name, column in tallies(on_time_minutes).items())
-        return flights.groupBy(*self.keys, *more_keys).agg(*aggregates)
+    def of(self, flights: DataFrame, *more_keys: str, on_time_minutes: float = ON_TIME_MINUTES) -> DataFrame:
+        """Summarize a batch or a stream of flights. ``more_keys``, such as ``year``, split the groups further."""
+        return self.finish(self.tally(flights, *more_keys, on_time_minutes=on_time_minutes), *more_keys)
+
+    def tally(self, flights: DataFrame, *more_keys: str, on_time_minutes: float = ON_TIME_MINUTES) -> DataFrame:
+        return flights.groupBy(*self.keys, *more_keys).agg(*tallies(on_time_minutes))
 
     def finish(self, tallied: DataFrame, *more_columns: str) -> DataFrame:
         """Turn tallies into the table's columns."""
-        return tallied.select(*(_from_tallies(name).alias(name) for name in self.columns), *more_columns)
+        return tallied.withColumns(_ratios()).select(*self.columns, *more_columns)
 
-    def of(self, flights: DataFrame, *more_keys: str, on_time_minutes: float = measures.ON_TIME_MINUTES) -> DataFrame:
-        """Summarize a batch or a stream of flights. ``more_keys``, such as ``year``, split the groups further."""
-        return self.finish(self.tally(flights, *more_keys, on_time_minutes=on_time_minutes), *more_keys)
-
-    def store(self, lake: Lake, rows: DataFrame) -> Table:
-        table = lake.silver(self.name)
-        table.overwrite(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, self.partition_by)
-        return table
+    def store(self, lake: Lake, rows: DataFrame) -> Written:
+        """Replace the stored table, with one file per partition."""
+        gathered = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return lake.silver(self.name).overwrite(gathered, self.partition_by)
 
 
 _COUNTS = ("total_delayed", "total_cancelled")
@@ -99,41 +98,30 @@ BY_AIRPORT = Summary(
 SUMMARIES = (DAILY, MONTHLY, BY_AIRPORT)
 
 
-def build_summary(lake: Lake, summary: Summary) -> Table:
-    """Rebuild one silver table from bronze flights."""
-    return summary.store(lake, summary.of(lake.bronze("flights").read()))
-
-
 def build_silver(lake: Lake) -> list[Written]:
     """Rebuild all three silver tables from a single scan of bronze flights."""
     keys = list(dict.fromkeys(key for summary in SUMMARIES for key in summary.keys))
-    tallied = materialize(
-        lake.bronze("flights")
-        .read()
-        .groupingSets([summary.keys for summary in SUMMARIES], *keys)
-        .agg(F.grouping_id().alias("left_out"), *(column.alias(name) for name, column in tallies().items()))
-    )
+    groupings = lake.bronze("flights").read().groupingSets([summary.keys for summary in SUMMARIES], *keys)
+    tallied = materialize(groupings.agg(F.grouping_id().alias("left_out"), *tallies()))
 
     def store(summary: Summary) -> Written:
         left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
-        return summary.store(lake, summary.finish(tallied.where(F.col("left_out") == left_out))).report()
+        return summary.store(lake, summary.finish(tallied.where(f"left_out = {left_out}")))
 
     return concurrently(lake.spark, store, SUMMARIES)
 
 
 def silver_totals(lake: Lake) -> DataFrame:
     """Total each stored silver table. The three rows agree in all but their row count."""
-    totals = (
-        lake.silver(summary.name)
-        .read()
-        .withColumnRenamed("total_departures", "total_flights")
-        .selectExpr(
+
+    def totals(summary: Summary) -> DataFrame:
+        stored = lake.silver(summary.name).read().withColumnRenamed("total_departures", "total_flights")
+        return stored.selectExpr(
             f"'{summary.name}' AS table_name",
             "count(*) AS row_count",
             "coalesce(sum(total_flights), 0) AS total_flights",
             "coalesce(sum(total_delayed), 0) AS total_delayed",
             "sum(total_cancelled) AS total_cancelled",
         )
-        for summary in SUMMARIES
-    )
-    return reduce(DataFrame.unionByName, totals)
+
+    return union_all(map(totals, SUMMARIES))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from offblock.functions.sql import ON_TIME_COUNT
 from offblock.schemas import AIRLINES, AIRPORTS, CAUSES, DATASETS, FLIGHTS, Dataset
-from offblock.sources.sql import parsed_csv
+from offblock.sources.sql import PARSED_FILES, PARSED_FLIGHT_FILES
 
 FLIGHT_COLUMNS = ", ".join(FLIGHTS.columns)
 FLIGHT_KEY = ", ".join(FLIGHTS.key)
 
-_ALL_CSV = ", ".join(map(parsed_csv, DATASETS.values()))
 _PASSING_FLIGHTS = "(SELECT * FROM flights_records QUALIFY count(reason) OVER (PARTITION BY file_name) = 0)"
 _COUNTS = "count(*) FILTER (departure_delay > 0) AS total_delayed, sum(cancelled)::BIGINT AS total_cancelled"
 _BATCH_MONTH = "date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE"
@@ -17,19 +16,21 @@ _DAILY = f"""year, day, count(*) AS total_flights, {_COUNTS},
        avg(departure_delay) FILTER (cancelled = 0) AS avg_departure_delay,
        avg(arrival_delay) FILTER (cancelled = 0) AS avg_arrival_delay, month"""
 _MONTHLY = f"""month, airline, count(*) AS total_flights, {_COUNTS},
-       avg(arrival_delay) FILTER (cancelled = 0) AS avg_arrival_delay, 100 * {ON_TIME_COUNT} / count(*) AS on_time_pct"""
+       avg(arrival_delay) FILTER (cancelled = 0) AS avg_arrival_delay,
+       100 * {ON_TIME_COUNT} / count(*) AS on_time_pct"""
 
 
-def named_flights(flights: str = "flights", airlines: str = "airlines", airports: str = "airports", keep: str = "") -> str:
+def named_flights(flights: str = "flights", lookups: str = "", keep: str = "") -> str:
+    """The gold columns, after those in ``keep``. ``lookups`` is a suffix to the names of both lookup tables."""
     return f"""
 SELECT {keep} year, month, day, origin_airport, start.airport AS origin_airport_name, start.city AS origin_city,
        start.state AS origin_state, destination_airport, finish.airport AS destination_airport_name,
        carrier.airline AS airline_name, departure_delay, arrival_delay, cancelled, cancellation_reason, distance,
        {", ".join(CAUSES)}
 FROM {flights} flight
-LEFT JOIN {airlines} carrier ON carrier.iata_code = flight.airline
-LEFT JOIN {airports} start ON start.iata_code = origin_airport
-LEFT JOIN {airports} finish ON finish.iata_code = destination_airport"""
+LEFT JOIN airlines{lookups} carrier ON carrier.iata_code = flight.airline
+LEFT JOIN airports{lookups} start ON start.iata_code = origin_airport
+LEFT JOIN airports{lookups} finish ON finish.iata_code = destination_airport"""
 
 
 def _fitting_records(dataset: Dataset) -> str:
@@ -37,14 +38,34 @@ def _fitting_records(dataset: Dataset) -> str:
     return f"{dataset.name}_records WHERE reason IS NULL AND {widths}"
 
 
-BRONZE_FLIGHTS = f"WITH {parsed_csv(FLIGHTS)} SELECT file_name, line_no, {FLIGHT_COLUMNS} FROM {_PASSING_FLIGHTS}"
+def _refused(dataset: Dataset) -> str:
+    def first_of(offences: dict[str, str]) -> str:
+        return "list_min([" + ", ".join(f"IF({test}, '{name}', NULL)" for name, test in offences.items()) + "])"
+
+    too_long = first_of({name: f"length({name}) > {width}" for name, width in dataset.widths.items()})
+    if dataset.parents:
+        known = {name: _fitting_records(DATASETS[parent]) for name, parent in dataset.parents.items()}
+        key_fault = first_of({name: f"{name} NOT IN (SELECT iata_code FROM {rows})" for name, rows in known.items()})
+    else:
+        first_lines = f"SELECT min(line_no) FROM {_fitting_records(dataset)} GROUP BY iata_code"
+        key_fault = first_of({"iata_code": f"line_no NOT IN ({first_lines})"})
+    return f"""
+SELECT '{dataset.name}' AS dataset, file_name, line_no,
+       CASE WHEN reason IS NOT NULL THEN reason WHEN too_long IS NOT NULL THEN 'too_long'
+            ELSE '{"unknown_code" if dataset.parents else "repeated_key"}' END AS reason,
+       IF(reason IS NULL, coalesce(too_long, key_fault), column_name) AS column_name, line
+FROM (SELECT *, {too_long} AS too_long, {key_fault} AS key_fault FROM {dataset.name}_records)
+WHERE coalesce(reason, too_long, key_fault) IS NOT NULL"""
+
+
+BRONZE_FLIGHTS = f"WITH {PARSED_FLIGHT_FILES} SELECT file_name, line_no, {FLIGHT_COLUMNS} FROM {_PASSING_FLIGHTS}"
 
 QUARANTINED_RECORDS = f"""
-WITH {parsed_csv(FLIGHTS)}
+WITH {PARSED_FLIGHT_FILES}
 SELECT file_name, line_no, reason, column_name, line FROM flights_records WHERE reason IS NOT NULL"""
 
 FIRST_RECORDS = f"""
-WITH {parsed_csv(FLIGHTS)}
+WITH {PARSED_FLIGHT_FILES}
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS position, file_name, line_no, {FLIGHT_COLUMNS}
 FROM flights_records WHERE NOT malformed QUALIFY position <= 500000"""
 
@@ -59,7 +80,9 @@ SELECT origin_airport, count(*) AS total_departures, {_COUNTS},
 FROM flights GROUP BY origin_airport"""
 
 SILVER_TOTALS = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, count(DISTINCT row({keys})) AS row_count, count(*) AS total_flights, {_COUNTS} FROM flights"
+    f"""
+    SELECT '{name}' AS table_name, count(DISTINCT row({keys})) AS row_count, count(*) AS total_flights, {_COUNTS}
+    FROM flights"""
     for name, keys in {
         "flights_daily": "year, month, day",
         "flights_monthly": "month, airline",
@@ -69,7 +92,7 @@ SILVER_TOTALS = "\nUNION ALL\n".join(
 
 GOLD_FLIGHTS = named_flights()
 
-GOLD_FLIGHTS_FROM_CSV = f"WITH {_ALL_CSV} {named_flights(_PASSING_FLIGHTS, 'airlines_records', 'airports_records')}"
+GOLD_FLIGHTS_FROM_CSV = f"WITH {PARSED_FILES} {named_flights(_PASSING_FLIGHTS, '_records')}"
 
 LAYER_RECONCILIATION = f"""
 WITH delivered AS (SELECT month, count(*) AS n FROM flights GROUP BY month)
@@ -94,8 +117,14 @@ FLIGHTS_DAILY_WITH_BATCHES = f"""
 SELECT {_DAILY}, count(DISTINCT {_BATCH_MONTH}) AS batches, max({_BATCH_MONTH}) AS last_batch
 FROM flights GROUP BY year, month, day"""
 
+FLIGHT_MONTHS = """
+SELECT year, month, count(*) AS row_count, count(DISTINCT make_timestamp(epoch_us(received_at))::DATE) AS delivery_days,
+       min(record_id) AS min_record_id, max(record_id) AS max_record_id
+FROM flights GROUP BY year, month"""
+
 TIMETABLE_ORDER = """
-SELECT row_number() OVER (ORDER BY year, month, day, scheduled_departure NULLS LAST, origin_airport, record_id) AS position,
+SELECT row_number() OVER (ORDER BY year, month, day, scheduled_departure NULLS LAST, origin_airport, record_id)
+           AS position,
        record_id, year, month, day, scheduled_departure, origin_airport, airline, flight_number
 FROM flights"""
 
@@ -112,7 +141,8 @@ QUALIFY row_number() OVER (PARTITION BY {FLIGHT_KEY} ORDER BY issued_at DESC, up
 
 CORRECTED_FLIGHTS = f"""
 WITH deciding AS ({LATEST_UPDATES})
-SELECT 'flights' AS source, record_id AS source_id, {FLIGHT_COLUMNS} FROM flights ANTI JOIN deciding USING ({FLIGHT_KEY})
+SELECT 'flights' AS source, record_id AS source_id, {FLIGHT_COLUMNS}
+FROM flights ANTI JOIN deciding USING ({FLIGHT_KEY})
 UNION ALL
 SELECT 'update', update_id, {FLIGHT_COLUMNS} FROM deciding WHERE NOT withdrawn"""
 
@@ -122,13 +152,15 @@ FROM (SELECT {_MONTHLY} FROM ({CORRECTED_FLIGHTS}) GROUP BY month, airline) corr
 LEFT JOIN (SELECT month, airline, count(*) AS n FROM flights GROUP BY month, airline) USING (month, airline)"""
 
 RELATIONAL_FLIGHTS = f"""
-WITH {_ALL_CSV}
+WITH {PARSED_FILES}
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS flight_id, {FLIGHT_COLUMNS}
 FROM {_fitting_records(FLIGHTS)}
   AND airline IN (SELECT iata_code FROM {_fitting_records(AIRLINES)})
   AND origin_airport IN (SELECT iata_code FROM {_fitting_records(AIRPORTS)})
   AND destination_airport IN (SELECT iata_code FROM {_fitting_records(AIRPORTS)})"""
 
+REFUSED_RECORDS = f"WITH {PARSED_FILES}" + "\nUNION ALL".join(map(_refused, DATASETS.values()))
+
 LATE_DEPARTURES = """
 SELECT record_id, year, month, day, airline, flight_number, origin_airport, destination_airport, departure_delay,
        arrival_delay

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.sql_text import literal
 from offblock.operators.joins import join_lookup
+from offblock.operators.unions import union_all
 from offblock.schemas import DATASETS, Dataset
 from offblock.sources.scratch import materialize
 
 
-def required_value_counts(dataset: Dataset) -> list[Column]:
-    """Aggregates that count the nulls in each required column, named after the column."""
-    return [F.expr(f"count_if({name} IS NULL) AS {name}") for name in dataset.required]
+def null_counts(columns: Iterable[str]) -> list[Column]:
+    """Aggregates named ``null_<column>`` that count the nulls in each column."""
+    return [F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in columns]
 
 
 def check_required(df: DataFrame, dataset: Dataset) -> DataFrame:
@@ -26,8 +26,18 @@ def check_required(df: DataFrame, dataset: Dataset) -> DataFrame:
         present = name in df.columns
         rules.append(("required_column", literal(name), "0L" if present else "1L"))
         rules.append(("not_null", literal(name), f"count_if({name} IS NULL)" if present else "count(*)"))
-    rows = ", ".join(f"struct('{rule}' AS rule, {name} AS column_name, {n} AS violations)" for rule, name, n in rules)
-    return df.selectExpr(f"array({rows}) AS rules").selectExpr(f"'{dataset.name}' AS table_name", "inline(rules)")
+    rows = (f"'{rule}' AS rule, {name} AS column_name, {count} AS violations" for rule, name, count in rules)
+    return _report(df, dataset, rows)
+
+
+def check_max_lengths(df: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row per text column: how many values exceed its declared width, and the longest found."""
+    rows = (
+        f"'{name}' AS column_name, {width}L AS max_length, count_if(length({name}) > {width}) AS violations, "
+        f"bigint(max(length({name}))) AS longest"
+        for name, width in dataset.widths.items()
+    )
+    return _report(df, dataset, rows)
 
 
 def check_primary_key(df: DataFrame, dataset: Dataset) -> DataFrame:
@@ -35,26 +45,28 @@ def check_primary_key(df: DataFrame, dataset: Dataset) -> DataFrame:
 
     Only key columns are shuffled to find the repeats, and only the repeated rows are then compared in full.
     """
-    key = list(dataset.key)
+    key = dataset.key
     complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
-    # Keys that occur once collapse into a single row, and so do those with a null.
+    repeated = f"IF({complete} AND count > 1, struct({', '.join(key)}), NULL)"
+    # Each repeated key keeps a row. Keys that occur once collapse into a single row, and so do those with a null.
     keys = materialize(
         df.groupBy(*key)
-        .agg(F.count("*").alias("n"))
-        .groupBy(F.expr(f"{complete} AS complete"), F.expr(f"IF({complete} AND n > 1, struct({', '.join(key)}), NULL) AS key"))
-        .agg(F.count("*").alias("keys"), F.sum("n").alias("n"))
+        .count()
+        .groupBy(F.expr(f"{complete} AS complete"), F.expr(f"{repeated} AS repeated"))
+        .agg(F.expr("count(*) AS keys"), F.expr("sum(count) AS records"))
     )
-    repeats = join_lookup(df, keys.where("key IS NOT NULL").select("key.*"), key, "left_semi", spread_by=df.columns)
+    repeated_keys = keys.where("repeated IS NOT NULL").select("repeated.*")
+    repeats = join_lookup(df, repeated_keys, key, "left_semi", spread_by=df.columns)
     conflicts = repeats.select(*dataset.columns).distinct().groupBy(*key).count().where("count > 1")
     return (
         keys.unionByName(conflicts.selectExpr("true AS conflicting"), allowMissingColumns=True)
         .selectExpr(
             f"'{dataset.name}' AS table_name",
-            "coalesce(sum(n), 0) AS row_count",
-            "coalesce(sum(IF(complete, 0, n)), 0) AS null_key_rows",
+            "coalesce(sum(records), 0) AS row_count",
+            "coalesce(sum(IF(complete, 0, records)), 0) AS null_key_rows",
             "coalesce(sum(IF(complete, keys, 0)), 0) AS distinct_keys",
-            "count(key) AS repeated_keys",
-            "coalesce(sum(IF(complete, n - keys, 0)), 0) AS surplus_rows",
+            "count(repeated) AS repeated_keys",
+            "coalesce(sum(IF(complete, records - keys, 0)), 0) AS surplus_rows",
             "count(conflicting) AS conflicting_keys",
         )
         .withColumn("passed", F.expr("null_key_rows = 0 AND repeated_keys = 0"))
@@ -65,25 +77,21 @@ def check_foreign_keys(
     df: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame], row_id: str = "record_id"
 ) -> DataFrame:
     """List the codes that a parent table lacks. Rows are counted per code first, so only codes are joined."""
-    pairs = ", ".join(f"'{column}', '{parent}', {column}" for column, parent in dataset.parents.items())
+    references = ", ".join(f"'{column}', '{parent}', {column}" for column, parent in dataset.parents.items())
     used = (
-        df.selectExpr(row_id, f"stack({len(dataset.parents)}, {pairs}) AS (column_name, parent, code)")
-        .groupBy("column_name", "parent", "code")
-        .agg(F.count("*").alias("violations"), F.min(row_id).alias(f"first_{row_id}"))
+        df.selectExpr(row_id, f"stack({len(dataset.parents)}, {references}) AS (column_name, parent, code)")
         .where("code IS NOT NULL")
+        .groupBy("column_name", "parent", "code")
+        .agg(F.expr("count(*) AS violations"), F.expr(f"min({row_id}) AS first_{row_id}"))
     )
-    known = reduce(
-        DataFrame.unionByName,
-        (rows.selectExpr(f"'{name}' AS parent", f"{DATASETS[name].key[0]} AS code") for name, rows in parents.items()),
+    known = union_all(
+        rows.selectExpr(f"'{name}' AS parent", f"{DATASETS[name].key[0]} AS code") for name, rows in parents.items()
     )
-    return used.join(known, ["parent", "code"], "left_anti").select("column_name", "code", "violations", f"first_{row_id}")
+    unknown = used.join(known, ["parent", "code"], "left_anti")
+    return unknown.select("column_name", "code", "violations", f"first_{row_id}")
 
 
-def check_max_lengths(df: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per text column: how many values exceed its declared width, and the longest found."""
-    rows = ", ".join(
-        f"struct('{name}' AS column_name, {width}L AS max_length, count_if(length({name}) > {width}) AS violations, "
-        f"bigint(max(length({name}))) AS longest)"
-        for name, width in dataset.widths.items()
-    )
-    return df.selectExpr(f"array({rows}) AS widths").selectExpr(f"'{dataset.name}' AS table_name", "inline(widths)")
+def _report(df: DataFrame, dataset: Dataset, rows: Iterable[str]) -> DataFrame:
+    """Compute the aggregates of several report rows in one pass, and unfold them under the table's name."""
+    structs = ", ".join(f"struct({row})" for row in rows)
+    return df.selectExpr(f"array({structs}) AS report").selectExpr(f"'{dataset.name}' AS table_name", "inline(report)")

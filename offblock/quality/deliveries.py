@@ -1,37 +1,52 @@
-"""Checks on raw CSV files, before anything is loaded from them."""
+"""Checks on what suppliers deliver: whether files would load, how their columns drift and how late records come."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offblock.functions import times
 from offblock.functions.sql_text import literal, literals
 from offblock.schemas import Dataset, dataset_named
 from offblock.sources.csv_records import MALFORMED, MISSING_REQUIRED, NUMBER, CsvFiles, is_missing
 
+# The types form a ladder, and a column's type is the highest rung that any of its values needs.
+_TYPE_LADDER = ("empty", "bigint", "double", "string")
+
 
 def audit_files(csv: CsvFiles, dataset_name: str) -> DataFrame:
     """Say of each file whether it would load as the named dataset, and why not. An unknown name raises."""
     dataset = dataset_named(dataset_name)
-    return audit_records(csv.headers, csv.parse(dataset), dataset)
+    audit = audit_records(csv.headers, csv.parse(dataset), dataset)
+    return audit.withColumns({name: F.array_join(name, ",") for name in ("missing_columns", "extra_columns")})
+
+
+def header_differences(headers: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each file's sorted arrays of the required ``missing_columns`` and the undeclared ``extra_columns``."""
+    return headers.selectExpr(
+        "file_name",
+        f"sort_array(array_except(array({literals(dataset.required)}), names)) AS missing_columns",
+        f"sort_array(array_except(names, array({literals(dataset.columns)}))) AS extra_columns",
+    )
 
 
 def audit_records(headers: DataFrame, records: DataFrame, dataset: Dataset) -> DataFrame:
-    """``audit_files`` for records that are already parsed. A file passes if it has records and all are usable."""
+    """Audit files whose records are already parsed. A file passes if it has records and all are usable."""
     counts = records.groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("reason").isin(*MALFORMED)).alias("malformed_records"),
-        F.count_if(F.col("reason") == MISSING_REQUIRED).alias("incomplete_records"),
+        F.expr("count(*) AS records"),
+        F.expr(f"count_if(reason IN ({literals(MALFORMED)})) AS malformed_records"),
+        F.expr(f"count_if(reason = {literal(MISSING_REQUIRED)}) AS incomplete_records"),
     )
     return (
-        headers.join(counts, "file_name", "left")
+        header_differences(headers, dataset)
+        .join(counts, "file_name", "left")
         .fillna(0, ["records", "malformed_records", "incomplete_records"])
         .selectExpr(
             f"{literal(dataset.name)} AS dataset",
             "file_name",
             "records",
-            f"array_join(sort_array(array_except(array({literals(dataset.required)}), names)), ',') AS missing_columns",
-            f"array_join(sort_array(array_except(names, array({literals(dataset.columns)}))), ',') AS extra_columns",
+            "missing_columns",
+            "extra_columns",
             "malformed_records",
             "incomplete_records",
             "records > 0 AND malformed_records = 0 AND incomplete_records = 0 AS passed",
@@ -40,27 +55,26 @@ def audit_records(headers: DataFrame, records: DataFrame, dataset: Dataset) -> D
 
 
 def infer_file_types(csv: CsvFiles) -> DataFrame:
-    """Infer the type of each column of each file from its values alone.
-
-    The types form a ladder (empty, bigint, double, string), so a column's type is the highest any value needs.
-    """
-    rung = (
-        f"CASE WHEN NOT value RLIKE {literal(NUMBER)} THEN 3 WHEN contains(value, '.') THEN 2 "
-        "WHEN try_cast(value AS bigint) IS NULL THEN 2 ELSE 1 END"
-    )
+    """Infer the type of each column of each file from its values alone."""
+    rung = f"""CASE
+        WHEN {is_missing("value")} THEN 0
+        WHEN NOT value RLIKE {literal(NUMBER)} THEN 3
+        WHEN contains(value, '.') OR try_cast(value AS bigint) IS NULL THEN 2
+        ELSE 1
+    END"""
     values = (
         csv.split()
         .where("size(fields) <= width")
         .selectExpr("file_name", "posexplode(concat(fields, array_repeat('', width - size(fields)))) AS (place, value)")
-        .selectExpr("file_name", "place", f"IF({is_missing('value')}, 0, {rung}) AS rung")
+        .selectExpr("file_name", "place", f"{rung} AS rung")
         .groupBy("file_name", "place")
-        .agg(F.max("rung").alias("rung"), F.expr("count_if(rung > 0) AS filled"), F.count("*").alias("records"))
+        .agg(F.expr("max(rung) AS rung"), F.expr("count_if(rung > 0) AS filled"), F.expr("count(*) AS records"))
     )
     columns = csv.headers.selectExpr("file_name", "posexplode(names) AS (place, column_name)")
     return columns.join(values, ["file_name", "place"], "left").selectExpr(
         "file_name",
         "column_name",
-        "array('empty', 'bigint', 'double', 'string')[coalesce(rung, 0)] AS inferred_type",
+        f"array({literals(_TYPE_LADDER)})[coalesce(rung, 0)] AS inferred_type",
         "coalesce(filled, 0) AS filled_values",
         "coalesce(records - filled, 0) AS missing_values",
     )
@@ -78,3 +92,14 @@ def schema_drift(csv: CsvFiles) -> DataFrame:
             F.min("file_name").alias("first_file"),
         )
     )
+
+
+def delivery_lateness(flights: DataFrame) -> DataFrame:
+    """Count records by the days between flight and delivery, with the share of all that has arrived by then.
+
+    This says how long a day's figures keep changing. Flights without a real date are left out.
+    """
+    days = F.datediff(times.utc_day("received_at"), times.flight_date()).cast("bigint").alias("days_after_flight")
+    counts = flights.where(times.has_flight_date()).groupBy(days).agg(F.count("*").alias("records"))
+    so_far, overall = Window.orderBy("days_after_flight"), Window.partitionBy()
+    return counts.withColumn("arrived_pct", 100.0 * F.sum("records").over(so_far) / F.sum("records").over(overall))

@@ -17,15 +17,19 @@ EARTH_RADIUS_MILES = 3958.8
 
 def consistency_rules(tolerance_minutes: float = 0.5) -> dict[str, Column]:
     """Map each rule's name to the condition under which a record breaks it. A null condition breaks nothing."""
-    causes = " + ".join(f"coalesce({cause}, 0)" for cause in CAUSES)
+
+    def differ(one: str, other: str) -> Column:
+        return F.expr(f"abs({one} - {other})") > tolerance_minutes
+
+    all_causes = " + ".join(f"coalesce({cause}, 0)" for cause in CAUSES)
     return {
         "invalid_date": ~has_flight_date(),
         "invalid_clock": reduce(or_, (~is_clock_time(column) for column in CLOCK_TIMES)),
         "cancelled_without_reason": F.expr("cancelled = 1 AND cancellation_reason IS NULL"),
         "reason_without_cancellation": F.expr("cancelled = 0 AND cancellation_reason IS NOT NULL"),
         "cancelled_but_arrived": F.expr("cancelled = 1 AND arrival_delay IS NOT NULL"),
-        "causes_mismatch": F.coalesce(*CAUSES).isNotNull() & (F.expr(f"abs({causes} - arrival_delay)") > tolerance_minutes),
-        "elapsed_mismatch": F.expr("abs(taxi_out + air_time + taxi_in - elapsed_time)") > tolerance_minutes,
+        "causes_mismatch": F.coalesce(*CAUSES).isNotNull() & differ(all_causes, "arrival_delay"),
+        "elapsed_mismatch": differ("taxi_out + air_time + taxi_in", "elapsed_time"),
     }
 
 

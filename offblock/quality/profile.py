@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.unions import union_all
 from offblock.schemas import Dataset
+from offblock.sources.results import result_frame
 
 
 def profile_columns(df: DataFrame, dataset: Dataset) -> DataFrame:
     """Give each declared column's nulls, distinct values and range; the range of a text column is its length's.
 
     Columns of one type are stacked and counted per value. Every column is read once, and only its distinct
-    values are shuffled.
+    values are shuffled. ``passed`` is false for an empty table and for a required column with a null.
     """
-    per_type = []
-    for kind in dict.fromkeys(field.type for field in dataset.fields):
-        cells = [f"struct({i} AS place, {f.name} AS value)" for i, f in enumerate(dataset.fields) if f.type == kind]
-        values = df.selectExpr(f"inline(array({', '.join(cells)}))").groupBy("place", "value").count()
-        per_type.append(values.selectExpr("place", "count", f"double({'length' if kind == 'string' else ''}(value)) AS size"))
+    kinds = dict.fromkeys(field.type for field in dataset.fields)
     statistics = (
-        reduce(DataFrame.unionByName, per_type)
+        union_all(_value_counts(df, dataset, kind) for kind in kinds)
         .groupBy("place")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -32,19 +28,27 @@ def profile_columns(df: DataFrame, dataset: Dataset) -> DataFrame:
             F.expr("max(size) AS max_value"),
         )
     )
-    declared = ", ".join(f"({i}, '{field.name}', {field.required})" for i, field in enumerate(dataset.fields))
+    declared = (
+        {"place": place, "column_name": field.name, "required": field.required}
+        for place, field in enumerate(dataset.fields)
+    )
+    counts = ["row_count", "null_count", "distinct_count"]
     return (
-        df.sparkSession.sql(f"VALUES {declared} AS declared(place, column_name, required)")
+        result_frame(df.sparkSession, declared, "place int, column_name string, required boolean")
         .join(statistics, "place", "left")
-        .fillna(0, ["row_count", "null_count", "distinct_count"])
-        .selectExpr(
-            "column_name",
-            "row_count",
-            "null_count",
-            "distinct_count",
-            "min_value",
-            "max_value",
-            "required",
-            "row_count > 0 AND NOT (required AND null_count > 0) AS passed",
-        )
+        .fillna(0, counts)
+        .select("column_name", *counts, "min_value", "max_value", "required")
+        .withColumn("passed", F.expr("row_count > 0 AND NOT (required AND null_count > 0)"))
+    )
+
+
+def _value_counts(df: DataFrame, dataset: Dataset, kind: str) -> DataFrame:
+    """One row per column of a type, by its ``place``, and distinct value, with the value's ``count`` and ``size``."""
+    cells = ", ".join(
+        f"struct({place} AS place, {field.name} AS value)"
+        for place, field in enumerate(dataset.fields)
+        if field.type == kind
     )
+    size = "length(value)" if kind == "string" else "value"
+    counted = df.selectExpr(f"inline(array({cells}))").groupBy("place", "value").count()
+    return counted.selectExpr("place", "count", f"double({size}) AS size")

@@ -3,44 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from offblock.quality import constraints, deliveries, plausibility, profile
+from offblock.operators.unions import union_all
+from offblock.quality import codes, constraints, deliveries, plausibility, profile
 from offblock.schemas import DATASETS, FLIGHTS, Dataset
 from offblock.session import concurrently
-from offblock.sources.csv_records import CsvFiles
 from offblock.sources.inputs import read_input
+from offblock.sources.line_archive import archived_deliveries, archived_flight_files
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every delivered file whether it would load, and what is wrong with it if not."""
-
-    def audit(dataset: Dataset) -> DataFrame:
-        if dataset is FLIGHTS:
-            lines = read_input(spark, data_dir, "flight_lines")
-        else:
-            lines = read_input(spark, data_dir, "lookup_lines").where(F.col("file_name") == f"{dataset.name}.csv")
-        return deliveries.audit_files(CsvFiles.from_lines(lines), dataset.name)
-
-    return _for_all_datasets(spark, audit)
+    return union_all(deliveries.audit_files(csv, name) for name, csv in archived_deliveries(spark, data_dir).items())
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns change their type from one flight file to another."""
-    return deliveries.schema_drift(CsvFiles.from_lines(read_input(spark, data_dir, "flight_lines")))
+    return deliveries.schema_drift(archived_flight_files(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days it takes for a day's flight records to arrive."""
+    return deliveries.delivery_lateness(read_input(spark, data_dir, "flights"))
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each table has rows, has its required columns and has no null in them."""
-    return _for_all_datasets(spark, lambda d: constraints.check_required(read_input(spark, data_dir, d.name), d))
+    return _check_all_tables(spark, data_dir, constraints.check_required)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing, repeated and conflicting keys of each table."""
-    return _for_all_datasets(spark, lambda d: constraints.check_primary_key(read_input(spark, data_dir, d.name), d))
+    return _check_all_tables(spark, data_dir, constraints.check_primary_key)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +47,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_max_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the text values that are too long for the relational schema."""
-    return _for_all_datasets(spark, lambda d: constraints.check_max_lengths(read_input(spark, data_dir, d.name), d))
+    return _check_all_tables(spark, data_dir, constraints.check_max_lengths)
+
+
+def airport_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest which airport each station number or mistyped code stands for."""
+    return codes.suggest_airport_codes(read_input(spark, data_dir, "flights"), read_input(spark, data_dir, "airports"))
 
 
 def flights_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +71,8 @@ def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.check_route_distances(flights, airports)
 
 
-def _for_all_datasets(spark: SparkSession, check: Callable[[Dataset], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, concurrently(spark, check, DATASETS.values()))
+def _check_all_tables(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Dataset], DataFrame]
+) -> DataFrame:
+    reports = concurrently(spark, lambda name: check(read_input(spark, data_dir, name), DATASETS[name]), DATASETS)
+    return union_all(reports)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from offblock.functions.sql import TIMED_FLIGHTS
 from offblock.functions.sql_text import literals
 from offblock.schemas import CAUSES, CLOCK_TIMES, DATASETS, FLIGHTS
-from offblock.sources.sql import AS_BIGINT, IS_NUMBER, parsed_csv
+from offblock.sources.sql import AS_BIGINT, IS_NUMBER, PARSED_FILES, PARSED_FLIGHT_FILES
 
 _UNION = "\nUNION ALL\n"
 
-CSV_FILE_AUDIT = f"WITH {', '.join(map(parsed_csv, DATASETS.values()))}\n" + _UNION.join(
+CSV_FILE_AUDIT = f"WITH {PARSED_FILES}\n" + _UNION.join(
     f"""
     SELECT '{d.name}' AS dataset, file_name, count(line_no) AS records,
            coalesce(array_to_string([c FOR c IN [{literals(sorted(d.required))}] IF c NOT IN names], ','), '')
@@ -24,7 +24,7 @@ CSV_FILE_AUDIT = f"WITH {', '.join(map(parsed_csv, DATASETS.values()))}\n" + _UN
 )
 
 CSV_SCHEMA_INFERENCE = f"""
-WITH {parsed_csv(FLIGHTS)}, per_file AS (
+WITH {PARSED_FLIGHT_FILES}, per_file AS (
     SELECT file_name, name, count(value) AS filled, count(line_no) - count(value) AS missing,
            CASE WHEN count(value) = 0 THEN 'empty'
                 WHEN count({AS_BIGINT}) FILTER (value NOT LIKE '%.%') = count(value) THEN 'bigint'
@@ -38,7 +38,9 @@ SELECT name AS column_name, inferred_type, count(*) AS files, sum(filled)::BIGIN
 FROM per_file GROUP BY name, inferred_type"""
 
 CHECK_REQUIRED_VALUES = _UNION.join(
-    f"SELECT '{d.name}' AS table_name, '{rule}' AS rule, {column} AS column_name, ({count})::BIGINT AS violations FROM {d.name}"
+    f"""
+    SELECT '{d.name}' AS table_name, '{rule}' AS rule, {column} AS column_name, ({count})::BIGINT AS violations
+    FROM {d.name}"""
     for d in DATASETS.values()
     for rule, column, count in [
         ("non_empty", "NULL", "count(*) = 0"),
@@ -51,7 +53,8 @@ CHECK_PRIMARY_KEYS = _UNION.join(
     f"""
     SELECT '{d.name}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
            coalesce(sum(n) FILTER (NOT keyed), 0)::BIGINT AS null_key_rows, count(*) FILTER (keyed) AS distinct_keys,
-           count(*) FILTER (keyed AND n > 1) AS repeated_keys, coalesce(sum(n - 1) FILTER (keyed), 0)::BIGINT AS surplus_rows,
+           count(*) FILTER (keyed AND n > 1) AS repeated_keys,
+           coalesce(sum(n - 1) FILTER (keyed), 0)::BIGINT AS surplus_rows,
            count(*) FILTER (keyed AND versions > 1) AS conflicting_keys, null_key_rows + repeated_keys = 0 AS passed
     FROM (SELECT {" AND ".join(f"{name} IS NOT NULL" for name in d.key)} AS keyed, count(*) AS n,
                  count(DISTINCT row({", ".join(d.columns)})) AS versions
@@ -78,7 +81,8 @@ CHECK_MAX_LENGTHS = _UNION.join(
 FLIGHTS_COLUMN_PROFILE = _UNION.join(
     f"""
     SELECT '{f.name}' AS column_name, count(*) AS row_count, count(*) - count({f.name}) AS null_count,
-           count(DISTINCT {f.name}) AS distinct_count, min({size})::DOUBLE AS min_value, max({size})::DOUBLE AS max_value,
+           count(DISTINCT {f.name}) AS distinct_count,
+           min({size})::DOUBLE AS min_value, max({size})::DOUBLE AS max_value,
            {f.required} AS required, row_count > 0 AND (null_count = 0 OR NOT {f.required}) AS passed
     FROM flights"""
     for f in FLIGHTS.fields
@@ -100,16 +104,43 @@ FLIGHT_CONSISTENCY_CHECKS = f"WITH {TIMED_FLIGHTS}\n" + _UNION.join(
 
 ROUTE_DISTANCE_CHECK = """
 WITH places AS (
-    SELECT iata_code, [cos(radians(latitude)) * cos(radians(longitude)), cos(radians(latitude)) * sin(radians(longitude)),
+    SELECT iata_code, [cos(radians(latitude)) * cos(radians(longitude)),
+                       cos(radians(latitude)) * sin(radians(longitude)),
                        sin(radians(latitude))] AS on_unit_sphere
     FROM airports WHERE latitude IS NOT NULL AND longitude IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY iata_code ORDER BY latitude, longitude) = 1
 ), measured AS (
     SELECT origin_airport, destination_airport, distance,
            2 * 3958.8 * asin(list_distance(a.on_unit_sphere, b.on_unit_sphere) / 2) AS miles
-    FROM flights LEFT JOIN places a ON a.iata_code = origin_airport LEFT JOIN places b ON b.iata_code = destination_airport
+    FROM flights
+    LEFT JOIN places a ON a.iata_code = origin_airport
+    LEFT JOIN places b ON b.iata_code = destination_airport
 )
 SELECT origin_airport, destination_airport, count(*) AS flights, miles AS great_circle_miles,
        min(distance) AS min_distance, max(distance) AS max_distance,
        IF(miles IS NULL, NULL, count(*) FILTER (abs(distance - miles) > 0.05 * miles)) AS deviating_flights
 FROM measured GROUP BY origin_airport, destination_airport, miles"""
+
+DELIVERY_LATENESS = f"""
+WITH {TIMED_FLIGHTS}, delays AS (
+    SELECT make_timestamp(epoch_us(received_at))::DATE - flight_date AS days_after_flight,
+           100 * cume_dist() OVER (ORDER BY days_after_flight) AS arrived_pct
+    FROM dated WHERE flight_date IS NOT NULL
+)
+SELECT days_after_flight, count(*) AS records, arrived_pct FROM delays GROUP BY ALL"""
+
+AIRPORT_CODE_SUGGESTIONS = """
+WITH ends AS (
+    SELECT *, code IN (SELECT iata_code FROM airports) AS known
+    FROM (SELECT airline, flight_number, unnest([0, 1]) AS side, unnest([origin_airport, destination_airport]) AS code
+          FROM flights)
+), usual AS (
+    SELECT airline, flight_number, side, code AS suggested_code FROM ends WHERE known
+    GROUP BY airline, flight_number, side, code
+    QUALIFY row_number() OVER (PARTITION BY airline, flight_number, side ORDER BY count(*) DESC, code) = 1
+)
+SELECT code, (sum(count(*)) OVER (PARTITION BY code))::BIGINT AS uses, suggested_code,
+       count(suggested_code) AS agreeing_uses
+FROM ends LEFT JOIN usual USING (airline, flight_number, side) WHERE NOT known
+GROUP BY code, suggested_code
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY agreeing_uses DESC, suggested_code) = 1"""

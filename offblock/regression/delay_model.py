@@ -29,6 +29,12 @@ INTERCEPT = "const"
 
 _NEGLIGIBLE_P = 1e-12
 
+_COEFFICIENTS = """term string, coef double, std_err double, t_value double, p_value double, ci_low double,
+    ci_high double, position bigint"""
+_SUMMARY = """n bigint, df_resid bigint, r2 double, adj_r2 double, rmse double, f_value double, f_p_value double,
+    log_likelihood double, aic double, bic double, range_min double, range_max double"""
+_COLLINEARITY = "feature string, label_correlation double, vif double, condition_number double"
+
 
 def modelling_rows(flights: DataFrame, *keep: str) -> DataFrame:
     """Operated flights with known delays and distance, their unreported causes as 0, after the ``keep`` columns."""
@@ -80,34 +86,25 @@ class Regression:
                     term.update(t_value=coef / error, p_value=reported_p(t_two_sided(coef / error, fit.residual_df)))
             for position, term in enumerate(sorted(terms[1:], key=lambda each: (each["coef"], each["term"])), 1):
                 term["position"] = position
-        numbers = dict.fromkeys(("coef", "std_err", "t_value", "p_value", "ci_low", "ci_high"), "double")
-        return result_frame(self.rows.sparkSession, terms, term="string", **numbers, position="bigint")
+        return result_frame(self.rows.sparkSession, terms, _COEFFICIENTS)
 
     def scored(self) -> DataFrame:
         """The fitted rows with their ``predicted`` value and ``residual``; no row if there is no fit."""
         if not self.fit:
             return self.rows.selectExpr("*", "double(NULL) AS predicted", "double(NULL) AS residual").where("false")
         predicted = self.rows.withColumn("predicted", linear_combination(self.fit.coefficients, self.features))
-        return predicted.withColumn("residual", F.col(self.label) - F.col("predicted"))
+        return predicted.withColumn("residual", F.expr(f"{self.label} - predicted"))
 
     def summary(self) -> DataFrame:
         """One row of goodness of fit, with the range that actual and predicted values span together."""
         rows = []
-        if fit := self.fit:
-            terms = len(fit.coefficients)
-            row = {"n": fit.n, "df_resid": fit.residual_df, "r2": fit.r2, "rmse": fit.rmse}
-            if fit.r2 is not None:
-                row["adj_r2"] = 1 - (1 - fit.r2) * (fit.n - 1) / fit.residual_df
-            if fit.residual_squares:
-                f_value = (fit.total_squares / fit.residual_squares - 1) * fit.residual_df / (terms - 1)
-                deviance = fit.n * (math.log(2 * math.pi * fit.rmse**2) + 1)
-                row.update(f_value=f_value, f_p_value=reported_p(f_tail(f_value, terms - 1, fit.residual_df)))
-                row.update(log_likelihood=-deviance / 2, aic=deviance + 2 * terms, bic=deviance + terms * math.log(fit.n))
-            extremes = (f"min(least({self.label}, predicted))", f"max(greatest({self.label}, predicted))")
-            row["range_min"], row["range_max"] = self.scored().selectExpr(*extremes).first()
-            rows.append(row)
-        numbers = ("r2", "adj_r2", "rmse", "f_value", "f_p_value", "log_likelihood", "aic", "bic", "range_min", "range_max")
-        return result_frame(self.rows.sparkSession, rows, n="bigint", df_resid="bigint", **dict.fromkeys(numbers, "double"))
+        if self.fit:
+            extremes = self.scored().selectExpr(
+                f"min(least({self.label}, predicted)) AS range_min",
+                f"max(greatest({self.label}, predicted)) AS range_max",
+            )
+            rows.append(_goodness_of_fit(self.fit) | extremes.first().asDict())
+        return result_frame(self.rows.sparkSession, rows, _SUMMARY)
 
     def collinearity(self) -> DataFrame:
         """Each feature's correlation with the label and variance inflation, and the design's condition number."""
@@ -120,5 +117,23 @@ class Regression:
             condition = math.sqrt(np.linalg.cond(self.moments.gram[:-1, :-1]))
             for row, inflation in zip(rows, np.diag(np.linalg.inv(correlation[:-1, :-1]))):
                 row.update(vif=inflation, condition_number=condition)
-        numbers = dict.fromkeys(("label_correlation", "vif", "condition_number"), "double")
-        return result_frame(self.rows.sparkSession, rows, feature="string", **numbers)
+        return result_frame(self.rows.sparkSession, rows, _COLLINEARITY)
+
+
+def _goodness_of_fit(fit: Fit) -> dict[str, float | None]:
+    """The statistics that are defined for a fit. An exact one has no F test and no likelihood."""
+    terms = len(fit.coefficients)
+    statistics = {"n": fit.n, "df_resid": fit.residual_df, "r2": fit.r2, "rmse": fit.rmse}
+    if fit.r2 is not None:
+        statistics["adj_r2"] = 1 - (1 - fit.r2) * (fit.n - 1) / fit.residual_df
+    if fit.residual_squares:
+        f_value = (fit.total_squares / fit.residual_squares - 1) * fit.residual_df / (terms - 1)
+        deviance = fit.n * (math.log(2 * math.pi * fit.rmse**2) + 1)
+        statistics.update(
+            f_value=f_value,
+            f_p_value=reported_p(f_tail(f_value, terms - 1, fit.residual_df)),
+            log_likelihood=-deviance / 2,
+            aic=deviance + 2 * terms,
+            bic=deviance + terms * math.log(fit.n),
+        )
+    return statistics

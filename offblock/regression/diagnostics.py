@@ -12,6 +12,9 @@ from offblock.operators.ordering import with_position, with_previous
 from offblock.regression.delay_model import Regression, reported_p
 from offblock.sources.results import result_frame
 
+_DIAGNOSTICS = """n bigint, skew double, kurtosis double, jarque_bera double, jarque_bera_p double, omnibus double,
+    omnibus_p double, durbin_watson double"""
+
 
 def residual_diagnostics(regression: Regression, row_id: str = "record_id") -> DataFrame:
     """One row with the residuals' shape, two normality tests and the Durbin-Watson statistic in ``row_id`` order."""
@@ -32,8 +35,7 @@ def residual_diagnostics(regression: Regression, row_id: str = "record_id") -> D
             if row[name] is not None:
                 row[f"{name}_p"] = reported_p(math.exp(-row[name] / 2))
         rows.append(row)
-    numbers = ("skew", "kurtosis", "jarque_bera", "jarque_bera_p", "omnibus", "omnibus_p", "durbin_watson")
-    return result_frame(regression.rows.sparkSession, rows, n="bigint", **dict.fromkeys(numbers, "double"))
+    return result_frame(regression.rows.sparkSession, rows, _DIAGNOSTICS)
 
 
 def residual_qq(regression: Regression, row_id: str = "record_id") -> DataFrame:
@@ -71,22 +73,26 @@ def jarque_bera(n: int, skew: float, kurtosis: float) -> float:
 
 def omnibus(n: int, skew: float, kurtosis: float) -> float | None:
     """K squared of D'Agostino, Belanger and D'Agostino (1990), or None where it is undefined."""
-    if n < 8:
-        return None
-    # Skewness by D'Agostino's transformation. The excess is formed from integers, as it vanishes for large n.
+    kurtosis_score = _kurtosis_score(n, kurtosis) if n >= 8 else None
+    return None if kurtosis_score is None else _skew_score(n, skew) ** 2 + kurtosis_score**2
+
+
+def _skew_score(n: int, skew: float) -> float:
+    """Skewness as a normal score, by D'Agostino's transformation."""
+    # The excess is formed from integers, as it vanishes for large n.
     scale = (n - 2) * (n + 5) * (n + 7) * (n + 9)
     excess = 3 * ((n * n + 27 * n - 70) * (n + 1) * (n + 3) - scale) / scale
     w2_less_1 = 2 * excess / (math.sqrt(4 + 2 * excess) + 2)
-    standard_skew = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
-    skew_score = math.asinh(standard_skew * math.sqrt(w2_less_1 / 2)) / math.sqrt(math.log1p(w2_less_1) / 2)
+    standardized = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    return math.asinh(standardized * math.sqrt(w2_less_1 / 2)) / math.sqrt(math.log1p(w2_less_1) / 2)
+
 
-    # Kurtosis by the transformation of Anscombe and Glynn.
+def _kurtosis_score(n: int, kurtosis: float) -> float | None:
+    """Kurtosis as a normal score, by the transformation of Anscombe and Glynn."""
     variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
-    standard_kurtosis = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
-    asymmetry = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    standardized = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    asymmetry = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+    asymmetry *= math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
     df = 6 + 8 / asymmetry * (2 / asymmetry + math.sqrt(1 + 4 / asymmetry**2))
-    divisor = 1 + standard_kurtosis * math.sqrt(2 / (df - 4))
-    if not divisor:
-        return None
-    kurtosis_score = (1 - 2 / (9 * df) - math.cbrt((1 - 2 / df) / divisor)) / math.sqrt(2 / (9 * df))
-    return skew_score**2 + kurtosis_score**2
+    divisor = 1 + standardized * math.sqrt(2 / (df - 4))
+    return (1 - 2 / (9 * df) - math.cbrt((1 - 2 / df) / divisor)) / math.sqrt(2 / (9 * df)) if divisor else None

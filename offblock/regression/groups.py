@@ -45,7 +45,8 @@ def regression_by_group(
         for batch in batches:
             yield pd.DataFrame(map(solve_one, batch.to_dict("records")), columns=[group, "n", "status", *numbers])
 
-    schema = f"{group} {dict(rows.dtypes)[group]}, n bigint, status string, {', '.join(f'{c} double' for c in numbers)}"
+    doubles = ", ".join(f"{name} double" for name in numbers)
+    schema = f"{group} {dict(rows.dtypes)[group]}, n bigint, status string, {doubles}"
     return rows.groupBy(group).agg(*Moments.aggregates(features, label)).mapInPandas(solve, schema)
 
 
@@ -65,11 +66,11 @@ def cross_validate(rows: DataFrame, fold: str, features: Sequence[str] = FEATURE
         fit = Fit.solve(reduce(add, training)) if training else None
         coefficients = fit.coefficients.tolist() if fit else None
         models.append({fold: held_out, "train_rows": sum(part.n for part in training), "coefficients": coefficients})
-    types = {fold: dict(rows.dtypes)[fold], "train_rows": "bigint", "coefficients": "array<double>"}
+    schema = f"{fold} {dict(rows.dtypes)[fold]}, train_rows bigint, coefficients array<double>"
 
     predicted = " + ".join(f"coefficients[{index}] * {name}" for index, name in enumerate(["1", *features]))
     return (
-        join_lookup(rows, result_frame(rows.sparkSession, models, **types), [fold], spread_by=rows.columns)
+        join_lookup(rows, result_frame(rows.sparkSession, models, schema), [fold], spread_by=rows.columns)
         .withColumn("error", F.expr(f"{label} - ({predicted})"))
         .groupBy(fold, "train_rows")
         .agg(

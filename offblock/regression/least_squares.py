@@ -39,7 +39,8 @@ def symmetric(upper_triangle: Sequence[float | None]) -> np.ndarray:
 
 def linear_combination(coefficients: Sequence[float], features: Sequence[str]) -> Column:
     """The intercept, which comes first, plus each feature times its coefficient."""
-    return F.expr(" + ".join(f"{float(c)!r}D * {name}" for c, name in zip(coefficients, ["1D", *features], strict=True)))
+    terms = zip(coefficients, ["1D", *features], strict=True)
+    return F.expr(" + ".join(f"{float(coefficient)!r}D * {name}" for coefficient, name in terms))
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ class Fit:
         with_label, means = moments.scatter[features, -1], moments.means[features]
         slopes = inverse @ with_label
         total = float(moments.scatter[-1, -1]) if moments.varies[-1] else 0.0
-        residual = float(total - 2 * slopes @ with_label + slopes @ moments.scatter[np.ix_(features, features)] @ slopes)
+        among_features = moments.scatter[np.ix_(features, features)]
+        residual = float(total - 2 * slopes @ with_label + slopes @ among_features @ slopes)
         return cls(
             moments.n,
             np.array([moments.means[-1] - slopes @ means, *slopes]),

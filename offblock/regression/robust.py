@@ -16,9 +16,14 @@ from offblock.sources.results import result_frame
 log = logging.getLogger(__name__)
 
 _MOST_PASSES = 200
+# The curvature lent to the linear tails, as a share of what iteratively reweighted least squares gives them.
+_FIRST_CAUTION = 1e-3
+_LEAST_CAUTION = 1e-6
 
 
 class _Point(NamedTuple):
+    """Some coefficients with their loss, the Newton step from them, and the fall in loss that it promises."""
+
     coefficients: np.ndarray
     loss: float
     step: np.ndarray
@@ -26,46 +31,51 @@ class _Point(NamedTuple):
 
 
 def huber_regression(regression: Regression, threshold: float = 15.0, tolerance: float = 1e-11) -> DataFrame:
-    """Refit so that residuals beyond ``threshold`` count linearly, and list both fits' coefficients by term.
-
-    Newton's method starts from the ordinary fit and needs one aggregation per step, usually five or so. The
-    linear tails have no curvature. They are lent some whenever a step overshoots, up to the amount that turns
-    the step into one of iteratively reweighted least squares, which always descends.
-    """
+    """Refit so that residuals beyond ``threshold`` count linearly, and list both fits' coefficients by term."""
     rows = []
     if regression.fit:
-        lent = 1e-3
-        best = _evaluate(regression, regression.fit.coefficients, threshold, lent)
-        for _ in range(_MOST_PASSES):
-            if best.expected_gain <= tolerance * best.loss or not regression.fit.residual_squares:
-                break
-            trial = _evaluate(regression, best.coefficients + best.step, threshold, max(lent / 10, 1e-6))
-            if trial.loss < best.loss:
-                best, lent = trial, max(lent / 10, 1e-6)
-            elif lent < 1:
-                lent = min(1.0, lent * 100)
-                best = _evaluate(regression, best.coefficients, threshold, lent)
-            else:
-                break
-        else:
-            log.warning("the Huber fit was still improving after %d passes", _MOST_PASSES)
+        best = _minimize(regression, threshold, tolerance)
         terms = zip((INTERCEPT, *regression.features), regression.fit.coefficients, best.coefficients)
         rows = [{"term": term, "ols_coef": ols, "coef": coef, "loss": best.loss} for term, ols, coef in terms]
-    return result_frame(regression.rows.sparkSession, rows, term="string", ols_coef="double", coef="double", loss="double")
+    return result_frame(regression.rows.sparkSession, rows, "term string, ols_coef double, coef double, loss double")
+
+
+def _minimize(regression: Regression, threshold: float, tolerance: float) -> _Point:
+    """Newton's method from the ordinary fit, with one aggregation per step and usually five steps or so.
+
+    The linear tails have no curvature. They are lent some whenever a step overshoots, up to the amount that turns
+    the step into one of iteratively reweighted least squares, which always descends.
+    """
+    caution = _FIRST_CAUTION
+    best = _evaluate(regression, regression.fit.coefficients, threshold, caution)
+    for _ in range(_MOST_PASSES):
+        if best.expected_gain <= tolerance * best.loss or not regression.fit.residual_squares:
+            return best
+        bolder = max(caution / 10, _LEAST_CAUTION)
+        trial = _evaluate(regression, best.coefficients + best.step, threshold, bolder)
+        if trial.loss < best.loss:
+            best, caution = trial, bolder
+        elif caution < 1:
+            caution = min(1.0, caution * 100)
+            best = _evaluate(regression, best.coefficients, threshold, caution)
+        else:
+            return best
+    log.warning("the Huber fit was still improving after %d passes", _MOST_PASSES)
+    return best
 
 
-def _evaluate(regression: Regression, coefficients: np.ndarray, threshold: float, lent: float) -> _Point:
+def _evaluate(regression: Regression, coefficients: np.ndarray, threshold: float, caution: float) -> _Point:
     """Aggregate the loss, its slope and its curvature at some coefficients, and solve for the next step."""
-    limit = f"{float(threshold)!r}D"
-    pulls = ", ".join(f"sum(pull * {name})" for name in ["1", *regression.features])
+    limit, features = f"{float(threshold)!r}D", regression.features
+    pulls = ", ".join(f"sum(pull * {name})" for name in ["1", *features])
     loss, pull, curvature = (
-        regression.rows.withColumn("r", F.col(regression.label) - linear_combination(coefficients, regression.features))
+        regression.rows.withColumn("r", F.col(regression.label) - linear_combination(coefficients, features))
         .selectExpr(
             "*",
             f"greatest(-{limit}, least({limit}, r)) AS pull",
-            f"IF(abs(r) <= {limit}, 1D, {lent!r}D * {limit} / abs(r)) AS weight",
+            f"IF(abs(r) <= {limit}, 1D, {caution!r}D * {limit} / abs(r)) AS weight",
         )
-        .agg(F.expr("avg(pull * (r - pull / 2))"), F.expr(f"array({pulls})"), product_sums(regression.features, "weight"))
+        .agg(F.expr("avg(pull * (r - pull / 2))"), F.expr(f"array({pulls})"), product_sums(features, "weight"))
         .first()
     )
     step = np.linalg.solve(symmetric(curvature), pull)

@@ -25,7 +25,8 @@ design AS (
     FROM flights WHERE cancelled = 0 AND arrival_delay + departure_delay + distance IS NOT NULL
 ), sums AS (
     SELECT fold AS part, i, j, sum(x[i] * x[j]) AS v
-    FROM (SELECT *, unnest(range(1, {_TERMS + 2})) AS j FROM (SELECT *, unnest(range(1, {_TERMS + 1})) AS i FROM design))
+    FROM (SELECT *, unnest(range(1, {_TERMS + 2})) AS j
+          FROM (SELECT *, unnest(range(1, {_TERMS + 1})) AS i FROM design))
     GROUP BY ALL
 ), step0 AS (
     SELECT fold, i, j, sum(v) AS v FROM (SELECT DISTINCT fold FROM design) JOIN sums ON {trains_on} GROUP BY fold, i, j
@@ -33,7 +34,8 @@ design AS (
 ), {eliminations}, scored AS (
     SELECT design.*, {" + ".join(f"b[{k}] * x[{k}]" for k in range(1, _TERMS + 1))} AS predicted,
            arrival_delay - predicted AS residual
-    FROM design LEFT JOIN (SELECT fold, list(v ORDER BY i) AS b FROM step{_TERMS} WHERE j > {_TERMS} GROUP BY fold) USING (fold)
+    FROM design
+    LEFT JOIN (SELECT fold, list(v ORDER BY i) AS b FROM step{_TERMS} WHERE j > {_TERMS} GROUP BY fold) USING (fold)
 )"""
 
 
@@ -50,5 +52,6 @@ FROM ({REGRESSION_RESIDUALS}) GROUP BY band_start"""
 REGRESSION_CROSS_VALIDATION = f"""
 WITH {_scored("month", "part <> fold")}
 SELECT fold AS month, (sum(count(*)) OVER () - count(*))::BIGINT AS train_rows, count(*) AS test_rows,
-       sqrt(avg(residual ^ 2)) AS rmse, avg(abs(residual)) AS mae, 1 - avg(residual ^ 2) / nullif(var_pop(arrival_delay), 0) AS r2
+       sqrt(avg(residual ^ 2)) AS rmse, avg(abs(residual)) AS mae,
+       1 - avg(residual ^ 2) / nullif(var_pop(arrival_delay), 0) AS r2
 FROM scored GROUP BY fold"""

@@ -17,14 +17,13 @@ def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
         f"struct('{cause}' AS cause, sum(coalesce({cause}, 0)) AS minutes, count_if({cause} > 0) AS affected_flights)"
         for cause in CAUSES
     )
-    all_minutes = F.expr("aggregate(causes.minutes, 0D, (total, part) -> total + part)")
     return (
         flights.groupBy("month", "airline")
         .agg(F.expr(f"array({causes}) AS causes"))
-        .selectExpr("*", "inline(causes)")
-        .withColumn("share_pct", measures.share_pct(F.col("minutes"), all_minutes))
+        .selectExpr("*", "inline(causes)", "aggregate(causes.minutes, 0D, (total, part) -> total + part) AS total")
+        .withColumn("share_pct", measures.share_pct("minutes", "total"))
         .withColumn("rank", F.expr("1L + size(filter(array_distinct(causes.minutes), other -> other > minutes))"))
-        .drop("causes")
+        .drop("causes", "total")
     )
 
 

@@ -10,6 +10,11 @@ from offblock.reports import breakdowns, rankings, trends
 from offblock.sources.inputs import read_input
 
 
+def flight_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the flight records, the first check after any load."""
+    return trends.flight_count(read_input(spark, data_dir, "flights"))
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten busiest directed routes."""
     return rankings.top_routes(read_input(spark, data_dir, "flights"))

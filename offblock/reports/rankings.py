@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from offblock.functions import measures
 from offblock.functions.rounding import rounded_percent
 from offblock.operators.joins import join_lookup
-from offblock.operators.ordering import top_k, top_k_per_group, with_position, with_running_total
+from offblock.operators.ordering import top_k, top_k_per_group, with_position, with_rank
 from offblock.schemas import ROUTE
 from offblock.sources.scratch import materialize
 
@@ -56,11 +56,10 @@ def worst_arrival_per_airline(flights: DataFrame, row_id: str = "record_id") ->
     An airline with no arrival delay at all has nothing to choose by, so all its flights are returned, unranked.
     """
     worst = materialize(flights.groupBy("airline").agg(F.max("arrival_delay").alias("worst")))
-    ranks = with_position(worst.select("worst").dropna().distinct(), [-F.col("worst")], "rank")
     columns = [row_id, "airline", "flight_number", *ROUTE, "arrival_delay"]
-    marked = join_lookup(flights.select(*columns), worst, ["airline"], "inner", spread_by=[row_id])
-    ranked = join_lookup(marked.where("arrival_delay <=> worst"), ranks, ["worst"], spread_by=[row_id])
-    return ranked.select(*columns, "rank")
+    ranked = with_rank(worst, "worst", dense=True)
+    marked = join_lookup(flights.select(*columns), ranked, ["airline"], "inner", spread_by=[row_id])
+    return marked.where("arrival_delay <=> worst").select(*columns, "rank")
 
 
 def first_departures(
@@ -92,7 +91,7 @@ def worst_arrivals(flights: DataFrame, k: int = 10) -> DataFrame:
 
 def airline_scorecard(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Each airline's name, volume, reliability and busiest origin, ranked by its share of on-time arrivals."""
-    arrival = F.when(measures.operated(), F.col("arrival_delay"))
+    arrival = measures.if_operated("arrival_delay")
     per_origin = flights.groupBy("airline", "origin_airport").agg(
         F.count("*").alias("flights"),
         F.count_if(measures.cancelled()).alias("cancellations"),
@@ -109,10 +108,8 @@ def airline_scorecard(flights: DataFrame, airlines: DataFrame) -> DataFrame:
             F.expr("min_by(origin_airport, struct(-flights, origin_airport)) AS busiest_origin"),
         )
     )
-    shares = with_running_total(scores.groupBy("on_time_pct").count(), "count", [-F.col("on_time_pct")], "as_good")
-    ranks = shares.selectExpr("on_time_pct", "as_good - count + 1 AS rank")
     names = airlines.groupBy("iata_code").agg(F.min("airline")).toDF("airline", "airline_name")
-    named = scores.join(ranks, "on_time_pct").join(names, "airline", "left")
+    named = with_rank(scores, "on_time_pct").join(names, "airline", "left")
     return named.select("airline", "airline_name", *scores.columns[1:], "rank")
 
 

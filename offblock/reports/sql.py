@@ -15,8 +15,11 @@ _AIRPORT_DAYS = f"""{TIMED_FLIGHTS}, days AS (
     FROM dated WHERE flight_date IS NOT NULL GROUP BY ALL
 )"""
 
+FLIGHT_COUNT = "SELECT count(*) AS total_flights FROM flights"
+
 TOP_ROUTES = """
-SELECT origin_airport, destination_airport, count(*) AS total_flights, origin_airport || ' → ' || destination_airport AS route,
+SELECT origin_airport, destination_airport, count(*) AS total_flights,
+       origin_airport || ' → ' || destination_airport AS route,
        row_number() OVER (ORDER BY count(*) DESC, origin_airport, destination_airport) AS position
 FROM flights GROUP BY origin_airport, destination_airport QUALIFY position <= 10"""
 
@@ -26,7 +29,8 @@ WITH rates AS (
            {two_places("100 * total_cancelled", "total_flights")} AS cancellation_percentage
     FROM flights GROUP BY airline
 )
-SELECT *, row_number() OVER (ORDER BY cancellation_percentage DESC, airline) AS position FROM rates QUALIFY position <= 5"""
+SELECT *, row_number() OVER (ORDER BY cancellation_percentage DESC, airline) AS position
+FROM rates QUALIFY position <= 5"""
 
 CANCELLATIONS_BY_REASON = """
 SELECT cancellation_reason, count(*) AS total_cancelled,
@@ -41,7 +45,8 @@ FROM flights GROUP BY origin_airport QUALIFY position <= 10"""
 WORST_ARRIVAL_PER_AIRLINE = """
 SELECT record_id, airline, flight_number, origin_airport, destination_airport, arrival_delay,
        IF(arrival_delay IS NULL, NULL, dense_rank() OVER (ORDER BY arrival_delay DESC NULLS LAST)) AS rank
-FROM (SELECT * FROM flights QUALIFY arrival_delay IS NOT DISTINCT FROM max(arrival_delay) OVER (PARTITION BY airline))"""
+FROM (SELECT * FROM flights
+      QUALIFY arrival_delay IS NOT DISTINCT FROM max(arrival_delay) OVER (PARTITION BY airline))"""
 
 FIRST_DEPARTURES_EVERYWHERE = f"""
 SELECT year, month, day, origin_airport,
@@ -59,7 +64,8 @@ WITH busiest AS (
     SELECT airline, origin_airport AS busiest_origin FROM flights GROUP BY airline, origin_airport
     QUALIFY row_number() OVER (PARTITION BY airline ORDER BY count(*) DESC, origin_airport) = 1
 ), names AS (SELECT iata_code, min(airline) AS airline_name FROM airlines GROUP BY iata_code)
-SELECT airline, airline_name, count(*) AS total_flights, 100 * count(*) FILTER (cancelled = 1) / count(*) AS cancelled_pct,
+SELECT airline, airline_name, count(*) AS total_flights,
+       100 * count(*) FILTER (cancelled = 1) / count(*) AS cancelled_pct,
        100 * {ON_TIME_COUNT} / count(*) AS on_time_pct, avg(arrival_delay) FILTER (cancelled = 0) AS avg_arrival_delay,
        busiest_origin, rank() OVER (ORDER BY on_time_pct DESC) AS rank
 FROM flights JOIN busiest USING (airline) LEFT JOIN names ON iata_code = airline
@@ -78,18 +84,21 @@ FROM (SELECT month, count(*) AS total_flights, lag(count(*)) OVER (ORDER BY mont
 ROUTE_MONTH_OVER_MONTH = f"""
 SELECT *, {_CHANGE}, rank() OVER (PARTITION BY year, month ORDER BY total_flights DESC) AS rank
 FROM (SELECT origin_airport, destination_airport, year, month, count(*) AS total_flights,
-             lag(count(*)) OVER (PARTITION BY origin_airport, destination_airport ORDER BY year, month) AS prev_month_flights
+             lag(count(*)) OVER (PARTITION BY origin_airport, destination_airport ORDER BY year, month)
+                 AS prev_month_flights
       FROM flights GROUP BY origin_airport, destination_airport, year, month)"""
 
 WEEKDAY_HOUR_DELAYS = f"""
 WITH {TIMED_FLIGHTS}
-SELECT origin_airport, isodow(planned) AS weekday, hour(planned) AS hour, count(*) AS total_departures, {DEPARTURE_MEASURES}
+SELECT origin_airport, isodow(planned) AS weekday, hour(planned) AS hour, count(*) AS total_departures,
+       {DEPARTURE_MEASURES}
 FROM timed WHERE planned IS NOT NULL GROUP BY ALL"""
 
 AIRPORT_ROLLING_ON_TIME = f"""
 WITH {_AIRPORT_DAYS}
 SELECT origin_airport, flight_date, departures, 100 * on_time / departures AS on_time_pct,
-       (sum(departures) OVER week)::BIGINT AS departures_7d, 100 * (sum(on_time) OVER week) / departures_7d AS on_time_pct_7d
+       (sum(departures) OVER week)::BIGINT AS departures_7d,
+       100 * (sum(on_time) OVER week) / departures_7d AS on_time_pct_7d
 FROM days WINDOW week AS (PARTITION BY origin_airport ORDER BY flight_date RANGE INTERVAL 6 DAYS PRECEDING)"""
 
 AIRPORT_DISRUPTION_SPELLS = f"""
@@ -97,11 +106,13 @@ WITH {_AIRPORT_DAYS}, disrupted AS (
     SELECT *, lag(flight_date) OVER (PARTITION BY origin_airport ORDER BY flight_date) = flight_date - 1 AS continues
     FROM days WHERE 2 * on_time < departures
 ), spells AS (
-    SELECT *, max(IF(continues, NULL, flight_date)) OVER (PARTITION BY origin_airport ORDER BY flight_date) AS start_date
+    SELECT *, max(IF(continues, NULL, flight_date)) OVER (PARTITION BY origin_airport ORDER BY flight_date)
+                  AS start_date
     FROM disrupted
 )
-SELECT origin_airport, start_date, max(flight_date) AS end_date, count(*) AS days, sum(departures)::BIGINT AS departures,
-       sum(cancellations)::BIGINT AS total_cancelled, sum(weather) AS total_weather_delay
+SELECT origin_airport, start_date, max(flight_date) AS end_date, count(*) AS days,
+       sum(departures)::BIGINT AS departures, sum(cancellations)::BIGINT AS total_cancelled,
+       sum(weather) AS total_weather_delay
 FROM spells GROUP BY ALL"""
 
 DELAY_CAUSE_BREAKDOWN = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions import measures, times
 from offblock.functions.rounding import rounded_percent, rounded_quotient
-from offblock.schemas import ROUTE
+from offblock.schemas import FLIGHT_MONTH, ROUTE
 
 
 def flight_count(flights: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def month_over_month(flights_monthly: DataFrame, period: Sequence[str] = ("month
 
 def route_month_over_month(flights: DataFrame) -> DataFrame:
     """Each route's flights per month, their change since its previous month and its rank among that month's routes."""
-    monthly = flights.groupBy(*ROUTE, "year", "month").agg(F.count("*").alias("total_flights"))
-    changed = _with_change(monthly, Window.partitionBy(*ROUTE).orderBy("year", "month"))
-    busiest_first = Window.partitionBy("year", "month").orderBy(F.desc("total_flights"))
+    monthly = flights.groupBy(*ROUTE, *FLIGHT_MONTH).agg(F.count("*").alias("total_flights"))
+    changed = _with_change(monthly, Window.partitionBy(*ROUTE).orderBy(*FLIGHT_MONTH))
+    busiest_first = Window.partitionBy(*FLIGHT_MONTH).orderBy(F.desc("total_flights"))
     return changed.withColumn("rank", F.rank().over(busiest_first).cast("bigint"))
 
 
@@ -42,6 +42,7 @@ def monthly_departure_delay(flights: DataFrame, period: Sequence[str] = ("month"
     """The mean delay of each month's late departures, to two places.
 
     Delays are summed as decimals so that the rounding is exact. Counting equal delays first leaves few to convert.
+    A month with a delay too absurd for a decimal falls back on floating point.
     """
     delays = flights.where(measures.operated() & measures.delayed()).groupBy(*period, "departure_delay").count()
     minutes = F.expr("try_sum(try_cast(departure_delay AS decimal(22, 12)) * CAST(count AS decimal(15, 0)))")

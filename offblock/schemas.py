@@ -44,6 +44,10 @@ class Dataset:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def columns_of(self, kind: str) -> list[str]:
+        """The columns of one type."""
+        return [field.name for field in self.fields if field.type == kind]
+
 
 AIRLINES = Dataset(
     "airlines",
@@ -109,6 +113,7 @@ FLIGHTS = Dataset(
 DATASETS = {dataset.name: dataset for dataset in (AIRLINES, AIRPORTS, FLIGHTS)}
 
 ROUTE = ("origin_airport", "destination_airport")
+FLIGHT_MONTH = ("year", "month")
 
 # The five causes to which a late arrival's minutes are attributed.
 CAUSES = ("air_system_delay", "airline_delay", "weather_delay", "late_aircraft_delay", "security_delay")

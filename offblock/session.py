@@ -25,6 +25,8 @@ RECOMMENDED = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that go batch by batch repeat their plans, and need not compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Gives each row group of a small delivery a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Sketches per airport stay in a hash table instead of falling back to a sort after 128 keys.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Unlike the legacy default, this encoding has the statistics that let a filter on time skip row groups.
@@ -58,7 +60,10 @@ def overridden(spark: SparkSession, config: Mapping[str, object]) -> Iterator[No
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark work side by side, so that small jobs fill the cores a large one leaves idle."""
+    """Submit independent Spark work side by side, so that small jobs fill the cores a large one leaves idle.
+
+    All items are waited for, even if one fails, so no write is still under way when the error is raised.
+    """
     with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

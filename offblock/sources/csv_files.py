@@ -11,17 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.sql_text import literal
 from offblock.operators.joins import join_lookup
-from offblock.schemas import FLIGHTS, Dataset, ValidationError
+from offblock.schemas import DATASETS, FLIGHTS, Dataset, ValidationError
 from offblock.sources import files
 from offblock.sources.csv_records import CsvFiles, header_names
 from offblock.sources.scratch import materialize
 
 _SPLIT_COUNT = "spark.sql.files.minPartitionNum"
+_FOLDER_PREFIX = "file_name="
 
 
 @dataclass(frozen=True)
@@ -31,12 +32,27 @@ class DataFolder:
     spark: SparkSession
     path: str
 
-    def locate(self, dataset: Dataset) -> tuple[str, str]:
-        """Return the folder and the glob pattern of a dataset's deliveries; raise if there are none."""
+    def require_all(self) -> None:
+        """Raise ``ValidationError`` unless every dataset has a delivery."""
+        for dataset in DATASETS.values():
+            self._locate(dataset)
+
+    def read(self, dataset: Dataset) -> CsvFiles:
+        folder, pattern = self._locate(dataset)
+        return read_deliveries(self.spark, folder, [pattern])
+
+    def fingerprint(self) -> int | None:
+        """A number that changes when a file is added, removed or modified. No file is opened for it."""
+        patterns = ["/".join(self._locate(dataset)) for dataset in DATASETS.values()]
+        listing = self.spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
+        return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+    def _locate(self, dataset: Dataset) -> tuple[str, str]:
+        """Return the folder and the glob pattern of a dataset's deliveries."""
         stem = f"{dataset.name}*" if dataset is FLIGHTS else dataset.name
-        choices = [(self.path, f"{{,file_name=}}{stem}.csv{{,.gz,.bz2}}")]
+        choices = [(self.path, "{," + _FOLDER_PREFIX + "}" + stem + ".csv{,.gz,.bz2}")]
         if dataset is FLIGHTS:
-            choices.append((f"{self.path}/{dataset.name}", "[^_.]*"))
+            choices.append((f"{self.path}/{dataset.name}", files.VISIBLE))
         found = [choice for choice in choices if files.count_matches(self.spark, "/".join(choice))]
         if not found:
             raise ValidationError(f"{self.path} holds no {dataset.name} file")
@@ -44,26 +60,9 @@ class DataFolder:
             raise ValidationError(f"{self.path} holds flight files both directly and in its flights subfolder")
         return found[0]
 
-    def read(self, dataset: Dataset) -> CsvFiles:
-        folder, pattern = self.locate(dataset)
-        return read_deliveries(self.spark, folder, [pattern])
-
-    def listing(self, dataset: Dataset) -> DataFrame:
-        """The file_name, path, length and modificationTime of every file or part, without opening any."""
-        folder, pattern = self.locate(dataset)
-        parts = self.spark.read.format("binaryFile").load(f"{folder}/{pattern}", recursiveFileLookup=True)
-        name = _file_name(relative_path(self.spark, folder, "path"))
-        return parts.selectExpr(f"{name} AS file_name", "path", "length", "modificationTime")
-
-
-def relative_path(spark: SparkSession, folder: str, path: str) -> str:
-    """SQL for the part of a file's full path that follows ``folder``."""
-    depth = len([part for part in files.qualified(spark, folder).split("/") if part])
-    return f"regexp_replace({path}, {literal(f'^(?:[^/]+/+){{{depth}}}')}, '')"
-
 
 def read_deliveries(spark: SparkSession, folder: str, patterns: Sequence[str]) -> CsvFiles:
-    """Read the deliveries in ``folder`` that match glob patterns.
+    """Read the deliveries in ``folder`` that match glob patterns. A file of zero bytes is not seen.
 
     A first pass notes the number of lines and the first line of each split. That gives every file's header and
     every split's starting line number, so later passes number their lines without a shuffle.
@@ -78,18 +77,18 @@ def read_deliveries(spark: SparkSession, folder: str, patterns: Sequence[str]) -
         "value AS line",
     )
 
+    in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "start")
     splits = materialize(
         scanned.groupBy("path", "start")
-        .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"), F.min_by("line", "id").alias("first_line"))
-        .selectExpr("*", f"{_file_name(_unescaped(relative_path(spark, folder, 'path')))} AS file_name")
-        .withColumn("lines_before", F.sum("lines").over(_in_file_order()) - F.col("lines"))
+        .agg(F.expr("count(*) AS lines"), F.expr("min(id) AS first_id"), F.expr("min_by(line, id) AS first_line"))
+        .selectExpr("*", f"{_delivery_name(_unescaped(relative_path(spark, folder, 'path')))} AS file_name")
+        .withColumn("lines_before", F.sum("lines").over(in_file_order) - F.col("lines"))
     )
     headers = splits.where("lines_before = 0").selectExpr(
         "file_name", "1L AS header_no", f"{header_names('first_line')} AS names"
     )
-    numbered = join_lookup(scanned, splits.drop("first_line"), ["path", "start"], spread_by=["id"])
     changed = "raise_error('a file changed while it was being read: ' || path)"
-    lines = numbered.selectExpr(
+    lines = join_lookup(scanned, splits.drop("first_line"), ["path", "start"], spread_by=["id"]).selectExpr(
         f"IF(id >= first_id AND id < first_id + lines, file_name, {changed}) AS file_name",
         "lines_before + id - first_id + 1 AS line_no",
         "line",
@@ -97,14 +96,18 @@ def read_deliveries(spark: SparkSession, folder: str, patterns: Sequence[str]) -
     return CsvFiles(lines, headers)
 
 
-def _in_file_order():
-    return Window.partitionBy("file_name").orderBy(F.length("path"), "path", "start")
+def relative_path(spark: SparkSession, folder: str, path: str) -> str:
+    """SQL for the part of a file's full path that follows ``folder``."""
+    depth = len([part for part in files.qualified(spark, folder).split("/") if part])
+    return f"regexp_replace({path}, {literal('^' + '[^/]+/+' * depth)}, '')"
 
 
 def _unescaped(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def _file_name(relative: str) -> str:
+def _delivery_name(relative: str) -> str:
+    """SQL for the name of the delivery to which a file or a part belongs."""
     entry = f"substring_index({relative}, '/', 1)"
-    return f"IF(startswith({entry}, 'file_name='), {_unescaped(f'substr({entry}, 11)')}, {entry})"
+    after_prefix = _unescaped(f"substr({entry}, {len(_FOLDER_PREFIX) + 1})")
+    return f"IF(startswith({entry}, '{_FOLDER_PREFIX}'), {after_prefix}, {entry})"

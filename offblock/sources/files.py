@@ -1,14 +1,22 @@
-"""File metadata and small state files on whichever file system a path names (local, HDFS, object store)."""
+"""File metadata and small state files on whichever file system a path names (local, HDFS, object store).
+
+PySpark has no file API of its own, so this module goes through the Hadoop classes that Spark itself uses.
+"""
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from contextlib import closing
 from typing import Any, NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# A glob pattern for the names that Spark regards as data. The others are markers, checksums and work in progress.
+VISIBLE = "[^_.]*"
+
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -17,69 +25,76 @@ class Entry(NamedTuple):
     size: int
 
 
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Look up a class in the JVM that runs the session."""
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds a path, and the path in the form it takes."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the absolute form of a path, with its scheme."""
-    fs, hadoop_path = locate(spark, path)
-    return fs.makeQualified(hadoop_path).toString()
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = locate(spark, path)
-    return fs.exists(hadoop_path)
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    fs, hadoop_path = locate(spark, path)
-    fs.mkdirs(hadoop_path)
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def as_pattern(name: str) -> str:
+    """Return the glob pattern that matches only ``name``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """Count the files and folders that match a glob pattern."""
-    fs, hadoop_path = locate(spark, pattern)
-    return len(fs.globStatus(hadoop_path) or ())
+    file_system, hadoop_path = locate(spark, pattern)
+    return len(file_system.globStatus(hadoop_path) or ())
 
 
 def matches(spark: SparkSession, pattern: str) -> list[Entry]:
     """List the files and folders that match a glob pattern, in name order."""
-    fs, hadoop_path = locate(spark, pattern)
-    found = fs.globStatus(hadoop_path) or ()
+    file_system, hadoop_path = locate(spark, pattern)
+    found = file_system.globStatus(hadoop_path) or ()
     return sorted(Entry(status.getPath().getName(), status.getLen()) for status in found)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    fs, hadoop_path = locate(spark, path)
-    return fs.getContentSummary(hadoop_path).getLength()
-
-
 def read_state(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a JSON state file; one that was never written is empty."""
-    fs, hadoop_path = locate(spark, path)
-    if not fs.exists(hadoop_path):
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
         return {}
-    stream = fs.open(hadoop_path)
-    try:
+    with closing(file_system.open(hadoop_path)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def write_state(spark: SparkSession, path: str, state: dict[str, Any]) -> None:
     """Save a JSON state file through a rename, so that a stop leaves either the old state or the new one."""
-    fs, target = locate(spark, path)
+    file_system, target = locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = fs.create(draft)
-    try:
+    with closing(file_system.create(draft)) as stream:
         stream.write(json.dumps(state).encode())
-    finally:
-        stream.close()
-    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    if not file_system.exists(target) and file_system.rename(draft, target):
+        return
+    # Only this second, slower interface can rename onto an existing file on every file system.
+    rename = java_class(spark, "org.apache.hadoop.fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
-    contexts.getFileContext(fs.getUri(), fs.getConf()).rename(draft, target, options)
+    contexts = java_class(spark, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, target, options)

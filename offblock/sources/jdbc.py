@@ -1,7 +1,8 @@
 """Parallel reads and all-or-nothing loads of a relational database over JDBC.
 
 Rows travel between the executors and the database; this process only sends table definitions and counts. The
-statements are standard SQL as PostgreSQL accepts it, with the few departures that Apache Derby needs.
+statements are standard SQL, with the few departures that Apache Derby needs. A load is all-or-nothing on databases
+whose table definitions are transactional, such as PostgreSQL and Derby.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.sql_text import identifier
 from offblock.schemas import Dataset, Field
+from offblock.session import concurrently
+from offblock.sources.files import java_class
 
 SETTINGS_PREFIX = "spark.offblock.jdbc."
 
@@ -28,10 +32,19 @@ def quoted(*columns: str) -> str:
     return ", ".join('"' + column.replace('"', '""') + '"' for column in columns)
 
 
+def fitted_dataset(df: DataFrame, name: str, key: tuple[str, ...]) -> Dataset:
+    """Declare a table for a DataFrame, with text columns as wide as their longest value."""
+    text = _text_columns(df)
+    lengths = [f"greatest(max(length({identifier(column)})), 1)" for column in text]
+    widths = dict(zip(text, df.selectExpr(*lengths).first())) if text else {}
+    fields = (Field(column, kind, widths.get(column), required=column in key) for column, kind in df.dtypes)
+    return Dataset(name, key, tuple(fields))
+
+
 class Transaction:
     """Statements that take effect together or not at all."""
 
-    def __init__(self, connection) -> None:
+    def __init__(self, connection: JavaObject) -> None:
         self._connection = connection
 
     def execute(self, sql: str) -> None:
@@ -45,6 +58,9 @@ class Transaction:
             result.next()
             return [result.getLong(index + 1) for index in range(result.getMetaData().getColumnCount())]
 
+    def count(self, table: str) -> int:
+        return self.integers(f"SELECT COUNT(*) FROM {table}")[0]
+
     def drop_if_exists(self, table: str) -> None:
         metadata = self._connection.getMetaData()
         stored = table.upper() if metadata.storesUpperCaseIdentifiers() else table.lower()
@@ -80,33 +96,36 @@ class Database:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
         folder = tempfile.mkdtemp(prefix="offblock-derby-")
-        system = getattr(spark._jvm, "java.lang.System")
-        system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/database;create=true")
+        settings = java_class(spark, "java.lang.System").getProperties()
+        settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=4)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        properties = getattr(self.spark._jvm, "java.util.Properties")()
+        """Open a connection whose statements are committed at the end of a ``with`` block, or not at all."""
+        properties = java_class(self.spark, "java.util.Properties")()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        with closing(getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)) as link:
-            link.setAutoCommit(False)
+        connection = java_class(self.spark, "java.sql.DriverManager").getConnection(self.url, properties)
+        with closing(connection):
+            connection.setAutoCommit(False)
             try:
-                yield Transaction(link)
-                link.commit()
+                yield Transaction(connection)
+                connection.commit()
             except BaseException:
-                link.rollback()
+                connection.rollback()
                 raise
 
     def read(self, query: str, split_on: str | None = None) -> DataFrame:
         """Have the database evaluate a query. With an integer column to split on, ranges are read in parallel."""
         source = f"({query}) answer"
-        reader = self.spark.read.format("jdbc").options(**self._options(source), fetchsize=self.batch_size)
+        options = {**self._options(source), "fetchsize": self.batch_size}
         if split_on:
+            column = quoted(split_on)
             with self.transaction() as transaction:
-                low, high = transaction.integers(f"SELECT MIN({quoted(split_on)}), MAX({quoted(split_on)}) FROM {source}")
-            reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
-        return reader.load()
+                low, high = transaction.integers(f"SELECT MIN({column}), MAX({column}) FROM {source}")
+            options |= {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
+        return self.spark.read.format("jdbc").options(**options).load()
 
     def append(self, df: DataFrame, table: str) -> None:
         """Insert rows in batches over several connections. A task that is run again may insert its rows twice."""
@@ -119,40 +138,37 @@ class Database:
         The rows go into staging tables. One transaction then drops the old tables, renames the new ones and adds
         their keys, so readers see all of the old tables or all of the new ones.
         """
-        counts = {dataset.name: self._stage(dataset, df) for dataset, df in tables.items()}
+        counts = dict(zip(tables, concurrently(self.spark, lambda df: df.count(), tables.values())))
         with self.transaction() as transaction:
+            for dataset in tables:
+                transaction.drop_if_exists(_staged(dataset))
+                transaction.execute(self._create_staged(dataset))
+        for dataset, df in tables.items():
+            self.append(df.select(*dataset.columns), _staged(dataset))
+
+        with self.transaction() as transaction:
+            for dataset, count in counts.items():
+                self._verify_staged(transaction, dataset, count)
             for dataset in reversed(tables):
                 transaction.drop_if_exists(dataset.name)
             for dataset in tables:
-                transaction.execute(self._rename(f"{dataset.name}_staged", dataset.name))
-                if dataset.key:
-                    transaction.execute(f"ALTER TABLE {dataset.name} ADD PRIMARY KEY ({quoted(*dataset.key)})")
-                for column, parent in dataset.parents.items():
-                    constraint = f"FOREIGN KEY ({quoted(column)}) REFERENCES {parent}"
+                transaction.execute(self._rename(_staged(dataset), dataset.name))
+                for constraint in _constraints(dataset):
                     transaction.execute(f"ALTER TABLE {dataset.name} ADD {constraint}")
-        return counts
-
-    def _stage(self, dataset: Dataset, df: DataFrame) -> int:
-        staged, repeated = f"{dataset.name}_staged", f"{dataset.name}_repeated"
-        create = f"CREATE TABLE {staged} ({', '.join(map(self._column_definition, dataset.fields))})"
-        with self.transaction() as transaction:
-            transaction.drop_if_exists(staged)
-            transaction.execute(create)
-        self.append(df.select(*dataset.columns), staged)
-
-        expected = df.count()
-        with self.transaction() as transaction:
-            (found,) = transaction.integers(f"SELECT COUNT(*) FROM {staged}")
-            if found > expected and dataset.key:
-                # An executor was lost after its insert had committed, and its task ran again.
-                transaction.execute(self._rename(staged, repeated))
-                transaction.execute(create)
-                transaction.execute(f"INSERT INTO {staged} SELECT DISTINCT * FROM {repeated}")
-                transaction.execute(f"DROP TABLE {repeated}")
-                (found,) = transaction.integers(f"SELECT COUNT(*) FROM {staged}")
+        return {dataset.name: count for dataset, count in counts.items()}
+
+    def _verify_staged(self, transaction: Transaction, dataset: Dataset, expected: int) -> None:
+        staged, repeated = _staged(dataset), f"{dataset.name}_repeated"
+        found = transaction.count(staged)
+        if found > expected:
+            # An executor was lost after its insert had committed, and its task ran again.
+            transaction.execute(self._rename(staged, repeated))
+            transaction.execute(self._create_staged(dataset))
+            transaction.execute(f"INSERT INTO {staged} SELECT DISTINCT * FROM {repeated}")
+            transaction.execute(f"DROP TABLE {repeated}")
+            found = transaction.count(staged)
         if found != expected:
             raise RuntimeError(f"{staged} holds {found} rows instead of {expected}; the tables in use are unchanged")
-        return found
 
     @property
     def _is_derby(self) -> bool:
@@ -164,23 +180,34 @@ class Database:
     def _rename(self, table: str, name: str) -> str:
         return f"RENAME TABLE {table} TO {name}" if self._is_derby else f"ALTER TABLE {table} RENAME TO {name}"
 
-    def _column_definition(self, column: Field) -> str:
+    def _create_staged(self, dataset: Dataset) -> str:
+        columns = (
+            f"{quoted(column.name)} {self._sql_type(column)}{' NOT NULL' if column.required else ''}"
+            for column in dataset.fields
+        )
+        return f"CREATE TABLE {_staged(dataset)} ({', '.join(columns)})"
+
+    def _sql_type(self, column: Field) -> str:
         if column.type != "string":
-            kind = _SQL_TYPES.get(column.type, column.type.upper())
-        elif not self._is_derby:
-            kind = f"VARCHAR({column.width})"
-        else:
-            # Derby counts UTF-16 units, of which a code point takes up to two.
-            kind = f"VARCHAR({2 * column.width})" if 2 * column.width <= _DERBY_LONGEST_VARCHAR else "CLOB"
-        return f"{quoted(column.name)} {kind}{' NOT NULL' if column.required else ''}"
+            return _SQL_TYPES.get(column.type, column.type.upper())
+        if not self._is_derby:
+            return f"VARCHAR({column.width})"
+        # Derby counts UTF-16 units, of which a code point takes up to two.
+        return f"VARCHAR({2 * column.width})" if 2 * column.width <= _DERBY_LONGEST_VARCHAR else "CLOB"
 
 
-def fitted_dataset(df: DataFrame, name: str, key: tuple[str, ...] = ()) -> Dataset:
-    """Declare a table for a DataFrame, with text columns as wide as their longest value."""
-    text = [column for column, kind in df.dtypes if kind == "string"]
-    lengths = [f"greatest(max(length({identifier(column)})), 1)" for column in text]
-    widths = dict(zip(text, df.selectExpr(*lengths).first())) if text else {}
-    return Dataset(name, key, tuple(Field(c, kind, widths.get(c), required=c in key) for c, kind in df.dtypes))
+def _staged(dataset: Dataset) -> str:
+    return f"{dataset.name}_staged"
+
+
+def _constraints(dataset: Dataset) -> Iterator[str]:
+    yield f"PRIMARY KEY ({quoted(*dataset.key)})"
+    for column, parent in dataset.parents.items():
+        yield f"FOREIGN KEY ({quoted(column)}) REFERENCES {parent}"
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [column for column, kind in df.dtypes if kind == "string"]
 
 
 def _without_null_text(df: DataFrame) -> Iterator[DataFrame]:
@@ -188,7 +215,7 @@ def _without_null_text(df: DataFrame) -> Iterator[DataFrame]:
 
     Spark sends a null text to Derby as a CLOB, which a VARCHAR column refuses; an omitted column becomes null.
     """
-    text = [column for column, kind in df.dtypes if kind == "string"]
-    nulls = F.concat_ws("", *(F.when(df[column].isNull(), "1").otherwise("0") for column in text))
+    text = _text_columns(df)
+    nulls = F.concat_ws("", *(F.expr(f"IF({identifier(column)} IS NULL, '1', '0')") for column in text))
     for (pattern,) in df.select(nulls).distinct().collect():
         yield df.where(nulls == pattern).drop(*(column for column, flag in zip(text, pattern) if flag == "1"))

@@ -1,225 +1,18 @@
-"""Snappy Parquet tables in the Spark catalog, grouped into bronze, silver and gold databases.
-
-Each table's catalog entry is also saved beside its files. A job started in a session with an empty catalog
-therefore finds the tables of earlier jobs, and a table whose rebuild was cut short is known to be incomplete.
-One job writes to a table at a time.
-"""
+"""The lake: bronze, silver and gold databases under one root folder."""
 
 from __future__ import annotations
 
-import logging
 import uuid
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from offblock.functions.sql_text import identifier, literal
-from offblock.sources import files, scratch
+from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
+from offblock.sources.scratch import new_folder
+from offblock.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
 
-class Written(NamedTuple):
-    """What a write left in a table."""
-
-    table_name: str
-    row_count: int
-    path: str
-
-
-class MissingTableError(LookupError):
-    """A job needs a table that no earlier job has finished building."""
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> None:
-    """Replace a folder's whole content with Snappy Parquet files."""
-    writer = df.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(compression="snappy", partitionOverwriteMode="static", **options).parquet(path)
-
-
-def _partition_name(columns: Sequence[str]) -> Column:
-    """A row's partition folder, such as ``year=2015/month=3``."""
-    return F.expr(" || '/' || ".join(f"'{column}=' || {column}" for column in columns))
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table named ``database.name`` whose files lie under the database's ``folder``."""
-
-    spark: SparkSession
-    database: str
-    name: str
-    folder: str
-
-    @property
-    def full_name(self) -> str:
-        return f"{identifier(self.database)}.{identifier(self.name)}"
-
-    @property
-    def path(self) -> str:
-        """Where a rebuild puts the files."""
-        return f"{self.folder}/{self.name}"
-
-    @property
-    def location(self) -> str:
-        """Where the files in use are."""
-        return self.state("tables").get("location", self.path)
-
-    def state(self, topic: str) -> dict[str, Any]:
-        """Read what an earlier run noted about this table under ``topic``."""
-        return files.read_state(self.spark, f"{self.folder}/_{topic}/{self.name}.json")
-
-    def save_state(self, topic: str, state: dict[str, Any]) -> None:
-        files.write_state(self.spark, f"{self.folder}/_{topic}/{self.name}.json", state)
-
-    def exists(self) -> bool:
-        """Say whether the table is built, registering it first if only its saved entry is left."""
-        if self.spark.catalog.tableExists(self.full_name):
-            return True
-        entry = self.state("tables")
-        if entry:
-            self._create(entry)
-        return bool(entry)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            raise MissingTableError(f"{self.database}.{self.name} has not been built under {self.folder}")
-        self.spark.catalog.refreshTable(self.full_name)
-        return self.spark.table(self.full_name)
-
-    def report(self) -> Written:
-        """Count the stored rows, from the files' footers, and log them with the table's path."""
-        written = Written(f"{self.database}.{self.name}", self.read().count(), self.location)
-        log.info("%s holds %d rows at %s", *written)
-        return written
-
-    def drop(self) -> None:
-        """Take the table out of the catalog, if it is there. Its files stay until the next rebuild."""
-        if self.state("tables"):
-            self.save_state("tables", {})
-        self._unregister()
-
-    def register(self, location: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Point the table at Parquet files that have the columns of ``like``."""
-        entry = {
-            "location": files.qualified(self.spark, location),
-            "columns": like.dtypes,
-            "partition_by": list(partition_by),
-        }
-        self._unregister()
-        self.save_state("tables", entry)
-        self._create(entry)
-
-    def create_if_absent(self, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make sure that there is a table to add rows to, starting it empty."""
-        if self.exists():
-            return
-        if files.exists(self.spark, self.path):
-            self.overwrite(like.limit(0), partition_by)
-        else:
-            files.make_folder(self.spark, self.path)
-            self.register(self.path, like, partition_by)
-
-    def overwrite(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the table and its files with a query's result."""
-        self.drop()
-        write_parquet(df, self.path, partition_by)
-        self.register(self.path, df, partition_by)
-
-    def append(self, df: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        df.select(*map(identifier, self.read().columns)).write.insertInto(self.full_name)
-
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace the partitions that ``df`` has rows for and leave the others. Repeating it changes nothing."""
-        df.select(*map(identifier, self.read().columns)).write.insertInto(self.full_name, overwrite=True)
-
-    def swap(
-        self,
-        df: DataFrame,
-        partition_by: Sequence[str] = (),
-        verify: Callable[[DataFrame], None] | None = None,
-        **options: Any,
-    ) -> None:
-        """Replace the table with rows that may derive from it, keeping the old files in use until the end.
-
-        The table alternates between two folders. ``verify`` sees the new files and raises to call the swap off.
-        """
-        in_use = self.location == files.qualified(self.spark, self.path)
-        spare = f"{self.path}.alternate" if in_use else self.path
-        write_parquet(df, spare, partition_by, **options)
-        if verify:
-            verify(self.spark.read.schema(df.schema).parquet(spare))
-        self.register(spare, df, partition_by)
-
-    def read_partitions(self, touching: DataFrame) -> DataFrame:
-        """Read only the partitions that ``touching`` has rows for."""
-        return self._read_named(self._partition_names(touching))
-
-    def merge_partitions(self, touching: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``touching`` has rows for with ``merge`` of their stored rows.
-
-        The merged rows are staged in full before any partition is overwritten, and a call that was stopped
-        after that point is finished by the next one, so no row is lost. Partition columns must be integers.
-        """
-        self._apply_staged()
-        touched = self._partition_names(touching)
-        if touched:
-            entry = self.state("tables")
-            write_parquet(merge(self._read_named(touched)), self._staging_path, entry["partition_by"])
-            self.save_state("tables", {**entry, "pending": touched})
-            self._apply_staged()
-
-    def _partition_names(self, df: DataFrame) -> list[str]:
-        columns = self.state("tables")["partition_by"]
-        return [row[0] for row in df.select(*columns).distinct().select(_partition_name(columns)).collect()]
-
-    def _read_named(self, partitions: list[str]) -> DataFrame:
-        return self.read().where(_partition_name(self.state("tables")["partition_by"]).isin(partitions))
-
-    @property
-    def _staging_path(self) -> str:
-        return f"{self.path}.staged"
-
-    def _apply_staged(self) -> None:
-        entry = self.state("tables")
-        if not entry.get("pending"):
-            return
-        staged = self.spark.read.schema(self.read().schema).parquet(self._staging_path)
-        self.replace_partitions(staged)
-        values = ", ".join(identifier(name) for name, _ in entry["columns"] if name not in entry["partition_by"])
-        for partition in entry["pending"]:
-            if not files.exists(self.spark, f"{self._staging_path}/{partition}"):
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.full_name} PARTITION ({partition.replace('/', ', ')}) "
-                    f"SELECT {values} FROM {{staged}} WHERE false",
-                    staged=staged,
-                )
-        self.save_state("tables", {**entry, "pending": []})
-
-    def _unregister(self) -> None:
-        if self.spark.catalog.tableExists(self.full_name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
-
-    def _create(self, entry: dict[str, Any]) -> None:
-        folder = literal(files.qualified(self.spark, self.folder))
-        columns = ", ".join(f"{identifier(name)} {kind}" for name, kind in entry["columns"])
-        partitions = ", ".join(map(identifier, entry["partition_by"]))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {folder}")
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({columns}) USING parquet "
-            "OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic') "
-            f"{f'PARTITIONED BY ({partitions})' if partitions else ''} LOCATION {literal(entry['location'])}"
-        )
-        if partitions and files.exists(self.spark, entry["location"]):
-            self.spark.catalog.recoverPartitions(self.full_name)
-
-
 @dataclass(frozen=True)
 class Lake:
     """Three layers under one ``root``, registered as the databases ``<prefix>_bronze``, ``_silver`` and ``_gold``."""
@@ -230,8 +23,8 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lake:
-        """Open an empty lake in the shared folder, with database names that no other run uses."""
-        return cls(spark, scratch.new_folder(spark, "lake"), f"flights_{uuid.uuid4().hex[:12]}")
+        """Open an empty lake that lasts as long as the application, with database names that no other uses."""
+        return cls(spark, new_folder(spark, "lake"), f"flights_{uuid.uuid4().hex[:12]}")
 
     def database(self, layer: str) -> str:
         if layer not in LAYERS:
@@ -239,8 +32,6 @@ class Lake:
         return f"{self.prefix}_{layer}"
 
     def table(self, layer: str, name: str) -> Table:
-        if not name.isidentifier():
-            raise ValueError(f"a table name holds only letters, digits and underscores, unlike {name!r}")
         return Table(self.spark, self.database(layer), name, f"{self.root}/{layer}")
 
     def bronze(self, name: str) -> Table:
@@ -252,11 +43,7 @@ class Lake:
     def gold(self, name: str) -> Table:
         return self.table("gold", name)
 
-    def tables(self) -> list[Table]:
-        """Register and return every table that is built under the root."""
-        saved = (
-            self.table(layer, entry.name.removesuffix(".json"))
-            for layer in LAYERS
-            for entry in files.matches(self.spark, f"{self.root}/{layer}/_tables/*.json")
-        )
-        return [table for table in saved if table.exists()]
+    def register_all(self) -> list[Table]:
+        """Make every table that is built under the root known to the session's catalog, and return them."""
+        found = (Table.all_in(self.spark, self.database(layer), f"{self.root}/{layer}") for layer in LAYERS)
+        return [table for tables in found for table in tables]

@@ -7,14 +7,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "array<double>": pa.list_(pa.float64())}
 
-
-def result_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], **types: str) -> DataFrame:
-    """Build a DataFrame with the named, typed columns; a value that a row lacks is null.
+def result_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
+    """Build a DataFrame with the ``columns`` of a schema string; a value that a row lacks is null.
 
     Going through Arrow makes the rows part of the plan, so using them starts no Python worker.
     """
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in types.items()])
+    schema = to_arrow_schema(StructType.fromDDL(columns))
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor.
 
-Each result gets a folder with a random name. It is removed when the enclosing ``temporary_steps`` block ends or,
-outside such a block, when the application does. Nothing else is ever removed here.
+They all go into one subfolder that the application creates under a random name and that is removed when it ends.
+Nothing outside that subfolder is ever removed.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.sources import files
 
+# The subfolder that this application made, by the shared folder that holds it.
+_own_folders: dict[str, str] = {}
 _steps_of_block: ContextVar[list[str] | None] = ContextVar("steps_of_block", default=None)
 
 
@@ -33,8 +36,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name a folder under the shared one that no other run uses."""
-    return f"{shared_folder(spark)}/offblock/{label}-{uuid.uuid4().hex}"
+    """Name a folder that nothing else uses and that lasts until the application ends."""
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        own = f"{shared}/offblock-{uuid.uuid4().hex}"
+        file_system, path = files.locate(spark, own)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _own_folders[shared] = own
+    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,27 +52,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table can be read by column, and it tells the planner its true size.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "step")
+    folder = new_folder(df.sparkSession, "step")
     df.write.parquet(folder)
     if (steps := _steps_of_block.get()) is not None:
         steps.append(folder)
-    else:
-        file_system, path = files.locate(spark, folder)
-        file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and the values of some aggregates over the rows, taken while they are written."""
+def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the values of some SQL aggregates over the rows, taken while they are written."""
     observation = Observation()
-    stored = materialize(df.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    stored = materialize(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
     return stored, observation.get
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove what ``materialize`` stores during a ``with`` block, for jobs that leave their result in a table."""
+    """Remove what ``materialize`` stores during a ``with`` block, so that a job that never ends leaves no pile."""
     steps: list[str] = []
     token = _steps_of_block.set(steps)
     try:

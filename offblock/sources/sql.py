@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from offblock.functions.sql_text import literals
-from offblock.schemas import FLIGHTS, Dataset
+from offblock.schemas import DATASETS, FLIGHTS, Dataset
 from offblock.sources.csv_records import MISSING_VALUES
 
 IS_NUMBER = r"regexp_full_match(value, ' *[+-]?[0-9]+(\.[0-9]+)? *')"
@@ -11,18 +11,27 @@ AS_BIGINT = (
     r"CASE WHEN regexp_full_match(value, ' *[+-]?[0-9]+(\.0+)? *') "
     "THEN try_cast(split_part(trim(value), '.', 1) AS BIGINT) END"
 )
-_CONVERTED = {"bigint": AS_BIGINT, "double": f"CASE WHEN {IS_NUMBER} THEN try_cast(value AS DOUBLE) END", "string": "value"}
+_CONVERTED = {
+    "bigint": AS_BIGINT,
+    "double": f"CASE WHEN {IS_NUMBER} THEN try_cast(value AS DOUBLE) END",
+    "string": "value",
+}
 
 
 def parsed_csv(dataset: Dataset) -> str:
     """Common table expressions ``<dataset>_headers``, ``_rows``, ``_cells`` and ``_records``."""
     name = dataset.name
     source = "flight_lines" if dataset is FLIGHTS else f"lookup_lines WHERE file_name = '{name}.csv'"
-    columns = ", ".join(f"max({_CONVERTED[f.type]}) FILTER (name = '{f.name}') AS {f.name}" for f in dataset.fields)
+    columns = ", ".join(
+        f"max({_CONVERTED[field.type]}) FILTER (name = '{field.name}') AS {field.name}" for field in dataset.fields
+    )
     unreadable = " OR ".join(
-        f"(list_contains([{literals(f.name for f in dataset.fields if f.type == kind)}], name) AND {_CONVERTED[kind]} IS NULL)"
+        f"(list_contains([{literals(dataset.columns_of(kind))}], name) AND {_CONVERTED[kind]} IS NULL)"
         for kind in ("bigint", "double")
     )
+    missing = ", ".join(
+        f"IF(count(value) FILTER (name = '{column}') = 0, '{column}', NULL)" for column in dataset.required
+    )
     return f"""
 {name}_split AS (
     SELECT *, list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -39,9 +48,8 @@ def parsed_csv(dataset: Dataset) -> str:
     SELECT file_name, line_no, too_many, name, IF(text IN ({literals(MISSING_VALUES)}), NULL, text) AS value
     FROM (SELECT file_name, line_no, too_many, unnest(names) AS name, unnest(fields) AS text FROM {name}_rows)
 ), {name}_typed AS (
-    SELECT file_name, line_no, {columns}, min(name) FILTER (value IS NOT NULL AND ({unreadable})) AS bad_column,
-           list_min([{", ".join(f"IF(count(value) FILTER (name = '{c}') = 0, '{c}', NULL)" for c in dataset.required)}])
-               AS missing_column
+    SELECT file_name, line_no, {columns}, list_min([{missing}]) AS missing_column,
+           min(name) FILTER (value IS NOT NULL AND ({unreadable})) AS bad_column
     FROM {name}_cells GROUP BY file_name, line_no
 ), {name}_records AS (
     SELECT typed.*, line, too_many OR bad_column IS NOT NULL AS malformed,
@@ -50,3 +58,7 @@ def parsed_csv(dataset: Dataset) -> str:
            IF(too_many, NULL, coalesce(bad_column, missing_column)) AS column_name
     FROM {name}_typed typed JOIN {name}_rows USING (file_name, line_no)
 )"""
+
+
+PARSED_FLIGHT_FILES = parsed_csv(FLIGHTS)
+PARSED_FILES = ", ".join(map(parsed_csv, DATASETS.values()))

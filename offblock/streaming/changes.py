@@ -1,8 +1,9 @@
 """Streams about repeats and corrections.
 
 A repeat or a correction may follow its flight after any length of time, so these jobs would have to keep every
-flight in Spark's state store for ever. They use their stored tables as their memory instead: the tables are
-partitioned by flight month, and a batch reads only the months that it has rows for.
+flight in Spark's state store for ever, and all copies of one record would meet in one task. They use their stored
+tables as their memory instead: the tables are partitioned by flight month, and a batch reads only the months that
+it has rows for.
 """
 
 from __future__ import annotations
@@ -12,17 +13,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.operators.joins import join_lookup
-from offblock.plans.corrections import BY_MONTH, KEY, record_updates
-from offblock.schemas import FLIGHTS
-from offblock.sources.lake import Table
+from offblock.plans.corrections import HAS_KEY, KEY, record_updates
+from offblock.schemas import FLIGHT_MONTH, FLIGHTS
+from offblock.sources.partitions import in_partitions_of
 from offblock.sources.scratch import materialize
-from offblock.streaming.running import for_each_batch
+from offblock.sources.tables import Table
+from offblock.streaming.running import BATCH_ID, for_each_batch, store_batch
+
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def drop_copies(flights: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Append each distinct flight record once. A record that comes again with any value changed is no copy."""
-    records = flights.select(*FLIGHTS.columns)
-    return for_each_batch(records, table, lambda batch, _: append_unseen(table, batch), every)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        if table.exists():
+            earlier = table.read().where(in_partitions_of(batch, FLIGHT_MONTH)).where(f"{BATCH_ID} < {batch_id}")
+            unseen = _distinct_and_absent_from(batch, earlier.select(*batch.columns))
+        else:
+            unseen = batch.distinct()
+        store_batch(table, unseen, batch_id, FLIGHT_MONTH)
+
+    return for_each_batch(flights.select(*FLIGHTS.columns), table, append_unseen, every)
 
 
 def keep_latest_updates(updates: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -35,57 +47,58 @@ def match_corrections(
 ) -> StreamingQuery:
     """Append each pair of a flight record and an update issued within ``hours`` of its delivery.
 
-    Either may arrive first. What both streams have brought so far is kept, in a few columns, in a second table.
+    Either may arrive first, so what both streams have brought is kept, in a few columns, in a second table. A pair
+    is appended by the batch that brings the later of its two halves.
     """
-    seen = Table(table.spark, table.database, f"{table.name}_seen", table.folder)
+    journal = table.sibling(f"{table.name}_events")
     events = flights.selectExpr(*KEY, "arrival_delay", "record_id", "unix_micros(received_at) AS micros").unionByName(
         updates.selectExpr(*KEY, "arrival_delay", "update_id", "withdrawn", "unix_micros(issued_at) AS micros"),
         allowMissingColumns=True,
     )
 
-    def match(batch: DataFrame, _: int) -> None:
-        seen.create_if_absent(batch, BY_MONTH)
-        seen.append(batch)
-        related = join_lookup(seen.read_partitions(batch), batch.select(*KEY).distinct(), KEY, "left_semi", spread_by=["record_id", "update_id"])
-        append_unseen(table, materialize(correction_pairs(related, hours)))
+    def append_matches(batch: DataFrame, batch_id: int) -> None:
+        store_batch(journal, batch, batch_id, FLIGHT_MONTH)
+        stored, is_new = journal.read(), F.col(BATCH_ID) == batch_id
+        known = stored.where(in_partitions_of(stored.where(is_new), FLIGHT_MONTH))
+        records = known.where("record_id IS NOT NULL")
+        changes = materialize(
+            known.where("update_id IS NOT NULL")
+            .groupBy(*KEY, "update_id", "withdrawn", "micros", "arrival_delay")
+            .agg(F.min(BATCH_ID).alias(BATCH_ID))
+        )
+        by_new_records = _pairs(records.where(is_new), changes, hours)
+        by_new_changes = _pairs(records.where(~is_new), changes.where(is_new), hours)
+        store_batch(table, by_new_records.union(by_new_changes), batch_id)
 
-    return for_each_batch(events.where("flight_number IS NOT NULL"), table, match, every)
+    return for_each_batch(events.where(HAS_KEY), table, append_matches, every)
 
 
-def correction_pairs(events: DataFrame, hours: int) -> DataFrame:
-    """Join record events to update events on flight key and time span, so that distant ones are never compared."""
-    span = hours * 3_600_000_000
-    records = events.where("record_id IS NOT NULL").selectExpr(
-        *KEY, "record_id", "micros AS received", "arrival_delay AS old_arrival_delay", f"micros - pmod(micros, {span + 1}) AS span"
-    )
-    changes = (
-        events.where("update_id IS NOT NULL")
-        .selectExpr(*KEY, "update_id", "withdrawn", "micros AS issued", "arrival_delay AS new_arrival_delay")
-        .distinct()
-        .selectExpr("*", f"explode(transform(array(0, {span + 1}), back -> issued - pmod(issued, {span + 1}) - back)) AS span")
-    )
-    return (
-        join_lookup(records, changes, [*KEY, "span"], "inner", spread_by=["record_id"])
-        .where(f"issued - received BETWEEN 0 AND {span}")
-        .selectExpr(
-            "record_id",
-            "update_id",
-            "withdrawn",
-            "old_arrival_delay",
-            "new_arrival_delay",
-            "new_arrival_delay - old_arrival_delay AS delay_change",
-            *BY_MONTH,
-        )
-    )
+def _distinct_and_absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows EXCEPT stored``, shuffling only the stored rows whose hash says that they may be copies."""
+    digest = F.xxhash64(*rows.columns).alias("digest")
+    digests = rows.select(digest).distinct()
+    suspects = join_lookup(stored.select("*", digest), digests, ["digest"], "left_semi", spread_by=rows.columns)
+    both = rows.selectExpr("*", "true AS is_new").union(suspects.selectExpr(*rows.columns, "false"))
+    return both.groupBy(*rows.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new").drop("is_new")
 
 
-def append_unseen(table: Table, rows: DataFrame) -> None:
-    """Append the distinct rows that a table lacks, so that offering them again adds nothing.
+def _pairs(records: DataFrame, changes: DataFrame, hours: int) -> DataFrame:
+    """Join on the flight key and a span of time, so that distant records and updates are never compared.
 
-    Hashes pick out the few stored rows that may be copies; whether they are is decided on the full rows.
+    An update is entered in its own span and the one before, which between them hold all records it can match.
     """
-    table.create_if_absent(rows, BY_MONTH)
-    digest = F.xxhash64(*rows.columns).alias("digest")
-    stored = table.read_partitions(rows).select(*rows.columns, digest)
-    suspects = join_lookup(stored, rows.select(digest).distinct(), ["digest"], "left_semi", spread_by=rows.columns)
-    table.append(rows.distinct().subtract(suspects.drop("digest")).hint("rebalance", *BY_MONTH))
+    longest = hours * _MICROS_PER_HOUR
+    span = f"micros - pmod(micros, {longest + 1})"
+    delivered = records.selectExpr(
+        *KEY, f"{span} AS span", "record_id", "micros AS received", "arrival_delay AS old_arrival_delay"
+    )
+    spans = f"explode(array({span}, {span} - {longest + 1})) AS span"
+    issued = changes.selectExpr(
+        *KEY, spans, "update_id", "withdrawn", "micros AS issued", "arrival_delay AS new_arrival_delay"
+    )
+    return (
+        join_lookup(delivered, issued, [*KEY, "span"], "inner", spread_by=["record_id"])
+        .where(f"issued - received BETWEEN 0 AND {longest}")
+        .select("record_id", "update_id", "withdrawn", "old_arrival_delay", "new_arrival_delay")
+        .withColumn("delay_change", F.expr("new_arrival_delay - old_arrival_delay"))
+    )

@@ -2,61 +2,42 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.plans.bronze import QUARANTINE, separate_records
 from offblock.plans.gold import gold_flights
+from offblock.schemas import FLIGHTS
 from offblock.session import concurrently
 from offblock.sources import files
 from offblock.sources.csv_files import read_deliveries, relative_path
-from offblock.sources.lake import Lake, Table
-from offblock.streaming.running import for_each_batch, writer_for
-
-STREAMED_FLIGHTS = "flights_streamed"
-STREAMED_QUARANTINE = f"{QUARANTINE}_streamed"
+from offblock.sources.lake import Lake
+from offblock.sources.tables import Table
+from offblock.streaming.running import for_each_batch, store_batch, writer_for
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def ingest_csv(
-    lake: Lake,
-    landing: str,
-    files_per_batch: int = 1000,
-    every: str | None = None,
-    flights_table: str = STREAMED_FLIGHTS,
-    quarantine_table: str = STREAMED_QUARANTINE,
-) -> StreamingQuery:
-    """Add the usable records of flight files to a bronze table as the files land, and the rest to a quarantine.
+def ingest_csv(lake: Lake, landing: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
+    """Add the usable records of flight files to bronze flights as the files land, and the rest to the quarantine.
 
     A delivery must appear whole, by a rename. The stream only tracks which files are new; they are then read like
-    any other delivery, split over many tasks. Each batch is a partition, so a repeated batch replaces itself.
+    any other delivery, split over many tasks. It refuses a lake whose bronze flights a batch job has built.
     """
-    spark = lake.spark
-    tables = (lake.bronze(flights_table), lake.bronze(quarantine_table))
+    spark, flights = lake.spark, lake.bronze(FLIGHTS.name)
     listing = spark.readStream.format("binaryFile").schema(_LISTING)
     arrivals = listing.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
 
-    def opens_delivery(entry: str, part: str) -> bool:
-        """A delivery in parts is loaded whole by the batch that sees its first part."""
-        return not part or part == next(each.name for each in files.matches(spark, f"{landing}/{entry}/[^_.]*") if each.size)
-
     def load(batch: DataFrame, batch_id: int) -> None:
-        found = (row["path"].partition("/") for row in batch.take(files_per_batch))
-        deliveries = [_as_pattern(entry) for entry, _, part in found if opens_delivery(_as_pattern(entry), part)]
-
-        def store(target: tuple[Table, DataFrame]) -> None:
-            table, rows = target[0], target[1].withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            table.create_if_absent(rows, ["batch_id"])
-            table.replace_partitions(rows)
-
-        if deliveries:
-            concurrently(spark, store, zip(tables, separate_records(read_deliveries(spark, landing, deliveries))))
+        paths = (row["path"] for row in batch.select("path").collect())
+        if deliveries := list(_opened_deliveries(spark, landing, paths)):
+            rows = separate_records(read_deliveries(spark, landing, deliveries))
+            targets = zip((flights, lake.bronze(QUARANTINE)), rows)
+            concurrently(spark, lambda target: store_batch(*target, batch_id), targets)
 
-    return for_each_batch(arrivals.selectExpr(f"{relative_path(spark, landing, 'path')} AS path"), tables[0], load, every)
+    return for_each_batch(arrivals.selectExpr(f"{relative_path(spark, landing, 'path')} AS path"), flights, load, every)
 
 
 def enrich_gold(
@@ -68,5 +49,11 @@ def enrich_gold(
     return writer_for(enriched, table, every).format("parquet").option("compression", "snappy").start(table.path)
 
 
-def _as_pattern(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+def _opened_deliveries(spark: SparkSession, landing: str, paths: Iterable[str]) -> Iterator[str]:
+    """A glob pattern for each delivery that starts with one of these files. One in parts goes with its first."""
+    for path in paths:
+        name, _, part = path.partition("/")
+        pattern = files.as_pattern(name)
+        parts = files.matches(spark, f"{landing}/{pattern}/{files.VISIBLE}") if part else []
+        if not part or part == next(each.name for each in parts if each.size):
+            yield pattern

@@ -13,40 +13,51 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.functions import measures, times
 from offblock.plans.silver import DAILY
 from offblock.reports.rankings import worst_arrivals
-from offblock.sources.lake import Table
+from offblock.sources.partitions import merge_partitions
 from offblock.sources.scratch import materialize
+from offblock.sources.tables import Table
 from offblock.streaming.running import for_each_aggregate, for_each_batch
 
+WINDOW_MONTH = "window_month"
+
+_WINDOW_KEY = ["origin_airport", "window_start"]
+_STORES_FOR_DAYS = 4
+
 
 def maintain_daily(flights: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep a table of the daily silver figures equal to what a rebuild from all flights so far would give."""
-    return for_each_aggregate(DAILY.of(flights), table, "complete", table.swap, every, partitions=4)
+    return for_each_aggregate(DAILY.of(flights), table, table.swap, every, "complete", _STORES_FOR_DAYS)
 
 
-def maintain_delay_windows(flights: DataFrame, table: Table, hours: int = 3, every: str | None = None) -> StreamingQuery:
+def maintain_delay_windows(
+    flights: DataFrame, table: Table, hours: int = 3, every: str | None = None
+) -> StreamingQuery:
     """Keep each airport's figures for windows of planned departure that last ``hours`` and start every UTC hour.
 
-    A batch passes on only the windows it changed, and only their months are rewritten.
+    A batch passes on only the windows it changed, which are merged into the table by month.
     """
-    key = ["origin_airport", "window_start"]
-    planned = flights.where(times.has_planned_departure()).withColumn(
-        "planned", F.timestamp_seconds(times.planned_departure() * 60)
-    )
+    planned = F.timestamp_seconds(times.planned_departure() * 60)
     day = times.utc_day("window_start")
     windows = (
-        planned.groupBy("origin_airport", F.window("planned", f"{hours} hours", "1 hour").start.alias("window_start"))
+        flights.where(times.has_planned_departure())
+        .withColumn("planned", planned)
+        .groupBy("origin_airport", F.window("planned", f"{hours} hours", "1 hour").start.alias("window_start"))
         .agg(*measures.departure_measures("departures"))
-        .withColumn("window_month", F.year(day) * 100 + F.month(day))
+        .withColumn(WINDOW_MONTH, F.year(day) * 100 + F.month(day))
     )
 
     def upsert(batch: DataFrame) -> None:
+        if not table.exists():
+            table.overwrite(batch, [WINDOW_MONTH])
+            return
         changed = materialize(batch)
-        table.create_if_absent(changed, ["window_month"])
-        table.merge_partitions(
-            changed, lambda stored: stored.join(changed, key, "left_anti").unionByName(changed).hint("rebalance", "window_month")
-        )
 
-    return for_each_aggregate(windows, table, "update", upsert, every, table.spark.sparkContext.defaultParallelism)
+        def merge(stored: DataFrame) -> DataFrame:
+            return stored.join(changed, _WINDOW_KEY, "left_anti").unionByName(changed).hint("rebalance", WINDOW_MONTH)
+
+        merge_partitions(table, changed, merge)
+
+    return for_each_aggregate(windows, table, upsert, every, "update", table.spark.sparkContext.defaultParallelism)
 
 
 def maintain_worst_arrivals(flights: DataFrame, table: Table, k: int = 10, every: str | None = None) -> StreamingQuery:

@@ -3,42 +3,41 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.plans.bronze import ORIGIN
-from offblock.plans.corrections import BY_MONTH, KEY, LATEST_UPDATES
-from offblock.plans.gold import GOLD_COLUMNS, GOLD_TABLE
-from offblock.plans.silver import DAILY
+from offblock.plans import gold
+from offblock.plans.corrections import KEY, LATEST_UPDATES
+from offblock.plans.silver import DAILY, TALLIED_COLUMNS
 from offblock.schemas import FLIGHTS, ROUTE
 from offblock.sources import files
+from offblock.sources.csv_records import ORIGIN
 from offblock.sources.inputs import read_input
-from offblock.sources.lake import Lake, Table
+from offblock.sources.lake import Lake
 from offblock.sources.line_archive import restore_files, with_archived_line_numbers
 from offblock.sources.scratch import new_folder
+from offblock.sources.tables import Table
 from offblock.streaming import changes, ingest, monitors
-from offblock.streaming.replay import replay
+from offblock.streaming.replay import replay_input
+from offblock.streaming.running import BATCH_ID
 
 BATCHES = 3
 
-_DELAYS = ("cancelled", "departure_delay", "arrival_delay", "weather_delay")
-
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived flight files from a landing folder as a stream, quarantining unusable records."""
     lake, landing, lines = Lake.fresh(spark), new_folder(spark, "landing"), read_input(spark, data_dir, "flight_lines")
     restore_files(lines, landing)
-    files_per_batch = max(1, math.ceil(files.count_matches(spark, f"{landing}/*/part-*") / BATCHES))
-    stored = _when_done(ingest.ingest_csv(lake, landing, files_per_batch), lake.bronze(ingest.STREAMED_FLIGHTS))
+    files_per_batch = max(1, math.ceil(files.count_matches(spark, f"{landing}/*/{files.VISIBLE}") / BATCHES))
+    stored = _when_done(ingest.ingest_csv(lake, landing, files_per_batch), lake.bronze(FLIGHTS.name))
     return with_archived_line_numbers(stored, lines).select(*ORIGIN, *FLIGHTS.columns)
 
 
 def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the gold table from a stream of flights."""
-    table = Lake.fresh(spark).gold(GOLD_TABLE)
-    flights = _flights(spark, data_dir, ["airline", *(name for name in GOLD_COLUMNS if name in FLIGHTS.columns)])
+    table = Lake.fresh(spark).gold(gold.GOLD_TABLE)
+    flights = _flights(spark, data_dir, *gold.SOURCE_COLUMNS)
     lookups = (read_input(spark, data_dir, name) for name in ("airlines", "airports"))
     return _when_done(ingest.enrich_gold(flights, *lookups, table), table)
 
@@ -46,49 +45,53 @@ def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flights_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the daily silver figures from a stream of flights."""
     table = Lake.fresh(spark).silver(DAILY.name)
-    return _when_done(monitors.maintain_daily(_flights(spark, data_dir, [*DAILY.keys, *_DELAYS]), table), table)
+    flights = _flights(spark, data_dir, *DAILY.keys, *TALLIED_COLUMNS)
+    return _when_done(monitors.maintain_daily(flights, table), table)
 
 
 def stream_airport_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each airport's delays in sliding three-hour windows from a stream of flights."""
     table = Lake.fresh(spark).silver("airport_delay_windows")
-    flights = _flights(spark, data_dir, [*DAILY.keys, "origin_airport", "scheduled_departure", *_DELAYS])
-    return _when_done(monitors.maintain_delay_windows(flights, table), table).drop("window_month")
+    departure = ("origin_airport", "scheduled_departure", "departure_delay", "cancelled")
+    flights = _flights(spark, data_dir, *DAILY.keys, *departure)
+    return _when_done(monitors.maintain_delay_windows(flights, table), table).drop(monitors.WINDOW_MONTH)
 
 
 def stream_worst_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each airline's ten worst arrivals from a stream of flights."""
     table = Lake.fresh(spark).gold("worst_arrivals")
-    flights = _flights(spark, data_dir, ["airline", "flight_number", *ROUTE, "arrival_delay"])
+    flights = _flights(spark, data_dir, "airline", "flight_number", *ROUTE, "arrival_delay")
     return _when_done(monitors.maintain_worst_arrivals(flights, table), table)
 
 
 def stream_flights_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a stream of flights without the records that are sent again unchanged."""
     table = Lake.fresh(spark).bronze("flights_distinct")
-    return _when_done(changes.drop_copies(_flights(spark, data_dir, FLIGHTS.columns), table), table).select(*FLIGHTS.columns)
+    flights = _flights(spark, data_dir, *FLIGHTS.columns)
+    return _when_done(changes.drop_copies(flights, table), table).select(*FLIGHTS.columns)
 
 
 def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each flight's deciding update from a stream of corrections and withdrawals."""
-    table, updates = Lake.fresh(spark).bronze(LATEST_UPDATES), _updates(spark, data_dir, FLIGHTS.columns)
+    table = Lake.fresh(spark).bronze(LATEST_UPDATES)
+    updates = _updates(spark, data_dir, *FLIGHTS.columns)
     return _when_done(changes.keep_latest_updates(updates, table), table).select(*updates.columns)
 
 
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair a stream of flights with the stream of updates issued in the week after their delivery."""
-    table, columns = Lake.fresh(spark).silver("correction_matches"), [*KEY, "arrival_delay"]
-    query = changes.match_corrections(_flights(spark, data_dir, columns), _updates(spark, data_dir, columns), table)
-    return _when_done(query, table).drop(*BY_MONTH)
+    table = Lake.fresh(spark).silver("correction_matches")
+    flights = _flights(spark, data_dir, *KEY, "arrival_delay", "received_at")
+    updates = _updates(spark, data_dir, *KEY, "arrival_delay")
+    return _when_done(changes.match_corrections(flights, updates, table), table).drop(BATCH_ID)
 
 
-def _flights(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return replay(read_input(spark, data_dir, "flights").select("record_id", "received_at", *columns), ["record_id"], BATCHES)
+def _flights(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replay_input(spark, data_dir, "flights", ["record_id", *columns], BATCHES)
 
 
-def _updates(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    updates = read_input(spark, data_dir, "flight_updates").select("update_id", "issued_at", "withdrawn", *columns)
-    return replay(updates, ["update_id"], BATCHES)
+def _updates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replay_input(spark, data_dir, "flight_updates", ["update_id", "issued_at", "withdrawn", *columns], BATCHES)
 
 
 def _when_done(query: StreamingQuery, table: Table) -> DataFrame:

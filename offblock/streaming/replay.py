@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from offblock.operators.joins import planned_bytes
+from offblock.operators.tuning import planned_bytes
+from offblock.sources import files
+from offblock.sources.inputs import SCHEMAS, input_path, read_input
 from offblock.sources.scratch import new_folder
 
 _FILE_BYTES = 128 << 20
@@ -20,11 +22,19 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType | str, fil
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, arrival_order: Sequence[str], batches: int = 3) -> DataFrame:
-    """Stream all rows of a table, unchanged, in about ``batches`` batches of files cut along ``arrival_order``."""
-    spark, batch_bytes = table.sparkSession, planned_bytes(table) / batches
+def replay_input(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:
+    """Stream some columns of all rows of an input table, unchanged, in about so many batches.
+
+    A table of enough files is streamed where it lies. Any other is first cut into files along the first column.
+    """
+    path = input_path(data_dir, name)
+    if (parts := files.count_matches(spark, f"{path}/{files.VISIBLE}")) >= batches:
+        return read_landing(spark, path, SCHEMAS[name], math.ceil(parts / batches)).select(*columns)
+
+    table = read_input(spark, data_dir, name).select(*columns)
+    batch_bytes = planned_bytes(table) / batches
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _SMALLEST_FILE_BYTES))
     files_per_batch = max(1, to_fill_cores, math.ceil(batch_bytes / _FILE_BYTES))
     folder = new_folder(spark, "replay")
-    table.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
+    table.repartitionByRange(batches * files_per_batch, columns[0]).write.parquet(folder)
     return read_landing(spark, folder, table.schema, files_per_batch)

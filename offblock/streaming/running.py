@@ -6,13 +6,19 @@ last batch over a second time, which every job here absorbs without changing the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from offblock.session import overridden
-from offblock.sources.lake import Table
+from offblock.sources.scratch import temporary_steps
+from offblock.sources.tables import Table
+
+BATCH_ID = "batch_id"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def writer_for(stream: DataFrame, table: Table, every: str | None) -> DataStreamWriter:
@@ -22,15 +28,26 @@ def writer_for(stream: DataFrame, table: Table, every: str | None) -> DataStream
 
 
 def for_each_batch(
-    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], object], every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    return writer_for(stream, table, every).foreachBatch(apply).start()
+    """Hand each batch and its id to ``apply``, and clear away its intermediate results afterwards."""
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(table.spark):
+            apply(batch, batch_id)
+
+    return writer_for(stream, table, every).outputMode(mode).foreachBatch(apply_and_tidy).start()
 
 
 def for_each_aggregate(
-    aggregate: DataFrame, table: Table, mode: str, apply: Callable[[DataFrame], None], every: str | None, partitions: int
+    aggregate: DataFrame, table: Table, apply: Callable[[DataFrame], object], every: str | None, mode: str, stores: int
 ) -> StreamingQuery:
-    """Run a streaming aggregation whose state, fixed at its first start, lies in at most ``partitions`` stores."""
-    spark, setting = aggregate.sparkSession, "spark.sql.shuffle.partitions"
-    with overridden(spark, {setting: min(partitions, int(spark.conf.get(setting)))}):
-        return writer_for(aggregate, table, every).outputMode(mode).foreachBatch(lambda batch, _: apply(batch)).start()
+    """Run a streaming aggregation whose state, as laid out at its first start, lies in at most so many stores."""
+    spark = aggregate.sparkSession
+    with overridden(spark, {_SHUFFLE_PARTITIONS: min(stores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))}):
+        return for_each_batch(aggregate, table, lambda batch, _: apply(batch), every, mode)
+
+
+def store_batch(table: Table, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Add a batch's rows to a table in partitions of their own, so that a repeated batch replaces itself."""
+    table.replace_partitions(rows.withColumn(BATCH_ID, F.expr(f"{batch_id}L")), [*partition_by, BATCH_ID])

@@ -46,4 +46,6 @@ def run_study(lake: Lake, sample: float = 1.0) -> Iterator[tuple[str, DataFrame]
     yield "residuals_by_prediction", diagnostics.residuals_by_prediction(regression).orderBy("band_start")
     yield "residual_qq", diagnostics.residual_qq(regression)
 
-    yield "traffic_forecast", Forecasts.fit(national_series(monthly)).side_by_side().orderBy("step")
+    forecasts = Forecasts.fit(national_series(monthly))
+    yield "traffic_forecast", forecasts.timeline().orderBy("ds")
+    yield "forecast_accuracy", forecasts.accuracy().orderBy("mae", "model")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from offblock.functions import measures, times
 from offblock.operators.joins import join_lookup
 
+_SLOT = ("origin_airport", "planned")
+
 
 def departure_congestion(flights: DataFrame, minutes: int = 30) -> DataFrame:
     """Give each departure the number and mean taxi time of the others planned within ``minutes`` at its airport.
@@ -18,9 +20,8 @@ def departure_congestion(flights: DataFrame, minutes: int = 30) -> DataFrame:
     departures = flights.where(measures.operated() & times.has_planned_departure()).select(
         "record_id", "origin_airport", "taxi_out", times.planned_departure().alias("planned")
     )
-    slots = departures.groupBy("origin_airport", "planned").agg(
-        F.count("*").alias("flights"), F.sum("taxi_out").alias("taxi_minutes"), F.count("taxi_out").alias("taxi_reports")
-    )
+    totals = {"flights": "count(*)", "taxi_minutes": "sum(taxi_out)", "taxi_reports": "count(taxi_out)"}
+    slots = departures.groupBy(*_SLOT).agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
 
     # The window runs per day, not per airport. A minute near midnight is lent to the day next to it.
     day = times.MINUTES_PER_DAY
@@ -28,14 +29,15 @@ def departure_congestion(flights: DataFrame, minutes: int = 30) -> DataFrame:
     around = Window.partitionBy("origin_airport", "day").orderBy("planned").rangeBetween(-minutes, minutes)
     nearby = (
         slots.withColumn("day", days)
-        .withColumns({name: F.sum(name).over(around) for name in ("flights", "taxi_minutes", "taxi_reports")})
+        .withColumns({name: F.sum(name).over(around) for name in totals})
         .where(f"day = floor(planned / {day})")
         .drop("day")
     )
-    return join_lookup(departures, nearby, ["origin_airport", "planned"], spread_by=["record_id"]).selectExpr(
+    others_minutes, others_reports = "taxi_minutes - coalesce(taxi_out, 0)", "taxi_reports - int(taxi_out IS NOT NULL)"
+    return join_lookup(departures, nearby, _SLOT, spread_by=["record_id"]).selectExpr(
         "record_id",
         "origin_airport",
         "taxi_out",
         "flights - 1 AS nearby_departures",
-        "try_divide(taxi_minutes - coalesce(taxi_out, 0), taxi_reports - int(taxi_out IS NOT NULL)) AS nearby_avg_taxi_out",
+        f"try_divide({others_minutes}, {others_reports}) AS nearby_avg_taxi_out",
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,7 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
     departure minutes is tiled with about a dozen aligned blocks of time. Within a block, a running sum in order
     of actual time tells how many of its departures left late enough for each arrival.
     """
+    # Infinite delays make a cancelled departure too early, and a cancelled arrival too late, for any connection.
     timed = flights.where(times.has_planned_departure()).select(
         "airline",
         *ROUTE,
@@ -58,13 +61,31 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
         F.expr("IF(cancelled = 1, double('-inf'), coalesce(departure_delay, 0)) AS departure_delay"),
         F.expr("IF(cancelled = 1, double('inf'), coalesce(arrival_delay, 0)) AS arrival_delay"),
     )
-    departures = (
-        timed.groupBy("airline", F.col("origin_airport").alias("airport"), "planned", "departure_delay")
+    events = _departures_by_block(timed).unionByName(_arrivals_by_block(timed, shortest, longest))
+    latest_first = Window.partitionBy("airline", "airport", "span", "start").orderBy(F.desc("moment"), "arriving")
+    offered = F.sum("departing").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    caught = F.sum("departing").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pairs = events.withColumns({"offered": offered, "caught": caught}).selectExpr(
+        "airline", "airport", "arriving * offered AS connections", "arriving * (offered - caught) AS missed"
+    )
+    return (
+        pairs.unionByName(_less_self_connections(timed, shortest, longest))
+        .groupBy("airline", "airport")
+        .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+        .where("connections > 0")
+        .withColumn("missed_pct", F.expr("100D * missed / connections"))
+    )
+
+
+def _departures_by_block(timed: DataFrame) -> DataFrame:
+    """Enter each departure in the one block of every size that holds its planned minute, at its actual ``moment``."""
+    return (
+        timed.groupBy("airline", "origin_airport", "planned", "departure_delay")
         .count()
         .selectExpr("*", f"explode(array{_BLOCK_MINUTES}) AS span")
         .selectExpr(
             "airline",
-            "airport",
+            "origin_airport AS airport",
             "span",
             "planned - pmod(planned, span) AS start",
             "planned + departure_delay AS moment",
@@ -72,42 +93,39 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
             "0L AS arriving",
         )
     )
-    widest = _BLOCK_MINUTES[0]
-    arrivals = (
+
+
+def _arrivals_by_block(timed: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Enter each arrival in the blocks that tile its connecting minutes, at the ``moment`` its passengers are ready."""
+    tiles = f"{_tilings(longest - shortest)}[on_whole_minute][int(pmod(first_minute, {_BLOCK_MINUTES[0]}))]"
+    return (
         timed.where(f"abs(scheduled_time) < {_LONGEST_FLIGHT}")
         .groupBy(
             "airline",
-            F.col("destination_airport").alias("airport"),
+            "destination_airport",
             F.expr(f"planned + ceil(scheduled_time) + {shortest} AS first_minute"),
-            F.expr("int(scheduled_time = floor(scheduled_time)) AS whole"),
+            F.expr("int(scheduled_time = floor(scheduled_time)) AS on_whole_minute"),
             F.expr(f"planned + scheduled_time + arrival_delay + {shortest} AS moment"),
         )
         .count()
-        .selectExpr("*", f"inline({_tilings(longest - shortest)}[whole][int(pmod(first_minute, {widest}))])")
-        .selectExpr("airline", "airport", "span", "first_minute + shift AS start", "moment", "0L", "count")
+        .selectExpr("*", f"inline({tiles})")
+        .selectExpr(
+            "airline",
+            "destination_airport AS airport",
+            "span",
+            "first_minute + shift AS start",
+            "moment",
+            "0L AS departing",
+            "count AS arriving",
+        )
     )
 
-    block = Window.partitionBy("airline", "airport", "span", "start").orderBy(F.desc("moment"), "arriving")
-    offered = F.sum("departing").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    caught = F.sum("departing").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pairs = departures.union(arrivals).select(
-        "airline",
-        "airport",
-        (F.col("arriving") * offered).alias("connections"),
-        (F.col("arriving") * (offered - caught)).alias("missed"),
-    )
-    # A flight back to its origin with a negative planned duration was just counted as connecting with itself.
-    with_itself = timed.where(f"origin_airport = destination_airport AND -scheduled_time BETWEEN {shortest} AND {longest}")
-    corrections = with_itself.selectExpr(
-        "airline", "origin_airport", "-1L", f"IF(departure_delay - scheduled_time - arrival_delay < {shortest}, -1L, 0L)"
-    )
-    return (
-        pairs.union(corrections)
-        .groupBy("airline", "airport")
-        .agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
-        .where("connections > 0")
-        .withColumn("missed_pct", F.expr("100D * missed / connections"))
-    )
+
+def _less_self_connections(timed: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Negative counts for flights that seem to connect with themselves: back to their origin in a negative time."""
+    looping = timed.where(f"origin_airport = destination_airport AND -scheduled_time BETWEEN {shortest} AND {longest}")
+    missed = f"IF(departure_delay - scheduled_time - arrival_delay < {shortest}, -1L, 0L)"
+    return looping.selectExpr("airline", "origin_airport AS airport", "-1L AS connections", f"{missed} AS missed")
 
 
 def _tilings(minutes: int) -> str:
@@ -116,13 +134,13 @@ def _tilings(minutes: int) -> str:
     An arrival on a whole minute reaches both ends of its span, and so one departure minute more than others do.
     """
 
-    def tiling(start: int, length: int) -> str:
+    def tiling(start: int, length: int) -> list[dict[str, int]]:
         blocks, shift = [], 0
         while shift < length:
             span = next(size for size in _BLOCK_MINUTES if (start + shift) % size == 0 and shift + size <= length)
-            blocks.append(f"struct({span} AS span, {shift} AS shift)")
+            blocks.append({"span": span, "shift": shift})
             shift += span
-        return f"array({', '.join(blocks)})"
+        return blocks
 
-    by_start = (", ".join(tiling(start, minutes + extra) for start in range(_BLOCK_MINUTES[0])) for extra in (0, 1))
-    return "array({})".format(", ".join(f"array({tilings})" for tilings in by_start))
+    tilings = [[tiling(start, minutes + extra) for start in range(_BLOCK_MINUTES[0])] for extra in (0, 1)]
+    return f"from_json('{json.dumps(tilings)}', 'array<array<array<struct<span: int, shift: int>>>>')"

@@ -1,10 +1,10 @@
-"""The operational analyses, run with their default settings on the flights of a data folder."""
+"""The timetable analyses, run with their default settings on the flights of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.operations import congestion, connections, rotations
+from offblock.timetable import congestion, connections, rotations
 from offblock.sources.inputs import read_input
 
 

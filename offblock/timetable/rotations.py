@@ -41,17 +41,18 @@ def knock_on_delay_chains(flights: DataFrame) -> DataFrame:
     A leg inherits delay when it blames a late aircraft and the leg before it did arrive late at its origin. One
     row describes each unbroken run of such legs together with its root, the leg before the run.
     """
-    leg = F.struct("record_id", "airline", "origin_airport", "destination_airport", "arrival_delay")
-    inherits = "late_aircraft_delay > 0 AND previous.arrival_delay > 0 AND previous.destination_airport = origin_airport"
+    landing = F.struct("destination_airport", "arrival_delay")
+    handed_on = "previous.arrival_delay > 0 AND previous.destination_airport = origin_airport"
+    possible_root = "IF(inherits, NULL, struct(record_id, airline, origin_airport, arrival_delay))"
     # Only legs that inherit delay or arrived late themselves can be part of a chain.
     links = materialize(
-        with_previous(_legs(flights), F.struct("destination_airport", "arrival_delay"), _IN_ORDER, "previous", _AIRCRAFT)
-        .withColumn("inherits", F.expr(f"coalesce({inherits}, false)"))
+        with_previous(_legs(flights), landing, _IN_ORDER, "previous", _AIRCRAFT)
+        .withColumn("inherits", F.expr(f"coalesce(late_aircraft_delay > 0 AND {handed_on}, false)"))
         .where("inherits OR arrival_delay > 0")
-        .select(*_AIRCRAFT, *_IN_ORDER, "inherits", "late_aircraft_delay", F.when(~F.col("inherits"), leg).alias("leg"))
+        .selectExpr(*_AIRCRAFT, *_IN_ORDER, "inherits", "late_aircraft_delay", f"{possible_root} AS possible_root")
     )
     return (
-        with_previous(links, F.col("leg"), _IN_ORDER, "root", _AIRCRAFT)
+        with_previous(links, F.col("possible_root"), _IN_ORDER, "root", _AIRCRAFT)
         .where("inherits")
         .groupBy(
             F.col("root.record_id").alias("root_record_id"),

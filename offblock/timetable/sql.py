@@ -1,4 +1,4 @@
-"""What the operational analyses return, stated as DuckDB SQL that simply pairs flights."""
+"""What the timetable analyses return, stated as DuckDB SQL that simply pairs flights."""
 
 from __future__ import annotations
 
@@ -50,7 +50,8 @@ WITH {TIMED_FLIGHTS}, pairs AS (
       ON onward.airline = inbound.airline AND onward.origin_airport = inbound.destination_airport
      AND onward.record_id <> inbound.record_id
 )
-SELECT airline, airport, count(*) AS connections, count(*) FILTER (broken) AS missed, 100 * missed / connections AS missed_pct
+SELECT airline, airport, count(*) AS connections, count(*) FILTER (broken) AS missed,
+       100 * missed / connections AS missed_pct
 FROM pairs WHERE gap BETWEEN 30 AND 120 GROUP BY airline, airport"""
 
 NEXT_FLIGHT_AFTER_CANCELLATION = f"""

@@ -13,6 +13,7 @@ AIRLINES = ["AA", "AA", "AA", "BB", "aa", "AA ", "É1", "🛫", "LONGER/THAN/TEN
 AIRPORTS = ["LAX", "LAX", "LAX", "JFK", "JFK", "SFO", "A-B", "A", "B-A", "00123", "lax", "ÅRE", "ｚ", "𝒵", ""]
 DATES = [(2015, 1, 1)] * 6 + [(2015, 1, 2), (2015, 1, 3), (2015, 1, 9), (2014, 12, 31), (2015, 2, 28), (2015, 3, 1)]
 DATES += [(2016, 2, 29), (2015, 11, 5), (2015, 2, 29), (2015, 13, 1), (2015, -1, 0), (0, 1, 1), (10**12, 1, 1)]
+EDGES_OF_THE_CALENDAR = [(1, 1, 1, 0), (1582, 10, 10, 1200), (1969, 12, 31, 2330), (9999, 12, 31, 2400)]
 CLOCKS = [0, 5, 30, 30, 100, 130, 200, 229, 230, 300, 415, 2300, 2330, 2359, 2400, 2401, 1260, -5]
 
 
@@ -46,7 +47,9 @@ def flights(dice: random.Random, count: int = 600) -> list[dict]:
         for _ in range(count)
     ]
     hot = flight(0, flight_number=1, tail_number="N1", destination_airport="LAX", scheduled_departure=100, distance=9.0)
-    rows += [hot | {"scheduled_time": 30.0, "departure_delay": 7.0, "arrival_delay": 20.0, "late_aircraft_delay": 20.0}] * (count // 2)
+    hot |= {"scheduled_time": 30.0, "departure_delay": 7.0, "arrival_delay": 20.0, "late_aircraft_delay": 20.0}
+    rows += [hot] * (count // 2)
+    rows += [hot | dict(zip(("year", "month", "day", "scheduled_departure"), edge)) for edge in EDGES_OF_THE_CALENDAR]
     rows += [flight(0, airline="NO", flight_number=2**62 + number, cancelled=None) for number in range(3)]
     return [row | {"record_id": record_id} for row, record_id in zip(rows, dice.sample(range(-50, 10**13), len(rows)))]
 
@@ -86,14 +89,23 @@ def flight_files(dice: random.Random) -> dict[str, list[str]]:
         "flights_big.csv": [header, *dice.choices(usable, k=150)],
         "flights_faulty.csv": [header + ",only_here", *usable, *faulty],
         "Flights 100% + more=é.csv": [header, *faulty, *usable],
-        "flights_[1].csv": ['" Day ",Line_No,a.b c,airline,year,month,destination_airport,origin_airport', '9,3,"x,y",BB,2015,4,LAX,SFO'],
+        "flights_[1].csv": [
+            '" Day ",Line_No,a.b c,airline,year,month,destination_airport,origin_airport',
+            '9,3,"x,y",BB,2015,4,LAX,SFO',
+        ],
         "flights_header_only.csv": [header],
         "flights_without_month.csv": ["year,day,airline,origin_airport,destination_airport", "2015,1,AA,LAX,JFK"],
     }
 
 
 LOOKUP_FILES = {
-    "airlines.csv": ["AIRLINE, IATA_CODE ", '"Alpha, Inc.",AA', "Bravo,BB", "Bravo Again,BB", "Too Long,LONGER/THAN/TEN"],
+    "airlines.csv": [
+        "AIRLINE, IATA_CODE ",
+        '"Alpha, Inc.",AA',
+        "Bravo,BB",
+        "Bravo Again,BB",
+        "Too Long,LONGER/THAN/TEN",
+    ],
     "airports.csv": [
         "iata_code,airport,city,state,latitude,runways",
         'LAX,"The ""Big"" One",Angel City,CA,33.9,4',

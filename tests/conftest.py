@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from offblock.session import build_session, overridden
+from offblock.session import build_session
 from offblock.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from offblock.sources.lake import Lake
 from tests.awkward_data import write_awkward_data
+from tests.support import DELIVERY, write_files
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries end before the optimizing compiler could repay its effort.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         # Far from UTC and off the full hour, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -36,11 +39,19 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"), Lake.fresh(spark).prefix)
 
 
+@pytest.fixture(scope="session")
+def tight_spark(spark):
+    """A session whose limits send small inputs the way of huge ones: no broadcasts, and hot groups split."""
+    session = spark.newSession()
+    limits = {BROADCAST_BYTES.key: 0, ROWS_PER_TASK.key: 25, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for key, limit in limits.items():
+        session.conf.set(key, limit)
+    return session
+
+
 @pytest.fixture
-def tight_limits(spark):
-    """Limits so low that small inputs take the routes meant for huge ones: no broadcasts, and hot groups split."""
-    with overridden(spark, {BROADCAST_BYTES.key: 0, ROWS_PER_TASK.key: 25, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        yield
+def delivery(tmp_path) -> str:
+    return write_files(tmp_path / "delivery", DELIVERY)
 
 
 @pytest.fixture(scope="session")

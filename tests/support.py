@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from offblock.sources.inputs import SCHEMAS
 
@@ -22,6 +26,15 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+
+# A made-up delivery of CSV files without any fault.
+HEADER = "YEAR,MONTH,DAY,AIRLINE,ORIGIN_AIRPORT,DESTINATION_AIRPORT,FLIGHT_NUMBER,CANCELLED,DEPARTURE_DELAY\n"
+DELIVERY = {
+    "airlines.csv": "IATA_CODE,AIRLINE\nAA,Alpha\nBB,Bravo\n",
+    "airports.csv": "IATA_CODE,AIRPORT,CITY,STATE\nLAX,West Field,Angel City,CA\nJFK,East Field,York,NY\n",
+    "flights.csv": HEADER + "2015,1,1,AA,LAX,JFK,1,0,5\n2015,1,2,AA,LAX,JFK,2,1,\n2015,2,1,BB,JFK,LAX,3,0,-3\n",
+}
+
 _A_FLIGHT = {"year": 2015, "month": 1, "day": 1, "airline": "AA", "origin_airport": "LAX", "destination_airport": "JFK"}
 
 
@@ -30,7 +43,8 @@ def at(month: int, day: int, hour: int = 0, year: int = 2015) -> datetime.dateti
 
 
 def flight(record_id: int, **values) -> dict:
-    return {"record_id": record_id, **_A_FLIGHT, "flight_number": record_id, "cancelled": 0, "received_at": at(1, 3), **values}
+    delivery = {"record_id": record_id, "received_at": at(1, 3)}
+    return {**delivery, **_A_FLIGHT, "flight_number": record_id, "cancelled": 0, **values}
 
 
 def update(update_id: int, flight_number: int | None, issued_at: datetime.datetime, **values) -> dict:
@@ -70,6 +84,32 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def data_files(folder) -> list[Path]:
+    """The Parquet files under a folder or a table's location, in name order."""
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*.parquet"))
+
+
+class Stopped(Exception):
+    """A made-up failure in the middle of a job."""
+
+
+@contextmanager
+def stopping(owner, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make a function fail before, or just after, its n-th call, and expect the ``with`` block to end on that."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
 def run_duckdb(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -83,7 +123,7 @@ def rows_of(result, *columns: str) -> list[tuple]:
     table = table.select(columns) if columns else table
     values = [(c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c).to_pylist() for c in table.columns]
     exact_first = sorted(range(len(values)), key=lambda index: pa.types.is_floating(table.schema[index].type))
-    return sorted(zip(*values), key=lambda row: [(row[i] is None, 0 if row[i] is None else row[i]) for i in exact_first])
+    return sorted(zip(*values), key=lambda row: [(row[i] is None, row[i]) for i in exact_first])
 
 
 def assert_same(actual, expected, tolerance: float = 1e-7) -> None:

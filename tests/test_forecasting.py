@@ -160,7 +160,7 @@ def test_airport_forecasts(spark, any_dir):
 
 def test_arima_likelihood_and_forecast_equal_the_closed_form_of_an_ar1():
     y = np.cumsum(np.random.default_rng(1).normal(size=48)) * 0.3 + np.random.default_rng(2).normal(size=48)
-    fitted = arima.fit(block_of(y[None]), [0, 1, 0, 0, 0, 0, 0, 1])
+    fitted = arima.fit(block_of(y[None]), arima.Form(ar=1, constant=True))
     phi, mean = fitted.parameters["ar1"][0], fitted.parameters["mean"][0]
     squares = (1 - phi**2) * (y[0] - mean) ** 2 + ((y[1:] - mean - phi * (y[:-1] - mean)) ** 2).sum()
     deviance = 48 * (np.log(2 * np.pi * squares / 48) + 1) - np.log(1 - phi**2)
@@ -172,17 +172,18 @@ def test_arima_likelihood_and_forecast_equal_the_closed_form_of_an_ar1():
 def test_planted_parameters_are_recovered():
     shocks = np.random.default_rng(3).normal(0, 0.01, (60, 120))
     smoothed = 1 + shocks + 0.4 * (np.cumsum(shocks, axis=1) - shocks)
-    assert ets.fit(block_of(smoothed), [0, 0, 0]).parameters["alpha"].mean() == pytest.approx(0.4, abs=0.05)
-    assert arima.fit(block_of(smoothed), [0, 0, 1, 1, 0, 0, 0, 0]).parameters["ma1"].mean() == pytest.approx(-0.6, abs=0.05)
+    assert ets.fit(block_of(smoothed), ets.Form()).parameters["alpha"].mean() == pytest.approx(0.4, abs=0.05)
+    equivalent = arima.fit(block_of(smoothed), arima.Form(differences=1, ma=1))
+    assert equivalent.parameters["ma1"].mean() == pytest.approx(-0.6, abs=0.05)
 
     echoing = shocks.copy()
     for t in range(12, 120):
         echoing[:, t] += 0.5 * echoing[:, t - 1] - 0.3 * echoing[:, t - 2] + 0.4 * shocks[:, t - 12]
-    found = arima.fit(block_of(echoing[:, 24:]), [1, 2, 0, 0, 0, 0, 1, 0]).parameters
+    found = arima.fit(block_of(echoing[:, 24:]), arima.Form(ar=2, sma=1)).parameters
     means = {name: values.mean() for name, values in found.items()}
     assert means == pytest.approx({"ar1": 0.5, "ar2": -0.3, "sma1": 0.4}, abs=0.06)
 
 
 def test_standard_theta_continues_a_line_at_half_its_slope():
-    fitted = theta.fit(block_of(1 + 0.02 * np.arange(24)[None], horizon=6), [0, 0, 0])
+    fitted = theta.fit(block_of(1 + 0.02 * np.arange(24)[None], horizon=6), theta.Form())
     assert_allclose(np.diff(fitted.mean[0]), 0.01, rtol=1e-6)
