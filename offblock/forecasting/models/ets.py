@@ -8,7 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from offblock.forecasting.models.fitting import Block, Fitted, Unknown, Values, geometric_mean, minimize_squares
+from offblock.forecasting.models.fitting import (
+    Block,
+    Fitted,
+    Unknown,
+    Values,
+    geometric_mean,
+    minimize_squares,
+    prediction_variance,
+)
 
 # The fewest points that each kind of trend is tried on. A season needs one period more.
 _FEWEST_POINTS = {"N": 7, "A": 9, "Ad": 10}
@@ -52,7 +60,7 @@ def fit(block: Block, form: Form) -> Fitted:
     path = _predictions(whole, values, form)[:, 0]
     mean, relative = block.future(path), form.error == "M"
     errors = np.where(whole.seen, (whole.y - path) / (path if relative else 1), 0)
-    noise = (errors**2).sum(-1) / np.maximum(block.n - len(unknowns), 1)
+    noise = prediction_variance((errors**2).sum(-1), block.n, len(unknowns))
 
     # An error j steps back still moves the forecast by impact[j - 1] times its size.
     lags = np.arange(1, block.horizon + 1)

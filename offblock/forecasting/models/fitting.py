@@ -123,6 +123,11 @@ def minimize_squares(
     return named(best[:, None]), squares
 
 
+def prediction_variance(squares: np.ndarray, points: np.ndarray, estimates: int) -> np.ndarray:
+    """Akaike's final prediction error: a fit flatters its own points, and its estimates add error to new ones."""
+    return squares / np.maximum(points - estimates, 1) * (1 + estimates / points)
+
+
 def geometric_mean(values: np.ndarray, block: Block) -> np.ndarray:
     """Average positive values, shaped (series, trial, time), over each series' own points."""
     logs = np.log(np.where(block.seen[:, None], values, 1))

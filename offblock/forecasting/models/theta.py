@@ -17,6 +17,7 @@ from offblock.forecasting.models.fitting import (
     minimize_squares,
     moving_trend,
     phase_means,
+    prediction_variance,
 )
 
 # The normal quantile of the 90% test on the autocorrelation one period apart.
@@ -59,11 +60,12 @@ def fit(block: Block, form: Form) -> Fitted:
     values, _ = minimize_squares(adjusted, unknowns, partial(_residuals, form=form))
 
     path, scored = _predictions(adjusted, values, form)[:, 0], _after_start(adjusted)
-    mse = ((adjusted.y - path) ** 2 * scored).sum(-1) / scored.sum(-1)
-    deviation = np.sqrt(mse[:, None] * (1 + np.arange(block.horizon) * values["alpha"] ** 2)) * block.future(factor)
-    share = values["share"][:, 0] if form.optimized else np.full(len(mse), _STANDARD_SHARE)
+    squares, points = ((adjusted.y - path) ** 2 * scored).sum(-1), scored.sum(-1)
+    noise = prediction_variance(squares, points, len(unknowns) + (block.period - 1 if form.seasonal else 0))
+    deviation = np.sqrt(noise[:, None] * (1 + np.arange(block.horizon) * values["alpha"] ** 2)) * block.future(factor)
+    share = values["share"][:, 0] if form.optimized else np.full(len(points), _STANDARD_SHARE)
     parameters = {"alpha": values["alpha"][:, 0], "theta": 1 / (1 - share)}
-    score = np.maximum(mse, PERFECT_FIT) * block.scale**2
+    score = np.maximum(squares / points, PERFECT_FIT) * block.scale**2
     return Fitted(score, block.future(path * factor + shift), deviation, parameters)
 
 

@@ -41,6 +41,8 @@ _FAR_TAIL = (
     (2.01033439929228813265e-7, 2.04426310338993978564e-15),
 )
 
+_LARGEST_SHAPE = 1e8
+
 
 def normal_quantile(below: str, above: str) -> Column:
     """The standard normal quantile at ``below / (below + above)``, for two positive SQL expressions.
@@ -65,6 +67,9 @@ def f_tail(value: float, numerator_df: float, denominator_df: float) -> float:
         return 1.0
     a, b = denominator_df / 2, numerator_df / 2
     odds = numerator_df * value / denominator_df
+    if a > _LARGEST_SHAPE:
+        # The distribution has long reached its limit, while x would lose its digits so close to 1.
+        a, odds = _LARGEST_SHAPE, math.expm1(math.log1p(odds) * a / _LARGEST_SHAPE)
     x = 1 / (1 + odds)
     density = math.exp(b * math.log(odds) - (a + b) * math.log1p(odds) - _log_beta(a, b))
     if x < (a + 1) / (a + b + 2):

@@ -43,7 +43,7 @@ def append_batches(table: Table, flights: DataFrame, load_id: str = "initial") -
         raise ValidationError("there are no flights to load")
 
     audit = table.notes(LOAD_AUDIT)
-    stored = audit["batches"] if audit.get("load_id") == load_id and table.exists() else {}
+    stored = audit["batches"] if audit.get("load_id") == load_id else {}
     for batch in batches:
         name = str(batch[BATCH])
         note = {"rows": batch["row_count"], "checksum": batch["checksum"], "path": f"{table.path}/{BATCH}={name}"}
@@ -56,7 +56,6 @@ def append_batches(table: Table, flights: DataFrame, load_id: str = "initial") -
         if stored:
             table.replace_partitions(rows, [BATCH])
         else:
-            table.save_notes(LOAD_AUDIT, {})
             table.overwrite(rows, [BATCH])
         stored[name] = note
         table.save_notes(LOAD_AUDIT, {"load_id": load_id, "batches": stored})
@@ -76,34 +75,34 @@ def update_daily(lake: Lake, flights: DataFrame) -> None:
     """Bring the daily table up to date with each batch in ``flights``, oldest first.
 
     The tallies of every batch and day are kept in a table beside it. A month that a batch touches is summed anew
-    from them, so old flights are never read again and no batch can be counted twice. The very first batch
-    replaces whatever daily table there was.
+    from them, so old flights are never read again and no batch can be counted twice. A daily table that another
+    job has built is first replaced by the sum of the batches so far.
     """
     table, ledger = lake.silver(DAILY.name), lake.silver(DAILY_TALLIES)
     offered = materialize(DAILY.tally(flights.withColumn(BATCH, utc_month("received_at")), BATCH))
     months_by_batch = dict(offered.groupBy(BATCH).agg(F.collect_set("month")).collect())
-    if not months_by_batch:
-        raise ValidationError("there are no flights to apply")
-
-    noted_until = datetime.date.min
-    if ledger.exists():
-        noted = ledger.read()
-        noted_until = noted.agg(F.max(BATCH)).first()[0] or noted_until
-        offered = noted.where(~F.col(BATCH).isin(list(months_by_batch))).unionByName(offered)
-    else:
-        table.drop()
-    ledger.swap(offered)
+
+    noted = ledger.read() if ledger.exists() else offered.limit(0)
+    if not (table.exists() and "last_batch" in table.read().columns):
+        table.overwrite(_summed_days(noted), DAILY.partition_by)
+    noted_until = noted.agg(F.max(BATCH)).first()[0] or datetime.date.min
+    ledger.swap(noted.where(~F.col(BATCH).isin(list(months_by_batch))).unionByName(offered))
 
     tallied = ledger.read()
-    sums = [F.expr(f"sum({name}) AS {name}") for name in tallied.columns if name not in (*DAILY.keys, BATCH)]
-    history = [F.expr("count(*) AS batches"), F.expr(f"max({BATCH}) AS last_batch")]
     for batch, months in sorted(months_by_batch.items()):
         known = tallied.where(F.col("month").isin(months)).where(f"{BATCH} <= DATE '{max(batch, noted_until)}'")
-        days = known.repartition("month").groupBy(*DAILY.keys).agg(*sums, *history)
-        table.replace_partitions(DAILY.finish(days, "batches", "last_batch"), DAILY.partition_by)
+        table.replace_partitions(_summed_days(known), DAILY.partition_by)
         log.info("batch %s rewrote months %s", batch, sorted(months))
 
 
+def _summed_days(tallied: DataFrame) -> DataFrame:
+    """Add each day's tallies up over its batches, with all days of a month in one file."""
+    sums = [f"sum({name}) AS {name}" for name in tallied.columns if name not in (*DAILY.keys, BATCH)]
+    history = ["count(*) AS batches", f"max({BATCH}) AS last_batch"]
+    days = tallied.repartition("month").groupBy(*DAILY.keys).agg(*map(F.expr, sums + history))
+    return DAILY.finish(days, "batches", "last_batch")
+
+
 def _sorted_into_batches(flights: DataFrame) -> DataFrame:
     """Store flights with a folder per batch, which keeps the cost of a load linear however many batches it has."""
     batched = flights.withColumn(BATCH, utc_month("received_at"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.sql_text import literal
@@ -87,13 +87,7 @@ def read_deliveries(spark: SparkSession, folder: str, patterns: Sequence[str]) -
     headers = splits.where("lines_before = 0").selectExpr(
         "file_name", "1L AS header_no", f"{header_names('first_line')} AS names"
     )
-    changed = "raise_error('a file changed while it was being read: ' || path)"
-    lines = join_lookup(scanned, splits.drop("first_line"), ["path", "start"], spread_by=["id"]).selectExpr(
-        f"IF(id >= first_id AND id < first_id + lines, file_name, {changed}) AS file_name",
-        "lines_before + id - first_id + 1 AS line_no",
-        "line",
-    )
-    return CsvFiles(lines, headers)
+    return CsvFiles(_numbered(scanned, splits), headers)
 
 
 def relative_path(spark: SparkSession, folder: str, path: str) -> str:
@@ -102,6 +96,22 @@ def relative_path(spark: SparkSession, folder: str, path: str) -> str:
     return f"regexp_replace({path}, {literal('^' + '[^/]+/+' * depth)}, '')"
 
 
+def _numbered(scanned: DataFrame, splits: DataFrame) -> DataFrame:
+    """Number each line from the start of its split. A line that the first pass did not see fails the job."""
+
+    # Both columns carry the check. A filter on an unchecked one would quietly drop such lines instead.
+    def checked(value: str) -> str:
+        changed = "raise_error('a file changed while it was being read: ' || path)"
+        return f"IF(id BETWEEN first_id AND last_id, {value}, {changed})"
+
+    # A hash in place of the path lets several times as many splits fit into a broadcast.
+    split = "xxhash64(path, start) AS split"
+    ranges = splits.selectExpr(split, "file_name", "lines_before", "first_id", "first_id + lines - 1 AS last_id")
+    placed = join_lookup(scanned.selectExpr("*", split), ranges, ["split"], spread_by=["id"])
+    line_no = "lines_before + id - first_id + 1"
+    return placed.selectExpr(f"{checked('file_name')} AS file_name", f"{checked(line_no)} AS line_no", "line")
+
+
 def _unescaped(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 

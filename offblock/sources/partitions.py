@@ -43,7 +43,7 @@ def merge_partitions(table: Table, changes: DataFrame, merge: Callable[[DataFram
         return
     staging = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     staging.partitionBy(*definition.partition_by).parquet(_staging_path(table))
-    table.save_notes(_PENDING, {"version": definition.version, "partitions": touched})
+    table.save_notes(_PENDING, {"partitions": touched})
     _apply_staged(table)
 
 
@@ -61,9 +61,9 @@ def _staging_path(table: Table) -> str:
 
 
 def _apply_staged(table: Table) -> None:
-    """Move staged rows into the table, unless it has been rebuilt since they were staged."""
+    """Move the rows that a merge has staged into the table, if there are any."""
     pending, definition = table.notes(_PENDING), table.definition()
-    if not definition or pending.get("version") != definition.version:
+    if not pending:
         return
     staged = table.spark.read.schema(table.read().schema).parquet(_staging_path(table))
     table.replace_partitions(staged, definition.partition_by)

@@ -88,16 +88,17 @@ class Table:
         """Another table of the same database."""
         return replace(self, name=name)
 
+    def definition(self) -> Definition | None:
+        saved = files.read_state(self.spark, self._state_path(_DEFINITIONS))
+        return Definition(**saved) if saved else None
+
     def notes(self, topic: str) -> dict[str, Any]:
-        """Read what an earlier run noted about this table under ``topic``."""
-        return files.read_state(self.spark, f"{self.folder}/_{topic}/{self.name}.json")
+        """Read what an earlier run noted under ``topic``. Notes lapse when the table is replaced."""
+        saved, definition = files.read_state(self.spark, self._state_path(topic)), self.definition()
+        return saved["notes"] if saved and definition and saved["version"] == definition.version else {}
 
     def save_notes(self, topic: str, notes: dict[str, Any]) -> None:
-        files.write_state(self.spark, f"{self.folder}/_{topic}/{self.name}.json", notes)
-
-    def definition(self) -> Definition | None:
-        saved = self.notes(_DEFINITIONS)
-        return Definition(**saved) if saved else None
+        files.write_state(self.spark, self._state_path(topic), {"version": self.definition().version, "notes": notes})
 
     def exists(self) -> bool:
         """Say whether the table is built, bringing its catalog entry up to date if another job has replaced it."""
@@ -118,14 +119,14 @@ class Table:
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there. Its files stay until the next rebuild."""
         if self.definition():
-            self.save_notes(_DEFINITIONS, {})
+            files.write_state(self.spark, self._state_path(_DEFINITIONS), {})
         self._remove_from_catalog()
 
     def register(self, location: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Point the table at Parquet files that have the columns of ``like``."""
         version, location = _VERSION_PREFIX + uuid.uuid4().hex, files.qualified(self.spark, location)
         definition = Definition(version, location, like.dtypes, list(partition_by))
-        self.save_notes(_DEFINITIONS, definition._asdict())
+        files.write_state(self.spark, self._state_path(_DEFINITIONS), definition._asdict())
         self._enter_in_catalog(definition)
 
     def create_if_absent(self, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -176,6 +177,9 @@ class Table:
         """Replace the partitions that ``df`` has rows for and leave the others. Repeating it changes nothing."""
         self._insert(df, partition_by, overwrite=True)
 
+    def _state_path(self, topic: str) -> str:
+        return f"{self.folder}/_{topic}/{self.name}.json"
+
     def _insert(self, df: DataFrame, partition_by: Sequence[str], overwrite: bool) -> None:
         self.create_if_absent(df, partition_by)
         # A stream's batches belong to a session of their own, whose view of the table must be fresh too.

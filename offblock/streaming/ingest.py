@@ -15,6 +15,7 @@ from offblock.sources import files
 from offblock.sources.csv_files import read_deliveries, relative_path
 from offblock.sources.lake import Lake
 from offblock.sources.tables import Table
+from offblock.streaming.replay import read_landing
 from offblock.streaming.running import for_each_batch, store_batch, writer_for
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,11 +28,10 @@ def ingest_csv(lake: Lake, landing: str, files_per_batch: int = 1000, every: str
     any other delivery, split over many tasks. It refuses a lake whose bronze flights a batch job has built.
     """
     spark, flights = lake.spark, lake.bronze(FLIGHTS.name)
-    listing = spark.readStream.format("binaryFile").schema(_LISTING)
-    arrivals = listing.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    arrivals = read_landing(spark, landing, _LISTING, files_per_batch, "binaryFile")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paths = (row["path"] for row in batch.select("path").collect())
+        paths = (row["path"] for row in batch.take(files_per_batch))
         if deliveries := list(_opened_deliveries(spark, landing, paths)):
             rows = separate_records(read_deliveries(spark, landing, deliveries))
             targets = zip((flights, lake.bronze(QUARANTINE)), rows)

@@ -1,4 +1,4 @@
-"""Folders of Parquet files as streams, for live deliveries and for backfilling a streaming job from a table."""
+"""Folders of files as streams, for live deliveries and for backfilling a streaming job from a table."""
 
 from __future__ import annotations
 
@@ -15,11 +15,16 @@ from offblock.sources.scratch import new_folder
 
 _FILE_BYTES = 128 << 20
 _SMALLEST_FILE_BYTES = 1 << 20
+# A file keeps its age when it is moved in, and by default Spark passes over those a week older than the newest.
+_ANY_AGE = "36500d"
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000, source: str = "parquet"
+) -> DataFrame:
+    """Stream the files that land anywhere under a folder."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE, "recursiveFileLookup": True}
+    return spark.readStream.load(folder, source, schema, **options)
 
 
 def replay_input(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:

@@ -42,12 +42,14 @@ def test_aircraft_estimates_are_close_at_every_level(spark, any_dir, flights):
     known, exact = flights.dropna(subset="tail_number").assign(all="*"), {}
     for keys in (["origin_airport", "month"], ["origin_airport", "all"], ["all", "month"], ["all", "all"]):
         for key, tails in known.groupby(keys).tail_number:
-            exact[tuple(None if part == "*" else part for part in key)] = (len(tails), pytest.approx(tails.nunique(), 0.03, 1))
+            label = tuple(None if part == "*" else part for part in key)
+            exact[label] = (len(tails), pytest.approx(tails.nunique(), 0.03, 1))
     assert {row[:2]: row[2:] for row in rows_of(queries.approx_distinct_aircraft(spark, any_dir))} == exact
 
 
 def test_aircraft_estimates_of_a_large_fleet(spark):
-    fleet = spark.range(300_000).selectExpr("'LAX' AS origin_airport", "id % 2 AS month", "string(id div 3) AS tail_number")
+    columns = ("'LAX' AS origin_airport", "id % 2 AS month", "string(id div 3) AS tail_number")
+    fleet = spark.range(300_000).selectExpr(*columns)
     assert_allclose(breakdowns.approx_distinct_aircraft(fleet).toPandas().aircraft, 100_000, rtol=0.03)
 
 
@@ -70,9 +72,11 @@ def solved_pagerank(flights: pd.DataFrame, damping: float) -> dict:
     scores = {}
     for month, rows in flights[flights.cancelled == 0].groupby("month"):
         codes = sorted({*rows.origin_airport, *rows.destination_airport})
-        weights = pd.crosstab(rows.origin_airport, rows.destination_airport).reindex(index=codes, columns=codes).fillna(0)
+        routes = pd.crosstab(rows.origin_airport, rows.destination_airport)
+        weights = routes.reindex(index=codes, columns=codes).fillna(0)
         moves = weights.div(weights.sum(axis=1), axis=0).fillna(1 / len(codes)).to_numpy()
-        solution = np.linalg.solve(np.eye(len(codes)) - damping * moves.T, np.full(len(codes), (1 - damping) / len(codes)))
+        jumps = np.full(len(codes), (1 - damping) / len(codes))
+        solution = np.linalg.solve(np.eye(len(codes)) - damping * moves.T, jumps)
         scores |= {(month, code): score for code, score in zip(codes, solution)}
     return scores
 
@@ -84,7 +88,7 @@ def test_pagerank_solves_its_linear_system(spark, any_dir, flights):
 
 def test_pagerank_of_a_network_too_large_for_one_task(spark):
     routes = {1: ["AB", "AB", "AC", "BA", "CC", "CD", "EA"], 2: ["AB"]}
-    rows = [flight(0, month=month, origin_airport=a, destination_airport=b) for month in routes for a, b in routes[month]]
+    rows = [flight(0, month=m, origin_airport=a, destination_airport=b) for m in routes for a, b in routes[m]]
     with overridden(spark, {ROWS_PER_TASK.key: 3}):
         found = rows_of(pagerank.airport_pagerank(frame(spark, rows), damping=0.5, tolerance=1e-6))
     assert {row[:2]: row[2] for row in found} == pytest.approx(solved_pagerank(pd.DataFrame(rows), 0.5), rel=1e-5)
@@ -93,7 +97,8 @@ def test_pagerank_of_a_network_too_large_for_one_task(spark):
 def test_a_long_chain_is_followed_to_its_end(spark):
     stops = ["LAX", *(f"S{number}" for number in np.random.default_rng(0).permutation(40))]
     times = [{"scheduled_departure": 35 * leg // 60 * 100 + 35 * leg % 60, "scheduled_time": 5.0} for leg in range(40)]
-    chain = frame(spark, [flight(0, origin_airport=a, destination_airport=b, **t) for a, b, t in zip(stops, stops[1:], times)])
+    legs = zip(stops, stops[1:], times)
+    chain = frame(spark, [flight(0, origin_airport=a, destination_airport=b, **time) for a, b, time in legs])
     assert set(rows_of(reach.network_components(chain), "component", "component_size")) == {("LAX", 41)}
     assert rows_of(reach.fewest_legs(chain).where("legs >= 40")) == [("AA", "LAX", stops[-1], 40)]
     last = reach.earliest_arrivals(chain).where(f"airport = '{stops[-1]}'")

@@ -104,6 +104,14 @@ def test_details_name_the_selected_forms(known):
     assert (details.is_best.groupby("unique_id").sum() == 1).all()
 
 
+def test_the_timeline_runs_through_training_test_and_future(known):
+    wave = known.timeline().where("unique_id = 'wave'").toPandas().sort_values("ds")
+    assert list(wave.ds) == [day.date() for day in pd.date_range("2010-01-01", periods=66, freq="MS")]
+    assert list(wave.phase) == ["train"] * 57 + ["test"] * 3 + ["future"] * 6
+    assert_allclose(wave.actual, [*WAVE, *[np.nan] * 6])
+    assert list(wave.ets.notna()) == list(wave.phase != "train")
+
+
 def test_neither_withheld_points_nor_other_series_affect_a_forecast(spark, known):
     alone = Forecasts.fit(history(spark, wave=[*WAVE[:-3], 0, 1e6, -5]))
     columns = ("model", "step", "yhat", "lo_90", "hi_90")
@@ -135,6 +143,14 @@ def test_holdout_accuracy_on_traffic_history(spark, data_root):
     assert (winners.best_model.str.removeprefix("Auto").str.lower() == errors.idxmin(axis=1)).all()
     assert queries.forecast_model_details(spark, data_dir).where("status = 'ok'").count() == 3 * len(winners)
 
+    for row in queries.forecast_accuracy_summary(spark, data_dir).collect():
+        model = row.model.removeprefix("Auto").lower()
+        error = (tested[model] - tested.actual).abs()
+        covered = tested.actual.between(tested[f"{model}_lo_90"], tested[f"{model}_hi_90"])
+        wins = (winners.best_model == row.model).sum()
+        expected = (len(winners), wins, error.mean(), error.sum() / naive_error, 100 * covered.mean())
+        assert row[1:] == pytest.approx(expected)
+
 
 def test_national_forecast(spark, any_dir):
     totals = monthly_counts(any_dir).sum().to_frame().T
@@ -147,6 +163,10 @@ def test_national_forecast(spark, any_dir):
         assert_allclose(steps.mae, (steps.actual - steps.yhat).abs().mean())
         assert within_widened_range(steps.yhat.iloc[0], totals.loc[:, :9]).all()
 
+    timeline = queries.national_traffic_timeline(spark, any_dir).toPandas().sort_values("ds")
+    assert_allclose(timeline.actual, [*totals.loc[0], *[np.nan] * 6])
+    assert_allclose(timeline.theta[9:], found.yhat[found.model == "AutoTheta"])
+
 
 def test_airport_forecasts(spark, any_dir):
     counts = monthly_counts(any_dir)

@@ -20,7 +20,8 @@ def area_under_roc(outcome: pd.Series, probability: pd.Series) -> float:
 
 
 def test_late_arrivals_are_ranked_and_calibrated(spark, data_root):
-    flights = pd.read_parquet(data_root / "sf0.01/flights.parquet").query("cancelled == 0").dropna(subset="arrival_delay")
+    flights = pd.read_parquet(data_root / "sf0.01/flights.parquet")
+    flights = flights[flights.cancelled == 0].dropna(subset="arrival_delay")
     found = queries.late_arrival_classifier(spark, str(data_root / "sf0.01")).toPandas()
     assert sorted(found.record_id) == sorted(flights.record_id[flights.month > 9])
     assert area_under_roc(found.late, found.probability) > 0.63
@@ -64,7 +65,8 @@ def test_what_is_not_yet_known_cannot_move_a_prediction(spark, awkward_dir, pred
 def test_scarce_training_still_scores_unseen_codes(spark, training_rows):
     values = {"departure_delay": 5.0, "distance": 100.0}
     rows = [flight(i, arrival_delay=40.0 * i, cancelled=i // 2, **values) for i in range(training_rows)]
-    flights = frame(spark, [*rows, flight(9, month=12, airline="NEW", origin_airport="NEW", arrival_delay=1.0, **values)])
+    unseen = flight(9, month=12, airline="NEW", origin_airport="NEW", arrival_delay=1.0, **values)
+    flights = frame(spark, [*rows, unseen])
     for predict in (predictors.late_arrival_probability, predictors.cancellation_probability):
         assert 0 <= predict(flights).first().probability <= 1
     assert np.isfinite(predictors.arrival_delay_at_takeoff(flights).first().predicted)
@@ -72,7 +74,7 @@ def test_scarce_training_still_scores_unseen_codes(spark, training_rows):
 
 def test_clusters_have_converged(spark, any_dir):
     flights = pd.read_parquet(f"{any_dir}/flights.parquet")
-    traits = pd.DataFrame({"d": flights.departure_delay > 0, "c": flights.cancelled == 1, "w": flights.weather_delay > 0})
+    traits = pd.concat([flights.departure_delay > 0, flights.cancelled == 1, flights.weather_delay > 0], axis=1)
     by_airport = traits.groupby(flights.origin_airport)
     found = queries.airport_delay_clusters(spark, any_dir).toPandas().set_index("origin_airport").sort_index()
     assert_allclose(found.iloc[:, :4], np.column_stack([by_airport.size(), 100 * by_airport.mean()]))

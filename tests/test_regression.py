@@ -108,17 +108,20 @@ def test_residual_diagnostics(spark, any_dir, rows):
 def test_omnibus_of_normal_samples_is_chi_squared():
     samples = np.random.default_rng(0).normal(size=(20_000, 200))
     standard = (samples - samples.mean(1, keepdims=True)) / samples.std(1, keepdims=True)
-    statistics = np.array([diagnostics.omnibus(200, s, k) for s, k in zip((standard**3).mean(1), (standard**4).mean(1))])
+    shapes = zip((standard**3).mean(1), (standard**4).mean(1))
+    statistics = np.array([diagnostics.omnibus(200, skew, kurtosis) for skew, kurtosis in shapes])
     assert statistics.mean() == pytest.approx(2, abs=0.05)
     assert (statistics > 5.991).mean() == pytest.approx(0.05, abs=0.01)
-    assert diagnostics.omnibus(10**12, 3e-6, 3 + 6e-6) == pytest.approx(diagnostics.jarque_bera(10**12, 3e-6, 3 + 6e-6), rel=1e-3)
+    vast = (10**12, 3e-6, 3 + 6e-6)
+    assert diagnostics.omnibus(*vast) == pytest.approx(diagnostics.jarque_bera(*vast), rel=1e-3)
 
 
 def test_residual_qq(spark, any_dir, rows):
     residuals, found = solve(rows)[2], queries.residual_qq(spark, any_dir).toPandas().sort_values("position")
     assert list(found.position) == list(range(1, len(rows) + 1))
     assert_allclose(found.sample_quantile, np.sort(residuals - residuals.mean()) / residuals.std(), atol=1e-8)
-    assert_allclose(found.normal_quantile, [NormalDist().inv_cdf(i / (len(rows) + 1)) for i in found.position], atol=1e-10)
+    quantiles = [NormalDist().inv_cdf(position / (len(rows) + 1)) for position in found.position]
+    assert_allclose(found.normal_quantile, quantiles, atol=1e-10)
 
 
 def test_regression_by_airport(spark, any_dir, rows):
@@ -233,5 +236,6 @@ def test_distributions_against_closed_forms_and_tables():
 
 def test_normal_quantile_far_into_both_tails(spark):
     powers = spark.range(19).selectExpr("1L AS few", "bigint(pow(10, id)) AS many")
-    for many, low, high in powers.select("many", normal_quantile("few", "many"), normal_quantile("many", "few")).collect():
+    tails = powers.select("many", normal_quantile("few", "many"), normal_quantile("many", "few"))
+    for many, low, high in tails.collect():
         assert low == -high == pytest.approx(NormalDist().inv_cdf(1 / (1 + many)), rel=1e-13)
