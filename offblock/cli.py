@@ -20,6 +20,7 @@ from offblock.sources.inputs import SCHEMAS
 from offblock.sources.jdbc import Database
 from offblock.sources.lake import Lake
 from offblock.streaming.ingest import ingest_csv
+from offblock.streaming.jobs import JOBS
 from offblock.study import questions, run_study
 
 log = logging.getLogger("offblock")
@@ -57,7 +58,9 @@ _OPTIONS = {
     "--sample": {"type": float, "default": 1.0, "help": "share of flights for the regression (default: all)"},
     "--store-as": {"help": "table to replace with the result, such as gold.busy_days"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting; may be repeated"},
     "statement": {"help": "Spark SQL, in which {bronze}, {silver} and {gold} stand for the databases"},
+    "job": {"choices": list(JOBS), "help": "which table to keep current"},
     "query": {"help": "a name from the output of 'offblock queries'"},
 }
 
@@ -80,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in options:
+        for option in (*options, "--conf"):
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.")
     arguments = parser.parse_args(argv)
@@ -92,8 +95,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"there is no query named {arguments.query!r}; 'offblock queries' lists them")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    run, _ = _COMMANDS[arguments.command]
     try:
-        _COMMANDS[arguments.command][0](build_session(f"offblock {arguments.command}"), arguments)
+        config = dict(setting.split("=", 1) for setting in arguments.conf)
+        run(build_session(f"offblock {arguments.command}", config), arguments)
     except Exception:
         log.exception("%s stopped", arguments.command)
         return 1
@@ -179,6 +184,12 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ingest_csv(_lake(spark, arguments), arguments.data_dir, every=arguments.every).awaitTermination()
 
 
+@_command("stream", "job", "--data-dir", "--root", "--every")
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a live table current from the Parquet files that land in the subfolders flights and flight_updates."""
+    JOBS[arguments.job].follow(_lake(spark, arguments), arguments.data_dir, arguments.every).awaitTermination()
+
+
 @_command("append", "--flights", "--root", "--table", "--load-id")
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load typed flights into a bronze table one delivery month at a time."""

@@ -41,7 +41,7 @@ MODELS = {
 SEASON_LENGTH = 12
 HORIZON = 9
 
-_SERIES_PER_BLOCK = 256
+_SERIES_PER_BLOCK = 1024
 # Series are padded to a multiple of this, so that those of similar length share a block.
 _WIDTH_STEP = 12
 _BLOCK_KEY = ("model", "spec", "width", "shard")

@@ -38,31 +38,32 @@ class DataFolder:
             self._locate(dataset)
 
     def read(self, dataset: Dataset) -> CsvFiles:
-        folder, pattern = self._locate(dataset)
-        return read_deliveries(self.spark, folder, [pattern])
+        return read_deliveries(self.spark, *self._locate(dataset))
 
     def fingerprint(self) -> int | None:
         """A number that changes when a file is added, removed or modified. No file is opened for it."""
-        patterns = ["/".join(self._locate(dataset)) for dataset in DATASETS.values()]
-        listing = self.spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
+        paths = [path for dataset in DATASETS.values() for path in _paths(*self._locate(dataset))]
+        listing = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
         return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
-    def _locate(self, dataset: Dataset) -> tuple[str, str]:
-        """Return the folder and the glob pattern of a dataset's deliveries."""
+    def _locate(self, dataset: Dataset) -> tuple[str, list[str] | None]:
+        """Return the folder of a dataset's deliveries and their names, or None if it holds nothing else."""
         stem = f"{dataset.name}*" if dataset is FLIGHTS else dataset.name
-        choices = [(self.path, "{," + _FOLDER_PREFIX + "}" + stem + ".csv{,.gz,.bz2}")]
-        if dataset is FLIGHTS:
-            choices.append((f"{self.path}/{dataset.name}", files.VISIBLE))
-        found = [choice for choice in choices if files.count_matches(self.spark, "/".join(choice))]
-        if not found:
+        pattern = "{," + _FOLDER_PREFIX + "}" + stem + ".csv{,.gz,.bz2}"
+        names = [entry.name for entry in files.matches(self.spark, f"{self.path}/{pattern}")]
+
+        subfolder = f"{self.path}/{dataset.name}"
+        if dataset is FLIGHTS and files.count_matches(self.spark, f"{subfolder}/{files.VISIBLE}"):
+            if names:
+                raise ValidationError(f"{self.path} holds flight files both directly and in its flights subfolder")
+            return subfolder, None
+        if not names:
             raise ValidationError(f"{self.path} holds no {dataset.name} file")
-        if len(found) > 1:
-            raise ValidationError(f"{self.path} holds flight files both directly and in its flights subfolder")
-        return found[0]
+        return self.path, names
 
 
-def read_deliveries(spark: SparkSession, folder: str, patterns: Sequence[str]) -> CsvFiles:
-    """Read the deliveries in ``folder`` that match glob patterns. A file of zero bytes is not seen.
+def read_deliveries(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> CsvFiles:
+    """Read the named deliveries in ``folder``, or all of them. A file of zero bytes is not seen.
 
     A first pass notes the number of lines and the first line of each split. That gives every file's header and
     every split's starting line number, so later passes number their lines without a shuffle.
@@ -70,7 +71,7 @@ def read_deliveries(spark: SparkSession, folder: str, patterns: Sequence[str]) -
     # All passes must cut the files alike, so the split count is pinned instead of following the live executors.
     if spark.conf.get(_SPLIT_COUNT, None) is None:
         spark.conf.set(_SPLIT_COUNT, spark.sparkContext.defaultParallelism)
-    scanned = spark.read.text([f"{folder}/{pattern}" for pattern in patterns], recursiveFileLookup=True).selectExpr(
+    scanned = spark.read.text(_paths(folder, names), recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS start",
         "monotonically_increasing_id() AS id",
@@ -96,6 +97,10 @@ def relative_path(spark: SparkSession, folder: str, path: str) -> str:
     return f"regexp_replace({path}, {literal('^' + '[^/]+/+' * depth)}, '')"
 
 
+def _paths(folder: str, names: Sequence[str] | None) -> list[str]:
+    return [folder] if names is None else [f"{folder}/{files.as_pattern(name)}" for name in names]
+
+
 def _numbered(scanned: DataFrame, splits: DataFrame) -> DataFrame:
     """Number each line from the start of its split. A line that the first pass did not see fails the job."""
 

@@ -7,7 +7,6 @@ whose table definitions are transactional, such as PostgreSQL and Derby.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from offblock.functions.sql_text import identifier
 from offblock.schemas import Dataset, Field
 from offblock.session import concurrently
-from offblock.sources.files import java_class
+from offblock.sources.files import java_class, qualified
+from offblock.sources.scratch import new_folder
 
 SETTINGS_PREFIX = "spark.offblock.jdbc."
 
@@ -93,12 +93,11 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """Create a throwaway Derby database inside this process. Only a local session's tasks can reach it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-        folder = tempfile.mkdtemp(prefix="offblock-derby-")
-        settings = java_class(spark, "java.lang.System").getProperties()
-        settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=4)
+        scheme, _, folder = qualified(spark, new_folder(spark, "database")).partition(":")
+        if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
+            raise RuntimeError(f"an embedded database works only in one process on one disk; set {SETTINGS_PREFIX}url")
+        java_class(spark, "java.lang.System").getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+        return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

@@ -39,11 +39,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """Name a folder that nothing else uses and that lasts until the application ends."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        own = f"{shared}/offblock-{uuid.uuid4().hex}"
-        file_system, path = files.locate(spark, own)
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        _own_folders[shared] = own
+        _own_folders[shared] = _make_own_folder(spark, shared)
     return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
@@ -78,3 +74,11 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         for folder in steps:
             file_system, path = files.locate(spark, folder)
             file_system.delete(path, True)
+
+
+def _make_own_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/offblock-{uuid.uuid4().hex}"
+    file_system, path = files.locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder

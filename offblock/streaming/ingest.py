@@ -50,10 +50,9 @@ def enrich_gold(
 
 
 def _opened_deliveries(spark: SparkSession, landing: str, paths: Iterable[str]) -> Iterator[str]:
-    """A glob pattern for each delivery that starts with one of these files. One in parts goes with its first."""
+    """Name each delivery that starts with one of these files. One in parts is loaded whole with its first."""
     for path in paths:
         name, _, part = path.partition("/")
-        pattern = files.as_pattern(name)
-        parts = files.matches(spark, f"{landing}/{pattern}/{files.VISIBLE}") if part else []
+        parts = files.matches(spark, f"{landing}/{files.as_pattern(name)}/{files.VISIBLE}") if part else []
         if not part or part == next(each.name for each in parts if each.size):
-            yield pattern
+            yield name

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of tiny queries end before the optimizing compiler could repay its effort.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.checkpoint.dir": tmp_path_factory.mktemp("shared"),
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         # Far from UTC and off the full hour, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

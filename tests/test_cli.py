@@ -8,9 +8,11 @@ import pandas as pd
 import pytest
 
 from offblock import cli
+from offblock.plans.bronze import register_bronze
 from offblock.sources.jdbc import Database
 from offblock.sources.line_archive import restore_data_folder
-from tests.support import DELIVERY, at, flight, rows_of, update, write_files, write_inputs
+from offblock.streaming.jobs import JOBS
+from tests.support import DELIVERY, at, flight, frame, rows_of, update, write_files, write_inputs
 
 
 @pytest.fixture
@@ -60,6 +62,19 @@ def test_the_other_ways_into_bronze(on_lake, lake, delivery, tmp_path):
     assert rows_of(lake.silver("flights_daily").read(), "total_flights") == [(2,)]
 
 
+def test_every_stream_follows_a_landing_folder(spark, on_lake, lake, awkward_dir, tmp_path):
+    feeds = {
+        "flights": [flight(1, scheduled_departure=900, arrival_delay=5.0)],
+        "flight_updates": [update(1, 1, at(1, 4))],
+    }
+    for name, rows in feeds.items():
+        frame(spark, rows, name).write.parquet(str(tmp_path / name))
+    register_bronze(lake, awkward_dir, "airlines", "airports")
+    for name, job in JOBS.items():
+        assert on_lake("stream", name, "--data-dir", tmp_path) == 0
+        assert job.table(lake).read().count()
+
+
 def test_from_files_to_answers_from_a_database(spark, delivery, tmp_path):
     url = Database.embedded(spark).url
     assert cli.main(["audit", "--data-dir", delivery]) == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -111,9 +112,9 @@ def test_rows_staged_before_a_rebuild_are_not_applied_after_it(spark, table):
 def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.temporary_steps(spark):
-        file = scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")
-        assert file.startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert not data_files(file.rpartition("/")[0])
+        file = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists() and file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
+    assert not file.parent.exists()
     assert lasting.count() == 3
 
 
@@ -121,3 +122,5 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"
