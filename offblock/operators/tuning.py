@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# From this many bytes per core, an input's own splits keep every core busy.
-_SPLIT_BYTES = 128 << 20
+# From this many bytes per core, an input's own splits keep enough cores busy that a shuffle would not pay.
+_SPLIT_BYTES = 32 << 20
 # Less input than this is not worth a task.
 _SMALLEST_SHARE_BYTES = 256 << 10
 

@@ -89,7 +89,8 @@ def record_updates(table: Table, updates: DataFrame) -> None:
 
 
 def store_current_flights(lake: Lake, flights: DataFrame) -> Written:
-    """Start the corrected table from the delivered flights."""
+    """Start the corrected table afresh from the delivered flights, forgetting any earlier updates."""
+    lake.bronze(LATEST_UPDATES).drop()
     return lake.bronze(CURRENT_FLIGHTS).overwrite(as_current(flights), FLIGHT_MONTH)
 
 

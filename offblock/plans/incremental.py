@@ -36,14 +36,13 @@ def append_batches(table: Table, flights: DataFrame, load_id: str = "initial") -
     the batches it has noted. Each batch is a partition, so one that was stopped halfway is simply written again.
     A batch with a null in a required column stops the load before any of it is written.
     """
+    stored = _noted_batches(table, load_id)
     batched = _sorted_into_batches(conform(flights, FLIGHTS))
     content = [F.expr("count(*) AS row_count"), F.expr("bit_xor(xxhash64(*)) AS checksum")]
     batches = sorted(batched.groupBy(BATCH).agg(*content, *null_counts(FLIGHTS.required)).collect())
     if not batches:
         raise ValidationError("there are no flights to load")
 
-    audit = table.notes(LOAD_AUDIT)
-    stored = audit["batches"] if audit.get("load_id") == load_id else {}
     for batch in batches:
         name = str(batch[BATCH])
         note = {"rows": batch["row_count"], "checksum": batch["checksum"], "path": f"{table.path}/{BATCH}={name}"}
@@ -103,6 +102,16 @@ def _summed_days(tallied: DataFrame) -> DataFrame:
     return DAILY.finish(days, "batches", "last_batch")
 
 
+def _noted_batches(table: Table, load_id: str) -> dict[str, dict]:
+    """The batches that a load has stored so far, which is none for a new load."""
+    audit = table.notes(LOAD_AUDIT)
+    if audit.content.get("load_id") != load_id:
+        return {}
+    if not audit.current:
+        raise ValidationError(f"{table} was replaced after load {load_id!r} began; a new load id starts over")
+    return audit.content["batches"]
+
+
 def _sorted_into_batches(flights: DataFrame) -> DataFrame:
     """Store flights with a folder per batch, which keeps the cost of a load linear however many batches it has."""
     batched = flights.withColumn(BATCH, utc_month("received_at"))

@@ -61,16 +61,16 @@ def _staging_path(table: Table) -> str:
 
 
 def _apply_staged(table: Table) -> None:
-    """Move the rows that a merge has staged into the table, if there are any."""
+    """Move the rows that a merge has staged into the table, unless it has been rebuilt since."""
     pending, definition = table.notes(_PENDING), table.definition()
-    if not pending:
+    if not (pending.current and pending.content):
         return
     staged = table.spark.read.schema(table.read().schema).parquet(_staging_path(table))
     table.replace_partitions(staged, definition.partition_by)
 
     # A partition that lost all its rows has nothing staged to replace it, so it is emptied by name.
     values = ", ".join(identifier(name) for name in staged.columns if name not in definition.partition_by)
-    for partition in pending["partitions"]:
+    for partition in pending.content["partitions"]:
         if not files.exists(table.spark, f"{_staging_path(table)}/{partition}"):
             target = f"{table.sql_name} PARTITION ({partition.replace('/', ', ')})"
             table.spark.sql(f"INSERT OVERWRITE {target} SELECT {values} FROM {{staged}} WHERE false", staged=staged)

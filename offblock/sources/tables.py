@@ -16,13 +16,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions.sql_text import identifier, literal
-from offblock.sources import files
+from offblock.functions.sql_text import identifier
+from offblock.sources import catalog, files
 
 log = logging.getLogger(__name__)
 
 _DEFINITIONS = "tables"
-_VERSION_PREFIX = "offblock version "
+_COMMENT_PREFIX = "offblock version"
 
 
 class Written(NamedTuple):
@@ -34,7 +34,11 @@ class Written(NamedTuple):
 
 
 class Definition(NamedTuple):
-    """What the catalog needs to know of a table. ``version`` is new each time the table is replaced."""
+    """What the catalog needs to know of a table.
+
+    ``version`` is new each time the table is replaced. A ``location`` inside the database's folder is relative to
+    it, so that a lake can be moved or copied.
+    """
 
     version: str
     location: str
@@ -42,6 +46,13 @@ class Definition(NamedTuple):
     partition_by: list[str]
 
 
+class Notes(NamedTuple):
+    """A job's record of its progress on a table. It is no longer ``current`` once the table has been replaced."""
+
+    content: dict[str, Any]
+    current: bool
+
+
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has finished building."""
 
@@ -82,7 +93,7 @@ class Table:
     def location(self) -> str:
         """Where the files in use are."""
         definition = self.definition()
-        return definition.location if definition else self.path
+        return self._absolute(definition.location) if definition else self.path
 
     def sibling(self, name: str) -> Table:
         """Another table of the same database."""
@@ -92,21 +103,22 @@ class Table:
         saved = files.read_state(self.spark, self._state_path(_DEFINITIONS))
         return Definition(**saved) if saved else None
 
-    def notes(self, topic: str) -> dict[str, Any]:
-        """Read what an earlier run noted under ``topic``. Notes lapse when the table is replaced."""
+    def notes(self, topic: str) -> Notes:
+        """Read what an earlier run noted under ``topic``."""
         saved, definition = files.read_state(self.spark, self._state_path(topic)), self.definition()
-        return saved["notes"] if saved and definition and saved["version"] == definition.version else {}
+        return Notes(saved.get("content", {}), bool(definition) and saved.get("version") == definition.version)
 
-    def save_notes(self, topic: str, notes: dict[str, Any]) -> None:
-        files.write_state(self.spark, self._state_path(topic), {"version": self.definition().version, "notes": notes})
+    def save_notes(self, topic: str, content: dict[str, Any]) -> None:
+        notes = {"version": self.definition().version, "content": content}
+        files.write_state(self.spark, self._state_path(topic), notes)
 
     def exists(self) -> bool:
         """Say whether the table is built, bringing its catalog entry up to date if another job has replaced it."""
-        definition, comment = self.definition(), self._catalog_comment()
+        definition, comment = self.definition(), catalog.table_comment(self.spark, self.sql_name)
         if not definition:
             # A table that someone registered by other means counts too.
-            return comment is not None and not comment.startswith(_VERSION_PREFIX)
-        if comment != definition.version:
+            return comment is not None and not comment.startswith(_COMMENT_PREFIX)
+        if comment != self._comment_for(definition):
             self._enter_in_catalog(definition)
         return True
 
@@ -120,12 +132,12 @@ class Table:
         """Take the table out of the catalog, if it is there. Its files stay until the next rebuild."""
         if self.definition():
             files.write_state(self.spark, self._state_path(_DEFINITIONS), {})
-        self._remove_from_catalog()
+        catalog.drop_table(self.spark, self.sql_name)
 
     def register(self, location: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Point the table at Parquet files that have the columns of ``like``."""
-        version, location = _VERSION_PREFIX + uuid.uuid4().hex, files.qualified(self.spark, location)
-        definition = Definition(version, location, like.dtypes, list(partition_by))
+        location = files.qualified(self.spark, location).removeprefix(f"{files.qualified(self.spark, self.folder)}/")
+        definition = Definition(uuid.uuid4().hex, location, like.dtypes, list(partition_by))
         files.write_state(self.spark, self._state_path(_DEFINITIONS), definition._asdict())
         self._enter_in_catalog(definition)
 
@@ -161,8 +173,7 @@ class Table:
         The table alternates between two folders, so queries that began on the old files can finish. ``verify``
         sees the new files and raises to call the swap off.
         """
-        in_use = self.location == files.qualified(self.spark, self.path)
-        spare = f"{self.path}.alternate" if in_use else self.path
+        spare = self._spare_folder()
         written = self._write(df, spare, partition_by, **options)
         if verify:
             verify(self.spark.read.schema(df.schema).parquet(spare))
@@ -180,6 +191,12 @@ class Table:
     def _state_path(self, topic: str) -> str:
         return f"{self.folder}/_{topic}/{self.name}.json"
 
+    def _spare_folder(self) -> str:
+        """The one of the table's two folders that is sure not to hold the files in use."""
+        definition = self.definition()
+        elsewhere = definition and definition.location != self.name
+        return self.path if elsewhere or not files.exists(self.spark, self.path) else f"{self.path}.alternate"
+
     def _insert(self, df: DataFrame, partition_by: Sequence[str], overwrite: bool) -> None:
         self.create_if_absent(df, partition_by)
         # A stream's batches belong to a session of their own, whose view of the table must be fresh too.
@@ -195,26 +212,15 @@ class Table:
         log.info("%s: wrote %d rows to %s", *written)
         return written
 
-    def _catalog_comment(self) -> str | None:
-        """The comment of the table's catalog entry, or None if it has no entry."""
-        catalog = self.spark.catalog
-        return (catalog.getTable(self.sql_name).description or "") if catalog.tableExists(self.sql_name) else None
+    def _absolute(self, location: str) -> str:
+        has_scheme = ":/" in location
+        return location if has_scheme else files.qualified(self.spark, f"{self.folder}/{location}")
 
-    def _remove_from_catalog(self) -> None:
-        if self.spark.catalog.tableExists(self.sql_name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+    def _comment_for(self, definition: Definition) -> str:
+        """The comment by which a catalog entry is known to be up to date."""
+        return f"{_COMMENT_PREFIX} {definition.version} at {self._absolute(definition.location)}"
 
     def _enter_in_catalog(self, definition: Definition) -> None:
-        folder = literal(files.qualified(self.spark, self.folder))
-        columns = ", ".join(f"{identifier(name)} {kind}" for name, kind in definition.columns)
-        partitions = ", ".join(map(identifier, definition.partition_by))
-        self._remove_from_catalog()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} LOCATION {folder}")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.sql_name} ({columns}) USING parquet
-            OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic')
-            {f"PARTITIONED BY ({partitions})" if partitions else ""}
-            LOCATION {literal(definition.location)} COMMENT {literal(definition.version)}"""
-        )
-        if partitions and files.exists(self.spark, definition.location):
-            self.spark.catalog.recoverPartitions(self.sql_name)
+        location, comment = self._absolute(definition.location), self._comment_for(definition)
+        catalog.create_database(self.spark, identifier(self.database), files.qualified(self.spark, self.folder))
+        catalog.replace_table(self.spark, self.sql_name, location, definition.columns, definition.partition_by, comment)

@@ -50,13 +50,14 @@ def test_upkeep_of_a_built_lake(on_lake, lake, delivery, tmp_path, capsys):
 def test_the_other_ways_into_bronze(on_lake, lake, delivery, tmp_path):
     typed = Path(write_inputs(tmp_path, flights=[flight(1), flight(2)]), "flights.parquet")
     landing = write_files(tmp_path / "landing", {"today.csv": DELIVERY["flights.csv"]})
-    for command, option, source, rows in [
-        ("ingest", "--data-dir", landing, 3),
-        ("append", "--flights", typed, 2),
-        ("quarantine", "--data-dir", delivery, 3),
-        ("append", "--flights", typed, 2),
+    for words, exit_code, rows in [
+        (("ingest", "--data-dir", landing), 0, 3),
+        (("append", "--flights", typed), 0, 2),
+        (("quarantine", "--data-dir", delivery), 0, 3),
+        (("append", "--flights", typed), 1, 3),
+        (("append", "--flights", typed, "--load-id", "second"), 0, 2),
     ]:
-        assert on_lake(command, option, source) == 0
+        assert on_lake(*words) == exit_code
         assert lake.bronze("flights").read().count() == rows
     assert on_lake("daily", "--flights", typed) == 0
     assert rows_of(lake.silver("flights_daily").read(), "total_flights") == [(2,)]

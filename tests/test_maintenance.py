@@ -37,9 +37,13 @@ def test_a_stopped_load_resumes_without_losing_or_repeating_rows(spark, lake):
     incremental.append_batches(table, frame(spark, JANUARY))
     assert stored_ids(table) == [1, 2, 3, 4, 5]
     assert set(first_batch) < set(data_files(table.path))
-    noted = table.notes(incremental.LOAD_AUDIT)["batches"].values()
+    noted = table.notes(incremental.LOAD_AUDIT).content["batches"].values()
     assert [batch["rows"] for batch in noted] == [pq.read_table(batch["path"]).num_rows for batch in noted] == [2, 2, 1]
 
+    table.swap(table.read())
+    with pytest.raises(ValidationError, match="was replaced after load 'initial' began"):
+        incremental.append_batches(table, frame(spark, MARCH))
+    assert stored_ids(table) == [1, 2, 3, 4, 5]
     incremental.append_batches(table, frame(spark, MARCH), load_id="afresh")
     assert stored_ids(table) == [5]
 

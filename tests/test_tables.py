@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -52,10 +53,19 @@ def test_a_table_of_the_same_name_under_another_root_is_not_mistaken_for_it(tabl
     assert not replace(table, folder=str(tmp_path / "elsewhere")).exists()
 
 
-def test_a_table_registered_by_other_means_can_be_read(spark, lake):
-    spark.sql(f"CREATE DATABASE {lake.database('bronze')}")
-    spark.range(3).write.saveAsTable(str(lake.bronze("flights")))
-    assert lake.bronze("flights").read().count() == 3
+def test_a_table_registered_by_other_means_can_be_read_and_rewritten(spark, lake):
+    foreign = lake.bronze("flights")
+    spark.sql(f"CREATE DATABASE {foreign.database}")
+    spark.range(3).write.saveAsTable(str(foreign), path=foreign.path)
+    foreign.swap(foreign.read().where("id > 0"))
+    assert rows_of(foreign.read()) == [(1,), (2,)]
+
+
+def test_a_copied_lake_uses_its_own_files(spark, table, tmp_path):
+    copy = replace(table, folder=str(shutil.copytree(table.folder, tmp_path / "copy")))
+    copy.replace_partitions(numbers(spark, 1, value=7), ["month"])
+    assert rows_of(copy.read().where("month = 1")) == [(7, 1)]
+    assert rows_of(table.read().where("month = 1")) == [(0, 1)]
 
 
 def test_a_rebuild_that_was_cut_short_is_known_to_be_incomplete(spark, table):
