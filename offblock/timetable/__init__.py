@@ -1 +1 @@
-"""How the flights of a timetable affect each other: aircraft rotations, congestion and connections."""
+"""How the timetable holds up in practice: aircraft rotations, congestion, connections and slack."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.timetable import congestion, connections, rotations
+from offblock.timetable import congestion, connections, realism, rotations
 from offblock.sources.inputs import read_input
 
 
@@ -31,3 +31,13 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_flight_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long the passengers of each cancelled flight had to wait for another."""
     return connections.next_flight_after_cancellation(read_input(spark, data_dir, "flights"))
+
+
+def route_schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much slack each route's timetable has, and how often that makes up for a late departure."""
+    return realism.schedule_padding(read_input(spark, data_dir, "flights"))
+
+
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each flight number is cancelled or over half an hour late, and flag the chronic cases."""
+    return realism.service_reliability(read_input(spark, data_dir, "flights"))

@@ -63,3 +63,16 @@ FROM timed own LEFT JOIN (SELECT * FROM timed WHERE cancelled = 0) later
  AND later.planned > own.planned
 WHERE own.cancelled = 1
 QUALIFY row_number() OVER (PARTITION BY own.record_id ORDER BY later.planned, later.record_id) = 1"""
+
+ROUTE_SCHEDULE_PADDING = """
+SELECT origin_airport, destination_airport, count(*) AS flights, avg(scheduled_time) AS avg_scheduled_time,
+       avg(scheduled_time) - avg(elapsed_time) AS avg_padding, count(*) FILTER (departure_delay > 0) AS late_departures,
+       avg(IF(arrival_delay <= 0, 100, 0)) FILTER (departure_delay > 0) AS recovered_pct
+FROM flights WHERE cancelled = 0 AND arrival_delay + scheduled_time + elapsed_time IS NOT NULL GROUP BY ALL"""
+
+SERVICE_RELIABILITY = """
+SELECT year, month, airline, flight_number, origin_airport, destination_airport, count(*) AS flights,
+       count(*) FILTER (cancelled = 1 OR arrival_delay > 30) AS failed, 100 * failed / count(*) AS failed_pct,
+       count(*) >= 10 AND failed_pct > 50 AS chronic
+FROM flights WHERE flight_number IS NOT NULL
+GROUP BY year, month, airline, flight_number, origin_airport, destination_airport"""

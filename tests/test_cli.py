@@ -9,12 +9,20 @@ import pytest
 
 from offblock import cli
 from offblock.plans.bronze import register_bronze
+from offblock.session import overridden
 from offblock.sources.jdbc import Database
 from offblock.sources.line_archive import restore_data_folder
 from offblock.streaming.jobs import JOBS
 from tests.support import DELIVERY, at, flight, frame, rows_of, update, write_files, write_inputs
 
 
+@pytest.fixture(autouse=True)
+def time_zone_restored(spark):
+    """A command applies the recommended settings to the running session, which other tests must not inherit."""
+    with overridden(spark, {"spark.sql.session.timeZone": "UTC"}):
+        yield
+
+
 @pytest.fixture
 def on_lake(lake):
     """Run a command on the test's lake and return its exit code."""
