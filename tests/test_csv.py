@@ -37,6 +37,11 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
     assert rows_of(archived(spark, f=lines).parse(SAMPLE), "line_no", "real", "text", "whole", "reason") == written
 
 
+def test_header_names_are_trimmed_and_lower_cased_in_any_alphabet(spark):
+    headers = archived(spark, f=[' YEAR ," Gate, B",MÉTÉO ,ПОГОДА,']).headers
+    assert headers.first().names == ["year", "gate, b", "météo", "погода", ""]
+
+
 def test_what_counts_as_a_number(spark):
     as_whole_and_real = {
         "0005": (5, 5.0),
