@@ -6,12 +6,14 @@ Nothing outside that subfolder is ever removed.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from offblock.sources import files
 
 # The subfolder that this application made, by the shared folder that holds it.
 _own_folders: dict[str, str] = {}
+_folder_of_step: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _steps_of_block: ContextVar[list[str] | None] = ContextVar("steps_of_block", default=None)
 
 
@@ -31,8 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offblock-"))
-    return context.getCheckpointDir()
+    return f"file:{os.path.realpath(tempfile.gettempdir())}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -52,7 +54,9 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(folder)
     if (steps := _steps_of_block.get()) is not None:
         steps.append(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    stored = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folder_of_step[stored] = folder
+    return stored
 
 
 def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -62,18 +66,32 @@ def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, d
     return stored, observation.get
 
 
+def discard(*stored: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again, such as the previous state of an iteration."""
+    for df in stored:
+        _remove(df.sparkSession, _folder_of_step.pop(df))
+
+
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove what ``materialize`` stores during a ``with`` block, so that a job that never ends leaves no pile."""
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what ``materialize`` stores during a ``with`` block, so that a long job leaves no pile.
+
+    The block is given a variant of ``materialize`` for the results that are to outlast it.
+    """
+    outside = copy_context()
     steps: list[str] = []
     token = _steps_of_block.set(steps)
     try:
-        yield
+        yield lambda df: outside.run(materialize, df)
     finally:
         _steps_of_block.reset(token)
         for folder in steps:
-            file_system, path = files.locate(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def _make_own_folder(spark: SparkSession, parent: str) -> str:
