@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm.bpe import decode_tokens, encode_texts, read_ranks
+from offblock.llm.hamming_search import nearest_codes, sign_codes
 from offblock.llm.language_id import fit_language_model, identify_languages
+from offblock.llm.lsh_forest import similarity_classes
+from offblock.llm.mixing import mix_sources, word_count
+from offblock.llm.nearest_neighbours import nearest_neighbours
+from offblock.llm.stupid_backoff import backoff_scores
 from offblock.llm.toxicity import fit_toxicity_model, score_toxicity
 from offblock.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
+from offblock.llm.warc import read_pages, write_archive
 from offblock.sources.inputs import input_path
+from offblock.sources.scratch import materialize, new_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.5
@@ -46,6 +53,12 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find five near neighbours by cosine, among all vectors, for every vector whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A third of them are held out, to measure the model on."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
@@ -53,12 +66,34 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
+    return similarity_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how usual every document's wording is, under the trigram counts of all other documents."""
+    return backoff_scores(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by the site rules, else by the vocabulary of suspect words."""
     judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits", "soft_weight")
 
 
+def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exactly the ten nearest sign codes, among all vectors, for every vector whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_codes(sign_codes(embeddings), sign_codes(embeddings.where("vec_id % 20 = 0")), k=10)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the readings of documents that make up a training run as long as the corpus, with its sources evened out."""
+    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("n_tokens"))
+    return mix_sources(materialize(sizes), tokens=F.col("n_tokens"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report the number of tokens and the digests of both results."""
     ranks = multilingual_ranks()
@@ -70,5 +105,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, then fetch each through the capture index; report its payload and how it was stored."""
+    pages, folder = read_table(spark, data_dir, "pages"), new_folder(spark, "archive")
+    write_archive(pages, folder)
+    return read_pages(pages, folder).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

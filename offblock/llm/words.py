@@ -6,27 +6,19 @@ A word is a run of letters, digits and combining marks in any script, taken in l
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offblock.llm.arrays import bytes_of, offsets_of, portions, ranges, scramble
+from offblock.llm.arrays import bytes_of, offsets_of, ranges, scramble
 
-# Texts are hashed in portions whose arrays fit a processor's cache.
-_PORTION_BYTES = 256 << 10
+# Texts are best hashed in portions of this size, whose arrays fit a processor's cache.
+PORTION_BYTES = 256 << 10
 # The fractional part of the golden ratio, an odd number with well-spread bits.
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into portions of little ``text`` each."""
-    for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
-            yield batch[rows]
-
-
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of some texts, in order, and each text's number of words."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
