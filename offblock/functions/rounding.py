@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 def rounded_quotient(numerator: Column, denominator: Column) -> Column:
     """Divide an integer or decimal by a count and round to two places, halves away from zero. Null for 0."""
-    top = numerator.try_cast("decimal(33, 12)")
-    bottom = F.nullif(denominator, F.lit(0)).cast("decimal(19, 0)")
-    hundredths = F.call_function("div", top * 200 + F.when(top < 0, -bottom).otherwise(bottom), bottom * 2)
-    return hundredths / 100.0
+    return _hundredths(numerator, denominator) / 100.0
+
+
+def rounded_mean(whole: Column, fractions: Column, count: Column) -> Column:
+    """``rounded_quotient`` of a positive total of any size, given as a whole double plus a decimal."""
+    rest = whole % count
+    return ((whole - rest) / count * 100 + _hundredths(rest.cast("bigint") + fractions, count)) / 100.0
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, to two places."""
     return rounded_quotient(part * 100, whole)
+
+
+def _hundredths(numerator: Column, denominator: Column) -> Column:
+    top = numerator.try_cast("decimal(33, 12)")
+    bottom = F.nullif(denominator, F.lit(0)).cast("decimal(19, 0)")
+    return F.call_function("div", top * 200 + F.when(top < 0, -bottom).otherwise(bottom), bottom * 2)

@@ -38,7 +38,7 @@ def airport_delay_clusters(flights: DataFrame, k: int = 5, seed: int = 0) -> Dat
         if len(groups) == len(centres):
             in_order = F.lit([row["cluster"] for row in sorted(groups, key=lambda row: row["first"])])
             return assigned.withColumn("cluster", F.array_position(in_order.cast("array<bigint>"), F.col("cluster")))
-    raise RuntimeError(f"k-means left a group empty from each of {_MOST_STARTS} starts")
+    raise RuntimeError(f"k-means did not converge, or left a group empty, from each of {_MOST_STARTS} starts")
 
 
 def _standardized(airports: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _clusterings(points: DataFrame, k: int, seed: int) -> Iterator[list[list[flo
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     for start in range(_MOST_STARTS):
         model = KMeans(k=k, seed=seed + start, maxIter=_MOST_ITERATIONS, tol=0.0).fit(vectors)
-        if len(centres := model.clusterCenters()) == k:
+        if model.summary.numIter < _MOST_ITERATIONS and len(centres := model.clusterCenters()) == k:
             yield [centre.tolist() for centre in centres]
 
 

@@ -44,24 +44,24 @@ def join_lookup(
     if size <= limit:
         return facts.join(F.broadcast(lookup), on, how)
 
-    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, on)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*map(identifier, spread_by)), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else salts_per_key(facts, on)
+    if salts is None:
+        return facts.join(lookup, on, how)
+    return with_salt(facts, salts, spread_by).join(copied_per_salt(lookup, salts), [*on, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(df: DataFrame) -> str:
-    """SQL for about what a row takes in memory: eight bytes per column and its header, plus text and collections."""
-    variable = [
-        f"coalesce(octet_length(string({identifier(field.name)})), 0)"
-        for field in df.schema
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
-    ]
-    return " + ".join([f"{8 * (len(df.columns) + 2)}L", *variable])
+def with_salt(facts: DataFrame, salts: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Give each fact one ``_salt`` of its key's."""
+    return facts.withColumn("_salt", F.pmod(F.hash(*map(identifier, spread_by)), salts))
+
+
+def copied_per_salt(lookup: DataFrame, salts: Column) -> DataFrame:
+    """Repeat each row under every ``_salt`` of its key."""
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
-def _salts_per_key(facts: DataFrame, on: list[str]) -> Column:
-    """The number of tasks a row's key is dealt over: 1, unless a sample shows that the key would overfill one."""
+def salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column | None:
+    """The number of tasks to deal a row's key over, or None if a sample shows no key that would overfill one."""
     rows_per_task = ROWS_PER_TASK.of(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     types = dict(facts.dtypes)
@@ -77,4 +77,14 @@ def _salts_per_key(facts: DataFrame, on: list[str]) -> Column:
     salts = F.lit(1)
     for tasks, keys in keys_by_tasks.items():
         salts = F.when(key.isin(keys), tasks).otherwise(salts)
-    return salts
+    return salts if hot else None
+
+
+def _row_bytes(df: DataFrame) -> str:
+    """SQL for about what a row takes in memory: eight bytes per column and its header, plus text and collections."""
+    variable = [
+        f"coalesce(octet_length(string({identifier(field.name)})), 0)"
+        for field in df.schema
+        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
+    ]
+    return " + ".join([f"{8 * (len(df.columns) + 2)}L", *variable])

@@ -59,15 +59,29 @@ def top_k_per_group(df: DataFrame, k: int, group_by: Sequence[str], order_by: Or
     return numbered.where(F.col("position") <= k).withColumn("position", F.col("position").cast("bigint"))
 
 
-def with_position(df: DataFrame, order_by: Order, name: str = "position", group_by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 without gaps. Without groups, the partitions and their rows come out in that order."""
+def in_slices(df: DataFrame, order_by: Order, rows: int) -> DataFrame:
+    """Add ``_slice``, which cuts the order of about so many ``rows`` into runs, and give each run a task of its own."""
+    slices = _slice_count(df, rows, rows)
+    if slices == 1:
+        return df.withColumn("_slice", F.lit(0))
+    key = _sort_key(order_by)
+    return _with_slice(df, key, _cut_points(df, key, rows, slices), slices).repartitionById(slices, "_slice")
+
+
+def with_position(
+    df: DataFrame, order_by: Order, name: str = "position", group_by: Sequence[str] = (), rows: int | None = None
+) -> DataFrame:
+    """Number rows from 1 without gaps. Without groups, the partitions and their rows come out in that order.
+
+    Giving the number of ``rows``, where it is known, saves the pass that measures the groups.
+    """
     fold = _Fold(
         within_slice=lambda window: F.row_number().over(window).cast("bigint"),
         summarize_slice=F.count("*"),
         accumulate_summaries=F.sum,
         add_carried=_plus,
     )
-    return _running(df, name, order_by, group_by, fold)
+    return _running(df, name, order_by, group_by, fold, rows)
 
 
 def with_running_total(
@@ -118,13 +132,19 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _running(df: DataFrame, name: str, order_by: Order, group_by: Sequence[str], fold: _Fold) -> DataFrame:
-    rows, slices = _plan_slices(df, group_by)
+def _sort_key(order_by: Order) -> Column:
+    parts = (F.col(part) if isinstance(part, str) else part for part in order_by)
+    return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
+
+
+def _running(
+    df: DataFrame, name: str, order_by: Order, group_by: Sequence[str], fold: _Fold, rows: int | None = None
+) -> DataFrame:
+    rows, slices = _plan_slices(df, group_by) if rows is None else (rows, _slice_count(df, rows, rows))
     if slices == 1:
         return df.withColumn(name, fold.within_slice(Window.partitionBy(*group_by).orderBy(*order_by)))
 
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*group_by, *order_by)]
-    key = F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
+    key = _sort_key([*group_by, *order_by])
     cuts = _cut_points(df, key, rows, slices)
     sliced = _with_slice(df, key, cuts, slices)
     within_slice = fold.within_slice(Window.partitionBy(*group_by, "_slice").orderBy(*order_by))
@@ -152,17 +172,17 @@ def _carried(sliced: DataFrame, cuts: Column, group_by: Sequence[str], fold: _Fo
 
 def _plan_slices(df: DataFrame, group_by: Sequence[str]) -> tuple[int, int]:
     """Count the rows and choose the number of slices, which is 1 if no group exceeds a task's fair share."""
-    spark = df.sparkSession
-    limit = ROWS_PER_TASK.of(spark)
     # Rows that all differ take at least a byte each.
-    if (size := planned_bytes(df)) <= min(limit, _SMALLEST_MEASURED_BYTES):
+    if (size := planned_bytes(df)) <= min(ROWS_PER_TASK.of(df.sparkSession), _SMALLEST_MEASURED_BYTES):
         return size, 1
-    rows, largest = df.groupBy(*group_by).count().agg(F.sum("count"), F.max("count")).first()
-    if not rows:
-        return 0, 1
-    fair_share = max(_SMALLEST_SLICE, math.ceil(rows / spark.sparkContext.defaultParallelism))
-    slice_rows = min(fair_share, limit)
-    return rows, 1 if largest <= slice_rows else min(_MOST_SLICES, math.ceil(rows / slice_rows))
+    rows, largest = df.groupBy(*group_by).count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    return rows, _slice_count(df, rows, largest)
+
+
+def _slice_count(df: DataFrame, rows: int, largest_group: int) -> int:
+    fair_share = max(_SMALLEST_SLICE, math.ceil(rows / df.sparkSession.sparkContext.defaultParallelism))
+    slice_rows = min(fair_share, ROWS_PER_TASK.of(df.sparkSession))
+    return 1 if largest_group <= slice_rows else min(_MOST_SLICES, math.ceil(rows / slice_rows))
 
 
 def _cut_points(df: DataFrame, key: Column, rows: int, slices: int) -> Column:

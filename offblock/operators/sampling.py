@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -10,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.hashing import GOLDEN_STRIDE, scramble
+
 
 def bernoulli_sample(df: DataFrame, fraction: float, key: Sequence[str], seed: int = 0) -> DataFrame:
     """Keep each row with probability ``fraction``. Rows with different ``key`` values are drawn independently."""
@@ -56,10 +59,10 @@ def bootstrap_mean(
 def _resampled_sums(batches: Iterator[pd.DataFrame], resamples: int) -> Iterator[pd.DataFrame]:
     """Sum what each resample takes from a piece of the histogram. Resample 0 is the data itself."""
     for batch in batches:
-        for key, cells in batch.groupby("key", dropna=False):
-            generators = map(np.random.default_rng, cells["seed"])
-            draws = [generator.poisson(count, resamples) for generator, count in zip(generators, cells["count"])]
-            taken, values = np.column_stack([cells["count"], np.array(draws)]), cells["value"].to_numpy()
+        counts = batch["count"].to_numpy()
+        draws = np.column_stack([counts, _poisson(counts, _uniform(batch["seed"].to_numpy(), resamples))])
+        for key, cells in batch.reset_index(drop=True).groupby("key", dropna=False):
+            taken, values = draws[cells.index], cells["value"].to_numpy()
             yield pd.DataFrame(
                 {
                     "key": key,
@@ -70,3 +73,20 @@ def _resampled_sums(batches: Iterator[pd.DataFrame], resamples: int) -> Iterator
                     "greatest": values.max(),
                 }
             )
+
+
+def _uniform(seeds: np.ndarray, length: int) -> np.ndarray:
+    """For each seed, the first numbers of its SplitMix64 sequence, scaled to lie from 0 up to 1."""
+    states = seeds.astype(np.uint64)[:, None] + np.arange(1, length + 1, dtype=np.uint64) * GOLDEN_STRIDE
+    return (scramble(states) >> 11) / float(1 << 53)
+
+
+def _poisson(means: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """Turn each row of uniform numbers into Poisson counts of its mean, by one table of the distribution per mean."""
+    draws = np.empty(uniform.shape, np.int64)
+    for mean in np.unique(means):
+        reach = 9 * math.isqrt(mean) + 20
+        outcomes = np.arange(max(mean - reach, 0), mean + reach)
+        cumulative = np.cumsum(np.exp(np.cumsum(np.log(mean / np.maximum(outcomes, 1)))))
+        draws[means == mean] = outcomes[np.searchsorted(cumulative / cumulative[-1], uniform[means == mean])]
+    return draws

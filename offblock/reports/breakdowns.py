@@ -31,7 +31,10 @@ def origin_geography_rollup(gold: DataFrame) -> DataFrame:
     """Total departures by airport, city, state and nation. ``level`` tells a subtotal from an unknown place."""
     places = ("origin_state", "origin_city", "origin_airport")
     level = F.expr("array('airport', 'city', 'state', 'total')[bit_count(grouping_id())] AS level")
-    totals = gold.rollup(*places).agg(*measures.departure_measures(), level)
+    # A rollup of no rows has no total, so a row that counts for nothing keeps that group alive.
+    padded = gold.withColumn("real", F.lit(True)).unionByName(gold.sparkSession.range(1).select(), True)
+    departures, measured = F.count("real").alias("total_departures"), measures.departure_measures()[1:]
+    totals = padded.rollup(*places).agg(departures, *measured, level).where("total_departures > 0 OR level = 'total'")
     return totals.select("level", *totals.columns[:-1])
 
 

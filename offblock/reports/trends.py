@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.functions import measures, times
-from offblock.functions.rounding import rounded_percent, rounded_quotient
+from offblock.functions.rounding import rounded_mean, rounded_percent
 from offblock.schemas import FLIGHT_MONTH, ROUTE
 
 
@@ -41,14 +41,13 @@ def route_month_over_month(flights: DataFrame) -> DataFrame:
 def monthly_departure_delay(flights: DataFrame, period: Sequence[str] = ("month",)) -> DataFrame:
     """The mean delay of each month's late departures, to two places.
 
-    Delays are summed as decimals so that the rounding is exact. Counting equal delays first leaves few to convert.
-    A month with a delay too absurd for a decimal falls back on floating point.
+    Whole minutes are summed as doubles, which hold whole numbers exactly and never overflow, and their fractions as
+    decimals, so that the rounding is exact. Counting equal delays first leaves few to convert.
     """
     delays = flights.where(measures.operated() & measures.delayed()).groupBy(*period, "departure_delay").count()
-    minutes = F.expr("try_sum(try_cast(departure_delay AS decimal(22, 12)) * CAST(count AS decimal(15, 0)))")
-    mean = F.when(F.max("departure_delay") < 1e9, rounded_quotient(minutes, F.sum("count"))).otherwise(
-        F.expr("round(sum(departure_delay * count) / sum(count), 2)")
-    )
+    whole = F.expr("sum((departure_delay - departure_delay % 1) * count)")
+    fractions = F.expr("sum(CAST(departure_delay % 1 AS decimal(10, 9)) * CAST(count AS decimal(15, 0)))")
+    mean = rounded_mean(whole, fractions, F.sum("count"))
     means = delays.groupBy(*period).agg(mean.alias("avg_departure_delay"))
     return means.withColumn("position", F.row_number().over(Window.orderBy(*period)).cast("bigint"))
 

@@ -114,6 +114,7 @@ DATASETS = {dataset.name: dataset for dataset in (AIRLINES, AIRPORTS, FLIGHTS)}
 
 ROUTE = ("origin_airport", "destination_airport")
 FLIGHT_MONTH = ("year", "month")
+FLIGHT_DAY = (*FLIGHT_MONTH, "day")
 
 # The five causes to which a late arrival's minutes are attributed.
 CAUSES = ("air_system_delay", "airline_delay", "weather_delay", "late_aircraft_delay", "security_delay")

@@ -43,6 +43,16 @@ def build_session(name: str = "offblock", config: Mapping[str, object] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED, **(config or {})}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, config: Mapping[str, object]) -> SparkSession:
+    """A session with the settings of ``spark`` overlaid by ``config``, which leaves work in other threads alone."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **config}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, config: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

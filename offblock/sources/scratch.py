@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -45,13 +45,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a DataFrame once, store it and return the stored rows.
 
     Unlike a checkpoint, a Parquet table can be read by column, and it tells the planner its true size.
     """
     folder = new_folder(df.sparkSession, "step")
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
     if (steps := _steps_of_block.get()) is not None:
         steps.append(folder)
     stored = df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -66,6 +66,11 @@ def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, d
     return stored, observation.get
 
 
+def reopen(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """Read a result of ``materialize`` in another session of the same application."""
+    return spark.read.schema(stored.schema).parquet(_folder_of_step[stored])
+
+
 def discard(*stored: DataFrame) -> None:
     """Remove results of ``materialize`` that nothing will read again, such as the previous state of an iteration."""
     for df in stored:

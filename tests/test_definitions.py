@@ -8,7 +8,7 @@ from offblock.plans.silver import BY_AIRPORT, DAILY, MONTHLY
 from offblock.quality.codes import suggest_airport_codes
 from offblock.quality.constraints import check_required
 from offblock.quality.profile import profile_columns
-from offblock.reports import rankings, trends
+from offblock.reports import breakdowns, rankings, trends
 from offblock.schemas import FLIGHTS
 from tests.support import flight, frame, rows_of
 
@@ -76,3 +76,15 @@ def test_an_empty_table_and_an_absent_column_fail_their_checks(spark):
     failed = check_required(empty.drop("day"), FLIGHTS).where("violations > 0")
     assert rows_of(failed, "rule", "column_name") == [("non_empty", None), ("required_column", "day")]
     assert rows_of(profile_columns(empty, FLIGHTS), "row_count", "passed") == [(0, False)] * 31
+
+
+def test_mean_delays_round_halves_up_at_any_size(spark):
+    delays = {1: [1.0, 1.01], 2: [0.1, 0.2, 0.045], 3: [4e12, *[1.0] * 7], 4: [1e300]}
+    rows = [flight(0, month=month, departure_delay=delay) for month in delays for delay in delays[month]]
+    found = rows_of(trends.monthly_departure_delay(frame(spark, rows)), "month", "avg_departure_delay")
+    assert found == [(1, 1.01), (2, 0.12), (3, 500_000_000_000.88), (4, pytest.approx(1e300))]
+
+
+def test_a_rollup_of_no_flights_still_has_its_total(spark):
+    gold = frame(spark, []).selectExpr("*", "'' AS origin_state", "'' AS origin_city")
+    assert rows_of(breakdowns.origin_geography_rollup(gold)) == [("total", None, None, None, 0, 0, 0, None)]
