@@ -2,70 +2,70 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions import measures
-from offblock.network.solving import numbered_airports, solve_networks
+from offblock.network.solving import Edges, iterate
 from offblock.operators.joins import join_lookup
 from offblock.schemas import ROUTE
-from offblock.sources.scratch import materialize, materialize_measured
+from offblock.sources.scratch import discard, materialize, materialize_measured
 
 
-def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
-    """Score the airports of each month's network; the scores of a month add up to 1.
+def airport_pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Score the airports of each month's network, to a relative error of about ``tolerance``; a month adds up to 1.
 
-    Power iteration runs until no score moves by more than ``tolerance`` of itself. Whatever does not follow a
-    route, through the damping or from an airport without departures, is shared equally by all airports.
+    Whatever does not follow a route, through the damping or from an airport without departures, is shared equally by
+    all airports. The scores are therefore proportional to the visits of travellers who start once at every airport and
+    stop at their first jump, which takes no total until the end.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    return solve_networks(
-        flights.where(measures.operated()).groupBy("month", *ROUTE).count(),
-        network=["month"],
-        result_columns="airport string, score double",
-        in_one_task=partial(_in_one_task, damping=damping, tolerance=tolerance),
-        by_joins=partial(_by_joins, damping=damping, tolerance=tolerance),
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
+    origin = ["month", "origin_airport"]
+    routes = materialize(flights.where(measures.operated()).groupBy("month", *ROUTE).count())
+    departures = routes.groupBy(*origin).agg(F.sum("count").alias("departures"))
+    moves = join_lookup(routes, departures, origin, spread_by=ROUTE).select(
+        "month", *ROUTE, (damping * F.expr("count / departures")).alias("chance")
     )
+    # An edge without a chance leads from each airport to itself. It stands for the start there.
+    airports = routes.select("month", F.explode(F.array(*ROUTE)).alias("airport")).distinct()
+    edges = moves.union(airports.selectExpr("month", "airport", "airport", "NULL"))
+    visits = iterate(edges, ["month"], partial(_count_visits, damping=damping, tolerance=tolerance))
+    discard(routes)
 
+    totals = visits.groupBy("month").agg(F.sum("visits").alias("total"))
+    shares = join_lookup(visits, totals, ["month"], spread_by=["airport"])
+    return shares.selectExpr("month", "airport", "visits / total AS score")
 
-def _in_one_task(routes: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    codes, origin, destination = numbered_airports(routes)
-    weight = routes["count"].to_numpy()
-    chance = damping * weight / np.bincount(origin, weight)[origin]
-    before, score = np.zeros(len(codes)), np.full(len(codes), 1 / len(codes))
-    while (np.abs(score - before) > tolerance * score).any():
-        inflow = np.bincount(destination, chance * score[origin], len(codes))
-        before, score = score, inflow + (1 - inflow.sum()) / len(codes)
-    return pd.DataFrame({"airport": codes, "score": score})
 
+def _count_visits(edges: Edges, damping: float, tolerance: float) -> DataFrame:
+    """Solve "visits = 1 + visits that arrive by a route" by Jacobi iteration, with one shuffle per step.
 
-def _by_joins(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    origin = ["month", "origin_airport"]
-    departures = routes.groupBy(*origin).agg(F.sum("count").alias("departures"))
-    weighted = join_lookup(routes, departures, origin, spread_by=ROUTE)
-    chances = materialize(weighted.select("month", *ROUTE, (damping * F.expr("count / departures")).alias("chance")))
+    A job takes many steps. What error they leave shrinks by a steady ratio, so Aitken's extrapolation over the last two
+    double steps removes most of it. The steps are enough to gain even where that guess is as bad as can be.
+    """
+    slowest = damping**2
+    steps = max(5, math.ceil(math.log(0.3 * (1 - slowest), damping)))
+    ratio = f"least(greatest(try_divide(visits - back_2, back_2 - back_4), 0), {slowest!r}D)"
+    outcome = f"visits + (visits - back_2) * {ratio} / (1 - {ratio}) AS visits", "abs(1 - back_2 / visits) AS moved"
 
-    airports = chances.select("month", F.explode(F.array(*ROUTE)).alias("airport")).distinct()
-    flows = airports.selectExpr("*", "0D AS inflow", "0D AS before")
+    state = materialize(edges.rows.where("chance IS NULL").selectExpr("month", f"{ROUTE[0]} AS airport", "1D AS visits"))
     while True:
-        jumps = flows.groupBy("month").agg(F.expr("(1 - sum(inflow)) / count(*) AS jump"))
-        with_jumps = join_lookup(flows, jumps, ["month"], spread_by=["airport"])
-        scores, movement = materialize_measured(
-            with_jumps.selectExpr("month", "airport", "inflow + jump AS score", "before"),
-            largest="max(abs(score - before) / score)",
-        )
-        if movement["largest"] <= tolerance:
-            return scores.drop("before")
-        leaving = scores.selectExpr("month", "airport AS origin_airport", "score")
-        flows = (
-            join_lookup(chances, leaving, origin, spread_by=ROUTE)
-            .selectExpr("month", "destination_airport AS airport", "chance * score AS inflow", "0D AS before")
-            .unionByName(scores.selectExpr("month", "airport", "0D AS inflow", "score AS before"))
-            .groupBy("month", "airport")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
-        )
+        walk = state.select("month", "airport", "visits")
+        for left in range(steps, 0, -1):
+            walk = _step(edges, walk.withColumn(f"back_{left}", F.col("visits")) if left in (2, 4) else walk)
+        previous = state
+        state, found = materialize_measured(walk.selectExpr("month", "airport", *outcome), moved="nvl(max(moved), 0)")
+        discard(previous)
+        if found["moved"] * slowest <= tolerance * (1 - slowest):
+            return state
+
+
+def _step(edges: Edges, walk: DataFrame) -> DataFrame:
+    """Move the visits one route on. An airport's other columns come along its edge to itself."""
+    remembered = (f"max(IF(chance IS NULL, {name}, NULL)) AS {name}" for name in walk.columns[3:])
+    arrivals = edges.leaving(walk).groupBy("month", F.col("destination_airport").alias("airport"))
+    return arrivals.agg(F.expr("sum(nvl(chance * visits, 1)) AS visits"), *map(F.expr, remembered))

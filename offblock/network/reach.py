@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions import measures, times
-from offblock.network.solving import numbered_airports, propagate_least, solve_networks
+from offblock.network.solving import Edges, iterate, propagate_least
 from offblock.operators.joins import join_lookup
 from offblock.schemas import ROUTE
 
@@ -19,26 +15,30 @@ _AIRLINE_MONTH = ["airline", "month"]
 
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """The least number of legs between every two airports that one airline's operated routes connect."""
-    return solve_networks(
-        flights.where(measures.operated()).select("airline", *ROUTE).distinct(),
-        network=["airline"],
-        result_columns="origin_airport string, destination_airport string, legs bigint",
-        in_one_task=_legs_in_one_task,
-        by_joins=_legs_by_joins,
-        # The answer has a row per pair of airports, so that is what one task must be able to hold.
-        size="bigint(pow(count(DISTINCT origin_airport) + count(DISTINCT destination_airport), 2))",
-    )
+
+    def search_breadth_first(routes: Edges) -> DataFrame:
+        nonstop = ("airline", "origin_airport AS start", "destination_airport AS airport", "1L AS value")
+        return propagate_least(routes, routes.rows.selectExpr(*nonstop), F.col("value") + 1)
+
+    routes = flights.where(measures.operated()).select("airline", *ROUTE).distinct()
+    pairs = "count(DISTINCT origin_airport) * count(DISTINCT destination_airport)"
+    reached = iterate(routes, ["airline"], search_breadth_first, pairs).where("start <> airport")
+    return reached.select("airline", "start", "airport", "value").toDF("airline", *ROUTE, "legs")
 
 
 def network_components(flights: DataFrame) -> DataFrame:
     """Split each airline's monthly network into its connected pieces, each named after its least airport code."""
-    return solve_networks(
-        flights.where(measures.operated()).select(*_AIRLINE_MONTH, *ROUTE).distinct(),
-        network=_AIRLINE_MONTH,
-        result_columns="airport string, component string, component_size bigint",
-        in_one_task=_components_in_one_task,
-        by_joins=_components_by_joins,
-    )
+
+    def spread_least_code(links: Edges) -> DataFrame:
+        own = links.rows.selectExpr(*_AIRLINE_MONTH, "origin_airport AS airport", f"least({', '.join(ROUTE)}) AS value")
+        return propagate_least(links, own, F.col("value"))
+
+    backwards = F.struct(*(F.col(end).alias(name) for end, name in zip(reversed(ROUTE), ROUTE)))
+    links = flights.where(measures.operated()).select(*_AIRLINE_MONTH, F.inline(F.array(F.struct(*ROUTE), backwards)))
+    labels = iterate(links.distinct(), _AIRLINE_MONTH, spread_least_code)
+    sizes = labels.groupBy(*_AIRLINE_MONTH, "value").agg(F.count("*").alias("component_size"))
+    sized = join_lookup(labels, sizes, [*_AIRLINE_MONTH, "value"], spread_by=["airport"])
+    return sized.selectExpr(*_AIRLINE_MONTH, "airport", "value AS component", "component_size")
 
 
 def earliest_arrivals(flights: DataFrame, hub: str = "LAX", transfer_minutes: float = 30) -> DataFrame:
@@ -47,6 +47,13 @@ def earliest_arrivals(flights: DataFrame, hub: str = "LAX", transfer_minutes: fl
     ``arrival_minute`` counts from the start of the day and allows any number of transfers; ``nonstop_minute``
     allows none.
     """
+
+    def follow_connections(legs: Edges) -> DataFrame:
+        first = legs.rows.where(F.col("origin_airport") == hub)
+        nonstop = first.selectExpr("flight_date", "destination_airport AS airport", "arrives AS value")
+        caught = F.when(F.col("leaves") >= F.col("value") + transfer_minutes, F.col("arrives"))
+        return propagate_least(legs, nonstop, caught)
+
     usable = measures.operated() & times.has_planned_departure() & (F.col("scheduled_time") > 0)
     when = [times.flight_date().alias("flight_date"), times.minute_of_day("scheduled_departure").alias("leaves")]
     legs = (
@@ -55,75 +62,5 @@ def earliest_arrivals(flights: DataFrame, hub: str = "LAX", transfer_minutes: fl
         .agg(F.min("scheduled_time").alias("duration"))
         .selectExpr("flight_date", *ROUTE, "leaves", "leaves + duration AS arrives")
     )
-    return solve_networks(
-        legs,
-        network=["flight_date"],
-        result_columns="airport string, arrival_minute double, nonstop_minute double",
-        in_one_task=partial(_earliest_in_one_task, hub=hub, transfer_minutes=transfer_minutes),
-        by_joins=partial(_earliest_by_joins, hub=hub, transfer_minutes=transfer_minutes),
-    )
-
-
-def _legs_in_one_task(routes: pd.DataFrame) -> pd.DataFrame:
-    """Floyd and Warshall's method: allow one more airport as a stop at a time."""
-    codes, origin, destination = numbered_airports(routes)
-    legs = np.full((len(codes), len(codes)), np.inf, dtype=np.float32)
-    legs[origin, destination] = 1
-    for stop in range(len(codes)):
-        np.minimum(legs, legs[:, [stop]] + legs[stop], out=legs)
-    np.fill_diagonal(legs, np.inf)
-    start, end = np.nonzero(np.isfinite(legs))
-    return pd.DataFrame({ROUTE[0]: codes[start], ROUTE[1]: codes[end], "legs": legs[start, end].astype(np.int64)})
-
-
-def _legs_by_joins(routes: DataFrame) -> DataFrame:
-    nonstop = routes.selectExpr("airline", "origin_airport AS start", "destination_airport AS airport", "1L AS value")
-    reached = propagate_least(nonstop, routes, ["airline"], F.col("value") + 1).where("start <> airport")
-    return reached.select("airline", "start", "airport", "value").toDF("airline", *ROUTE, "legs")
-
-
-def _components_in_one_task(routes: pd.DataFrame) -> pd.DataFrame:
-    """Give both ends of every route the lower of their labels, and follow labels of labels, until all agree."""
-    codes, one, other = numbered_airports(routes)
-    label = np.arange(len(codes))
-    while (label[one] != label[other]).any():
-        lower = np.minimum(label[one], label[other])
-        for end in (label[one], label[other], one, other):
-            np.minimum.at(label, end, lower)
-        label = label[label]
-    return pd.DataFrame({"airport": codes, "component": codes[label], "component_size": np.bincount(label)[label]})
-
-
-def _components_by_joins(routes: DataFrame) -> DataFrame:
-    links = routes.select(*_AIRLINE_MONTH, *ROUTE).union(routes.select(*_AIRLINE_MONTH, *reversed(ROUTE)))
-    airports = links.selectExpr(*_AIRLINE_MONTH, "origin_airport AS airport", "origin_airport AS value").distinct()
-    labels = propagate_least(airports, links, _AIRLINE_MONTH, F.col("value")).withColumnRenamed("value", "component")
-    sizes = labels.groupBy(*_AIRLINE_MONTH, "component").agg(F.count("*").alias("component_size"))
-    return join_lookup(labels, sizes, [*_AIRLINE_MONTH, "component"], spread_by=["airport"])
-
-
-def _earliest_in_one_task(legs: pd.DataFrame, hub: str, transfer_minutes: float) -> pd.DataFrame:
-    codes, origin, destination = numbered_airports(legs)
-    leaves, arrives = legs["leaves"].to_numpy(), legs["arrives"].to_numpy()
-
-    def one_more_leg(earliest: np.ndarray) -> np.ndarray:
-        caught, improved = leaves >= earliest[origin] + transfer_minutes, earliest.copy()
-        np.minimum.at(improved, destination[caught], arrives[caught])
-        return improved
-
-    earliest = nonstop = one_more_leg(np.where(codes == hub, -np.inf, np.inf))
-    while ((improved := one_more_leg(earliest)) < earliest).any():
-        earliest = improved
-    minutes = {"arrival_minute": earliest, "nonstop_minute": np.where(np.isinf(nonstop), np.nan, nonstop)}
-    return pd.DataFrame({"airport": codes, **minutes})[np.isfinite(earliest)]
-
-
-def _earliest_by_joins(legs: DataFrame, hub: str, transfer_minutes: float) -> DataFrame:
-    nonstop = (
-        legs.where(F.col("origin_airport") == hub)
-        .groupBy("flight_date", F.col("destination_airport").alias("airport"))
-        .agg(F.min("arrives").alias("value"))
-    )
-    caught = F.when(F.col("leaves") >= F.col("value") + transfer_minutes, F.col("arrives"))
-    earliest = propagate_least(nonstop, legs, ["flight_date"], caught).withColumnRenamed("value", "arrival_minute")
-    return earliest.join(nonstop.withColumnRenamed("value", "nonstop_minute"), ["flight_date", "airport"], "left")
+    earliest = iterate(legs, ["flight_date"], follow_connections)
+    return earliest.selectExpr("flight_date", "airport", "value AS arrival_minute", "initial AS nonstop_minute")

@@ -1,86 +1,93 @@
-"""Two ways to solve many networks at once, and the size check that chooses between them.
+"""Iterating over many networks at once, by repeated joins of a state with their edges.
 
-Flights are first reduced to edges, and the edges belong to many separate networks: one per month, airline or day.
-A network of measured, modest size is solved inside one task, which takes a single shuffle for all of them. Any
-larger network is solved by repeated joins, with its state stored after every step. Both give the same answer.
+Flights are first reduced to edges, which belong to separate networks: one per month, airline or day. The edges are
+measured, partitioned and sorted once. Every step then joins them where they lie, in one job, and replaces the stored
+state of the step before.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.joins import join_lookup
-from offblock.schemas import ROUTE
+from offblock.operators.joins import copied_per_salt, salts_per_key, with_salt
+from offblock.session import derived_session
 from offblock.settings import ROWS_PER_TASK
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import discard, materialize, materialize_measured, reopen, temporary_steps
 
+# Fewer rows than this are not worth a task in every step.
+_SMALLEST_SHARE = 20_000
 
-def solve_networks(
-    edges: DataFrame,
-    *,
-    network: Sequence[str],
-    result_columns: str,
-    in_one_task: Callable[[pd.DataFrame], pd.DataFrame],
-    by_joins: Callable[[DataFrame], DataFrame],
-    size: str = "count(*)",
-) -> DataFrame:
-    """Solve each network in one task if its ``size`` is within ``spark.offblock.rowsPerTask``, else by joins.
-
-    ``network`` names the columns that tell networks apart, and ``size`` is a SQL aggregate over a network's edges.
-    The result has those columns and then the ``result_columns``.
-    """
-    spark = edges.sparkSession
-    limit = ROWS_PER_TASK.of(spark)
-    edges = materialize(edges)
-    sizes = edges.groupBy(*network).agg(F.expr(f"{size} AS size"))
-    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-
-    def solve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return in_one_task(rows).assign(**dict(zip(network, key)))
 
-    def in_tasks(small: DataFrame) -> DataFrame:
-        schema = ", ".join([*(f"{name} {kind}" for name, kind in edges.select(*network).dtypes), result_columns])
-        tasks = max(spark.sparkContext.defaultParallelism, total // ROWS_PER_TASK.default)
-        return small.repartition(tasks, *network).groupBy(*network).applyInPandas(solve, schema)
+class Edges(NamedTuple):
+    """Edges that are partitioned by their ``origin`` columns, those of a hub among several tasks by ``salts``."""
 
-    if largest <= limit:
-        return in_tasks(edges)
-    oversized = sizes.where(F.col("size") > limit).select(*network)
-    small, large = (join_lookup(edges, oversized, network, how, spread_by=ROUTE) for how in ("left_anti", "left_semi"))
-    return in_tasks(small).unionByName(by_joins(materialize(large)))
+    rows: DataFrame
+    origin: list[str]
+    salts: Column | None
 
+    def leaving(self, state: DataFrame) -> DataFrame:
+        """Pair each row of a state with the edges that leave its ``airport``."""
+        state = state.withColumnRenamed("airport", "origin_airport")
+        return self.rows.join(state if self.salts is None else copied_per_salt(state, self.salts), self.origin)
 
-def numbered_airports(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return a network's airport codes in ascending order, and each edge's origin and destination as indexes."""
-    indexes, codes = pd.factorize(np.concatenate([edges[end] for end in ROUTE]), sort=True)
-    return codes, indexes[: len(edges)], indexes[len(edges) :]
 
+def iterate(
+    edges: DataFrame, network: Sequence[str], solve: Callable[[Edges], DataFrame], size: str = "count(*)"
+) -> DataFrame:
+    """Lay out the edges and let ``solve`` iterate on them. It returns a stored state, and only that is kept.
 
-def propagate_least(start: DataFrame, edges: DataFrame, network: Sequence[str], offer: Column) -> DataFrame:
-    """Lower each airport's ``value`` along the edges until nothing changes.
+    ``network`` names the columns that tell networks apart, and ``size`` is a SQL aggregate over a network's edges for
+    the rows that a step handles. The steps run in a session of their own, in which the join and the number of tasks are
+    fixed, because planning anew after every stage would cost more than the stages.
+    """
+    spark, origin = edges.sparkSession, [*network, "origin_airport"]
+    with temporary_steps(spark) as keep:
+        stored, found = materialize_measured(edges, edges="count(*)")
+        (work,) = stored.groupBy(*network).agg(F.expr(f"{size} AS size")).selectExpr("nvl(sum(size), 0)").first()
+        busy_cores = min(spark.sparkContext.defaultParallelism, work // _SMALLEST_SHARE)
+        settings = {
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            # Equal stages then share their compiled code.
+            "spark.sql.codegen.useIdInClassName": False,
+            "spark.sql.shuffle.partitions": max(1, busy_cores, math.ceil(work / ROWS_PER_TASK.default)),
+        }
+        rows = reopen(stored, derived_session(spark, settings))
+        salts = salts_per_key(stored, origin) if found["edges"] > ROWS_PER_TASK.of(spark) else None
+        if salts is not None:
+            rows, origin = with_salt(rows, salts, rows.columns), [*origin, "_salt"]
+        rows = rows.repartition(*origin).sortWithinPartitions(*origin).persist()
+        try:
+            return keep(reopen(solve(Edges(rows, origin, salts)), spark))
+        finally:
+            rows.unpersist()
+
+
+def propagate_least(edges: Edges, start: DataFrame, offer: Column) -> DataFrame:
+    """Lower each airport's ``value`` along the edges until nothing changes; ``initial`` is the one it started with.
 
     ``start`` has the network columns, ``airport``, ``value`` and any further key columns. ``offer`` is the value
     that an edge passes on, given the ``value`` at its origin, or null if it passes on none. Each step follows
     only the edges of the airports that improved in the step before.
     """
     keys = [name for name in start.columns if name not in ("airport", "value")]
-    state = materialize(start.withColumn("improved", F.lit(True)))
-    while not state.where("improved").isEmpty():
-        frontier = state.where("improved").select(*keys, F.col("airport").alias("origin_airport"), "value")
-        offers = (
-            join_lookup(edges, frontier, [*network, "origin_airport"], "inner", spread_by=edges.columns)
-            .select(*keys, F.col("destination_airport").alias("airport"), offer.alias("offer"))
-            .where("offer IS NOT NULL")
-        )
-        state = materialize(
-            state.unionByName(offers, allowMissingColumns=True)
-            .groupBy(*keys, "airport")
-            .agg(F.expr("least(min(value), min(offer)) AS least"), F.min("value").alias("before"))
-            .selectExpr(*keys, "airport", "least AS value", "least IS DISTINCT FROM before AS improved")
+    least = start.groupBy(*keys, "airport").agg(F.min("value").alias("value"))
+    state = materialize(least.selectExpr("*", "value AS initial", "true AS improved"))
+    while True:
+        frontier = state.where("improved").select(*keys, "airport", "value")
+        offers = edges.leaving(frontier).select(*keys, F.col("destination_airport").alias("airport"), offer.alias("offer"))
+        lowered = state.unionByName(offers.where("offer IS NOT NULL"), allowMissingColumns=True)
+        lowered = lowered.groupBy(*keys, "airport").agg(
+            F.expr("least(min(value), min(offer)) AS value"),
+            F.expr("min(initial) AS initial"),
+            F.expr("min(value) IS NULL OR min(offer) < min(value) AS improved"),
         )
-    return state.drop("improved")
+        previous, (state, found) = state, materialize_measured(lowered, improved="count_if(improved)")
+        discard(previous)
+        if not found["improved"]:
+            return state

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +15,7 @@ from offblock.reports import breakdowns, queries
 from offblock.session import overridden
 from offblock.settings import ROWS_PER_TASK
 from offblock.sources.inputs import read_input
+from offblock.sources.scratch import new_folder
 from tests.support import assert_same, flight, frame, rows_of
 
 
@@ -86,12 +89,15 @@ def test_pagerank_solves_its_linear_system(spark, any_dir, flights):
     assert found == pytest.approx(solved_pagerank(flights, 0.85), rel=1e-9)
 
 
-def test_pagerank_of_a_network_too_large_for_one_task(spark):
+def test_pagerank_with_hubs_split_over_tasks_leaves_only_its_result(spark):
     routes = {1: ["AB", "AB", "AC", "BA", "CC", "CD", "EA"], 2: ["AB"]}
     rows = [flight(0, month=m, origin_airport=a, destination_airport=b) for m in routes for a, b in routes[m]]
-    with overridden(spark, {ROWS_PER_TASK.key: 3}):
-        found = rows_of(pagerank.airport_pagerank(frame(spark, rows), damping=0.5, tolerance=1e-6))
-    assert {row[:2]: row[2] for row in found} == pytest.approx(solved_pagerank(pd.DataFrame(rows), 0.5), rel=1e-5)
+    with overridden(spark, {ROWS_PER_TASK.key: 1}):
+        steps = Path(new_folder(spark, "probe").removeprefix("file:")).parent
+        before = len(list(steps.iterdir()))
+        found = rows_of(pagerank.airport_pagerank(frame(spark, rows)))
+    assert {row[:2]: row[2] for row in found} == pytest.approx(solved_pagerank(pd.DataFrame(rows), 0.85), rel=1e-9)
+    assert len(list(steps.iterdir())) == before + 1
 
 
 def test_a_long_chain_is_followed_to_its_end(spark):
