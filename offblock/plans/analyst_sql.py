@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offblock.plans.gold import GOLD_TABLE
+from offblock.plans.silver import SUMMARIES
+from offblock.schemas import FLIGHT_DAY, FLIGHT_MONTH
 from offblock.sources.lake import LAYERS, Lake
 
 RECONCILIATION = f"""
@@ -55,10 +59,24 @@ def run_sql(
         return result
     layer, _, name = store_as.partition(".")
     table = lake.table(layer, name)
-    table.swap(result)
+    table.overwrite(result)
     return table.read()
 
 
 def reconcile_layers(lake: Lake) -> DataFrame:
     """Count each month's flights in every layer. Gold has more rows than bronze where a lookup repeats a code."""
     return run_sql(lake, RECONCILIATION)
+
+
+def layer_contents(lake: Lake) -> DataFrame:
+    """Stack the silver tables with the flights per month of bronze and gold. A column that a row lacks is null."""
+    counted = {"bronze": lake.bronze("flights"), "gold": lake.gold(GOLD_TABLE)}
+    contents = {name: table.read().groupBy(*FLIGHT_MONTH).count() for name, table in counted.items()}
+    contents |= {summary.name: lake.silver(summary.name).read() for summary in SUMMARIES}
+    totals = dict.fromkeys(("count", "total_departures"), "total_flights")
+    named = (rows.withColumnsRenamed(totals).withColumn("table_name", F.lit(name)) for name, rows in contents.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        *("table_name", *FLIGHT_DAY, "airline", "origin_airport"),
+        *("total_flights", "total_delayed", "total_cancelled"),
+        *("avg_departure_delay", "avg_arrival_delay", "on_time_pct", "pct_weather_delay"),
+    )

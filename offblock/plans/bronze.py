@@ -1,58 +1,147 @@
-"""The bronze layer: delivered CSV records, typed and otherwise untouched."""
+"""The bronze layer: delivered CSV records, typed and otherwise untouched.
+
+Every way in keeps undeclared columns as text, and enters each file that it was offered in the table ``load_log``.
+"""
 
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.sql_text import identifier, literals
+from offblock.functions.sql_text import identifier, literal, literals
 from offblock.operators.joins import join_lookup
 from offblock.operators.ordering import with_position, with_running_total
 from offblock.operators.unions import union_all
+from offblock.plans.loads import ENTRY, LOAD, LOAD_LOG, QUARANTINE, Load, keeps_loads
 from offblock.quality.deliveries import audit_records, header_differences
 from offblock.schemas import DATASETS, FLIGHTS, Dataset, ValidationError
 from offblock.session import concurrently
-from offblock.sources.csv_files import DataFolder
-from offblock.sources.csv_records import FAULT, MALFORMED, ORIGIN, CsvFiles, without_usable_lines
+from offblock.sources.csv_files import DataFolder, Deliveries
+from offblock.sources.csv_records import FAULT, MALFORMED, ORIGIN, CsvFiles
 from offblock.sources.inputs import input_path, read_input
 from offblock.sources.lake import Lake
-from offblock.sources.scratch import materialize, materialize_measured
-from offblock.sources.tables import Written
+from offblock.sources.scratch import materialize, materialize_measured, temporary_steps
+from offblock.sources.tables import Table, Written
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "flights_quarantine"
-
 _LINES_PER_BLOCK = 1 << 14
 
+# An extra column whose name bronze needs for itself is stored with a prefix, as is one that looks as if it had been.
+_ESCAPE = "extra_"
+_NEEDS_ESCAPE = re.compile(f"({_ESCAPE})*({'|'.join((*ORIGIN, *FAULT, LOAD))})?")
+
+_STATUS = """CASE WHEN records = 0 THEN 'no_records' WHEN malformed_records > 0 THEN 'malformed'
+    WHEN incomplete_records > 0 THEN 'missing_required' ELSE 'loaded' END"""
+
 
 class BronzeReport(NamedTuple):
-    """The tables that a build wrote, and the audit rows of the flight files that it left out."""
+    """The tables that a build wrote, and the log entries of the flight files that it left out."""
 
     tables: list[Written]
     failed_files: DataFrame
 
 
-class _Validated(NamedTuple):
-    table_name: str
+class Validated(NamedTuple):
+    """A dataset's files after their audit: a log entry for each, and the rows of those that passed."""
+
+    dataset: Dataset
+    entries: DataFrame
+    failed_files: int
     rows: DataFrame
-    failed_files: DataFrame
+    row_count: int
 
 
 def build_bronze(lake: Lake, data_folder: str) -> BronzeReport:
     """Replace the three bronze tables with the files of a data folder.
 
-    A file loads whole or not at all. Every file is validated before the first table is touched, and the job stops
-    there if a lookup file is absent or faulty or no flight file passes.
+    A file loads whole or not at all. One pass audits every file and stores only counts; a second writes the records
+    of those that passed. The job stops between the two if a lookup file is absent or faulty or no flight file passes.
     """
-    folder = DataFolder(lake.spark, data_folder)
-    folder.require_all()
-    validated = concurrently(lake.spark, lambda dataset: _validate(folder.read(dataset), dataset), DATASETS.values())
-    tables = concurrently(lake.spark, lambda each: lake.bronze(each.table_name).overwrite(each.rows), validated)
-    return BronzeReport(tables, union_all(each.failed_files for each in validated))
+    with temporary_steps(lake.spark):
+        load = Load.begin(lake)
+        return replace_tables(load, validate_folder(load, data_folder, list(DATASETS.values())))
+
+
+def validate_folder(load: Load, data_folder: str, datasets: Sequence[Dataset]) -> list[Validated]:
+    """Audit the files of some datasets. If they cannot replace their tables, log the load as stopped and raise."""
+    spark = load.lake.spark
+    folder = DataFolder(spark, data_folder)
+    found = concurrently(spark, lambda dataset: _validate(folder.read(dataset), dataset), filter(folder.has, datasets))
+    usable = [each.dataset for each in found if each.row_count and (each.dataset is FLIGHTS or not each.failed_files)]
+    if unusable := [dataset.name for dataset in datasets if dataset not in usable]:
+        if found:
+            tables = (load.lake.bronze(each.dataset.name) for each in found)
+            sizes = {table.name: table.read().count() if table.exists() else 0 for table in tables}
+            entries = union_all(each.entries for each in found).replace("loaded", "stopped", "status")
+            load.record(entries.withColumn("rows_written", F.expr("0L")), sizes, rebuilt=False)
+        raise ValidationError(f"the files for {unusable} in {data_folder} are absent or faulty; see {LOAD_LOG}")
+    return found
+
+
+def replace_tables(load: Load, validated: Sequence[Validated]) -> BronzeReport:
+    """Replace bronze tables with validated files, and log the load."""
+
+    def store(files: Validated) -> Written:
+        table = load.lake.bronze(files.dataset.name)
+        if files.dataset is FLIGHTS:
+            return table.overwrite(load.marked(files.rows), [LOAD])
+        return table.overwrite(files.rows.drop(*ORIGIN))
+
+    tables = concurrently(load.lake.spark, store, validated)
+    sizes = {files.dataset.name: written.row_count for files, written in zip(validated, tables)}
+    entries = load.record(union_all(files.entries for files in validated), sizes, rebuilt=True)
+    return BronzeReport(tables, entries.where("status <> 'loaded'"))
+
+
+def load_with_quarantine(lake: Lake, csv: CsvFiles) -> list[Written]:
+    """Replace bronze flights with every usable record, even of faulty files, and the quarantine with the rest."""
+    load, (usable, refused) = Load.begin(lake), _separate(csv)
+    quarantine = lake.bronze(QUARANTINE).overwrite(load.marked(refused), [LOAD])
+    flights = lake.bronze(FLIGHTS.name).overwrite(load.marked(usable), [LOAD])
+    load.record(load.stored_entries(csv.headers), {FLIGHTS.name: flights.row_count}, rebuilt=True)
+    return [flights, quarantine]
+
+
+def add_flight_files(lake: Lake, offered: Deliveries, quarantine: bool = False) -> DataFrame:
+    """Add to bronze flights the files whose names it has not loaded yet, and return the log entries of all.
+
+    A faulty file is left out whole, or with ``quarantine`` only its faulty records are. New columns widen the table.
+    Earlier files are not opened, and earlier rows are neither read nor rewritten.
+    """
+    table = lake.bronze(FLIGHTS.name)
+    is_new = not table.exists()
+    if not (is_new or keeps_loads(table)):
+        raise ValidationError(f"{table} was not built from CSV files, so none can be added to it")
+    load = Load.begin(lake)
+    earlier, table_rows = load.earlier_files()
+
+    with temporary_steps(lake.spark):
+        listing = materialize(offered.listing().join(earlier.withColumn("known", F.lit(True)), "file_name", "left"))
+        skipped = (f"'{FLIGHTS.name}'", "file_name", "'already_loaded'", "0L", "bigint(NULL)")
+        entries = listing.where("known").selectExpr(*skipped).toDF(*ENTRY)
+        if unseen := listing.where("known IS NULL").toArrow()["entry"].to_pylist():
+            added, row_count = (_add_records if quarantine else _add_files)(load, offered.only(unseen).read())
+            entries, table_rows = entries.unionByName(added), table_rows + row_count
+        return load.record(entries, {FLIGHTS.name: table_rows}, rebuilt=is_new)
+
+
+def extra_values(flights: DataFrame) -> DataFrame:
+    """A row per record of bronze flights and non-null extra value, under its header name; else one row of nulls."""
+
+    def header_name(column: str) -> str:
+        return column.removeprefix(_ESCAPE) if _NEEDS_ESCAPE.fullmatch(column) else column
+
+    extras = [column for column in flights.columns if column not in (*ORIGIN, *FLIGHTS.columns, LOAD)]
+    pairs = ", ".join(f"{literal(header_name(column))}, {identifier(column)}" for column in extras)
+    values = flights.selectExpr(*ORIGIN, f"CAST(map({pairs}) AS map<string, string>) AS extras")
+    filled = "map_filter(extras, (name, text) -> text IS NOT NULL)"
+    return values.selectExpr(*ORIGIN, f"explode_outer({filled}) AS (column_name, value)")
 
 
 def register_bronze(lake: Lake, data_dir: str, *names: str) -> None:
@@ -74,18 +163,6 @@ def with_record_ids(flights: DataFrame) -> DataFrame:
     return placed.withColumn("record_id", F.expr("_start + line_no")).drop("_start")
 
 
-def separate_records(csv: CsvFiles, dataset: Dataset = FLIGHTS) -> tuple[DataFrame, DataFrame]:
-    """Parse files once and return their usable records, typed, and the others with their fault and line."""
-    records = materialize(without_usable_lines(csv.parse(dataset)))
-    return records.where("reason IS NULL").drop(*FAULT), records.where("reason IS NOT NULL").select(*ORIGIN, *FAULT)
-
-
-def load_with_quarantine(lake: Lake, csv: CsvFiles) -> list[Written]:
-    """Replace bronze flights with every usable record, even of faulty files, and the quarantine with the rest."""
-    rows = dict(zip((FLIGHTS.name, QUARANTINE), separate_records(csv)))
-    return concurrently(lake.spark, lambda name: lake.bronze(name).overwrite(rows[name]), rows)
-
-
 def first_records(csv: CsvFiles, count: int = 500_000, dataset: Dataset = FLIGHTS) -> DataFrame:
     """Return the first ``count`` well-formed records by file name and line, with their ``position``.
 
@@ -104,42 +181,59 @@ def first_records(csv: CsvFiles, count: int = 500_000, dataset: Dataset = FLIGHT
         well_formed = leading.parse(dataset).where(f"reason IS NULL OR reason NOT IN ({literals(MALFORMED)})")
         records, found = materialize_measured(well_formed.drop(*FAULT), records="count(*)")
         if found["records"] >= count or reach >= total["lines"]:
-            return with_position(records, ORIGIN).where(f"position <= {count}").select("position", *records.columns)
+            numbered = with_position(records, ORIGIN, rows=found["records"])
+            return numbered.where(f"position <= {count}").select("position", *records.columns)
         reach *= 2
 
 
-def _validate(csv: CsvFiles, dataset: Dataset) -> _Validated:
-    """Parse and audit a dataset's files, and keep the records of those that pass."""
-    extras = _extra_columns(csv.headers, dataset)
-    records = materialize(csv.parse(dataset, extras).drop("column_name", "line"))
+def _validate(csv: CsvFiles, dataset: Dataset) -> Validated:
     audit, found = materialize_measured(
-        audit_records(csv.headers, records, dataset),
-        passed="count_if(passed)",
+        audit_records(csv.headers, csv.parse(dataset), dataset),
+        records="coalesce(sum(IF(passed, records, 0)), 0)",
         failed="count_if(NOT passed)",
+        first_failed="min(IF(passed, NULL, file_name))",
         extras="flatten(collect_set(IF(passed, extra_columns, NULL)))",
     )
-    failed_files = audit.where("NOT passed")
     if found["failed"]:
-        for row in failed_files.toLocalIterator():
-            log.warning("file failed validation: %s", row.asDict())
-        left_out = failed_files.select("file_name")
-        records = join_lookup(records, left_out, ["file_name"], "left_anti", spread_by=["line_no"])
-    if not found["passed"] or (found["failed"] and dataset is not FLIGHTS):
-        raise ValidationError(f"cannot load {dataset.name}: {found['passed']} files passed, {found['failed']} failed")
-
-    origin = ORIGIN if dataset is FLIGHTS else ()
-    kept_extras = (identifier(column) for name, column in extras.items() if name in found["extras"])
-    return _Validated(dataset.name, records.selectExpr(*origin, *dataset.columns, *kept_extras), failed_files)
-
-
-def _extra_columns(headers: DataFrame, dataset: Dataset) -> dict[str, str]:
-    """Map the undeclared names in otherwise complete headers to column names that clash with no other."""
-    complete = header_differences(headers, dataset).where("size(missing_columns) = 0")
-    names = sorted(name for (name,) in complete.selectExpr("explode(extra_columns)").distinct().collect())
-    extras: dict[str, str] = {}
-    for name in names:
-        column = name
-        while column in ("", *ORIGIN, *FAULT) or (column != name and column in names):
-            column = f"extra_{column}"
-        extras[name] = column
-    return extras
+        log.warning("%d files failed validation, first %s; see %s", found["failed"], found["first_failed"], LOAD_LOG)
+    outcome = ("dataset", "file_name", _STATUS, "IF(passed, records, 0)", "malformed_records + incomplete_records")
+    passing = CsvFiles(csv.lines, csv.headers.join(audit.where("passed"), "file_name", "left_semi"))
+    rows = (passing if found["failed"] else csv).convert(dataset, _extra_columns(found["extras"]))
+    return Validated(dataset, audit.selectExpr(*outcome).toDF(*ENTRY), found["failed"], rows, found["records"])
+
+
+def _separate(csv: CsvFiles) -> tuple[DataFrame, DataFrame]:
+    """The usable records of flight files, typed, and the others with their fault and line."""
+    extras = header_differences(csv.headers, FLIGHTS).selectExpr("flatten(collect_set(extra_columns))").first()[0]
+    records = csv.parse(FLIGHTS, _extra_columns(extras))
+    return records.where("reason IS NULL").drop(*FAULT), records.where("reason IS NOT NULL").select(*ORIGIN, *FAULT)
+
+
+def _add_files(load: Load, csv: CsvFiles) -> tuple[DataFrame, int]:
+    files = _validate(csv, FLIGHTS)
+    _add_partition(load.lake.bronze(FLIGHTS.name), load.marked(files.rows))
+    return files.entries, files.row_count
+
+
+def _add_records(load: Load, csv: CsvFiles) -> tuple[DataFrame, int]:
+    # The flights come last, because a load counts as done once they are stored.
+    usable, refused = _separate(csv)
+    _add_partition(load.lake.bronze(QUARANTINE), load.marked(refused))
+    _add_partition(load.lake.bronze(FLIGHTS.name), load.marked(usable))
+    entries, written = materialize_measured(load.stored_entries(csv.headers), records="sum(rows_written)")
+    return entries, written["records"]
+
+
+def _add_partition(table: Table, rows: DataFrame) -> None:
+    if not table.exists():
+        table.overwrite(rows, [LOAD])
+        return
+    table.widen(rows)
+    definition, present = table.definition(), set(rows.columns)
+    absent = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in definition.columns if name not in present)
+    table.replace_partitions(rows.selectExpr("*", *absent), definition.partition_by)
+
+
+def _extra_columns(names: Iterable[str]) -> dict[str, str]:
+    """Map undeclared header names to column names, alike in every load and without any clash."""
+    return {name: _ESCAPE + name if _NEEDS_ESCAPE.fullmatch(name) else name for name in sorted(set(names))}

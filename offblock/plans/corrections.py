@@ -5,6 +5,8 @@ A flight without a flight number has no key, so it is never treated as a repeat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ from offblock.schemas import FLIGHT_MONTH, FLIGHTS
 from offblock.session import concurrently
 from offblock.sources.lake import Lake
 from offblock.sources.partitions import in_partitions_of, merge_partitions
-from offblock.sources.scratch import materialize
 from offblock.sources.tables import Table, Written
 
 LATEST_DELIVERIES = "flights_latest"
 CURRENT_FLIGHTS = "flights_current"
 LATEST_UPDATES = "flight_updates_latest"
 UNKEYED_UPDATES = "flight_updates_unkeyed"
+MONTHLY_UPDATES = "flights_monthly_updates"
 
 KEY = FLIGHTS.key
 HAS_KEY = "flight_number IS NOT NULL"
@@ -30,27 +32,19 @@ HAS_KEY = "flight_number IS NOT NULL"
 def latest_deliveries(flights: DataFrame) -> DataFrame:
     """Keep each flight's last delivered record, with its number of ``deliveries`` and of distinct ``versions``.
 
-    Repeats are rare, so they are found from the key columns alone and only their rows are compared in full.
+    Equal records are merged first and the versions of a flight second. Both steps aggregate before they shuffle, so no
+    number of repeats overfills a task.
     """
-    repeated = materialize(
-        flights.where(HAS_KEY)
-        .groupBy(*KEY)
-        .agg(F.expr("count(*) AS deliveries"), F.expr("max(record_id) AS latest_id"))
-        .where("deliveries > 1")
-    )
-    resolved = materialize(
-        join_lookup(flights, repeated, KEY, "inner", spread_by=["record_id"])
-        .select(*FLIGHTS.columns, "deliveries", "latest_id")
-        .distinct()
-        .groupBy(*KEY, "deliveries", "latest_id")
-        .agg(F.expr("count(*) AS versions"))
-    )
-    counts = ("coalesce(deliveries, 1) AS deliveries", "coalesce(versions, 1) AS versions")
-    return (
-        join_lookup(flights, resolved, KEY, spread_by=["record_id"])
-        .where("latest_id IS NULL OR record_id = latest_id")
-        .selectExpr("record_id", *FLIGHTS.columns, *counts)
+    versions = flights.where(HAS_KEY).groupBy(*FLIGHTS.columns)
+    versions = versions.agg(F.expr("max(record_id) AS record_id"), F.expr("count(*) AS deliveries"))
+    others = ", ".join(name for name in FLIGHTS.columns if name not in KEY)
+    latest = versions.groupBy(*KEY).agg(
+        F.expr(f"max_by(struct(record_id, {others}), record_id) AS latest"),
+        F.expr("sum(deliveries) AS deliveries"),
+        F.expr("count(*) AS versions"),
     )
+    alone = flights.where(f"NOT ({HAS_KEY})").selectExpr("record_id", *FLIGHTS.columns, "1L AS deliveries", "1L AS versions")
+    return alone.unionByName(latest.select(*KEY, "latest.*", "deliveries", "versions"))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -76,16 +70,16 @@ def apply_updates(current: DataFrame, deciding: DataFrame) -> DataFrame:
     return kept.select(*current.columns).union(added.select(*current.columns))
 
 
-def record_updates(table: Table, updates: DataFrame) -> None:
-    """Fold updates into a table of each flight's deciding update, by the flight months they address."""
+def record_updates(table: Table, updates: DataFrame, partition_by: Sequence[str] = FLIGHT_MONTH) -> None:
+    """Fold updates into a table of each flight's deciding update, rewriting only the partitions they address."""
 
     def deciding(rows: DataFrame) -> DataFrame:
-        return latest_updates(rows).hint("rebalance", *FLIGHT_MONTH)
+        return latest_updates(rows).hint("rebalance", *partition_by)
 
     if table.exists():
         merge_partitions(table, updates.where(HAS_KEY), lambda stored: deciding(stored.unionByName(updates)))
     else:
-        table.overwrite(deciding(updates), FLIGHT_MONTH)
+        table.overwrite(deciding(updates), partition_by)
 
 
 def store_current_flights(lake: Lake, flights: DataFrame) -> Written:
@@ -109,20 +103,21 @@ def merge_updates(lake: Lake, updates: DataFrame) -> None:
 
 
 def update_monthly(lake: Lake, updates: DataFrame) -> DataFrame:
-    """Correct the stored monthly table for all updates so far, and return it with each group's ``flights_change``.
+    """Correct the stored monthly table for a feed and all earlier ones; return it with each ``flights_change``.
 
-    Only the airline months that an update addresses are computed again. They are computed from bronze, not from
-    their stored figures, so a second run changes nothing.
+    Each flight's deciding update is remembered in a table beside it, so feeds can come in any order or twice. Only
+    the airline months that an update addresses are computed again, from bronze and not from their stored figures.
     """
-    table, group = lake.silver(MONTHLY.name), list(MONTHLY.keys)
+    table, remembered, group = lake.silver(MONTHLY.name), lake.silver(MONTHLY_UPDATES), list(MONTHLY.keys)
     needed = [*KEY, *TALLIED_COLUMNS]
-    deciding = materialize(latest_updates(updates.select("update_id", "issued_at", "withdrawn", *needed)))
+    record_updates(remembered, updates.select("update_id", "issued_at", "withdrawn", *needed))
+    deciding = remembered.read()
     touched = deciding.select(*group).distinct()
 
     flights = as_current(with_record_ids(lake.bronze("flights").read())).select("source_id", *needed)
     before = join_lookup(flights, touched, group, "left_semi", spread_by=["source_id"])
     after = MONTHLY.of(apply_updates(before, deciding))
-    table.swap(table.read().join(touched, group, "left_anti").unionByName(after))
+    table.overwrite(table.read().join(touched, group, "left_anti").unionByName(after))
 
     delivered = touched.join(before.groupBy(*group).count(), group, "left").fillna(0, ["count"])
     changed = table.read().join(delivered, group, "left")
@@ -131,4 +126,4 @@ def update_monthly(lake: Lake, updates: DataFrame) -> DataFrame:
 
 def _set_aside_unkeyed(table: Table, updates: DataFrame) -> None:
     unkeyed = updates.where(f"NOT ({HAS_KEY})")
-    table.swap((table.read().unionByName(unkeyed) if table.exists() else unkeyed).distinct())
+    table.overwrite((table.read().unionByName(unkeyed) if table.exists() else unkeyed).distinct())

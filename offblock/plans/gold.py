@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from offblock.operators.joins import join_lookup
+from offblock.plans.loads import LOAD, build_from, catch_up
 from offblock.schemas import CAUSES, FLIGHTS
 from offblock.sources.lake import Lake
-from offblock.sources.tables import Written
+from offblock.sources.tables import Table, Written
 
 log = logging.getLogger(__name__)
 
@@ -44,12 +45,17 @@ PREVIEW_ROWS = 5
 def build_gold(lake: Lake, name: str = GOLD_TABLE) -> Written:
     """Rebuild the gold table from the three bronze tables, and log a few stored rows to show that it reads."""
     table = lake.gold(name)
-    written = table.overwrite(gold_flights(*(lake.bronze(each).read() for each in ("flights", "airlines", "airports"))))
+    written = build_from(table, _sources(lake), _stored_rows)
     for row in table.read().take(PREVIEW_ROWS):
         log.info("%s preview: %s", table, row.asDict())
     return written
 
 
+def update_gold(lake: Lake, name: str = GOLD_TABLE) -> None:
+    """Add the loads that bronze flights has gained since to the gold table, leaving its earlier rows unwritten."""
+    catch_up(lake.gold(name), _sources(lake), _stored_rows)
+
+
 def gold_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give a batch or a stream of flights the gold columns, after any that ``keep`` names.
 
@@ -78,6 +84,15 @@ def join_destination_airport(flights: DataFrame, airports: DataFrame) -> DataFra
     return _add_names(flights, airports, "destination_airport", destination_airport_name="airport")
 
 
+def _sources(lake: Lake) -> list[Table]:
+    return [lake.bronze(name) for name in ("flights", "airlines", "airports")]
+
+
+def _stored_rows(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Gold rows with the load that they came in, if bronze knows it, so that gold can be partitioned alike."""
+    return gold_flights(flights, airlines, airports, keep=[LOAD] if LOAD in flights.columns else [])
+
+
 def _add_names(flights: DataFrame, lookup: DataFrame, code: str, **names: str) -> DataFrame:
     renamed = lookup.selectExpr(f"iata_code AS {code}", *(f"{source} AS {name}" for name, source in names.items()))
     return join_lookup(flights, renamed, [code], "left", spread_by=flights.columns)

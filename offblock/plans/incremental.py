@@ -1,7 +1,7 @@
 """Loads that proceed one batch at a time and can be repeated or resumed at any point.
 
-A batch is everything received in one UTC calendar month. It is always offered whole; offering it again replaces
-what it brought before.
+A batch is everything received in one UTC calendar month. It may be offered whole, in several deliveries or twice;
+its records are told apart by their ids.
 """
 
 from __future__ import annotations
@@ -9,17 +9,18 @@ from __future__ import annotations
 import datetime
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.times import utc_month
 from offblock.operators.cleaning import conform
 from offblock.operators.ordering import with_running_total
-from offblock.plans.silver import DAILY
+from offblock.plans.silver import DAILY, tallies
 from offblock.quality.constraints import null_counts
 from offblock.schemas import FLIGHTS, ValidationError
+from offblock.sources import files
 from offblock.sources.lake import Lake
-from offblock.sources.scratch import materialize, new_folder
+from offblock.sources.scratch import materialize, temporary_steps
 from offblock.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -28,38 +29,45 @@ BATCH = "batch_month"
 DAILY_TALLIES = "flights_daily_tallies"
 LOAD_AUDIT = "loads"
 
+_CHECKSUM = "bit_xor(xxhash64(record_id))"
+_CONTENT = ("count(*) AS row_count", f"{_CHECKSUM} AS checksum")
+# What the daily tallies keep to recognize a delivery's records. A delivery is named by its least id.
+_IDS = {"delivery": "min(record_id)", "last_id": "max(record_id)", "checksum": _CHECKSUM}
+
 
 def append_batches(table: Table, flights: DataFrame, load_id: str = "initial") -> None:
     """Load flights into ``table`` batch by batch, noting the rows and path of each batch once it is stored.
 
-    The first batch of a load replaces the table. A call with the same ``load_id`` continues that load and skips
-    the batches it has noted. Each batch is a partition, so one that was stopped halfway is simply written again.
-    A batch with a null in a required column stops the load before any of it is written.
+    The first batch of a load replaces the table. A call with the same ``load_id`` continues that load: it adds the
+    records whose ids their batch does not hold yet, so it neither loses nor repeats any after a stop or a second
+    delivery. A batch with a null in a required column stops the load before any of it is written.
     """
-    stored = _noted_batches(table, load_id)
-    batched = _sorted_into_batches(conform(flights, FLIGHTS))
-    content = [F.expr("count(*) AS row_count"), F.expr("bit_xor(xxhash64(*)) AS checksum")]
-    batches = sorted(batched.groupBy(BATCH).agg(*content, *null_counts(FLIGHTS.required)).collect())
-    if not batches:
+    noted = _noted_batches(table, load_id)
+    batched = conform(flights, FLIGHTS).withColumn(BATCH, utc_month("received_at"))
+    offered = sorted(batched.groupBy(BATCH).agg(*map(F.expr, _CONTENT), *null_counts(FLIGHTS.required)).collect())
+    if not offered:
         raise ValidationError("there are no flights to load")
+    pending = [batch for batch in offered if noted.get(str(batch[BATCH]), {}).get("checksum") != batch["checksum"]]
+
+    with temporary_steps(table.spark):
+        if len(pending) > 1:
+            # A folder per batch keeps the cost of a load linear however many batches it has.
+            batched = materialize(batched.where(F.col(BATCH).isin([batch[BATCH] for batch in pending])), [BATCH])
+        for batch in pending:
+            name = str(batch[BATCH])
+            if incomplete := [column for column in FLIGHTS.required if batch[f"null_{column}"]]:
+                raise ValidationError(f"batch {name} has nulls in {incomplete}")
+            stored = _store_batch(table, batched, batch, is_first=not noted)
+            path = f"{table.location}/{BATCH}={name}"
+            noted[name] = {"rows": stored["row_count"], "checksum": stored["checksum"], "path": path}
+            table.save_notes(LOAD_AUDIT, {"load_id": load_id, "batches": noted})
+            total = sum(each["rows"] for each in noted.values())
+            log.info("batch %s: %d rows at %s, %d so far", name, stored["row_count"], path, total)
+
 
-    for batch in batches:
-        name = str(batch[BATCH])
-        note = {"rows": batch["row_count"], "checksum": batch["checksum"], "path": f"{table.path}/{BATCH}={name}"}
-        if stored.get(name) == note:
-            continue
-        if incomplete := [column for column in FLIGHTS.required if batch[f"null_{column}"]]:
-            raise ValidationError(f"batch {name} has nulls in {incomplete}")
-
-        rows = batched.where(f"{BATCH} = DATE '{name}'")
-        if stored:
-            table.replace_partitions(rows, [BATCH])
-        else:
-            table.overwrite(rows, [BATCH])
-        stored[name] = note
-        table.save_notes(LOAD_AUDIT, {"load_id": load_id, "batches": stored})
-        total = sum(each["rows"] for each in stored.values())
-        log.info("batch %s: %d rows at %s, %d so far", name, note["rows"], note["path"], total)
+def is_under_way(table: Table, load_id: str) -> bool:
+    """Say whether ``append_batches`` would continue a load rather than start one by replacing the table."""
+    return bool(_noted_batches(table, load_id))
 
 
 def batch_audit(table: Table) -> DataFrame:
@@ -73,31 +81,74 @@ def batch_audit(table: Table) -> DataFrame:
 def update_daily(lake: Lake, flights: DataFrame) -> None:
     """Bring the daily table up to date with each batch in ``flights``, oldest first.
 
-    The tallies of every batch and day are kept in a table beside it. A month that a batch touches is summed anew
-    from them, so old flights are never read again and no batch can be counted twice. A daily table that another
-    job has built is first replaced by the sum of the batches so far.
+    The tallies of every delivery and day are kept in a table beside it. A month that a batch touches is summed anew
+    from them, so old flights are never read again. A delivery whose ids lie apart from the earlier ones of its batch is
+    added, and one that repeats earlier ones in full takes their place. Any other overlap is refused, as is a daily
+    table that a rebuild made, because it is then unknown which records have been counted.
     """
     table, ledger = lake.silver(DAILY.name), lake.silver(DAILY_TALLIES)
-    offered = materialize(DAILY.tally(flights.withColumn(BATCH, utc_month("received_at")), BATCH))
-    months_by_batch = dict(offered.groupBy(BATCH).agg(F.collect_set("month")).collect())
-
-    noted = ledger.read() if ledger.exists() else offered.limit(0)
-    if not (table.exists() and "last_batch" in table.read().columns):
-        table.overwrite(_summed_days(noted), DAILY.partition_by)
-    noted_until = noted.agg(F.max(BATCH)).first()[0] or datetime.date.min
-    ledger.swap(noted.where(~F.col(BATCH).isin(list(months_by_batch))).unionByName(offered))
-
-    tallied = ledger.read()
+    if table.exists() and "last_batch" not in table.read().columns:
+        raise ValidationError(f"{table} was rebuilt from bronze; add the flights to bronze and update it from there")
+    batched = flights.withColumn(BATCH, utc_month("received_at"))
+    ids = (F.expr(f"{aggregate} AS {name}") for name, aggregate in _IDS.items())
+    days = batched.groupBy(*DAILY.keys, BATCH).agg(*tallies(), *ids)
+
+    with temporary_steps(lake.spark):
+        offered = materialize(days.withColumn("delivery", F.min("delivery").over(Window.partitionBy(BATCH))))
+        months_by_batch = dict(offered.groupBy(BATCH).agg(F.collect_set("month")).collect())
+        noted = ledger.read() if ledger.exists() else offered.limit(0)
+        earlier = _deliveries(noted)
+        repeated = _repeated_deliveries(earlier, _deliveries(offered), batched)
+        if not table.exists():
+            table.overwrite(_summed_days(noted), DAILY.partition_by)
+        ledger.overwrite(noted.where(~F.col("delivery").isin(repeated)).unionByName(offered))
+
+    tallied, noted_until = ledger.read(), max((row[BATCH] for row in earlier), default=datetime.date.min)
     for batch, months in sorted(months_by_batch.items()):
         known = tallied.where(F.col("month").isin(months)).where(f"{BATCH} <= DATE '{max(batch, noted_until)}'")
         table.replace_partitions(_summed_days(known), DAILY.partition_by)
         log.info("batch %s rewrote months %s", batch, sorted(months))
 
 
+def _store_batch(table: Table, batched: DataFrame, batch: Row, is_first: bool) -> Row:
+    """Store the records of one batch that the table lacks, and return the content that it then has of the batch."""
+    in_batch = f"{BATCH} = DATE '{batch[BATCH]}'"
+    rows = batched.where(in_batch)
+    if is_first:
+        table.overwrite(rows, [BATCH])
+    elif not files.exists(table.spark, f"{table.location}/{BATCH}={batch[BATCH]}"):
+        table.append(rows, [BATCH])
+    else:
+        table.append(rows.join(table.read().where(in_batch), "record_id", "left_anti"), [BATCH])
+        return table.read().where(in_batch).selectExpr(*_CONTENT).first()
+    return batch
+
+
+def _deliveries(tallied: DataFrame) -> list[Row]:
+    ids = ("max(last_id) AS last_id", "bit_xor(checksum) AS checksum")
+    return tallied.groupBy(BATCH, "delivery").agg(*map(F.expr, ids)).collect()
+
+
+def _repeated_deliveries(earlier: list[Row], offered: list[Row], batched: DataFrame) -> list[int]:
+    """Name the earlier deliveries that the offered records contain, and raise if they overlap any other."""
+    overlapped = [
+        old
+        for old in earlier
+        for new in offered
+        if old[BATCH] == new[BATCH] and old["delivery"] <= new["last_id"] and new["delivery"] <= old["last_id"]
+    ]
+    spans = [f"{BATCH} = DATE '{batch}' AND record_id BETWEEN {first} AND {last}" for batch, first, last, _ in overlapped]
+    checksums = batched.selectExpr(*(f"{_CHECKSUM} FILTER (WHERE {span})" for span in spans)).first() if spans else ()
+    for old, span, checksum in zip(overlapped, spans, checksums):
+        if checksum != old["checksum"]:
+            raise ValidationError(f"other records than those counted earlier were offered where {span}")
+    return [old["delivery"] for old in overlapped]
+
+
 def _summed_days(tallied: DataFrame) -> DataFrame:
-    """Add each day's tallies up over its batches, with all days of a month in one file."""
-    sums = [f"sum({name}) AS {name}" for name in tallied.columns if name not in (*DAILY.keys, BATCH)]
-    history = ["count(*) AS batches", f"max({BATCH}) AS last_batch"]
+    """Add each day's tallies up over its deliveries, with all days of a month in one file."""
+    sums = [f"sum({name}) AS {name}" for name in tallied.columns if name not in (*DAILY.keys, BATCH, *_IDS)]
+    history = [f"count(DISTINCT {BATCH}) AS batches", f"max({BATCH}) AS last_batch"]
     days = tallied.repartition("month").groupBy(*DAILY.keys).agg(*map(F.expr, sums + history))
     return DAILY.finish(days, "batches", "last_batch")
 
@@ -110,11 +161,3 @@ def _noted_batches(table: Table, load_id: str) -> dict[str, dict]:
     if not audit.current:
         raise ValidationError(f"{table} was replaced after load {load_id!r} began; a new load id starts over")
     return audit.content["batches"]
-
-
-def _sorted_into_batches(flights: DataFrame) -> DataFrame:
-    """Store flights with a folder per batch, which keeps the cost of a load linear however many batches it has."""
-    batched = flights.withColumn(BATCH, utc_month("received_at"))
-    folder = new_folder(flights.sparkSession, "batches")
-    batched.write.partitionBy(BATCH).parquet(folder)
-    return flights.sparkSession.read.schema(batched.schema).parquet(folder)

@@ -11,6 +11,7 @@ from offblock.functions.sql_text import identifier
 from offblock.functions.times import utc_day
 from offblock.operators.joins import join_lookup
 from offblock.operators.ordering import nulls_last, with_position
+from offblock.plans.loads import LOAD, loads_in
 from offblock.schemas import FLIGHT_MONTH, ValidationError
 from offblock.sources import files
 from offblock.sources.scratch import materialize_measured
@@ -34,9 +35,12 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written
     """Rewrite a flights table into partitions by flight month, with files of about the target size.
 
     A month is cut into as many pieces as its rows need files, and the pieces are spread over the tasks. The old
-    files stay in use until the new ones hold the same number of rows in every month.
+    files stay in use until the new ones hold the same number of rows in every month. Loads of CSV files are merged
+    under the number of the last, so that further ones can be added.
     """
-    rows = table.read().drop(DELIVERY_DAY)
+    rows, partition_by = table.read().drop(DELIVERY_DAY), FLIGHT_MONTH
+    if loads := loads_in(table):
+        rows, partition_by = rows.withColumn(LOAD, F.expr(f"{max(loads)}L")), (*FLIGHT_MONTH, LOAD)
     months, total = materialize_measured(
         rows.groupBy(*FLIGHT_MONTH).count(), row_count="coalesce(sum(count), 0)", months="count(*)"
     )
@@ -51,7 +55,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written
         join_lookup(rows.withColumn("_hash", F.xxhash64(*identity)), pieces, FLIGHT_MONTH, spread_by=["_hash"])
         .repartition(tasks, *FLIGHT_MONTH, F.pmod("_hash", "_pieces"))
         .select(*columns)
-        .sortWithinPartitions(*FLIGHT_MONTH, "day")
+        .sortWithinPartitions(*partition_by, "day")
     )
 
     def require_same_counts(written: DataFrame) -> None:
@@ -60,7 +64,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written
             raise ValidationError(f"compaction changed the row counts of {table}; the old files stay in use")
 
     most_rows = math.ceil(_OVERSHOOT * rows_per_file)
-    return table.swap(rewritten, FLIGHT_MONTH, require_same_counts, maxRecordsPerFile=most_rows)
+    return table.overwrite(rewritten, partition_by, require_same_counts, maxRecordsPerFile=most_rows)
 
 
 def describe_months(table: Table) -> DataFrame:

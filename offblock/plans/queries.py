@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.plans import analyst_sql, bronze, corrections, gold, incremental, layout, relational, silver
-from offblock.plans.rebuild import rebuild_lake
-from offblock.schemas import DATASETS, FLIGHTS
+from offblock.plans import analyst_sql, bronze, corrections, editions, gold, incremental, layout, relational, silver
+from offblock.plans.loads import LOAD, LOAD_LOG, QUARANTINE
+from offblock.plans.rebuild import add_delivery, rebuild_lake
+from offblock.schemas import DATASETS, FLIGHTS, ValidationError
 from offblock.session import concurrently
+from offblock.sources.csv_files import DataFolder, Deliveries
 from offblock.sources.csv_records import ORIGIN
 from offblock.sources.inputs import read_input
 from offblock.sources.jdbc import Database
@@ -16,8 +20,13 @@ from offblock.sources.line_archive import (
     archived_deliveries,
     archived_flight_files,
     restore_data_folder,
+    restore_files,
+    restore_in_portions,
     with_archived_line_numbers,
 )
+from offblock.sources.scratch import new_folder
+
+DELIVERIES = 4
 
 
 def bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +37,23 @@ def bronze_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*ORIGIN, *FLIGHTS.columns)
 
 
+def bronze_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build bronze from half of the flight files, offer it all of them again, and return the log of both loads."""
+    lake, everything = Lake.fresh(spark), new_folder(spark, "deliveries")
+    # A load that its input stops has said so in the log, which is the result.
+    with suppress(ValidationError):
+        bronze.build_bronze(lake, restore_in_portions(spark, data_dir, 2)[0])
+        restore_files(read_input(spark, data_dir, "flight_lines"), everything)
+        bronze.add_flight_files(lake, Deliveries(spark, everything))
+    columns = (LOAD, "table_name", "file_name", "status", "rows_written", "table_rows", "path")
+    return lake.bronze(LOAD_LOG).read().select(*columns)
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every usable flight record and return the quarantine, which says why each other record is there."""
     lake = Lake.fresh(spark)
     bronze.load_with_quarantine(lake, archived_flight_files(spark, data_dir))
-    return lake.bronze(bronze.QUARANTINE).read()
+    return lake.bronze(QUARANTINE).read().drop(LOAD)
 
 
 def csv_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +94,27 @@ def lake_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers from the archived CSV deliveries and return the gold table."""
     lake = Lake.fresh(spark)
     rebuild_lake(lake, restore_data_folder(spark, data_dir))
-    return lake.gold(gold.GOLD_TABLE).read()
+    return lake.gold(gold.GOLD_TABLE).read().drop(LOAD)
+
+
+def lake_add_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake from the first usable quarter of the flight files, add the others, and list what its layers hold."""
+    lake = Lake.fresh(spark)
+    for folder in restore_in_portions(spark, data_dir, DELIVERIES):
+        if not lake.gold(gold.GOLD_TABLE).exists():
+            with suppress(ValidationError):
+                rebuild_lake(lake, folder)
+        elif DataFolder(spark, folder).has(FLIGHTS):
+            add_delivery(lake, folder)
+    return analyst_sql.layer_contents(lake)
+
+
+def lookup_edition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the archived edition of both lookups into a built lake, and report the codes that it changes."""
+    lake, edition = _lake_over(spark, data_dir), new_folder(spark, "edition")
+    gold.build_gold(lake)
+    restore_files(read_input(spark, data_dir, "lookup_lines"), edition)
+    return editions.refresh_lookups(lake, edition)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""All three layers from CSV files as one job that carries on where a stopped run left off."""
+"""All three layers from CSV files, rebuilt or added to, as jobs that carry on where a stopped run left off."""
 
 from __future__ import annotations
 
 import logging
 
-from offblock.plans.bronze import build_bronze
-from offblock.plans.gold import GOLD_TABLE, build_gold
-from offblock.plans.silver import build_silver
+from pyspark.sql import DataFrame
+
+from offblock.plans.bronze import add_flight_files, build_bronze
+from offblock.plans.gold import GOLD_TABLE, build_gold, update_gold
+from offblock.plans.silver import build_silver, update_silver
+from offblock.schemas import DATASETS, FLIGHTS
 from offblock.sources import files
 from offblock.sources.csv_files import DataFolder
 from offblock.sources.lake import Lake
-from offblock.sources.tables import Written
+from offblock.sources.tables import MissingTableError, Written
 
 log = logging.getLogger(__name__)
 
@@ -41,3 +44,18 @@ def rebuild_lake(lake: Lake, data_folder: str, gold_table: str = GOLD_TABLE) ->
         files.write_state(lake.spark, progress_path, {"fingerprint": fingerprint, "finished": finished})
     files.write_state(lake.spark, progress_path, {})
     return [Written(*table) for tables in finished.values() for table in tables]
+
+
+def add_delivery(lake: Lake, data_folder: str, gold_table: str = GOLD_TABLE) -> DataFrame:
+    """Add the new flight files of a data folder to all three layers of a built lake, and return their log entries.
+
+    The work grows with the delivery, not with the lake, and leaves the tables that a rebuild from all files so far
+    would. Silver and gold take over every load that they lack, so they also recover from a stopped run and pick up
+    what a stream has added to bronze.
+    """
+    if absent := [name for name in DATASETS if not lake.bronze(name).exists()]:
+        raise MissingTableError(f"the lake under {lake.root} must be built first; it lacks {absent}")
+    entries = add_flight_files(lake, DataFolder(lake.spark, data_folder).deliveries(FLIGHTS))
+    update_silver(lake)
+    update_gold(lake, gold_table)
+    return entries

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from offblock.functions import measures
 from offblock.functions.measures import ON_TIME_MINUTES
 from offblock.operators.unions import union_all
+from offblock.plans.loads import LOAD, build_from, catch_up, keeps_loads
 from offblock.session import concurrently
 from offblock.sources.lake import Lake
-from offblock.sources.scratch import materialize
+from offblock.sources.scratch import materialize, temporary_steps
 from offblock.sources.tables import Written
 
+# The table that keeps the tallies of each load of CSV files.
+LOAD_TALLIES = "load_tallies"
+
 # The flight columns that the tallies are taken from.
 TALLIED_COLUMNS = ("cancelled", "departure_delay", "arrival_delay", "weather_delay")
 
@@ -97,18 +101,24 @@ BY_AIRPORT = Summary(
 )
 SUMMARIES = (DAILY, MONTHLY, BY_AIRPORT)
 
+_ALL_KEYS = tuple(dict.fromkeys(key for summary in SUMMARIES for key in summary.keys))
+
 
 def build_silver(lake: Lake) -> list[Written]:
     """Rebuild all three silver tables from a single scan of bronze flights."""
-    keys = list(dict.fromkeys(key for summary in SUMMARIES for key in summary.keys))
-    groupings = lake.bronze("flights").read().groupingSets([summary.keys for summary in SUMMARIES], *keys)
-    tallied = materialize(groupings.agg(F.grouping_id().alias("left_out"), *tallies()))
+    flights, ledger = lake.bronze("flights"), lake.silver(LOAD_TALLIES)
+    if keeps_loads(flights):
+        build_from(ledger, [flights], _tally_loads)
+        return _store_summaries(lake, _summed_over_loads(ledger.read()))
+    with temporary_steps(lake.spark):
+        return _store_summaries(lake, materialize(_tally_all(flights.read())))
 
-    def store(summary: Summary) -> Written:
-        left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
-        return summary.store(lake, summary.finish(tallied.where(f"left_out = {left_out}")))
 
-    return concurrently(lake.spark, store, SUMMARIES)
+def update_silver(lake: Lake) -> list[Written]:
+    """Bring all three silver tables up to date from the loads that bronze flights has gained since."""
+    ledger = lake.silver(LOAD_TALLIES)
+    catch_up(ledger, [lake.bronze("flights")], _tally_loads)
+    return _store_summaries(lake, _summed_over_loads(ledger.read()))
 
 
 def silver_totals(lake: Lake) -> DataFrame:
@@ -125,3 +135,26 @@ def silver_totals(lake: Lake) -> DataFrame:
         )
 
     return union_all(map(totals, SUMMARIES))
+
+
+def _tally_all(flights: DataFrame, *more_keys: str) -> DataFrame:
+    """The tallies of all three tables. The bits of ``left_out`` mark the keys that a row is not grouped by."""
+    groupings = flights.groupingSets([(*more_keys, *summary.keys) for summary in SUMMARIES], *more_keys, *_ALL_KEYS)
+    return groupings.agg(F.grouping_id().alias("left_out"), *tallies())
+
+
+def _tally_loads(flights: DataFrame) -> DataFrame:
+    return _tally_all(flights, LOAD)
+
+
+def _summed_over_loads(tallied: DataFrame) -> DataFrame:
+    keys = ["left_out", *_ALL_KEYS]
+    return tallied.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in tallied.drop(LOAD, *keys).columns))
+
+
+def _store_summaries(lake: Lake, tallied: DataFrame) -> list[Written]:
+    def store(summary: Summary) -> Written:
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(_ALL_KEYS)) if key not in summary.keys)
+        return summary.store(lake, summary.finish(tallied.where(f"left_out = {left_out}")))
+
+    return concurrently(lake.spark, store, SUMMARIES)

@@ -18,6 +18,9 @@ _DAILY = f"""year, day, count(*) AS total_flights, {_COUNTS},
 _MONTHLY = f"""month, airline, count(*) AS total_flights, {_COUNTS},
        avg(arrival_delay) FILTER (cancelled = 0) AS avg_arrival_delay,
        100 * {ON_TIME_COUNT} / count(*) AS on_time_pct"""
+_BY_AIRPORT = f"""origin_airport, count(*) AS total_departures, {_COUNTS},
+       avg(departure_delay) FILTER (cancelled = 0) AS avg_departure_delay,
+       coalesce(100 * sum(weather_delay) / sum(departure_delay) FILTER (departure_delay > 0), 0) AS pct_weather_delay"""
 
 
 def named_flights(flights: str = "flights", lookups: str = "", keep: str = "") -> str:
@@ -58,6 +61,31 @@ FROM (SELECT *, {too_long} AS too_long, {key_fault} AS key_fault FROM {dataset.n
 WHERE coalesce(reason, too_long, key_fault) IS NOT NULL"""
 
 
+def _judged_files(name: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, file_name, count(line_no) AS records,
+       2 * (row_number() OVER (ORDER BY file_name) - 1) < count(*) OVER () AS in_first_half,
+       CASE WHEN count(line_no) = 0 THEN 'no_records' WHEN bool_or(malformed) THEN 'malformed'
+            WHEN count(reason) > 0 THEN 'missing_required' ELSE 'loaded' END AS status
+FROM {name}_headers LEFT JOIN {name}_records USING (file_name) GROUP BY file_name"""
+
+
+def _changed_codes(dataset: Dataset, name: str, uses: str) -> str:
+    columns = ", ".join(dataset.columns)
+    editions = [
+        f"(SELECT iata_code, min({name}) AS name, list_sort(list(row({columns}))) AS content FROM {table} GROUP BY ALL)"
+        for table in (dataset.name, f"{dataset.name}_records")
+    ]
+    return f"""
+SELECT '{dataset.name}' AS table_name, iata_code,
+       CASE WHEN earlier.content IS NULL THEN 'added' WHEN later.content IS NULL THEN 'removed' ELSE 'changed' END
+           AS change,
+       earlier.name AS old_name, later.name AS new_name,
+       (SELECT count(*) FROM flights WHERE iata_code IN ({uses})) AS flights
+FROM {editions[0]} earlier FULL JOIN {editions[1]} later USING (iata_code)
+WHERE earlier.content IS DISTINCT FROM later.content"""
+
+
 BRONZE_FLIGHTS = f"WITH {PARSED_FLIGHT_FILES} SELECT file_name, line_no, {FLIGHT_COLUMNS} FROM {_PASSING_FLIGHTS}"
 
 QUARANTINED_RECORDS = f"""
@@ -73,11 +101,7 @@ FLIGHTS_DAILY = f"SELECT {_DAILY} FROM flights GROUP BY year, month, day"
 
 FLIGHTS_MONTHLY = f"SELECT {_MONTHLY} FROM flights GROUP BY month, airline"
 
-FLIGHTS_BY_AIRPORT = f"""
-SELECT origin_airport, count(*) AS total_departures, {_COUNTS},
-       avg(departure_delay) FILTER (cancelled = 0) AS avg_departure_delay,
-       coalesce(100 * sum(weather_delay) / sum(departure_delay) FILTER (departure_delay > 0), 0) AS pct_weather_delay
-FROM flights GROUP BY origin_airport"""
+FLIGHTS_BY_AIRPORT = f"SELECT {_BY_AIRPORT} FROM flights GROUP BY origin_airport"
 
 SILVER_TOTALS = "\nUNION ALL\n".join(
     f"""
@@ -94,6 +118,35 @@ GOLD_FLIGHTS = named_flights()
 
 GOLD_FLIGHTS_FROM_CSV = f"WITH {PARSED_FILES} {named_flights(_PASSING_FLIGHTS, '_records')}"
 
+LAYER_CONTENTS_FROM_CSV = f"""
+WITH {PARSED_FILES}, loaded AS {_PASSING_FLIGHTS}
+SELECT table_name, year, month, day, airline, origin_airport, coalesce(total_flights, total_departures) AS total_flights,
+       total_delayed, total_cancelled, avg_departure_delay, avg_arrival_delay, on_time_pct, pct_weather_delay
+FROM (SELECT 'flights_daily' AS table_name, {_DAILY} FROM loaded GROUP BY year, month, day
+      UNION ALL BY NAME SELECT 'flights_monthly' AS table_name, {_MONTHLY} FROM loaded GROUP BY month, airline
+      UNION ALL BY NAME SELECT 'flights_by_airport' AS table_name, {_BY_AIRPORT} FROM loaded GROUP BY origin_airport
+      UNION ALL BY NAME SELECT 'bronze' AS table_name, year, month, count(*) AS total_flights FROM loaded GROUP BY ALL
+      UNION ALL BY NAME SELECT 'gold' AS table_name, year, month, count(*) AS total_flights
+                        FROM ({named_flights("loaded", "_records")}) GROUP BY ALL)"""
+
+LOG_OF_TWO_LOADS = f"""
+WITH {PARSED_FILES}, judged AS ({" UNION ALL ".join(map(_judged_files, DATASETS))}),
+offered AS (
+    SELECT 1::BIGINT AS load_no, table_name, file_name, status, records FROM judged WHERE in_first_half
+    UNION ALL
+    SELECT 2, table_name, file_name, IF(in_first_half AND status = 'loaded', 'already_loaded', status), records
+    FROM judged WHERE table_name = 'flights'
+)
+SELECT * EXCLUDE (records), IF(status = 'loaded', records, 0) AS rows_written,
+       (sum(rows_written) OVER (PARTITION BY table_name ORDER BY load_no))::BIGINT AS table_rows
+FROM offered"""
+
+LOOKUP_CHANGES = f"""
+WITH {PARSED_FILES}
+{_changed_codes(AIRLINES, "airline", "flights.airline")}
+UNION ALL
+{_changed_codes(AIRPORTS, "airport", "origin_airport, destination_airport")}"""
+
 LAYER_RECONCILIATION = f"""
 WITH delivered AS (SELECT month, count(*) AS n FROM flights GROUP BY month)
 SELECT month, n AS bronze_rows, n AS daily_flights, n AS monthly_flights, count(*) AS gold_rows,

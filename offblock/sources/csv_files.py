@@ -1,9 +1,9 @@
 """CSV deliveries on storage, read as numbered lines with every file split over as many tasks as its size calls for.
 
 A data folder holds ``airlines.csv``, ``airports.csv`` and the flight files, which are either named
-``flights*.csv`` or lie in a subfolder ``flights``. A delivery is a plain or compressed file, or a folder of parts
-that make up the file in name order, with the header in the first. Such a folder may be named ``file_name=<name>``,
-which is how Spark writes it.
+``flights*.csv`` or lie anywhere under a subfolder ``flights``. Every plain or compressed file is a delivery of its own,
+named by its path from there. The one exception is a folder ``file_name=<name>``, as Spark writes it: its files are the
+parts of one delivery, in name order and with the header in the first.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,74 @@ _SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 _FOLDER_PREFIX = "file_name="
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """The deliveries at or under some glob ``patterns`` in a folder."""
+
+    spark: SparkSession
+    folder: str
+    patterns: Sequence[str] = ("",)
+
+    @property
+    def paths(self) -> list[str]:
+        return [f"{self.folder}/{pattern}" for pattern in self.patterns]
+
+    def only(self, entries: Sequence[str]) -> Deliveries:
+        return Deliveries(self.spark, self.folder, [files.as_pattern(entry) for entry in entries])
+
+    def named(self, paths: DataFrame) -> DataFrame:
+        """Give each full ``path`` its delivery's ``file_name`` and ``entry``, which is its place in the folder."""
+        depth = len([part for part in files.qualified(self.spark, self.folder).split("/") if part])
+        relative = _unescaped(f"regexp_replace(path, {literal('^' + '[^/]+/+' * depth)}, '')")
+        in_parts = literal(f"(?s)^((?:[^/]+/)*?){_FOLDER_PREFIX}([^/]*)/.*")
+        parent, name = (f"regexp_extract(entry, {in_parts}, {group})" for group in (1, 2))
+        return paths.withColumn("entry", F.expr(relative)).withColumns(
+            {
+                "file_name": F.expr(f"IF(entry RLIKE {in_parts}, {parent} || {_unescaped(name)}, entry)"),
+                "entry": F.expr(f"regexp_replace(entry, {in_parts}, '$1{_FOLDER_PREFIX}$2')"),
+            }
+        )
+
+    def listing(self) -> DataFrame:
+        """Each delivery's ``file_name`` and ``entry``. No file is opened for it."""
+        return self.named(_listed_paths(self._text())).select("file_name", "entry").distinct()
+
+    def read(self) -> CsvFiles:
+        """Read the lines, which only a line feed ends. A file of zero bytes has a header without names.
+
+        A first pass notes the number of lines and the first line of each split. That gives every file's header and
+        every split's starting line number, so later passes number their lines without a shuffle.
+        """
+        # All passes must cut the files alike, so the split count is pinned instead of following the live executors.
+        if self.spark.conf.get(_SPLIT_COUNT, None) is None:
+            self.spark.conf.set(_SPLIT_COUNT, self.spark.sparkContext.defaultParallelism)
+        text = self._text()
+        scanned = text.selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS start",
+            "monotonically_increasing_id() AS id",
+            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        )
+
+        figures = ("count(*) AS lines", "min(id) AS first_id", "min_by(line, id) AS first_line")
+        # A scan passes over files of zero bytes, so every listed file ends in one more split that has no lines.
+        endings = _listed_paths(text).selectExpr("path", "0L AS lines")
+        found = scanned.groupBy("path", "start").agg(*map(F.expr, figures)).unionByName(endings, True)
+        in_file_order = Window.partitionBy("file_name").orderBy(F.isnull("start"), F.length("path"), "path", "start")
+        splits = materialize(
+            self.named(found)
+            .withColumn("lines_before", F.sum("lines").over(in_file_order) - F.col("lines"))
+            .withColumn("is_first", F.row_number().over(in_file_order) == 1)
+        )
+        headers = splits.where("is_first").selectExpr(
+            "file_name", "1L AS header_no", f"coalesce({header_names('first_line')}, array()) AS names"
+        )
+        return CsvFiles(_numbered(scanned, splits.where("lines > 0")), headers)
+
+    def _text(self) -> DataFrame:
+        return self.spark.read.text(self.paths, lineSep="\n", recursiveFileLookup=True)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """The deliveries of all three datasets."""
@@ -32,73 +101,40 @@ class DataFolder:
     spark: SparkSession
     path: str
 
-    def require_all(self) -> None:
-        """Raise ``ValidationError`` unless every dataset has a delivery."""
-        for dataset in DATASETS.values():
-            self._locate(dataset)
+    def has(self, dataset: Dataset) -> bool:
+        return bool(self._places(dataset))
+
+    def deliveries(self, dataset: Dataset) -> Deliveries:
+        """A dataset's deliveries. Raises ``ValidationError`` unless they lie in exactly one place."""
+        places = self._places(dataset)
+        if not places:
+            raise ValidationError(f"{self.path} holds no {dataset.name} file")
+        if len(places) > 1:
+            raise ValidationError(f"{self.path} holds flight files both directly and in its flights subfolder")
+        return places[0]
 
     def read(self, dataset: Dataset) -> CsvFiles:
-        return read_deliveries(self.spark, *self._locate(dataset))
+        return self.deliveries(dataset).read()
 
     def fingerprint(self) -> int | None:
         """A number that changes when a file is added, removed or modified. No file is opened for it."""
-        paths = [path for dataset in DATASETS.values() for path in _paths(*self._locate(dataset))]
+        paths = [path for dataset in DATASETS.values() for place in self._places(dataset) for path in place.paths]
         listing = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
         return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
-    def _locate(self, dataset: Dataset) -> tuple[str, list[str] | None]:
-        """Return the folder of a dataset's deliveries and their names, or None if it holds nothing else."""
-        stem = f"{dataset.name}*" if dataset is FLIGHTS else dataset.name
-        pattern = "{," + _FOLDER_PREFIX + "}" + stem + ".csv{,.gz,.bz2}"
-        names = [entry.name for entry in files.matches(self.spark, f"{self.path}/{pattern}")]
-
-        subfolder = f"{self.path}/{dataset.name}"
+    def _places(self, dataset: Dataset) -> list[Deliveries]:
+        stem, subfolder = f"{dataset.name}*" if dataset is FLIGHTS else dataset.name, f"{self.path}/{dataset.name}"
+        pattern, places = "{," + _FOLDER_PREFIX + "}" + stem + ".csv{,.gz,.bz2}", []
+        if files.count_matches(self.spark, f"{self.path}/{pattern}"):
+            places.append(Deliveries(self.spark, self.path, [pattern]))
         if dataset is FLIGHTS and files.count_matches(self.spark, f"{subfolder}/{files.VISIBLE}"):
-            if names:
-                raise ValidationError(f"{self.path} holds flight files both directly and in its flights subfolder")
-            return subfolder, None
-        if not names:
-            raise ValidationError(f"{self.path} holds no {dataset.name} file")
-        return self.path, names
+            places.append(Deliveries(self.spark, subfolder))
+        return places
 
 
-def read_deliveries(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> CsvFiles:
-    """Read the named deliveries in ``folder``, or all of them. A file of zero bytes is not seen.
-
-    A first pass notes the number of lines and the first line of each split. That gives every file's header and
-    every split's starting line number, so later passes number their lines without a shuffle.
-    """
-    # All passes must cut the files alike, so the split count is pinned instead of following the live executors.
-    if spark.conf.get(_SPLIT_COUNT, None) is None:
-        spark.conf.set(_SPLIT_COUNT, spark.sparkContext.defaultParallelism)
-    scanned = spark.read.text(_paths(folder, names), recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS id",
-        "value AS line",
-    )
-
-    in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "start")
-    splits = materialize(
-        scanned.groupBy("path", "start")
-        .agg(F.expr("count(*) AS lines"), F.expr("min(id) AS first_id"), F.expr("min_by(line, id) AS first_line"))
-        .selectExpr("*", f"{_delivery_name(_unescaped(relative_path(spark, folder, 'path')))} AS file_name")
-        .withColumn("lines_before", F.sum("lines").over(in_file_order) - F.col("lines"))
-    )
-    headers = splits.where("lines_before = 0").selectExpr(
-        "file_name", "1L AS header_no", f"{header_names('first_line')} AS names"
-    )
-    return CsvFiles(_numbered(scanned, splits), headers)
-
-
-def relative_path(spark: SparkSession, folder: str, path: str) -> str:
-    """SQL for the part of a file's full path that follows ``folder``."""
-    depth = len([part for part in files.qualified(spark, folder).split("/") if part])
-    return f"regexp_replace({path}, {literal('^' + '[^/]+/+' * depth)}, '')"
-
-
-def _paths(folder: str, names: Sequence[str] | None) -> list[str]:
-    return [folder] if names is None else [f"{folder}/{files.as_pattern(name)}" for name in names]
+def _listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan."""
+    return scan.sparkSession.createDataFrame(pa.table({"path": pa.array(files.listed_for(scan), pa.string())}))
 
 
 def _numbered(scanned: DataFrame, splits: DataFrame) -> DataFrame:
@@ -119,10 +155,3 @@ def _numbered(scanned: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _unescaped(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
-
-
-def _delivery_name(relative: str) -> str:
-    """SQL for the name of the delivery to which a file or a part belongs."""
-    entry = f"substring_index({relative}, '/', 1)"
-    after_prefix = _unescaped(f"substr({entry}, {len(_FOLDER_PREFIX) + 1})")
-    return f"IF(startswith({entry}, '{_FOLDER_PREFIX}'), {after_prefix}, {entry})"

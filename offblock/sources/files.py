@@ -12,7 +12,7 @@ from contextlib import closing
 from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A glob pattern for the names that Spark regards as data. The others are markers, checksums and work in progress.
 VISIBLE = "[^_.]*"
@@ -75,6 +75,12 @@ def matches(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(status.getPath().getName(), status.getLen()) for status in found)
 
 
+def listed_for(scan: DataFrame) -> list[str]:
+    """What ``scan.inputFiles()`` returns, fetched from the JVM in one call instead of one per file."""
+    strings = java_class(scan.sparkSession, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\r\n", scan._jdf.inputFiles()).splitlines()
+
+
 def read_state(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a JSON state file; one that was never written is empty."""
     file_system, hadoop_path = locate(spark, path)

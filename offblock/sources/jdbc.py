@@ -116,15 +116,14 @@ class Database:
                 raise
 
     def read(self, query: str, split_on: str | None = None) -> DataFrame:
-        """Have the database evaluate a query. With an integer column to split on, ranges are read in parallel."""
+        """Have the database evaluate a query.
+
+        With an integer column without nulls to split on, ranges of about equally many rows are read in parallel.
+        """
         source = f"({query}) answer"
-        options = {**self._options(source), "fetchsize": self.batch_size}
-        if split_on:
-            column = quoted(split_on)
-            with self.transaction() as transaction:
-                low, high = transaction.integers(f"SELECT MIN({column}), MAX({column}) FROM {source}")
-            options |= {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
-        return self.spark.read.format("jdbc").options(**options).load()
+        ranges = self._even_ranges(source, quoted(split_on)) if split_on else None
+        properties = {**self.properties, "fetchsize": str(self.batch_size)}
+        return self.spark.read.jdbc(self.url, source, predicates=ranges, properties=properties)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Insert rows in batches over several connections. A task that is run again may insert its rows twice."""
@@ -141,7 +140,7 @@ class Database:
         with self.transaction() as transaction:
             for dataset in tables:
                 transaction.drop_if_exists(_staged(dataset))
-                transaction.execute(self._create_staged(dataset))
+                transaction.execute(self._create(_staged(dataset), dataset))
         for dataset, df in tables.items():
             self.append(df.select(*dataset.columns), _staged(dataset))
 
@@ -156,14 +155,30 @@ class Database:
                     transaction.execute(f"ALTER TABLE {dataset.name} ADD {constraint}")
         return {dataset.name: count for dataset, count in counts.items()}
 
+    def _even_ranges(self, source: str, column: str) -> list[str]:
+        """A condition per connection, cut at the values that the database finds at equal distances in their order."""
+        ordered = f"SELECT {column} FROM {source} ORDER BY {column}"
+        with self.transaction() as transaction:
+            rows = transaction.count(source)
+            places = {rows * part // self.connections for part in range(1, self.connections) if rows}
+            cuts = sorted({transaction.integers(f"{ordered} OFFSET {n} ROWS FETCH FIRST ROW ONLY")[0] for n in places})
+        lower, upper = [f"{column} >= {cut}" for cut in cuts], [f"{column} < {cut}" for cut in cuts]
+        return [f"{low} AND {high}" for low, high in zip(["1 = 1", *lower], [*upper, "1 = 1"])]
+
     def _verify_staged(self, transaction: Transaction, dataset: Dataset, expected: int) -> None:
-        staged, repeated = _staged(dataset), f"{dataset.name}_repeated"
+        staged, repeated, key = _staged(dataset), f"{dataset.name}_repeated", quoted(*dataset.key)
         found = transaction.count(staged)
         if found > expected:
-            # An executor was lost after its insert had committed, and its task ran again.
-            transaction.execute(self._rename(staged, repeated))
-            transaction.execute(self._create_staged(dataset))
-            transaction.execute(f"INSERT INTO {staged} SELECT DISTINCT * FROM {repeated}")
+            # An executor was lost after its insert had committed, and its task ran again. Only its rows are rewritten.
+            same_key = " AND ".join(f"{staged}.{quoted(column)} = twice.{quoted(column)}" for column in dataset.key)
+            keys = f"(SELECT {key} FROM {staged} GROUP BY {key} HAVING COUNT(*) > 1)"
+            transaction.execute(self._create(repeated, dataset))
+            transaction.execute(
+                f"INSERT INTO {repeated} SELECT DISTINCT {staged}.* FROM {staged} JOIN {keys} twice ON {same_key}"
+            )
+            transaction.execute(f"ALTER TABLE {repeated} ADD PRIMARY KEY ({key})")
+            transaction.execute(f"DELETE FROM {staged} WHERE EXISTS (SELECT 1 FROM {repeated} twice WHERE {same_key})")
+            transaction.execute(f"INSERT INTO {staged} SELECT * FROM {repeated}")
             transaction.execute(f"DROP TABLE {repeated}")
             found = transaction.count(staged)
         if found != expected:
@@ -179,12 +194,12 @@ class Database:
     def _rename(self, table: str, name: str) -> str:
         return f"RENAME TABLE {table} TO {name}" if self._is_derby else f"ALTER TABLE {table} RENAME TO {name}"
 
-    def _create_staged(self, dataset: Dataset) -> str:
+    def _create(self, table: str, dataset: Dataset) -> str:
         columns = (
             f"{quoted(column.name)} {self._sql_type(column)}{' NOT NULL' if column.required else ''}"
             for column in dataset.fields
         )
-        return f"CREATE TABLE {_staged(dataset)} ({', '.join(columns)})"
+        return f"CREATE TABLE {table} ({', '.join(columns)})"
 
     def _sql_type(self, column: Field) -> str:
         if column.type != "string":

@@ -1,16 +1,17 @@
 """Reading and rewriting only those partitions of a table that a set of changes touches.
 
-Partition columns hold integers without nulls, such as a year and a month, so there are few partitions to list.
+Partition columns hold integers without nulls, such as a year, a month and a day, so there are few partitions to list.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.sql_text import identifier
+from offblock.functions.sql_text import identifier, literals
 from offblock.sources import files
 from offblock.sources.tables import Table
 
@@ -19,45 +20,39 @@ _PENDING = "merges"
 
 def in_partitions_of(changes: DataFrame, columns: Sequence[str]) -> Column:
     """A filter that makes Spark read only the partitions, by ``columns``, for which ``changes`` has rows."""
-    return _partition_name(columns).isin(_partition_names(changes, columns))
+    return _in_partitions(_partition_names(changes, columns), columns)
 
 
 def merge_partitions(table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the partitions for which ``changes`` has rows with ``merge`` of their stored rows.
 
     The merged rows are staged in full before any partition is overwritten, and a call that was stopped after
-    that point is finished by the next one, so no row is lost. That writes them twice. Once half of the partitions
-    are touched, it is cheaper to write the whole table once and swap it in.
+    that point is finished by the next one, so no row is lost. Other partitions are neither read nor written.
     """
     _apply_staged(table)
-    stored, definition = table.read(), table.definition()
-    touched = _partition_names(changes, definition.partition_by)
+    stored, partition_by = table.read(), table.definition().partition_by
+    touched = _partition_names(changes, partition_by)
     if not touched:
         return
-    is_touched = _partition_name(definition.partition_by).isin(touched)
-    merged = merge(stored.where(is_touched))
-
-    existing = {row["partition"] for row in table.spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()}
-    if 2 * len(existing.intersection(touched)) >= len(existing):
-        table.swap(stored.where(~is_touched).unionByName(merged), definition.partition_by)
-        return
-    staging = merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    staging.partitionBy(*definition.partition_by).parquet(_staging_path(table))
-    table.save_notes(_PENDING, {"partitions": touched})
+    staging = f"_staged/{table.name}-{uuid.uuid4().hex}"
+    merge(stored.where(_in_partitions(touched, partition_by))).write.parquet(f"{table.folder}/{staging}")
+    table.save_notes(_PENDING, {"staging": staging, "partitions": touched})
     _apply_staged(table)
+    file_system, own_folder = files.locate(table.spark, f"{table.folder}/{staging}")
+    file_system.delete(own_folder, True)
 
 
-def _partition_name(columns: Sequence[str]) -> Column:
-    """A row's partition folder, such as ``year=2015/month=3``."""
-    return F.expr(" || '/' || ".join(f"'{column}=' || {column}" for column in columns))
+def _partition_name(columns: Sequence[str]) -> str:
+    """SQL for a row's partition folder, such as ``year=2015/month=3``."""
+    return " || '/' || ".join(f"'{column}=' || {column}" for column in columns)
 
 
 def _partition_names(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    return [name for (name,) in df.select(*columns).distinct().select(_partition_name(columns)).collect()]
+    return [name for (name,) in df.select(*columns).distinct().selectExpr(_partition_name(columns)).collect()]
 
 
-def _staging_path(table: Table) -> str:
-    return f"{table.path}.staged"
+def _in_partitions(names: Sequence[str], columns: Sequence[str]) -> Column:
+    return F.expr(f"({_partition_name(columns)}) IN ({literals(names)})" if names else "false")
 
 
 def _apply_staged(table: Table) -> None:
@@ -65,13 +60,12 @@ def _apply_staged(table: Table) -> None:
     pending, definition = table.notes(_PENDING), table.definition()
     if not (pending.current and pending.content):
         return
-    staged = table.spark.read.schema(table.read().schema).parquet(_staging_path(table))
+    staged = table.spark.read.schema(table.read().schema).parquet(f"{table.folder}/{pending.content['staging']}")
     table.replace_partitions(staged, definition.partition_by)
 
     # A partition that lost all its rows has nothing staged to replace it, so it is emptied by name.
     values = ", ".join(identifier(name) for name in staged.columns if name not in definition.partition_by)
-    for partition in pending.content["partitions"]:
-        if not files.exists(table.spark, f"{_staging_path(table)}/{partition}"):
-            target = f"{table.sql_name} PARTITION ({partition.replace('/', ', ')})"
-            table.spark.sql(f"INSERT OVERWRITE {target} SELECT {values} FROM {{staged}} WHERE false", staged=staged)
+    for partition in set(pending.content["partitions"]).difference(_partition_names(staged, definition.partition_by)):
+        target = f"{table.sql_name} PARTITION ({partition.replace('/', ', ')})"
+        table.spark.sql(f"INSERT OVERWRITE {target} SELECT {values} FROM {{staged}} WHERE false", staged=staged)
     table.save_notes(_PENDING, {})

@@ -1,8 +1,7 @@
 """Snappy Parquet tables in the Spark catalog.
 
 Each table's definition is also saved beside its files. A job that starts with an empty catalog therefore finds
-the tables of earlier jobs, and a table whose rebuild was cut short is known to be incomplete. One job writes to a
-table at a time.
+the tables of earlier jobs. One job writes to a table at a time.
 """
 
 from __future__ import annotations
@@ -86,7 +85,7 @@ class Table:
 
     @property
     def path(self) -> str:
-        """Where a rebuild puts the files."""
+        """Where the first version of the table puts its files."""
         return f"{self.folder}/{self.name}"
 
     @property
@@ -137,9 +136,13 @@ class Table:
     def register(self, location: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Point the table at Parquet files that have the columns of ``like``."""
         location = files.qualified(self.spark, location).removeprefix(f"{files.qualified(self.spark, self.folder)}/")
-        definition = Definition(uuid.uuid4().hex, location, like.dtypes, list(partition_by))
-        files.write_state(self.spark, self._state_path(_DEFINITIONS), definition._asdict())
-        self._enter_in_catalog(definition)
+        self._define(Definition(uuid.uuid4().hex, location, like.dtypes, list(partition_by)))
+
+    def widen(self, like: DataFrame) -> None:
+        """Add the columns of ``like`` that the table lacks. They are null in its rows, and no file is rewritten."""
+        definition = self.definition()
+        if added := [column for column in like.dtypes if column[0] not in dict(definition.columns)]:
+            self._define(definition._replace(columns=[*definition.columns, *added]))
 
     def create_if_absent(self, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make sure that there is a table to which such rows can be added, starting it empty."""
@@ -154,24 +157,17 @@ class Table:
             files.make_folder(self.spark, self.path)
             self.register(self.path, like, partition_by)
 
-    def overwrite(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Written:
-        """Replace the table and its files with a query's result. The table is absent until that has succeeded."""
-        self.drop()
-        written = self._write(df, self.path, partition_by)
-        self.register(self.path, df, partition_by)
-        return written
-
-    def swap(
+    def overwrite(
         self,
         df: DataFrame,
         partition_by: Sequence[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
         **options: Any,
     ) -> Written:
-        """Replace the table with rows that may derive from it, keeping the old files in use until the end.
+        """Replace the table with rows that may derive from it. The old rows stay in use until the new are complete.
 
         The table alternates between two folders, so queries that began on the old files can finish. ``verify``
-        sees the new files and raises to call the swap off.
+        sees the new files and raises to call the replacement off.
         """
         spare = self._spare_folder()
         written = self._write(df, spare, partition_by, **options)
@@ -218,7 +214,12 @@ class Table:
 
     def _comment_for(self, definition: Definition) -> str:
         """The comment by which a catalog entry is known to be up to date."""
-        return f"{_COMMENT_PREFIX} {definition.version} at {self._absolute(definition.location)}"
+        version = f"{definition.version}.{len(definition.columns)}"
+        return f"{_COMMENT_PREFIX} {version} at {self._absolute(definition.location)}"
+
+    def _define(self, definition: Definition) -> None:
+        files.write_state(self.spark, self._state_path(_DEFINITIONS), definition._asdict())
+        self._enter_in_catalog(definition)
 
     def _enter_in_catalog(self, definition: Definition) -> None:
         location, comment = self._absolute(definition.location), self._comment_for(definition)

@@ -2,8 +2,8 @@
 
 A repeat or a correction may follow its flight after any length of time, so these jobs would have to keep every
 flight in Spark's state store for ever, and all copies of one record would meet in one task. They use their stored
-tables as their memory instead: the tables are partitioned by flight month, and a batch reads only the months that
-it has rows for.
+tables as their memory instead: the tables are partitioned by flight day, and a batch reads and writes only the
+days that it has rows for.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offblock.operators.joins import join_lookup
 from offblock.plans.corrections import HAS_KEY, KEY, record_updates
-from offblock.schemas import FLIGHT_MONTH, FLIGHTS
+from offblock.schemas import FLIGHT_DAY, FLIGHTS
 from offblock.sources.partitions import in_partitions_of
 from offblock.sources.scratch import materialize
 from offblock.sources.tables import Table
@@ -28,18 +28,18 @@ def drop_copies(flights: DataFrame, table: Table, every: str | None = None) -> S
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         if table.exists():
-            earlier = table.read().where(in_partitions_of(batch, FLIGHT_MONTH)).where(f"{BATCH_ID} < {batch_id}")
+            earlier = table.read().where(in_partitions_of(batch, FLIGHT_DAY)).where(f"{BATCH_ID} < {batch_id}")
             unseen = _distinct_and_absent_from(batch, earlier.select(*batch.columns))
         else:
             unseen = batch.distinct()
-        store_batch(table, unseen, batch_id, FLIGHT_MONTH)
+        store_batch(table, unseen, batch_id, FLIGHT_DAY)
 
     return for_each_batch(flights.select(*FLIGHTS.columns), table, append_unseen, every)
 
 
 def keep_latest_updates(updates: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep each flight's deciding update. A withdrawal stays as a row, so an older update cannot undo it."""
-    return for_each_batch(updates, table, lambda batch, _: record_updates(table, batch), every)
+    return for_each_batch(updates, table, lambda batch, _: record_updates(table, batch, FLIGHT_DAY), every)
 
 
 def match_corrections(
@@ -57,9 +57,9 @@ def match_corrections(
     )
 
     def append_matches(batch: DataFrame, batch_id: int) -> None:
-        store_batch(journal, batch, batch_id, FLIGHT_MONTH)
+        store_batch(journal, batch, batch_id, FLIGHT_DAY)
         stored, is_new = journal.read(), F.col(BATCH_ID) == batch_id
-        known = stored.where(in_partitions_of(stored.where(is_new), FLIGHT_MONTH))
+        known = stored.where(in_partitions_of(stored.where(is_new), FLIGHT_DAY))
         records = known.where("record_id IS NOT NULL")
         changes = materialize(
             known.where("update_id IS NOT NULL")

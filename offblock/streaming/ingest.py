@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.plans.bronze import QUARANTINE, separate_records
+from offblock.plans.bronze import add_flight_files
 from offblock.plans.gold import gold_flights
 from offblock.schemas import FLIGHTS
-from offblock.session import concurrently
-from offblock.sources import files
-from offblock.sources.csv_files import read_deliveries, relative_path
+from offblock.sources.csv_files import Deliveries
 from offblock.sources.lake import Lake
 from offblock.sources.tables import Table
 from offblock.streaming.replay import read_landing
-from offblock.streaming.running import for_each_batch, store_batch, writer_for
+from offblock.streaming.running import for_each_batch, writer_for
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -24,20 +20,17 @@ _LISTING = "path string, modificationTime timestamp, length bigint, content bina
 def ingest_csv(lake: Lake, landing: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
     """Add the usable records of flight files to bronze flights as the files land, and the rest to the quarantine.
 
-    A delivery must appear whole, by a rename. The stream only tracks which files are new; they are then read like
-    any other delivery, split over many tasks. It refuses a lake whose bronze flights a batch job has built.
+    A delivery must appear whole, by a rename. The stream only tracks which files are new. Each batch of them is a load
+    like any other, split over many tasks and logged, so it adds to what a batch job has built and is safe to repeat.
     """
-    spark, flights = lake.spark, lake.bronze(FLIGHTS.name)
-    arrivals = read_landing(spark, landing, _LISTING, files_per_batch, "binaryFile")
+    landed = Deliveries(lake.spark, landing)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        paths = (row["path"] for row in batch.take(files_per_batch))
-        if deliveries := list(_opened_deliveries(spark, landing, paths)):
-            rows = separate_records(read_deliveries(spark, landing, deliveries))
-            targets = zip((flights, lake.bronze(QUARANTINE)), rows)
-            concurrently(spark, lambda target: store_batch(*target, batch_id), targets)
+    def load(batch: DataFrame, _: int) -> None:
+        if entries := batch.distinct().toArrow()["entry"].to_pylist():
+            add_flight_files(lake, landed.only(entries), quarantine=True)
 
-    return for_each_batch(arrivals.selectExpr(f"{relative_path(spark, landing, 'path')} AS path"), flights, load, every)
+    arrivals = read_landing(lake.spark, landing, _LISTING, files_per_batch, "binaryFile")
+    return for_each_batch(landed.named(arrivals).select("entry"), lake.bronze(FLIGHTS.name), load, every)
 
 
 def enrich_gold(
@@ -46,13 +39,4 @@ def enrich_gold(
     """Append streaming flights to a gold table with their names. The file sink's log makes each count once."""
     enriched = gold_flights(flights, airlines, airports, keep=["record_id"])
     table.create_if_absent(enriched)
-    return writer_for(enriched, table, every).format("parquet").option("compression", "snappy").start(table.path)
-
-
-def _opened_deliveries(spark: SparkSession, landing: str, paths: Iterable[str]) -> Iterator[str]:
-    """Name each delivery that starts with one of these files. One in parts is loaded whole with its first."""
-    for path in paths:
-        name, _, part = path.partition("/")
-        parts = files.matches(spark, f"{landing}/{files.as_pattern(name)}/{files.VISIBLE}") if part else []
-        if not part or part == next(each.name for each in parts if each.size):
-            yield name
+    return writer_for(enriched, table, every).format("parquet").option("compression", "snappy").start(table.location)

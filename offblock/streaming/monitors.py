@@ -26,7 +26,7 @@ _STORES_FOR_DAYS = 4
 
 def maintain_daily(flights: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep a table of the daily silver figures equal to what a rebuild from all flights so far would give."""
-    return for_each_aggregate(DAILY.of(flights), table, table.swap, every, "complete", _STORES_FOR_DAYS)
+    return for_each_aggregate(DAILY.of(flights), table, table.overwrite, every, "complete", _STORES_FOR_DAYS)
 
 
 def maintain_delay_windows(
@@ -67,6 +67,6 @@ def maintain_worst_arrivals(flights: DataFrame, table: Table, k: int = 10, every
         worst = worst_arrivals(batch, k)
         if table.exists():
             worst = worst_arrivals(worst.unionByName(table.read()).drop("position").distinct(), k)
-        table.swap(worst)
+        table.overwrite(worst)
 
     return for_each_batch(flights, table, merge, every)

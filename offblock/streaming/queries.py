@@ -7,15 +7,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.plans import gold
+from offblock.plans import bronze, gold
 from offblock.plans.corrections import KEY, LATEST_UPDATES
 from offblock.plans.silver import DAILY, TALLIED_COLUMNS
 from offblock.schemas import FLIGHTS, ROUTE
 from offblock.sources import files
+from offblock.sources.csv_files import Deliveries
 from offblock.sources.csv_records import ORIGIN
 from offblock.sources.inputs import read_input
 from offblock.sources.lake import Lake
-from offblock.sources.line_archive import restore_files, with_archived_line_numbers
+from offblock.sources.line_archive import restore_files, restore_in_portions, with_archived_line_numbers
 from offblock.sources.scratch import new_folder
 from offblock.sources.tables import Table
 from offblock.streaming import changes, ingest, monitors
@@ -29,9 +30,15 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived flight files from a landing folder as a stream, quarantining unusable records."""
     lake, landing, lines = Lake.fresh(spark), new_folder(spark, "landing"), read_input(spark, data_dir, "flight_lines")
     restore_files(lines, landing)
-    files_per_batch = max(1, math.ceil(files.count_matches(spark, f"{landing}/*/{files.VISIBLE}") / BATCHES))
-    stored = _when_done(ingest.ingest_csv(lake, landing, files_per_batch), lake.bronze(FLIGHTS.name))
-    return with_archived_line_numbers(stored, lines).select(*ORIGIN, *FLIGHTS.columns)
+    return with_archived_line_numbers(_ingested(lake, landing), lines).select(*ORIGIN, *FLIGHTS.columns)
+
+
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load half of the flight files at once and stream the rest into the same table; list their extra values."""
+    lake, (backlog, landing) = Lake.fresh(spark), restore_in_portions(spark, data_dir, 2)
+    bronze.load_with_quarantine(lake, Deliveries(spark, f"{backlog}/flights").read())
+    values = bronze.extra_values(_ingested(lake, f"{landing}/flights"))
+    return with_archived_line_numbers(values, read_input(spark, data_dir, "flight_lines")).select(*values.columns)
 
 
 def stream_gold_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +93,11 @@ def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _when_done(changes.match_corrections(flights, updates, table), table).drop(BATCH_ID)
 
 
+def _ingested(lake: Lake, landing: str) -> DataFrame:
+    files_per_batch = max(1, math.ceil(files.count_matches(lake.spark, f"{landing}/*/{files.VISIBLE}") / BATCHES))
+    return _when_done(ingest.ingest_csv(lake, landing, files_per_batch), lake.bronze(FLIGHTS.name))
+
+
 def _flights(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return replay_input(spark, data_dir, "flights", ["record_id", *columns], BATCHES)
 

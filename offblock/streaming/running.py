@@ -50,4 +50,5 @@ def for_each_aggregate(
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Add a batch's rows to a table in partitions of their own, so that a repeated batch replaces itself."""
-    table.replace_partitions(rows.withColumn(BATCH_ID, F.expr(f"{batch_id}L")), [*partition_by, BATCH_ID])
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    table.replace_partitions(gathered.withColumn(BATCH_ID, F.expr(f"{batch_id}L")), [*partition_by, BATCH_ID])

@@ -14,6 +14,14 @@ USABLE_RECORDS = f"""
 WITH {parsed_csv(FLIGHTS)}
 SELECT file_name, line_no, {FLIGHT_COLUMNS} FROM flights_records WHERE reason IS NULL"""
 
+EXTRA_VALUES = f"""
+WITH {parsed_csv(FLIGHTS)}
+SELECT file_name, line_no, name AS column_name, value
+FROM flights_records
+LEFT JOIN (SELECT * FROM flights_cells WHERE name NOT IN {tuple(FLIGHTS.columns)} AND value IS NOT NULL)
+    USING (file_name, line_no)
+WHERE reason IS NULL"""
+
 GOLD_FLIGHTS_WITH_IDS = named_flights(keep="record_id,")
 
 DISTINCT_FLIGHTS = f"SELECT DISTINCT {FLIGHT_COLUMNS} FROM flights"

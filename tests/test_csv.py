@@ -68,8 +68,8 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, tmp_path)
     contents = {
         "flights/long.csv": HEADER + records(2, 3000),
         "flights/from windows+.csv": "\N{ZERO WIDTH NO-BREAK SPACE}" + (HEADER + records(2, 400)).replace("\n", "\r\n"),
-        "flights/in_parts.csv/part-9": HEADER + records(2, 300),
-        "flights/in_parts.csv/part-10": "\n" + records(302, 500),
+        "flights/file_name=in_parts.csv/part-9": HEADER + records(2, 300),
+        "flights/file_name=in_parts.csv/part-10": "\n" + records(302, 500),
     }
     folder = DataFolder(spark, write_files(tmp_path, contents))
     (tmp_path / "flights/packed.csv.gz").write_bytes(gzip.compress((HEADER + records(2, 900)).encode()))

@@ -9,8 +9,9 @@ import pytest
 
 from offblock.plans import rebuild
 from offblock.plans.analyst_sql import reconcile_layers, run_sql
-from offblock.plans.bronze import QUARANTINE, build_bronze, load_with_quarantine, with_record_ids
+from offblock.plans.bronze import build_bronze, extra_values, load_with_quarantine, with_record_ids
 from offblock.plans.gold import GOLD_TABLE
+from offblock.plans.loads import LOAD, LOAD_LOG, QUARANTINE
 from offblock.plans.silver import build_silver
 from offblock.schemas import FLIGHTS, ValidationError
 from offblock.sources.csv_files import DataFolder
@@ -21,21 +22,24 @@ FAULTY_FLIGHTS = HEADER.replace("\n", ",ONLY_HERE\n") + "2015,3,1,AA,LAX,JFK,4\n
 
 
 def test_bronze_keeps_extra_columns_and_reports_what_it_left_out(lake, delivery, caplog):
-    with_extras = " Gate ,Reason," + HEADER + '"B, 12",007,2015,4,1,BB,JFK,LAX,6\n'
-    write_files(Path(delivery), {"flights_extras.csv": with_extras, "flights_faulty.csv": FAULTY_FLIGHTS})
-    report = build_bronze(lake, delivery)
+    with_extras = " Gate ,Reason," + HEADER + '"B,\r12",007,2015,4,1,BB,JFK,LAX,6\n'
+    more = {"flights_extras.csv": with_extras, "flights_faulty.csv": FAULTY_FLIGHTS, "flights_void.csv": ""}
+    report = build_bronze(lake, write_files(Path(delivery), more))
 
     assert [(Path(table.path).name, table.row_count) for table in report.tables] == [
         ("airlines", 2),
         ("airports", 2),
         ("flights", 4),
     ]
-    assert rows_of(report.failed_files, "file_name", "records", "malformed_records") == [("flights_faulty.csv", 2, 1)]
+    assert rows_of(report.failed_files, "file_name", "status", "faulty_records") == [
+        ("flights_faulty.csv", "malformed", 1),
+        ("flights_void.csv", "no_records", 0),
+    ]
     assert "flights_faulty.csv" in caplog.text
     flights = lake.bronze("flights").read()
-    assert flights.dtypes[-2:] == [("gate", "string"), ("extra_reason", "string")]
+    assert flights.drop(LOAD).dtypes[-2:] == [("gate", "string"), ("extra_reason", "string")]
     in_load_order = rows_of(with_record_ids(flights), "record_id", "flight_number", "gate", "extra_reason")
-    assert [row[1:] for row in in_load_order] == [*((n, None, None) for n in (1, 2, 3)), (6, "B, 12", "007")]
+    assert [row[1:] for row in in_load_order] == [*((n, None, None) for n in (1, 2, 3)), (6, "B,\r12", "007")]
 
 
 @pytest.mark.parametrize(
@@ -53,15 +57,22 @@ def test_an_unusable_delivery_stops_bronze_before_any_write(lake, tmp_path, chan
     files = {name: text for name, text in (DELIVERY | change).items() if text is not None}
     with pytest.raises(ValidationError):
         build_bronze(lake, write_files(tmp_path / "unusable", files))
-    assert not Path(lake.root).exists()
+    assert [table.name for table in lake.register_all()] == [LOAD_LOG]
+    logged = lake.bronze(LOAD_LOG).read()
+    assert rows_of(logged, "file_name", "rows_written", "table_rows") == [(name, 0, 0) for name in sorted(files)]
+    assert {name for (name,) in rows_of(logged.where("status = 'stopped'"), "file_name")} == {*DELIVERY} - {*change}
 
 
 def test_every_record_is_either_loaded_or_quarantined(spark, lake, delivery):
-    csv = DataFolder(spark, write_files(Path(delivery), {"flights_faulty.csv": FAULTY_FLIGHTS})).read(FLIGHTS)
+    odd_names = "Line,extra_line,,Load_No," + HEADER + "a,b,c,NA,2015,3,1,AA,LAX,JFK,6\n"
+    more = {"flights_faulty.csv": FAULTY_FLIGHTS, "flights_odd.csv": odd_names}
+    csv = DataFolder(spark, write_files(Path(delivery), more)).read(FLIGHTS)
     for _ in range(2):
         load_with_quarantine(lake, csv)
-    assert rows_of(lake.bronze("flights").read(), "flight_number") == [(1,), (2,), (3,), (4,)]
-    refused = ("flights_faulty.csv", 3, "bad_number", "day", "2015,3,x,AA,LAX,JFK,5")
+    assert rows_of(lake.bronze("flights").read(), "flight_number") == [(1,), (2,), (3,), (4,), (6,)]
+    extras = rows_of(extra_values(lake.bronze("flights").read()), "value", "column_name")
+    assert extras == [("a", "line"), ("b", "extra_line"), ("c", ""), *[(None, None)] * 4]
+    refused = ("flights_faulty.csv", 3, "bad_number", "day", "2015,3,x,AA,LAX,JFK,5", 2)
     assert rows_of(lake.bronze(QUARANTINE).read()) == [refused]
 
 
@@ -81,7 +92,8 @@ def test_a_stopped_rebuild_carries_on_with_the_unfinished_layers(lake, delivery,
     assert data_files(f"{lake.root}/bronze") == bronze_files
     assert [table.row_count for table in written] == [2, 2, 3, 3, 2, 2, 3]
     assert rows_of(reconcile_layers(lake), "month", "gold_rows", "balanced") == [(1, 2, True), (2, 1, True)]
-    assert [file.parent.name for file in data_files(lake.silver("flights_daily").path)] == ["month=1", "month=2"]
+    daily = lake.silver("flights_daily")
+    assert [file.parent.name for file in data_files(daily.location)] == ["month=1", "month=2"]
     assert caplog.text.count("preview") == 3
 
 

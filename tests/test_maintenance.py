@@ -29,18 +29,18 @@ def stored_ids(table: Table) -> list[int]:
 def test_a_stopped_load_resumes_without_losing_or_repeating_rows(spark, lake):
     table = lake.bronze("flights")
     table.overwrite(spark.range(3))
-    with stopping(Table, "replace_partitions", after=True):
+    with stopping(Table, "append", after=True):
         incremental.append_batches(table, frame(spark, ALL_BATCHES))
-    first_batch = data_files(f"{table.path}/batch_month=2015-01-01")
+    first_batch = data_files(f"{table.location}/batch_month=2015-01-01")
 
     incremental.append_batches(table, frame(spark, ALL_BATCHES))
     incremental.append_batches(table, frame(spark, JANUARY))
     assert stored_ids(table) == [1, 2, 3, 4, 5]
-    assert set(first_batch) < set(data_files(table.path))
+    assert set(first_batch) < set(data_files(table.location))
     noted = table.notes(incremental.LOAD_AUDIT).content["batches"].values()
     assert [batch["rows"] for batch in noted] == [pq.read_table(batch["path"]).num_rows for batch in noted] == [2, 2, 1]
 
-    table.swap(table.read())
+    table.overwrite(table.read())
     with pytest.raises(ValidationError, match="was replaced after load 'initial' began"):
         incremental.append_batches(table, frame(spark, MARCH))
     assert stored_ids(table) == [1, 2, 3, 4, 5]
@@ -48,6 +48,14 @@ def test_a_stopped_load_resumes_without_losing_or_repeating_rows(spark, lake):
     assert stored_ids(table) == [5]
 
 
+def test_two_deliveries_in_one_month_both_stay(spark, lake):
+    table = lake.bronze("flights")
+    for ids in ([1, 2], [3], [2, 3, 4]):
+        incremental.append_batches(table, frame(spark, map(flight, ids)))
+    assert stored_ids(table) == [1, 2, 3, 4]
+    assert table.notes(incremental.LOAD_AUDIT).content["batches"]["2015-01-01"]["rows"] == 4
+
+
 def test_a_batch_without_a_required_value_is_not_written(spark, lake):
     table, flawed = lake.bronze("flights"), [*ALL_BATCHES, flight(6, airline=None, received_at=at(2, 4))]
     with pytest.raises(ValidationError, match=r"2015-02-01 has nulls in \['airline'\]"):
@@ -57,7 +65,6 @@ def test_a_batch_without_a_required_value_is_not_written(spark, lake):
 
 def test_the_daily_table_counts_nothing_twice_and_leaves_other_months_unwritten(spark, lake):
     table = lake.silver(DAILY.name)
-    DAILY.store(lake, DAILY.of(frame(spark, [flight(9, month=9)])))
     with stopping(Table, "replace_partitions", call=2):
         incremental.update_daily(lake, frame(spark, JANUARY + FEBRUARY))
     assert_same(table.read().select(*DAILY.columns), DAILY.of(frame(spark, JANUARY)))
@@ -72,6 +79,20 @@ def test_the_daily_table_counts_nothing_twice_and_leaves_other_months_unwritten(
     assert rows_of(table.read(), "month", "day", "batches", "last_batch")[0] == (1, 1, 2, datetime.date(2015, 2, 1))
 
 
+def test_the_daily_table_adds_deliveries_of_one_month_and_refuses_what_it_cannot_tell_apart(spark, lake):
+    table = lake.silver(DAILY.name)
+    for ids in ([1, 2], [3], [3, 4]):
+        incremental.update_daily(lake, frame(spark, map(flight, ids)))
+    with pytest.raises(ValidationError, match="record_id BETWEEN 1 AND 2"):
+        incremental.update_daily(lake, frame(spark, [flight(2)]))
+    assert rows_of(table.read(), "total_flights", "batches") == [(4, 1)]
+
+    DAILY.store(lake, DAILY.of(frame(spark, ALL_BATCHES)))
+    with pytest.raises(ValidationError, match="was rebuilt from bronze"):
+        incremental.update_daily(lake, frame(spark, [flight(9)]))
+    assert_same(table.read(), DAILY.of(frame(spark, ALL_BATCHES)))
+
+
 def test_compaction_keeps_every_month_whole(spark, any_dir):
     months = queries.bronze_compaction(spark, any_dir).toArrow()
     assert_same(months.drop_columns("files"), run_duckdb(FLIGHT_MONTHS, any_dir))
@@ -98,7 +119,7 @@ def test_exported_files_read_in_name_order_give_ascending_positions(spark, lake,
     table, flights = lake.gold(layout.TIMETABLE), read_input(spark, str(data_root / "sf0.01"), "flights")
     for _ in range(2):
         layout.export_timetable(flights, table)
-    parts = [pq.read_table(file) for file in data_files(table.path)]
+    parts = [pq.read_table(file) for file in data_files(table.location)]
     assert parts[0].column_names == ["position", *flights.columns]
     assert [position for part in parts for position in part["position"].to_pylist()] == [*range(1, flights.count() + 1)]
     assert max(map(len, parts)) < 2 * flights.count() / min(8, spark.sparkContext.defaultParallelism)
@@ -132,3 +153,7 @@ def test_the_monthly_table_gains_and_loses_groups_once(spark, lake):
     for _ in range(2):
         corrected = corrections.update_monthly(lake, frame(spark, feed, "flight_updates"))
         assert rows_of(corrected, "month", "total_flights", "flights_change") == [(1, 4, 1), (2, 1, 0), (4, 1, 1)]
+
+    later_feed = frame(spark, [update(4, 1, at(4, 2), withdrawn=True)], "flight_updates")
+    corrected = corrections.update_monthly(lake, later_feed)
+    assert rows_of(corrected, "month", "total_flights", "flights_change") == [(1, 3, 0), (2, 1, 0), (4, 1, 1)]

@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from offblock.plans.corrections import latest_deliveries
 from offblock.plans.gold import gold_flights
 from offblock.plans.silver import DAILY, MONTHLY
 from offblock.quality.plausibility import inconsistent_records
@@ -81,6 +82,11 @@ def test_connections_are_counted_without_any_join(flights):
     assert not re.search("Join|Cartesian", plan_of(missed_connections(flights)))
 
 
+def test_repeats_are_resolved_without_any_join(flights):
+    plan = plan_of(latest_deliveries(flights))
+    assert "Join" not in plan and shuffles(plan) == 2
+
+
 def test_lines_are_split_once_without_a_shuffle_or_python(spark, delivery):
     plan = plan_of(DataFolder(spark, delivery).read(FLIGHTS).parse(FLIGHTS).where("reason IS NULL"))
     assert (shuffles(plan), plan.count("split(line#")) == (0, 1)

@@ -70,12 +70,13 @@ def test_rows_that_a_repeated_task_inserted_twice_count_once(spark, database, mo
 
 
 def test_the_database_filters_and_several_connections_read(spark, database):
-    flights = frame(spark, [flight(n, departure_delay=float(n % 2), airline="é🛫 " * n) for n in range(100)])
+    flights = frame(spark, [flight(n**9, departure_delay=float(n % 2), airline="é🛫 " * n) for n in range(100)])
     for _ in range(2):
         relational.publish_delays(database, flights)
     late = relational.read_late_departures(database)
     assert rows_of(late) == rows_of(flights.where("departure_delay > 0"), *late.columns)
-    assert late.selectExpr("spark_partition_id()").distinct().count() == database.connections
+    per_connection = late.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(per_connection, "count") == [(12,), (12,), (13,), (13,)]
 
 
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):

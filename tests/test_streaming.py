@@ -10,12 +10,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from offblock.plans import sql as plans_sql
-from offblock.plans.bronze import QUARANTINE, build_bronze
+from offblock.plans.bronze import build_bronze
+from offblock.plans.loads import QUARANTINE, Load
 from offblock.sources.inputs import SCHEMAS, input_path, read_input
 from offblock.sources.tables import Table
 from offblock.streaming import changes, ingest, monitors, sql
+from offblock.streaming.jobs import JOBS
 from offblock.streaming.replay import read_landing, replay_input
-from tests.support import HEADER, assert_same, rows_of, run_duckdb, stopping, write_files
+from tests.support import (
+    HEADER,
+    arrow_table,
+    assert_same,
+    at,
+    data_files,
+    flight,
+    rows_of,
+    run_duckdb,
+    stopping,
+    update,
+    write_files,
+)
 
 PIECES = 3
 
@@ -38,8 +52,8 @@ class Feed:
 @pytest.mark.parametrize(
     ("start", "inputs", "last_step", "statement"),
     [
-        (monitors.maintain_daily, ["flights"], (Table, "swap", 2), plans_sql.FLIGHTS_DAILY),
-        (monitors.maintain_worst_arrivals, ["flights"], (Table, "swap", 2), sql.WORST_ARRIVALS),
+        (monitors.maintain_daily, ["flights"], (Table, "overwrite", 2), plans_sql.FLIGHTS_DAILY),
+        (monitors.maintain_worst_arrivals, ["flights"], (Table, "overwrite", 2), sql.WORST_ARRIVALS),
         (monitors.maintain_delay_windows, ["flights"], (monitors, "merge_partitions", 1), sql.AIRPORT_DELAY_WINDOWS),
         (changes.drop_copies, ["flights"], (changes, "store_batch", 2), sql.DISTINCT_FLIGHTS),
         (changes.keep_latest_updates, ["flight_updates"], (changes, "record_updates", 2), plans_sql.LATEST_UPDATES),
@@ -62,6 +76,28 @@ def test_a_repeated_batch_changes_nothing(spark, lake, awkward_dir, tmp_path, st
     assert_same(table.read().select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", ["distinct", "updates", "matches"])
+def test_a_batch_of_one_day_neither_reads_nor_rewrites_the_rest_of_its_month(lake, tmp_path, name):
+    def land_and_run(number: int, days: list[int]) -> None:
+        flights = [flight(100 * number + day, day=day) for day in days]
+        updates = [update(row["record_id"], row["flight_number"], at(1, 4), day=row["day"]) for row in flights]
+        for feed, rows in {"flights": flights, "flight_updates": updates}.items():
+            (tmp_path / feed).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(feed, rows), tmp_path / feed / f"{number}.parquet")
+        JOBS[name].follow(lake, str(tmp_path)).awaitTermination()
+
+    land_and_run(1, [1, 2, 3])
+    # The files of the other days are corrupted on purpose, so that reading one would fail the batch.
+    other_days = {file: file.read_bytes() for file in data_files(lake.root) if {"day=1", "day=3"} & {*file.parts}}
+    for file in other_days:
+        file.write_bytes(b"corrupted")
+    land_and_run(2, [2])
+    assert {file.read_bytes() for file in other_days} == {b"corrupted"}
+    for file, content in other_days.items():
+        file.write_bytes(content)
+    assert JOBS[name].table(lake).read().count() == 4
+
+
 def test_gold_grows_from_run_to_run(spark, lake, awkward_dir, tmp_path):
     table, feed = lake.gold("streamed"), Feed(spark, awkward_dir, "flights", tmp_path)
     lookups = [read_input(spark, awkward_dir, name) for name in ("airlines", "airports")]
@@ -86,9 +122,9 @@ def test_each_landed_record_is_loaded_or_quarantined_once(lake, tmp_path):
         "a [1].csv": HEADER + "2015,1,1,AA,LAX,JFK,1\n",
         "b.csv": "flight_number,day,month,year,airline,origin_airport,destination_airport\n2,1,1,2015,A,B,C\n9,x\n",
     }
-    late = {"c.csv/part-0": HEADER + "2015,1,1,AA,LAX,JFK,3\n", "c.csv/part-1": "2015,1,1,AA,LAX,JFK,4\n"}
+    late = {"file_name=c.csv/0": HEADER + "2015,1,1,AA,LAX,JFK,3\n", "file_name=c.csv/1": "2015,1,1,AA,LAX,JFK,4\n"}
     landing = tmp_path / "landing"
-    with stopping(ingest, "store_batch", call=3, after=True):
+    with stopping(Load, "record", call=2):
         ingest.ingest_csv(lake, write_files(landing, early), files_per_batch=1).awaitTermination()
 
     # A file keeps its age when it is moved into the folder.
@@ -105,9 +141,21 @@ def test_each_landed_record_is_loaded_or_quarantined_once(lake, tmp_path):
     assert rows_of(lake.bronze(QUARANTINE).read(), "line", "reason") == [("9,x", "bad_number")]
 
 
-def test_a_stream_does_not_write_over_what_a_batch_job_built(lake, delivery, tmp_path):
+def test_a_resume_with_smaller_batches_loses_no_file(lake, tmp_path):
+    landing = write_files(tmp_path / "landing", {f"{n}.csv": HEADER + f"2015,1,1,AA,LAX,JFK,{n}\n" for n in range(6)})
+    with stopping(ingest, "add_flight_files"):
+        ingest.ingest_csv(lake, landing, files_per_batch=6).awaitTermination()
+    ingest.ingest_csv(lake, landing, files_per_batch=2).awaitTermination()
+    assert rows_of(lake.bronze("flights").read(), "flight_number") == [(n,) for n in range(6)]
+
+
+def test_files_landing_in_a_dated_folder_add_to_a_built_table_by_their_own_headers(lake, delivery, tmp_path):
     build_bronze(lake, delivery)
-    landing = write_files(tmp_path / "landing", {"a.csv": HEADER + "2015,1,1,AA,LAX,JFK,1\n"})
-    with pytest.raises(Exception, match="another kind of job"):
-        ingest.ingest_csv(lake, landing).awaitTermination()
-    assert lake.bronze("flights").read().count() == 3
+    landed = {
+        "day1/m.csv": HEADER + "2015,1,1,AA,LAX,JFK,11\n",
+        "day1/a.csv": "Gate,year,month,day,airline,destination_airport,origin_airport\n0.50,2015,1,1,AA,JFK,LAX\n",
+    }
+    for name, text in landed.items():
+        ingest.ingest_csv(lake, write_files(tmp_path / "landing", {name: text})).awaitTermination()
+    found = rows_of(lake.bronze("flights").read(), "file_name", "origin_airport", "gate")
+    assert found[:2] == [("day1/a.csv", "LAX", "0.50"), ("day1/m.csv", "LAX", None)] and len(found) == 5

@@ -34,9 +34,9 @@ def as_another_job_sees(table: Table) -> Table:
 
 
 def test_a_rebuild_leaves_no_stale_partition(spark, table):
-    assert table.overwrite(numbers(spark, 2, 9, value=1), ["month"]) == (str(table), 2, table.path)
+    assert table.overwrite(numbers(spark, 2, 9, value=1), ["month"]) == (str(table), 2, f"{table.path}.alternate")
     assert rows_of(spark.sql(f"SELECT * FROM {table}")) == [(1, 2), (1, 9)]
-    stored = data_files(table.path)
+    stored = data_files(table.location)
     assert [file.parent.name for file in stored] == ["month=2", "month=9"]
     assert pq.read_metadata(stored[0]).row_group(0).column(0).compression == "SNAPPY"
 
@@ -45,7 +45,7 @@ def test_another_job_finds_the_table_and_follows_its_replacement(spark, table):
     reader = as_another_job_sees(table)
     assert reader.read().dtypes == [("value", "bigint"), ("month", "bigint")]
     assert reader.read().count() == 5
-    table.swap(table.read().where("month = 5"))
+    table.overwrite(table.read().where("month = 5"))
     assert rows_of(reader.read()) == [(0, 5)]
 
 
@@ -57,7 +57,7 @@ def test_a_table_registered_by_other_means_can_be_read_and_rewritten(spark, lake
     foreign = lake.bronze("flights")
     spark.sql(f"CREATE DATABASE {foreign.database}")
     spark.range(3).write.saveAsTable(str(foreign), path=foreign.path)
-    foreign.swap(foreign.read().where("id > 0"))
+    foreign.overwrite(foreign.read().where("id > 0"))
     assert rows_of(foreign.read()) == [(1,), (2,)]
 
 
@@ -68,20 +68,30 @@ def test_a_copied_lake_uses_its_own_files(spark, table, tmp_path):
     assert rows_of(table.read().where("month = 1")) == [(0, 1)]
 
 
-def test_a_rebuild_that_was_cut_short_is_known_to_be_incomplete(spark, table):
+def test_a_rebuild_that_was_cut_short_leaves_the_old_table_readable(spark, table):
     with stopping(Table, "register"):
         table.overwrite(numbers(spark, 7))
-    for view in (table, as_another_job_sees(table)):
-        with pytest.raises(MissingTableError):
-            view.read()
+    assert table.read().count() == as_another_job_sees(table).read().count() == 5
 
+    with stopping(Table, "register"):
+        table.sibling("first").overwrite(numbers(spark, 7))
+    with pytest.raises(MissingTableError):
+        table.sibling("first").read()
+
+
+def test_a_widened_table_keeps_its_files_and_other_jobs_see_the_column(spark, table):
+    reader, stored = as_another_job_sees(table), data_files(table.location)
+    assert reader.read().columns == ["value", "month"]
+    table.widen(numbers(spark, 1).selectExpr("*", "'x' AS `a.b, c`"))
+    assert rows_of(reader.read(), "a.b, c") == [(None,)] * 5 and data_files(table.location) == stored
 
-def test_a_swap_that_fails_its_check_leaves_the_old_rows_in_use(table):
+
+def test_a_replacement_that_fails_its_check_leaves_the_old_rows_in_use(table):
     def refuse(written):
         raise Stopped
 
     with pytest.raises(Stopped):
-        table.swap(table.read().limit(1), verify=refuse)
+        table.overwrite(table.read().limit(1), verify=refuse)
     assert table.read().count() == 5
 
 
@@ -111,6 +121,13 @@ def test_a_stopped_merge_is_finished_by_the_next_and_spares_other_partitions(spa
     assert data_files(table.location)[-3:] == untouched
 
 
+def test_a_merge_of_most_partitions_spares_the_rest_and_leaves_no_copy(spark, table):
+    untouched = data_files(table.location)[-1]
+    merge_partitions(table, numbers(spark, 1, 2, 3, 4), lambda stored: stored.selectExpr("1L AS value", "month"))
+    assert rows_of(table.read(), "month", "value") == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 0)]
+    assert len(data_files(table.folder)) == 5 and untouched in data_files(table.location)
+
+
 def test_rows_staged_before_a_rebuild_are_not_applied_after_it(spark, table):
     with stopping(Table, "replace_partitions"):
         merge_partitions(table, numbers(spark, 1), lambda stored: numbers(spark, 1, value=-1))
@@ -121,11 +138,14 @@ def test_rows_staged_before_a_rebuild_are_not_applied_after_it(spark, table):
 
 def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):
     lasting = scratch.materialize(spark.range(3))
-    with scratch.temporary_steps(spark):
+    with scratch.temporary_steps(spark) as keep:
+        kept = keep(spark.range(3))
         file = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
         assert file.exists() and file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
     assert not file.parent.exists()
-    assert lasting.count() == 3
+    assert lasting.count() == kept.count() == 3
+    scratch.discard(kept)
+    assert not Path(kept.inputFiles()[0].removeprefix("file:")).exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():
