@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions import measures
 from offblock.functions.distributions import f_tail, t_critical, t_two_sided
-from offblock.regression.least_squares import Fit, Moments, linear_combination
+from offblock.regression.least_squares import Fit, Moments, linear_combination, moments_of
 from offblock.schemas import CAUSES
 from offblock.sources.results import result_frame
 
@@ -61,7 +61,7 @@ class Regression:
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> Regression:
         """Fit an intercept and ``features`` to ``label`` in one pass. The columns must be doubles without nulls."""
-        moments = Moments.of(rows, features, label)
+        moments = moments_of(rows, [*features, label])
         fit = Fit.solve(moments)
         if fit:
             log.info("fitted %s on %d rows: R squared %s, RMSE %.4f", label, fit.n, fit.r2, fit.rmse)
@@ -114,8 +114,8 @@ class Regression:
             for name, value in zip(self.features, correlation[-1])
         ]
         if self.moments.independent():
-            condition = math.sqrt(np.linalg.cond(self.moments.gram[:-1, :-1]))
-            for row, inflation in zip(rows, np.diag(np.linalg.inv(correlation[:-1, :-1]))):
+            condition = np.linalg.cond(self.moments.factor[:-1, :-1])
+            for row, inflation in zip(rows, (np.linalg.inv(self.moments.standardized[:-1, :-1]) ** 2).sum(axis=1)):
                 row.update(vif=inflation, condition_number=condition)
         return result_frame(self.rows.sparkSession, rows, _COLLINEARITY)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.distributions import normal_quantile
-from offblock.operators.ordering import with_position, with_previous
+from offblock.operators.ordering import in_slices, with_position
 from offblock.regression.delay_model import Regression, reported_p
 from offblock.sources.results import result_frame
 
@@ -16,20 +17,13 @@ _DIAGNOSTICS = """n bigint, skew double, kurtosis double, jarque_bera double, ja
     omnibus_p double, durbin_watson double"""
 
 
-def residual_diagnostics(regression: Regression, row_id: str = "record_id") -> DataFrame:
+def residual_diagnostics(regression: Regression, row_id: Sequence[str] = ("record_id",)) -> DataFrame:
     """One row with the residuals' shape, two normality tests and the Durbin-Watson statistic in ``row_id`` order."""
     rows = []
     if regression.fit and not regression.fit.residual_squares:
         rows.append({"n": regression.fit.n})
     elif regression.fit:
-        residuals = regression.scored().select(row_id, "residual")
-        shape = with_previous(residuals, F.col("residual"), [row_id], "previous").selectExpr(
-            "count(*) AS n",
-            "skewness(residual) AS skew",
-            "kurtosis(residual) + 3 AS kurtosis",
-            "try_divide(sum((residual - previous) * (residual - previous)), sum(residual * residual)) AS durbin_watson",
-        )
-        row = shape.first().asDict()
+        row = _shape(regression, row_id)
         for name, test in {"jarque_bera": jarque_bera, "omnibus": omnibus}.items():
             row[name] = test(row["n"], row["skew"], row["kurtosis"])
             if row[name] is not None:
@@ -38,10 +32,10 @@ def residual_diagnostics(regression: Regression, row_id: str = "record_id") -> D
     return result_frame(regression.rows.sparkSession, rows, _DIAGNOSTICS)
 
 
-def residual_qq(regression: Regression, row_id: str = "record_id") -> DataFrame:
+def residual_qq(regression: Regression, row_id: Sequence[str] = ("record_id",)) -> DataFrame:
     """Pair the sorted, standardized residuals with the quantiles that normal residuals would have."""
     n, deviation = (regression.fit.n, regression.fit.rmse) if regression.fit else (0, 0.0)
-    ordered = with_position(regression.scored().select("residual", row_id), ["residual", row_id])
+    ordered = with_position(regression.scored().select("residual", *row_id), ["residual", *row_id], rows=n)
     # With an intercept the residuals have mean zero, which makes the RMSE their standard deviation.
     return ordered.select(
         "position",
@@ -77,6 +71,33 @@ def omnibus(n: int, skew: float, kurtosis: float) -> float | None:
     return None if kurtosis_score is None else _skew_score(n, skew) ** 2 + kurtosis_score**2
 
 
+def _shape(regression: Regression, row_id: Sequence[str]) -> dict[str, float]:
+    """Sum the residuals' powers and squared steps slice by slice; a step between slices needs only their ends."""
+    # With an intercept the residuals have mean zero, so these are their central moments, at a scale near 1.
+    residuals = regression.scored().select(*row_id, (F.col("residual") / regression.fit.rmse).alias("r"))
+    step = F.col("r") - F.lag("r").over(Window.partitionBy("_slice").orderBy(*row_id))
+    sums = ("count(*) AS n", "sum(r * r) AS r2", "sum(r * r * r) AS r3", "sum(r * r * r * r) AS r4")
+    slices = (
+        in_slices(residuals, row_id, regression.fit.n)
+        .withColumn("step", step)
+        .groupBy("_slice")
+        .agg(
+            *map(F.expr, sums),
+            F.expr("sum(step * step) AS steps"),
+            F.min_by("r", F.struct(*row_id)).alias("first"),
+            F.max_by("r", F.struct(*row_id)).alias("last"),
+        )
+        .withColumn("entry", F.col("first") - F.lag("last").over(Window.orderBy("_slice")))
+    )
+    shape = slices.selectExpr(
+        "sum(n) AS n",
+        "sqrt(sum(n)) * sum(r3) / pow(sum(r2), 1.5) AS skew",
+        "sum(n) * sum(r4) / pow(sum(r2), 2) AS kurtosis",
+        "(nvl(sum(steps), 0) + nvl(sum(entry * entry), 0)) / sum(r2) AS durbin_watson",
+    )
+    return shape.first().asDict()
+
+
 def _skew_score(n: int, skew: float) -> float:
     """Skewness as a normal score, by D'Agostino's transformation."""
     # The excess is formed from integers, as it vanishes for large n.

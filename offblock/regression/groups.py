@@ -1,4 +1,4 @@
-"""Many regressions from one aggregation: one per group, and one per group left out."""
+"""Many regressions from one pass: one per group, and one per group left out."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.joins import join_lookup
 from offblock.regression.delay_model import FEATURES, LABEL
-from offblock.regression.least_squares import Fit, Moments
+from offblock.regression.least_squares import Fit, Moments, moments_by
 from offblock.sources.results import result_frame
 
 MOST_FOLDS = 1000
@@ -24,14 +24,14 @@ def regression_by_group(
 ) -> DataFrame:
     """Fit each group on the features that vary within it. ``status`` is ``ok``, ``too_few`` or ``singular``.
 
-    A group reaches Python as one row of sums, so the busiest airport costs no more to solve than the quietest.
+    Each task reduces its rows of a group to one factor, so the busiest airport never meets in one task.
     """
     slopes = [f"coef_{name}" for name in features]
     numbers = ["intercept", *slopes, "rmse", "r2"]
 
-    def solve_one(sums: dict) -> dict:
-        moments = Moments.from_row(sums)
-        solved = {group: sums[group], "n": moments.n}
+    def solve_one(row: dict) -> dict:
+        moments = Moments.from_row(row)
+        solved = {group: row["key"], "n": moments.n}
         if moments.n <= len(features) + 1:
             return solved | {"status": "too_few"}
         varying = np.flatnonzero(moments.varies[:-1])
@@ -47,18 +47,18 @@ def regression_by_group(
 
     doubles = ", ".join(f"{name} double" for name in numbers)
     schema = f"{group} {dict(rows.dtypes)[group]}, n bigint, status string, {doubles}"
-    return rows.groupBy(group).agg(*Moments.aggregates(features, label)).mapInPandas(solve, schema)
+    return moments_by(rows, F.col(group), [*features, label]).mapInPandas(solve, schema)
 
 
 def cross_validate(rows: DataFrame, fold: str, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
     """Score each value of the non-null column ``fold`` with a model fitted on all the others.
 
-    This takes two passes however many folds there are: one for every fold's sums, one for every fold's errors.
+    This takes two passes however many folds there are: one for every fold's factor, one for every fold's errors.
     """
-    sums = rows.groupBy(fold).agg(*Moments.aggregates(features, label)).take(MOST_FOLDS + 1)
-    if len(sums) > MOST_FOLDS:
+    factors = moments_by(rows, F.col(fold), [*features, label]).take(MOST_FOLDS + 1)
+    if len(factors) > MOST_FOLDS:
         raise ValueError(f"{fold} has more than {MOST_FOLDS} values, too many to use as folds")
-    moments = {row[fold]: Moments.from_row(row) for row in sums}
+    moments = {row["key"]: Moments.from_row(row) for row in factors}
 
     models = []
     for held_out in moments:

@@ -1,40 +1,29 @@
-"""Ordinary least squares from one aggregation.
+"""Ordinary least squares in one pass, by a QR factorization that is merged from those of the partitions.
 
-A fit depends on the rows only through the sums of products of their columns. Spark computes those sums, for the
-whole table or per group, and what remains is a system with one equation per feature. Sums of separate groups
-add up, so refitting on any union of groups needs no further pass.
+A fit depends on the rows only through the triangular factor R of their columns. Each task factors its own rows, and
+two factors merge by factoring one on top of the other, so any union of groups can be refitted without a further pass.
+Unlike sums of products, the factor squares nothing: a wild value costs half as many digits, and the residual is a
+length that is read off rather than a difference of two large numbers.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import batched
+from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Features count as linearly dependent when their correlation matrix has an eigenvalue below this.
-SINGULAR_BELOW = 1e-10
-# An unexplained share of variance below this is rounding error, and the fit is exact.
-_EXACT_BELOW = 1e-14
-
-
-def product_sums(columns: Sequence[str], weight: str = "") -> Column:
-    """Aggregate the upper triangle of X'X, where X is a column of ones followed by ``columns``."""
-    terms = ["1D", *columns]
-    factor = f"{weight} * " if weight else ""
-    return F.expr(f"array({', '.join(f'sum({factor}{a} * {b})' for i, a in enumerate(terms) for b in terms[i:])})")
-
-
-def symmetric(upper_triangle: Sequence[float | None]) -> np.ndarray:
-    """Rebuild the matrix that ``product_sums`` aggregated."""
-    size = math.isqrt(2 * len(upper_triangle))
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = [value or 0.0 for value in upper_triangle]
-    return matrix + np.triu(matrix, 1).T
+_MOMENTS = "n bigint, factor array<double>, least array<double>, greatest array<double>"
+# The factors of a whole table are merged into at most this many on the cluster.
+_FINAL_FACTORS = 16
+# A task passes its factors on after merging so many pieces, which bounds its memory.
+_PIECES_AT_ONCE = 20_000
 
 
 def linear_combination(coefficients: Sequence[float], features: Sequence[str]) -> Column:
@@ -45,61 +34,59 @@ def linear_combination(coefficients: Sequence[float], features: Sequence[str]) -
 
 @dataclass(frozen=True)
 class Moments:
-    """Product sums and ranges of some rows' features and, last, their label."""
+    """Of ``n`` rows: the ranges of their features and, last, their label, and the factor R of ones and those columns."""
 
-    gram: np.ndarray
+    n: int
+    factor: np.ndarray
     least: np.ndarray
     greatest: np.ndarray
 
-    @staticmethod
-    def aggregates(features: Sequence[str], label: str) -> list[Column]:
-        columns = [*features, label]
-        return [
-            product_sums(columns).alias("products"),
-            F.expr(f"array({', '.join(f'min({name})' for name in columns)}) AS least"),
-            F.expr(f"array({', '.join(f'max({name})' for name in columns)}) AS greatest"),
-        ]
-
     @classmethod
-    def from_row(cls, row: Mapping[str, Sequence[float]]) -> Moments:
-        return cls(symmetric(row["products"]), np.array(row["least"], float), np.array(row["greatest"], float))
+    def of(cls, values: np.ndarray) -> Moments:
+        factor = _triangular(np.column_stack((np.ones(len(values)), values)))
+        return cls(len(values), factor, values.min(axis=0, initial=np.inf), values.max(axis=0, initial=-np.inf))
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], label: str) -> Moments:
-        return cls.from_row(rows.agg(*cls.aggregates(features, label)).first())
+    def from_row(cls, row: Mapping[str, Any]) -> Moments:
+        factor = np.reshape(row["factor"], (len(row["least"]) + 1, -1))
+        return cls(row["n"], factor, np.array(row["least"]), np.array(row["greatest"]))
 
     def __add__(self, other: Moments) -> Moments:
-        return Moments(self.gram + other.gram, np.fmin(self.least, other.least), np.fmax(self.greatest, other.greatest))
+        ranges = np.minimum(self.least, other.least), np.maximum(self.greatest, other.greatest)
+        return Moments(self.n + other.n, _triangular(np.vstack((self.factor, other.factor))), *ranges)
 
     @property
-    def n(self) -> int:
-        return int(self.gram[0, 0])
+    def varies(self) -> np.ndarray:
+        return self.greatest > self.least
 
     @property
-    def means(self) -> np.ndarray:
-        return self.gram[0, 1:] / max(self.n, 1)
+    def precision(self) -> float:
+        """The share of a column's length that rounding may have blurred in the factor."""
+        return np.finfo(float).eps * (32 + 2 * math.sqrt(self.n))
 
-    @cached_property
-    def scatter(self) -> np.ndarray:
-        """Sums of products of deviations from the means."""
-        gram = self.gram.astype(np.longdouble)
-        return (gram[1:, 1:] - np.outer(gram[0, 1:], gram[0, 1:]) / max(self.n, 1)).astype(float)
-
-    @cached_property
-    def varies(self) -> np.ndarray:
-        return (self.greatest > self.least) & (np.diag(self.scatter) > 0)
+    @property
+    def standardized(self) -> np.ndarray:
+        """The factor of the columns less their means and at unit length; NaN for a column that does not vary."""
+        centred = self.factor[1:, 1:]
+        return centred / np.where(self.varies, _lengths(centred), np.nan)
 
-    @cached_property
+    @property
     def correlation(self) -> np.ndarray:
-        """Pearson correlations, NaN for a column that does not vary."""
-        spread = np.sqrt(np.where(self.varies, np.diag(self.scatter), np.nan))
-        return self.scatter / np.outer(spread, spread)
+        return self.standardized.T @ self.standardized
 
-    def independent(self, features: np.ndarray | None = None, singular_below: float = SINGULAR_BELOW) -> bool:
-        """Say whether the intercept and the features at some indexes, by default all, are linearly independent."""
+    def independent(self, features: np.ndarray | None = None, singular_below: float = 0.0) -> bool:
+        """Say whether the intercept and the features at some indexes, by default all, are linearly independent.
+
+        They are unless rounding error alone could account for their difference from dependent ones, or their
+        correlation matrix has an eigenvalue below ``singular_below``.
+        """
         features = np.arange(len(self.least) - 1) if features is None else features
-        correlation = self.correlation[np.ix_(features, features)]
-        return bool(np.isfinite(correlation).all() and (np.linalg.eigvalsh(correlation) >= singular_below).all())
+        if not self.varies[features].all():
+            return False
+        design = self.factor[:, [0, *features + 1]]
+        if np.linalg.svdvals(design / _lengths(design)).min() <= self.precision:
+            return False
+        return bool((np.linalg.svdvals(self.standardized[:, features]) ** 2 >= singular_below).all())
 
 
 @dataclass(frozen=True)
@@ -113,26 +100,24 @@ class Fit:
     total_squares: float
 
     @classmethod
-    def solve(
-        cls, moments: Moments, features: np.ndarray | None = None, singular_below: float = SINGULAR_BELOW
-    ) -> Fit | None:
-        """Fit the features at some indexes, by default all. None if they are dependent or the rows too few."""
+    def solve(cls, moments: Moments, features: np.ndarray | None = None, singular_below: float = 0.0) -> Fit | None:
+        """Fit the features at some indexes, by default all. None if they are dependent or the rows too few.
+
+        A residual no longer than the rounding error of the terms that it is the difference of counts as none.
+        """
         features = np.arange(len(moments.least) - 1) if features is None else features
         if moments.n <= len(features) + 1 or not moments.independent(features, singular_below):
             return None
-        spread = np.sqrt(np.diag(moments.scatter)[features])
-        inverse = np.linalg.inv(moments.correlation[np.ix_(features, features)]) / np.outer(spread, spread)
-        with_label, means = moments.scatter[features, -1], moments.means[features]
-        slopes = inverse @ with_label
-        total = float(moments.scatter[-1, -1]) if moments.varies[-1] else 0.0
-        among_features = moments.scatter[np.ix_(features, features)]
-        residual = float(total - 2 * slopes @ with_label + slopes @ among_features @ slopes)
+        factor = _triangular(moments.factor[:, [0, *features + 1, -1]])
+        design, label, residual = factor[:-1, :-1], factor[:, -1], abs(float(factor[-1, -1]))
+        coefficients = np.linalg.solve(design, label[:-1])
+        blur = moments.precision * _lengths(factor) @ np.abs([*coefficients, 1])
         return cls(
             moments.n,
-            np.array([moments.means[-1] - slopes @ means, *slopes]),
-            np.array([1 / moments.n + means @ inverse @ means, *np.diag(inverse)]),
-            residual if residual > _EXACT_BELOW * total > 0 else 0.0,
-            total,
+            coefficients,
+            (np.linalg.inv(design) ** 2).sum(axis=1),
+            residual * residual if residual > blur and moments.varies[-1] else 0.0,
+            float(label[1:] @ label[1:]) if moments.varies[-1] else 0.0,
         )
 
     @property
@@ -150,3 +135,51 @@ class Fit:
     @property
     def standard_errors(self) -> np.ndarray:
         return np.sqrt(self.unit_variances * self.residual_squares / self.residual_df)
+
+
+def moments_by(rows: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:
+    """One row for ``Moments.from_row`` per value of ``key``. Only factors are shuffled, never rows."""
+    keyed = rows.select(key.alias("key"), *columns)
+    schema = f"key {keyed.dtypes[0][1]}, {_MOMENTS}"
+    return keyed.mapInArrow(_factor_rows, schema).repartition("key").mapInArrow(_merge_factors, schema)
+
+
+def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    parts = sorted(moments_by(rows, F.spark_partition_id() % _FINAL_FACTORS, columns).collect())
+    return sum(map(Moments.from_row, parts), Moments.of(np.empty((0, len(columns)))))
+
+
+def _triangular(matrix: np.ndarray) -> np.ndarray:
+    """The factor R of a matrix, made square with rows of zeros."""
+    square, factor = np.zeros((matrix.shape[1],) * 2), np.linalg.qr(matrix, mode="r")
+    square[: len(factor)] = factor
+    return square
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(matrix, axis=0, initial=0)
+
+
+def _factor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[tuple[pa.Scalar, Moments]]:
+        for batch in batches:
+            keys = batch["key"].dictionary_encode(null_encoding="encode")
+            values, groups = np.column_stack(batch.columns[1:]), keys.indices.to_numpy()
+            grouped = np.split(values[np.argsort(groups, kind="stable")], np.cumsum(np.bincount(groups))[:-1])
+            yield from zip(keys.dictionary, map(Moments.of, grouped))
+
+    for some in batched(pieces(), _PIECES_AT_ONCE):
+        yield from _merged(some)
+
+
+def _merge_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _merged(piece for batch in batches for piece in zip(batch["key"], map(Moments.from_row, batch.to_pylist())))
+
+
+def _merged(pieces: Iterable[tuple[pa.Scalar, Moments]]) -> Iterator[pa.RecordBatch]:
+    totals: dict[pa.Scalar, Moments] = {}
+    for key, moments in pieces:
+        totals[key] = totals[key] + moments if key in totals else moments
+    rows = [{"key": key, **vars(total), "factor": total.factor.ravel()} for key, total in totals.items()]
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)

@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.sampling import bernoulli_sample
-from offblock.plans.queries import gold_build
-from offblock.regression import diagnostics, groups, robust
+from offblock.plans.bronze import register_bronze
+from offblock.plans.gold import build_gold
+from offblock.regression import diagnostics, gold_study, groups, robust
 from offblock.regression.delay_model import LABEL, Regression, modelling_rows
 from offblock.sources.inputs import read_input
+from offblock.sources.lake import Lake
 
 SAMPLE_FRACTION = 0.05
 
 
 def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, from the stored gold table, how many minutes of arrival delay each factor adds."""
-    return Regression.of(modelling_rows(gold_build(spark, data_dir))).coefficients()
+    return gold_study.fit_on_gold(_lake_with_gold(spark, data_dir)).coefficients()
+
+
+def gold_regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the regression once on the stored gold table, store all results about it and return their summary."""
+    return gold_study.store_study(_lake_with_gold(spark, data_dir))
 
 
 def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +75,13 @@ def robust_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust.huber_regression(_fitted(spark, data_dir))
 
 
+def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.fresh(spark)
+    register_bronze(lake, data_dir)
+    build_gold(lake)
+    return lake
+
+
 def _rows(spark: SparkSession, data_dir: str, keep: str) -> DataFrame:
     return modelling_rows(read_input(spark, data_dir, "flights"), keep)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.regression.delay_model import INTERCEPT, Regression
-from offblock.regression.least_squares import linear_combination, product_sums, symmetric
+from offblock.regression.least_squares import linear_combination
 from offblock.sources.results import result_frame
 
-log = logging.getLogger(__name__)
-
 _MOST_PASSES = 200
 # The curvature lent to the linear tails, as a share of what iteratively reweighted least squares gives them.
 _FIRST_CAUTION = 1e-3
@@ -60,23 +57,33 @@ def _minimize(regression: Regression, threshold: float, tolerance: float) -> _Po
             best = _evaluate(regression, best.coefficients, threshold, caution)
         else:
             return best
-    log.warning("the Huber fit was still improving after %d passes", _MOST_PASSES)
-    return best
+    raise ArithmeticError(f"the Huber fit had not converged after {_MOST_PASSES} passes")
 
 
 def _evaluate(regression: Regression, coefficients: np.ndarray, threshold: float, caution: float) -> _Point:
-    """Aggregate the loss, its slope and its curvature at some coefficients, and solve for the next step."""
+    """Aggregate the loss, its slope and its curvature at some coefficients, and solve for the next step.
+
+    The sums are taken along orthonormal combinations of the terms, which no wild value can make nearly dependent.
+    """
     limit, features = f"{float(threshold)!r}D", regression.features
-    pulls = ", ".join(f"sum(pull * {name})" for name in ["1", *features])
-    loss, pull, curvature = (
-        regression.rows.withColumn("r", F.col(regression.label) - linear_combination(coefficients, features))
+    basis = np.linalg.inv(regression.moments.factor[:-1, :-1])
+    axes = {f"z{last}": linear_combination(basis[: last + 1, last], features[:last]) for last in range(len(basis))}
+    upper = np.triu_indices(len(basis))
+    loss, pull, products = (
+        regression.rows.withColumns({"r": F.col(regression.label) - linear_combination(coefficients, features), **axes})
         .selectExpr(
             "*",
             f"greatest(-{limit}, least({limit}, r)) AS pull",
             f"IF(abs(r) <= {limit}, 1D, {caution!r}D * {limit} / abs(r)) AS weight",
         )
-        .agg(F.expr("avg(pull * (r - pull / 2))"), F.expr(f"array({pulls})"), product_sums(features, "weight"))
+        .selectExpr(
+            "avg(pull * (r - pull / 2))",
+            f"array({', '.join(f'sum(pull * {axis})' for axis in axes)})",
+            f"array({', '.join(f'sum(weight * z{one} * z{other})' for one, other in zip(*upper))})",
+        )
         .first()
     )
-    step = np.linalg.solve(symmetric(curvature), pull)
-    return _Point(coefficients, loss, step, float(step @ pull) / (2 * regression.moments.n))
+    curvature = np.empty_like(basis)
+    curvature[upper] = curvature.T[upper] = products
+    step = np.linalg.solve(curvature, pull)
+    return _Point(coefficients, loss, basis @ step, float(step @ pull) / (2 * regression.moments.n))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 
 from offblock.forecasting.forecasts import Forecasts
 from offblock.forecasting.series import national_series
-from offblock.operators.sampling import bernoulli_sample
 from offblock.plans.bronze import with_record_ids
-from offblock.plans.gold import gold_flights
+from offblock.plans.gold import GOLD_TABLE
 from offblock.plans.silver import MONTHLY
 from offblock.regression import diagnostics
-from offblock.regression.delay_model import Regression, modelling_rows
+from offblock.regression.gold_study import STORED_ORDER, fit_on_gold
 from offblock.reports import rankings, trends
 from offblock.sources.lake import Lake
 
@@ -30,21 +29,19 @@ def questions(flights: DataFrame, row_id: str = "record_id") -> Iterator[tuple[s
     yield "first_departures", rankings.first_departures(flights, row_id=row_id)
 
 
-def run_study(lake: Lake, sample: float = 1.0) -> Iterator[tuple[str, DataFrame]]:
+def run_study(lake: Lake, sample: float = 1.0, gold_table: str = GOLD_TABLE) -> Iterator[tuple[str, DataFrame]]:
     """Yield every result of the study by name. ``sample`` is the share of flights that the regression uses."""
     flights, monthly = with_record_ids(lake.bronze("flights").read()), lake.silver(MONTHLY.name).read()
     yield from questions(flights)
     yield "month_over_month", trends.month_over_month(monthly)
 
-    # The stored gold table has no row ids, which a repeatable sample and the test for serial correlation need.
-    gold = gold_flights(flights, lake.bronze("airlines").read(), lake.bronze("airports").read(), keep=["record_id"])
-    regression = Regression.of(bernoulli_sample(modelling_rows(gold, "record_id"), sample, key=["record_id"]))
+    regression = fit_on_gold(lake, gold_table, sample)
     yield "regression_coefficients", regression.coefficients()
     yield "regression_fit_summary", regression.summary()
     yield "regression_collinearity", regression.collinearity()
-    yield "residual_diagnostics", diagnostics.residual_diagnostics(regression)
+    yield "residual_diagnostics", diagnostics.residual_diagnostics(regression, STORED_ORDER)
     yield "residuals_by_prediction", diagnostics.residuals_by_prediction(regression).orderBy("band_start")
-    yield "residual_qq", diagnostics.residual_qq(regression)
+    yield "residual_qq", diagnostics.residual_qq(regression, STORED_ORDER)
 
     forecasts = Forecasts.fit(national_series(monthly))
     yield "traffic_forecast", forecasts.timeline().orderBy("ds")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from statistics import NormalDist
 
@@ -12,10 +13,12 @@ from numpy.testing import assert_allclose
 
 from offblock.functions.distributions import f_tail, normal_quantile, t_critical, t_two_sided
 from offblock.operators.sampling import bernoulli_sample
+from offblock.plans.gold import GOLD_TABLE
 from offblock.plans.sql import GOLD_FLIGHTS
-from offblock.regression import diagnostics, groups, queries, robust
+from offblock.regression import diagnostics, gold_study, groups, queries, robust
 from offblock.regression.delay_model import FEATURES, LABEL, Regression, modelling_rows
 from offblock.schemas import CAUSES
+from offblock.sources.inputs import read_input
 from tests.support import flight, frame, rows_of, run_duckdb
 
 
@@ -61,6 +64,65 @@ def test_coefficients_of_the_gold_rows(spark, any_dir):
     assert_allclose(found.position, [np.nan, *(coefficients[1:].argsort().argsort() + 1)])
 
 
+def test_the_study_of_stored_gold(spark, awkward_dir):
+    gold = usable(run_duckdb(GOLD_FLIGHTS, awkward_dir).to_pandas())
+    design, _, residuals = solve(gold)
+    quantiles = [NormalDist().inv_cdf(position / (len(gold) + 1)) for position in range(1, len(gold) + 1)]
+    expected = {
+        "n": len(gold),
+        "r2": 1 - residuals.var() / gold[LABEL].var(ddof=0),
+        "condition_number": np.linalg.cond(design),
+        "kurtosis": (residuals**4).mean() / residuals.var() ** 2,
+        "qq_correlation": np.corrcoef(np.sort(residuals), quantiles)[0, 1],
+    }
+    (found,) = queries.gold_regression_study(spark, awkward_dir).collect()
+    assert {name: found[name] for name in expected} == pytest.approx(expected) and None not in found
+
+
+def test_a_second_study_replaces_all_results_even_with_none(spark, lake):
+    names = (gold_study.COEFFICIENTS, gold_study.RESIDUALS, gold_study.QUANTILES, gold_study.SUMMARY)
+    flights = frame(spark, made_up(30, noisy)).coalesce(1)
+    lake.gold(GOLD_TABLE).overwrite(flights)
+    residuals = solve(flights.toPandas())[2]
+    serial = (np.diff(residuals) ** 2).sum() / (residuals @ residuals)
+    assert gold_study.store_study(lake).first().durbin_watson == pytest.approx(serial)
+    assert [lake.gold(name).read().count() for name in names] == [8, 30, 30, 1]
+
+    lake.gold(GOLD_TABLE).overwrite(flights.limit(8))
+    gold_study.store_study(lake)
+    assert [lake.gold(name).read().count() for name in names] == [8, 0, 0, 0]
+
+
+@pytest.mark.parametrize(
+    "wild",
+    [dict.fromkeys(("departure_delay", "airline_delay", LABEL), 999999999.0), {"airline_delay": 1e11, LABEL: 1e11}],
+    ids=["in two features", "in one feature"],
+)
+def test_one_wild_row_neither_makes_the_fit_singular_nor_exact(spark, data_root, caplog, wild):
+    outlier = frame(spark, [flight(-1, **{"departure_delay": 0.0, "distance": 100.0} | wild)])
+    flights = read_input(spark, str(data_root / "sf0.01"), "flights").unionByName(outlier)
+    _, coefficients, residuals = solve(usable(flights.toPandas()))
+    with caplog.at_level(logging.INFO, "offblock"):
+        regression = Regression.of(modelling_rows(flights))
+    assert_allclose(regression.fit.coefficients, coefficients, rtol=1e-5)
+    assert regression.fit.rmse == pytest.approx(residuals.std(), rel=1e-6)
+    assert f"on {len(residuals)} rows: R squared {regression.fit.r2}, RMSE {residuals.std():.4f}" in caplog.text
+    assert robust.huber_regression(regression).first().loss < residuals.var() / 2
+
+
+def test_the_diagnostics_read_the_rows_three_times_in_all(spark, data_root):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = modelling_rows(read_input(spark, str(data_root / "sf0.01"), "flights"), "record_id")
+    found = diagnostics.residual_diagnostics(Regression.of(rows.mapInArrow(counted, rows.schema))).first()
+    assert rows_read.value <= 3 * found.n
+
+
 def test_fit_summary(spark, any_dir, rows):
     design, coefficients, residuals = solve(rows)
     n, squares, both = len(rows), residuals @ residuals, np.concatenate([rows[LABEL], design @ coefficients])
