@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from offblock.forecasting.search import HORIZON, MODELS, SEASON_LENGTH, forecast_steps, select_models
 from offblock.forecasting.series import TEST_MONTHS, train_test_split
-from offblock.sources.scratch import materialize
+from offblock.operators.joins import join_lookup
+from offblock.sources.scratch import materialize, temporary_steps
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,9 @@ class Forecasts:
         errors = "transform(test, (actual, ahead) -> abs(actual - mean[ahead]))"
         mae = F.expr(f"try_divide(aggregate({errors}, 0D, (total, error) -> total + error), size(test))")
         is_best = F.row_number().over(Window.partitionBy("unique_id").orderBy("mae", "model")) == 1
-        selected = select_models(usable, models, period, horizon).join(context, "unique_id")
-        return cls(series, materialize(selected.withColumn("mae", mae).withColumn("is_best", is_best)), tuple(models))
+        with temporary_steps(history.sparkSession) as keep:
+            selected = select_models(usable, models, period, horizon).join(context, "unique_id")
+            return cls(series, keep(selected.withColumn("mae", mae).withColumn("is_best", is_best)), tuple(models))
 
     def steps(self, level: int = 90) -> DataFrame:
         """One row per fitted series, model and step, with its month, ``phase``, ``actual`` value and forecast."""
@@ -93,14 +95,16 @@ class Forecasts:
 
     def details(self) -> DataFrame:
         """What each model's search settled on for each fitted series; ``parameters`` is a JSON object."""
-        choice = ("form", "seasonal", "to_json(parameters) AS parameters", "criterion", "score", "candidates")
-        return self.models.selectExpr("unique_id", "model", "points", *choice, "mae", "is_best")
+        choice = ("form", "seasonal", "to_json(parameters) AS parameters", "converged", "criterion", "score")
+        return self.models.selectExpr("unique_id", "model", "points", *choice, "candidates", "mae", "is_best")
 
     def with_unfitted(self, rows: DataFrame, **filled: object) -> DataFrame:
-        """Give rows about fitted series a ``status``, and add one row for each series that could not be fitted."""
-        unfitted = self.series.where("status <> 'ok'").select(
-            "unique_id", *(F.lit(value).alias(name) for name, value in filled.items()), "status"
-        )
+        """Give rows about fitted series a ``status``, and add one row for each series that could not be fitted.
+
+        A series on which every form broke down numerically has the status ``failed``.
+        """
+        unfitted = self.series.join(self.models, "unique_id", "left_anti").replace("ok", "failed", "status")
+        unfitted = unfitted.select("unique_id", *(F.lit(value).alias(name) for name, value in filled.items()), "status")
         return unfitted.unionByName(rows.withColumn("status", F.lit("ok")), allowMissingColumns=True)
 
     def _dated_steps(self, level: int) -> DataFrame:
@@ -110,3 +114,16 @@ class Forecasts:
             "IF(step <= size(test), 'test', 'future') AS phase",
             "get(test, int(step) - 1) AS actual",
         )
+
+
+def reconcile(parts: Forecasts, total: Forecasts) -> DataFrame:
+    """Scale the best forecasts of the ``parts`` so that each month's add up to the best forecast of their one ``total``.
+
+    Negative forecasts count as 0. In a month whose parts are all 0, they share the total equally.
+    """
+    own = parts.steps().where("is_best").selectExpr("unique_id", "ds", "actual", "model", "yhat AS base_yhat")
+    sums = own.groupBy("ds").agg(F.expr("sum(greatest(base_yhat, 0)) AS base_total"), F.expr("count(*) AS parts"))
+    overall = total.steps().where("is_best").selectExpr("ds", "model AS total_model", "yhat AS total_yhat")
+    share = "coalesce(try_divide(greatest(base_yhat, 0), base_total), 1 / parts)"
+    scaled = join_lookup(own, sums.join(overall, "ds"), ["ds"], "inner", spread_by=["unique_id"])
+    return scaled.selectExpr(*own.columns, "total_model", "total_yhat", f"greatest(total_yhat, 0) * {share} AS yhat")

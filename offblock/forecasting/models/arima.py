@@ -23,7 +23,12 @@ from offblock.forecasting.models.fitting import (
 _KPSS_CRITICAL = 0.463
 _STRONG_SEASON = 0.64
 
-_ORDERS, _SEASONAL_ORDERS, _MOST_COEFFICIENTS = (0, 1, 2), (0, 1), 3
+# The orders (ar, ma, sar, sma) that the search starts from: all small ones, and those of the stepwise method.
+_FIRST_ORDERS = [
+    *(orders for orders in product(range(3), range(3), range(2), range(2)) if sum(orders) <= 3),
+    (2, 2, 0, 0),
+    (2, 2, 1, 1),
+]
 
 # The four lag polynomials are searched through their partial autocorrelations, from these first guesses. Within
 # the edge every trial is stationary and invertible.
@@ -57,7 +62,7 @@ class Form(NamedTuple):
 
 
 def forms(y: np.ndarray, period: int) -> list[Form]:
-    """Settle the differencing, then offer every small order with and, where it is allowed, without a constant."""
+    """Settle the differencing, then offer the first orders with and, where it is allowed, without a constant."""
     two_seasons = 1 < period <= len(y) // 2
     seasonal_differences = int(two_seasons and _seasonal_strength(y, period) > _STRONG_SEASON)
     rest, differences = y[period:] - y[:-period] if seasonal_differences else y, 0
@@ -65,15 +70,22 @@ def forms(y: np.ndarray, period: int) -> list[Form]:
     while differences < most_differences and len(rest) > 3 and not is_flat(rest, y) and _kpss(rest) > _KPSS_CRITICAL:
         rest, differences = np.diff(rest), differences + 1
 
-    seasonal_orders = _SEASONAL_ORDERS if two_seasons else (0,)
-    constants = (True, False) if differences < most_differences else (False,)
-    offered = []
-    for ar, ma, sar, sma, constant in product(_ORDERS, _ORDERS, seasonal_orders, seasonal_orders, constants):
-        coefficients = ar + ma + sar + sma
-        points_needed = coefficients + constant + 4 + (period if sar or sma else 0)
-        if not coefficients or (coefficients <= _MOST_COEFFICIENTS and len(rest) >= points_needed):
-            offered.append(Form(ar, differences, ma, sar, seasonal_differences, sma, constant))
-    return offered
+    offered = (
+        Form(ar, differences, ma, sar, seasonal_differences, sma, constant)
+        for (ar, ma, sar, sma), constant in product(_FIRST_ORDERS, (True, False))
+    )
+    return [form for form in offered if _is_possible(form, len(y), period)]
+
+
+def neighbours(form: Form, points: int, period: int) -> list[Form]:
+    """The forms to try next to a winner. Only the length of the series bounds their orders."""
+    moves = list(product((-1, 0, 1), repeat=2))
+    nearby = [
+        *(form._replace(ar=form.ar + ar, ma=form.ma + ma) for ar, ma in moves),
+        *(form._replace(sar=form.sar + sar, sma=form.sma + sma) for sar, sma in moves),
+        form._replace(constant=not form.constant),
+    ]
+    return [other for other in nearby if other != form and _is_possible(other, points, period)]
 
 
 def fit(block: Block, form: Form) -> Fitted:
@@ -91,14 +103,24 @@ def fit(block: Block, form: Form) -> Fitted:
     }
     if form.constant:
         unknowns["constant"] = Unknown((known.y * known.seen).sum(-1) / known.n)
-    values, squares = minimize_squares(known, unknowns, _residuals)
+    values, squares, converged = minimize_squares(known, unknowns, _residuals)
 
     # A root on the unit circle means the wrong differencing, except that a fixed season puts one in "sma".
     score = known.aicc(squares, len(unknowns))
     for name in values.keys() - {"sma1", "constant"}:
         score[np.abs(values[name][:, 0]) >= _EDGE] = np.inf
     summing = np.linalg.inv(differencing[-block.horizon :, -block.horizon :])
-    return Fitted(score, *_forecast(whole, values, summing), _parameters(block, values, form))
+    return Fitted(score, *_forecast(whole, values, summing), _parameters(block, values, form), converged)
+
+
+def _is_possible(form: Form, points: int, period: int) -> bool:
+    if min(form) < 0 or (form.constant and form.differences + form.seasonal_differences > 1):
+        return False
+    if form.seasonal and not 1 < period <= points // 2:
+        return False
+    coefficients = form.ar + form.ma + form.sar + form.sma
+    lost = form.differences + period * (form.seasonal_differences + max(form.sar, form.sma))
+    return not coefficients or points - lost >= coefficients + form.constant + 4
 
 
 def _kpss(y: np.ndarray) -> float:
@@ -133,7 +155,10 @@ def _autocovariances(block: Block, values: Values, points: int) -> np.ndarray:
             weights = np.stack([sum(a * b for a, b in zip(terms, terms[k:])) * (2 if k else 1) for k in lags], -1)
             gain = weights @ np.cos(np.outer(lags * (block.period if name in ("sar", "sma") else 1), angles))
             spectrum = spectrum / gain if name in ("ar", "sar") else spectrum * gain
-    return np.fft.irfft(spectrum)[..., : block.width]
+    # An FFT would round a row differently depending on the rows beside it.
+    cosines = np.cos(np.outer(angles, np.arange(block.width))) / (len(angles) - 1)
+    cosines[[0, -1]] /= 2
+    return spectrum @ cosines
 
 
 def _residuals(block: Block, values: Values) -> np.ndarray:

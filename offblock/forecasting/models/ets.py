@@ -18,8 +18,8 @@ from offblock.forecasting.models.fitting import (
     prediction_variance,
 )
 
-# The fewest points that each kind of trend is tried on. A season needs one period more.
-_FEWEST_POINTS = {"N": 7, "A": 9, "Ad": 10}
+# The fewest points on which the AICc of each kind of trend is defined. A season needs one period more.
+_FEWEST_POINTS = {"N": 5, "A": 7, "Ad": 8}
 
 
 class Form(NamedTuple):
@@ -54,7 +54,7 @@ def forms(y: np.ndarray, period: int) -> list[Form]:
 def fit(block: Block, form: Form) -> Fitted:
     """Estimate smoothing weights and initial states together, by maximum likelihood."""
     unknowns = _unknowns(block, form)
-    values, squares = minimize_squares(block, unknowns, partial(_residuals, form=form))
+    values, squares, converged = minimize_squares(block, unknowns, partial(_residuals, form=form))
 
     whole, weights = block.extended(), _weights(values)
     path = _predictions(whole, values, form)[:, 0]
@@ -68,7 +68,7 @@ def fit(block: Block, form: Form) -> Fitted:
     impact = weights["alpha"] + through_trend + weights["gamma"] * (lags % block.period == 0)
     variance = noise[:, None] * (1 + np.cumsum(impact**2, -1) - impact**2) * (mean**2 if relative else 1)
     parameters = {name: weight[:, 0] for name, weight in weights.items() if name in unknowns}
-    return Fitted(block.aicc(squares, len(unknowns)), mean, np.sqrt(variance), parameters)
+    return Fitted(block.aicc(squares, len(unknowns)), mean, np.sqrt(variance), parameters, converged)
 
 
 def _unknowns(block: Block, form: Form) -> dict[str, Unknown]:

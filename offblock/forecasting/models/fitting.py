@@ -10,7 +10,7 @@ import numpy as np
 # Series are scaled to a size near 1, so a variance below this is a perfect fit.
 PERFECT_FIT = 1e-16
 
-_MOST_STEPS = 40
+_MOST_STEPS = 200
 _SETTLED_CHANGE = 1e-4
 _NUDGE = 1e-6
 
@@ -64,12 +64,13 @@ class Block(NamedTuple):
 
 
 class Fitted(NamedTuple):
-    """Per series: a score (lower is better), scaled forecasts, their standard deviations and the parameters."""
+    """Per series: a score (lower is better), scaled forecasts and deviations, the parameters, and if they settled."""
 
     score: np.ndarray
     mean: np.ndarray
     deviation: np.ndarray
     parameters: dict[str, np.ndarray]
+    converged: np.ndarray
 
 
 class Unknown(NamedTuple):
@@ -82,8 +83,8 @@ class Unknown(NamedTuple):
 
 def minimize_squares(
     block: Block, unknowns: dict[str, Unknown], residuals: Callable[[Block, Values], np.ndarray]
-) -> tuple[Values, np.ndarray]:
-    """Minimize each series' squared residuals by Levenberg-Marquardt, and return its best values and their sum.
+) -> tuple[Values, np.ndarray, np.ndarray]:
+    """Minimize each series' squared residuals by Levenberg-Marquardt; return its values, the sum and if it settled.
 
     ``residuals`` returns an array shaped (series, trial, time). A series leaves the search once it has settled.
     """
@@ -120,7 +121,7 @@ def minimize_squares(
         system += np.eye(size) * damping[rows, None, None] * (system + squares[rows, None, None].clip(1e-30, 1))
         step = np.linalg.solve(system, (slope[rows] * free)[..., None])[..., 0]
         trial = np.clip(best[rows] - step, low, high)
-    return named(best[:, None]), squares
+    return named(best[:, None]), squares, ~np.isin(np.arange(count), rows) | (size == 0)
 
 
 def prediction_variance(squares: np.ndarray, points: np.ndarray, estimates: int) -> np.ndarray:

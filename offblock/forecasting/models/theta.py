@@ -57,7 +57,7 @@ def fit(block: Block, form: Form) -> Fitted:
     unknowns = {"level": Unknown(adjusted.y[:, 0] / 2), "alpha": Unknown(0.5, 0.1, 0.99)}
     if form.optimized:
         unknowns["share"] = Unknown(_STANDARD_SHARE, 0, 0.9999)
-    values, _ = minimize_squares(adjusted, unknowns, partial(_residuals, form=form))
+    values, _, converged = minimize_squares(adjusted, unknowns, partial(_residuals, form=form))
 
     path, scored = _predictions(adjusted, values, form)[:, 0], _after_start(adjusted)
     squares, points = ((adjusted.y - path) ** 2 * scored).sum(-1), scored.sum(-1)
@@ -66,7 +66,7 @@ def fit(block: Block, form: Form) -> Fitted:
     share = values["share"][:, 0] if form.optimized else np.full(len(points), _STANDARD_SHARE)
     parameters = {"alpha": values["alpha"][:, 0], "theta": 1 / (1 - share)}
     score = np.maximum(squares / points, PERFECT_FIT) * block.scale**2
-    return Fitted(score, block.future(path * factor + shift), deviation, parameters)
+    return Fitted(score, block.future(path * factor + shift), deviation, parameters, converged)
 
 
 def _has_season(y: np.ndarray, period: int) -> bool:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.forecasting import classical, series
-from offblock.forecasting.forecasts import Forecasts
+from offblock.forecasting.forecasts import Forecasts, reconcile
 from offblock.plans.queries import flights_monthly
+from offblock.plans.silver import MONTHLY
+from offblock.session import concurrently
 from offblock.sources.inputs import read_input
 
 _FORECAST = ("yhat", "lo_90", "hi_90")
@@ -34,6 +36,14 @@ def airport_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.where("is_best").selectExpr("unique_id AS origin_airport", "ds", "actual", "model", "mae", *_FORECAST)
 
 
+def reconciled_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjust the airports' forecasts so that each month's add up to the forecast of the nation."""
+    flights = read_input(spark, data_dir, "flights")
+    histories = series.airport_series(flights), series.national_series(MONTHLY.of(flights))
+    names = {"unique_id": "origin_airport", "total_model": "national_model", "total_yhat": "national_yhat"}
+    return reconcile(*concurrently(spark, Forecasts.fit, histories)).withColumnsRenamed(names)
+
+
 def forecast_ets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every traffic series nine months ahead by exponential smoothing."""
     return _with_one_model(spark, data_dir, "AutoETS")

@@ -2,7 +2,8 @@
 
 The search is laid out as a table with one row per series and candidate form. Rows are shuffled into blocks that
 share a form, each block is fitted with array arithmetic, and an aggregation keeps each series' best form per
-model. The work therefore spreads over series and forms alike, and no task holds more than one block.
+model. Where a best form has neighbours that were not tried yet, they are fitted next, until none improves on it.
+The work therefore spreads over series and forms alike, and no task holds more than one block.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from offblock.forecasting.models import arima, ets, theta
 from offblock.forecasting.models.fitting import Block, Fitted
+from offblock.sources.scratch import discard, materialize_measured
 
 
 class Family(NamedTuple):
@@ -30,11 +32,12 @@ class Family(NamedTuple):
     forms: Callable[[np.ndarray, int], list[Any]]
     fit: Callable[[Block, Any], Fitted]
     criterion: str
+    neighbours: Callable[[Any, int, int], list[Any]] | None = None
 
 
 MODELS = {
     "AutoETS": Family(ets.Form, ets.forms, ets.fit, "aicc"),
-    "AutoARIMA": Family(arima.Form, arima.forms, arima.fit, "aicc"),
+    "AutoARIMA": Family(arima.Form, arima.forms, arima.fit, "aicc", arima.neighbours),
     "AutoTheta": Family(theta.Form, theta.forms, theta.fit, "mse"),
 }
 
@@ -42,13 +45,16 @@ SEASON_LENGTH = 12
 HORIZON = 9
 
 _SERIES_PER_BLOCK = 1024
+# The candidates of a shard of series make a hundred blocks or more, which so many tasks share.
+_TASKS_PER_SHARD = 4
 # Series are padded to a multiple of this, so that those of similar length share a block.
 _WIDTH_STEP = 12
 _BLOCK_KEY = ("model", "spec", "width", "shard")
 
 _PROPOSALS = "unique_id string, train array<double>, candidates array<struct<model: string, spec: string>>"
-_FITS = """unique_id string, model string, form string, seasonal boolean, parameters map<string, double>,
-    criterion string, score double, mean array<double>, deviation array<double>"""
+_FITS = """unique_id string, model string, spec string, form string, seasonal boolean, parameters map<string, double>,
+    converged boolean, criterion string, score double, mean array<double>, deviation array<double>,
+    neighbours array<string>"""
 
 
 def select_models(
@@ -56,9 +62,9 @@ def select_models(
 ) -> DataFrame:
     """Choose and fit each model for each row of ``series``, which has a ``unique_id`` and an array ``train``.
 
-    Returns one row per series and model: its ``form``, whether it is ``seasonal``, its ``parameters``, the
-    ``criterion`` and ``score`` it won by among so many ``candidates``, and arrays ``mean`` and ``deviation`` with
-    the forecast for each step ahead.
+    Returns one row per series and model that has a usable fit: its ``form``, whether it is ``seasonal``, its
+    ``parameters`` and whether they ``converged``, the ``criterion`` and ``score`` it won by among so many
+    ``candidates``, and arrays ``mean`` and ``deviation`` with the forecast for each step ahead.
     """
     if unknown := sorted(set(models) - set(MODELS)):
         raise ValueError(f"unknown models {unknown}; expected some of {sorted(MODELS)}")
@@ -67,28 +73,27 @@ def select_models(
     def fit_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         model, spec, width, _ = key
         family, block = families[model], Block.of(rows["train"].tolist(), width, period, horizon)
-        return _fit(family, family.form(*json.loads(spec)), block, rows[["unique_id", "model"]])
+        return _fit(family, family.form(*json.loads(spec)), block, rows[["unique_id", "model", "spec"]])
 
+    def fit_all(candidates: DataFrame) -> DataFrame:
+        width = f"ceil(size(train) / {_WIDTH_STEP}) * {_WIDTH_STEP} AS width"
+        blocks = candidates.selectExpr("*", width, f"pmod(xxhash64(unique_id), {shards}) AS shard")
+        tasks = max(cores, shards * _TASKS_PER_SHARD)
+        fits = blocks.repartition(tasks, *_BLOCK_KEY).groupBy(*_BLOCK_KEY).applyInPandas(fit_block, _FITS)
+        return fits.select("unique_id", "model", F.array("spec").alias("tried"), F.struct(fits.columns[3:]).alias("best"))
+
+    series, cores = series.select("unique_id", "train"), series.sparkSession.sparkContext.defaultParallelism
     count = max(1, series.count())
     shards = math.ceil(count / _SERIES_PER_BLOCK)
-    tasks = max(shards, min(count, series.sparkSession.sparkContext.defaultParallelism))
-    candidates = (
-        series.select("unique_id", "train")
-        .repartition(tasks, "unique_id")
-        .mapInPandas(partial(_propose, families=families, period=period), _PROPOSALS)
-        .selectExpr(
-            "unique_id",
-            "train",
-            "inline(candidates)",
-            f"ceil(size(train) / {_WIDTH_STEP}) * {_WIDTH_STEP} AS width",
-            f"pmod(xxhash64(unique_id), {shards}) AS shard",
-        )
-    )
-    fits = candidates.repartition(tasks, *_BLOCK_KEY).groupBy(*_BLOCK_KEY).applyInPandas(fit_block, _FITS)
-    # Of equally good forms the one with the shortest name, which is the simplest, wins.
-    best = F.expr(f"min_by(struct({', '.join(fits.columns[2:])}), struct(score, length(form), form)) AS best")
-    selected = fits.groupBy("unique_id", "model").agg(best, F.expr("count(*) AS candidates"))
-    return selected.select("unique_id", "model", "best.*", "candidates")
+    propose = partial(_propose, families=families, period=period)
+    proposed = series.repartition(max(shards, min(count, cores)), "unique_id").mapInPandas(propose, _PROPOSALS)
+    selected, untried = _select(fit_all(proposed.selectExpr("unique_id", "train", "inline(candidates)")))
+    while untried:
+        next_up = selected.selectExpr("unique_id", "model", "explode(untried) AS spec").join(series, "unique_id")
+        previous, (selected, untried) = selected, _select(fit_all(next_up).unionByName(selected.drop("untried")))
+        discard(previous)
+    fitted = selected.where("best IS NOT NULL")
+    return fitted.selectExpr("unique_id", "model", "best.*", "bigint(size(tried)) AS candidates").drop("neighbours")
 
 
 def forecast_steps(selected: DataFrame, level: int = 90) -> DataFrame:
@@ -101,6 +106,17 @@ def forecast_steps(selected: DataFrame, level: int = 90) -> DataFrame:
     )
 
 
+def _select(fits: DataFrame) -> tuple[DataFrame, int]:
+    """Store each model's best fit per series with the forms ``tried`` so far, and count its ``untried`` neighbours."""
+    # Of equally good forms the one with the shortest name, which is the simplest, wins.
+    merit = "IF(best.score IS NULL, NULL, struct(best.score, length(best.form), best.form))"
+    merged = (f"min_by(best, {merit}) AS best", "flatten(collect_list(tried)) AS tried")
+    selected = fits.groupBy("unique_id", "model").agg(*map(F.expr, merged))
+    untried = F.expr("array_except(nvl(best.neighbours, array()), tried)")
+    stored, found = materialize_measured(selected.withColumn("untried", untried), forms="nvl(sum(size(untried)), 0)")
+    return stored, found["forms"]
+
+
 def _propose(batches: Iterator[pd.DataFrame], families: Mapping[str, Family], period: int) -> Iterator[pd.DataFrame]:
     """Give each series the list of forms to try, each as its model's name and its fields in JSON."""
 
@@ -118,19 +134,23 @@ def _propose(batches: Iterator[pd.DataFrame], families: Mapping[str, Family], pe
 
 
 def _fit(family: Family, form: Any, block: Block, labels: pd.DataFrame) -> pd.DataFrame:
-    """Fit one form to a block, leaving out the series on which it breaks down numerically."""
+    """Fit one form to a block. A series on which it breaks down numerically gets no score."""
     with np.errstate(all="ignore"):
         fitted = family.fit(block, form)
         constant = ((block.y == block.y[:, :1]) | ~block.seen).all(axis=1, keepdims=True)
         mean = np.where(constant, block.y[:, :1], fitted.mean) * block.scale[:, None]
         deviation = np.where(constant, 0.0, fitted.deviation) * block.scale[:, None]
-    fits = labels.assign(
+    usable = (np.isfinite(mean) & np.isfinite(deviation)).all(axis=1)
+    nearby = {n: family.neighbours(form, n, block.period) if family.neighbours else [] for n in set(block.n.tolist())}
+    specs = {n: [json.dumps(other) for other in others] for n, others in nearby.items()}
+    return labels.assign(
         form=str(form),
         seasonal=form.seasonal,
         parameters=[{name: values[row] for name, values in fitted.parameters.items()} for row in range(len(labels))],
+        converged=fitted.converged,
         criterion=family.criterion,
-        score=fitted.score,
+        score=np.where(usable, fitted.score, np.nan),
         mean=list(mean),
         deviation=list(deviation),
+        neighbours=[[] if settled else specs[n] for n, settled in zip(block.n, constant[:, 0])],
     )
-    return fits[(np.isfinite(mean) & np.isfinite(deviation)).all(axis=1) & ~np.isnan(fitted.score)]

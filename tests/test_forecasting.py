@@ -11,8 +11,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from offblock.forecasting import queries
-from offblock.forecasting.forecasts import Forecasts
-from offblock.forecasting.models import arima, ets, theta
+from offblock.forecasting.forecasts import Forecasts, reconcile
+from offblock.forecasting.models import arima, ets, fitting, theta
 from offblock.forecasting.models.fitting import Block
 from tests.support import assert_same, frame, rows_of
 
@@ -178,6 +178,44 @@ def test_airport_forecasts(spark, any_dir):
     assert within_widened_range(october.yhat, counts.loc[:, :9]).mean() >= 0.98
 
 
+def test_reconciled_airport_forecasts_add_up_to_the_national_one(spark, awkward_dir):
+    found = queries.reconciled_traffic_forecast(spark, awkward_dir).toArrow()
+    airports = queries.airport_traffic_forecast(spark, awkward_dir)
+    nation = queries.national_traffic_forecast(spark, awkward_dir).where("is_best")
+    shared = ("origin_airport", "ds", "actual", "model")
+    assert rows_of(found, *shared, "base_yhat") == rows_of(airports, *shared, "yhat")
+    assert {*rows_of(found, "ds", "national_model", "national_yhat")} == {*rows_of(nation, "ds", "model", "yhat")}
+    found = found.to_pandas()
+    base = found.base_yhat.clip(0)
+    assert_allclose(found.yhat, found.national_yhat.clip(0) * base / base.groupby(found.ds).transform("sum"))
+
+
+def test_parts_without_a_positive_forecast_share_the_total_equally(spark):
+    parts = Forecasts.fit(history(spark, a=[0] * 12, b=[-1] * 12), ["AutoETS"])
+    total = Forecasts.fit(history(spark, both=[6] * 12), ["AutoETS"])
+    assert rows_of(reconcile(parts, total), "yhat") == [(3,)] * 18
+
+
+def test_the_arima_search_goes_as_far_as_the_series_calls_for_and_failures_are_reported(spark):
+    def simulated(ar: list[float], ma: list[float]) -> np.ndarray:
+        y = np.convolve(np.random.default_rng(4).normal(size=300), [1, *ma], "valid")
+        for t in range(len(ar), len(y)):
+            y[t] += np.dot(ar, y[t - len(ar) : t][::-1])
+        return 50 + y[-240:]
+
+    series = {"mixed": simulated([0.9, -0.6], [0.6, 0.7]), "deep": simulated([0.5, -0.5, 0.6, -0.7], [])}
+    forecasts = Forecasts.fit(history(spark, **series, overflowing=[1, np.inf] * 6), ["AutoARIMA"], period=1)
+    details = {row.unique_id: row for row in forecasts.with_unfitted(forecasts.details()).collect()}
+    assert details["mixed"].form.startswith("ARIMA(2,0,2)") and details["deep"].form.startswith("ARIMA(4,0,")
+    assert details["mixed"].converged and details["overflowing"].status == "failed"
+
+
+def test_nine_points_are_enough_for_a_damped_trend_and_an_unsettled_fit_says_so(monkeypatch):
+    assert ets.Form(trend="Ad") in ets.forms(WAVE[:9], 12)
+    monkeypatch.setattr(fitting, "_MOST_STEPS", 2)
+    assert not ets.fit(block_of(WAVE[None] / 256), ets.Form(trend="Ad")).converged.any()
+
+
 def test_arima_likelihood_and_forecast_equal_the_closed_form_of_an_ar1():
     y = np.cumsum(np.random.default_rng(1).normal(size=48)) * 0.3 + np.random.default_rng(2).normal(size=48)
     fitted = arima.fit(block_of(y[None]), arima.Form(ar=1, constant=True))
