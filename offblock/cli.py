@@ -12,13 +12,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.plans import analyst_sql, bronze, corrections, gold, incremental, layout, rebuild, relational, silver
+from offblock.plans.editions import refresh_lookups
 from offblock.quality.deliveries import audit_files
-from offblock.schemas import DATASETS, FLIGHTS
+from offblock.regression.gold_study import store_study
+from offblock.schemas import DATASETS, FLIGHTS, ValidationError
 from offblock.session import build_session
 from offblock.sources.csv_files import DataFolder
 from offblock.sources.inputs import SCHEMAS
 from offblock.sources.jdbc import Database
 from offblock.sources.lake import Lake
+from offblock.sources.scratch import materialize
 from offblock.streaming.ingest import ingest_csv
 from offblock.streaming.jobs import JOBS
 from offblock.study import questions, run_study
@@ -49,6 +52,7 @@ _OPTIONS = {
     "--table": {"default": "flights", "help": "name of the bronze table (default: flights)"},
     "--gold-table": {"default": gold.GOLD_TABLE, "help": f"name of the gold table (default: {gold.GOLD_TABLE})"},
     "--load-id": {"default": "initial", "help": "the same id resumes a load, a new one starts over"},
+    "--replace": {"action": "store_true", "help": "let a new load replace a table that exists"},
     "--file-mb": {"type": int, "default": layout.TARGET_FILE_BYTES >> 20, "help": "target file size"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
@@ -151,7 +155,8 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 @_command("bronze", "--data-dir", "--root")
 def _bronze(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load CSV files into the bronze tables, leaving out faulty flight files."""
-    bronze.build_bronze(_lake(spark, arguments), arguments.data_dir)
+    report = bronze.build_bronze(_lake(spark, arguments), arguments.data_dir)
+    _deliver(report.failed_files.select("file_name", "status", "faulty_records"), None, "files left out")
 
 
 @_command("quarantine", "--data-dir", "--root")
@@ -178,6 +183,19 @@ def _all_layers(spark: SparkSession, arguments: argparse.Namespace) -> None:
     rebuild.rebuild_lake(_lake(spark, arguments), arguments.data_dir, arguments.gold_table)
 
 
+@_command("add", "--data-dir", "--root", "--gold-table")
+def _add(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the new flight files of a folder to all three layers of a built lake."""
+    entries = rebuild.add_delivery(_lake(spark, arguments), arguments.data_dir, arguments.gold_table)
+    _deliver(entries.select("file_name", "status", "rows_written"), None)
+
+
+@_command("lookups", "--data-dir", "--root", "--gold-table", "--output")
+def _lookups(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take a new edition of the airline and airport files into a built lake, and show which codes it changes."""
+    _deliver(refresh_lookups(_lake(spark, arguments), arguments.data_dir, arguments.gold_table), arguments.output)
+
+
 @_command("ingest", "--data-dir", "--root", "--every")
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Add the flight files that have landed in a folder since the last run to bronze."""
@@ -190,16 +208,18 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     JOBS[arguments.job].follow(_lake(spark, arguments), arguments.data_dir, arguments.every).awaitTermination()
 
 
-@_command("append", "--flights", "--root", "--table", "--load-id")
+@_command("append", "--flights", "--root", "--table", "--load-id", "--replace")
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load typed flights into a bronze table one delivery month at a time."""
     table = _lake(spark, arguments).bronze(arguments.table)
+    if table.exists() and not (arguments.replace or incremental.is_under_way(table, arguments.load_id)):
+        raise ValidationError(f"a new load would replace {table}; pass --replace if that is meant")
     incremental.append_batches(table, _typed(spark, arguments.flights), arguments.load_id)
 
 
 @_command("daily", "--flights", "--root")
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Bring the daily silver table up to date with whole delivery months of typed flights."""
+    """Bring the daily silver table up to date with a delivery of typed flights."""
     incremental.update_daily(_lake(spark, arguments), _typed(spark, arguments.flights))
 
 
@@ -214,7 +234,7 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 @_command("monthly", "--updates", "--root", "--output")
 def _monthly(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Correct the monthly silver table for all updates so far, and show how its counts moved."""
+    """Correct the monthly silver table for a feed and all earlier ones, and show how its counts moved."""
     updates = _typed(spark, arguments.updates, "flight_updates")
     _deliver(corrections.update_monthly(_lake(spark, arguments), updates), arguments.output)
 
@@ -246,10 +266,16 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(result, arguments.output)
 
 
-@_command("study", "--root", "--sample", "--output")
+@_command("regression", "--root", "--gold-table", "--output")
+def _regression(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Fit the delay regression on gold, and store its coefficients, residuals, Q-Q points and summary beside it."""
+    _deliver(store_study(_lake(spark, arguments), arguments.gold_table), arguments.output)
+
+
+@_command("study", "--root", "--gold-table", "--sample", "--output")
 def _study(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Answer the standard questions, fit the delay regression and forecast traffic on a built lake."""
-    for name, result in run_study(_lake(spark, arguments), arguments.sample):
+    for name, result in run_study(_lake(spark, arguments), arguments.sample, arguments.gold_table):
         _deliver(result, arguments.output, name)
 
 
@@ -262,7 +288,7 @@ def _relational(spark: SparkSession, arguments: argparse.Namespace) -> None:
 @_command("questions", "--url", "--user", "--password-variable", "--output")
 def _questions(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Answer the standard questions from the flights in a relational database."""
-    flights = relational.read_flights(_database(spark, arguments))
+    flights = materialize(relational.read_flights(_database(spark, arguments)))
     for name, result in questions(flights, row_id="flight_id"):
         _deliver(result, arguments.output, name)
 

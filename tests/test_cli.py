@@ -13,7 +13,7 @@ from offblock.session import overridden
 from offblock.sources.jdbc import Database
 from offblock.sources.line_archive import restore_data_folder
 from offblock.streaming.jobs import JOBS
-from tests.support import DELIVERY, at, flight, frame, rows_of, update, write_files, write_inputs
+from tests.support import DELIVERY, HEADER, at, flight, frame, rows_of, update, write_files, write_inputs
 
 
 @pytest.fixture(autouse=True)
@@ -51,8 +51,13 @@ def test_upkeep_of_a_built_lake(on_lake, lake, delivery, tmp_path, capsys):
     assert rows_of(lake.silver("flights_monthly").read(), "total_flights") == [(1,), (1,)]
     assert lake.bronze("flights_latest").read().count() == lake.gold("timetable").read().count() == 3
 
-    assert on_lake("sql", "SELECT airline_name FROM {gold}.wide WHERE month = 2") == 0
-    assert "Bravo" in capsys.readouterr().out
+    later = {"airlines.csv": "IATA_CODE,AIRLINE\nBB,Bravo Again\n", "flights2.csv": HEADER + "2015,3,1,BB,JFK,LAX\n"}
+    for command in ("add", "lookups"):
+        assert on_lake(command, "--data-dir", write_files(Path(delivery), later), "--gold-table", "wide") == 0
+    assert on_lake("regression", "--gold-table", "wide") == 0
+    capsys.readouterr()
+    assert on_lake("sql", "SELECT airline_name FROM {gold}.wide WHERE month > 1") == 0
+    assert capsys.readouterr().out.count("Bravo Again") == 2
 
 
 def test_the_other_ways_into_bronze(on_lake, lake, delivery, tmp_path):
@@ -60,10 +65,11 @@ def test_the_other_ways_into_bronze(on_lake, lake, delivery, tmp_path):
     landing = write_files(tmp_path / "landing", {"today.csv": DELIVERY["flights.csv"]})
     for words, exit_code, rows in [
         (("ingest", "--data-dir", landing), 0, 3),
-        (("append", "--flights", typed), 0, 2),
+        (("append", "--flights", typed), 1, 3),
+        (("append", "--flights", typed, "--replace"), 0, 2),
         (("quarantine", "--data-dir", delivery), 0, 3),
         (("append", "--flights", typed), 1, 3),
-        (("append", "--flights", typed, "--load-id", "second"), 0, 2),
+        (("append", "--flights", typed, "--load-id", "second", "--replace"), 0, 2),
     ]:
         assert on_lake(*words) == exit_code
         assert lake.bronze("flights").read().count() == rows
@@ -94,7 +100,7 @@ def test_from_files_to_answers_from_a_database(spark, delivery, tmp_path):
 
 def test_a_stopped_job_exits_with_1(on_lake, tmp_path):
     assert on_lake("silver") == on_lake("gold") == 1
-    assert on_lake("bronze", "--data-dir", tmp_path) == on_lake("lake", "--data-dir", tmp_path) == 1
+    assert {on_lake(command, "--data-dir", tmp_path) for command in ("bronze", "lake", "add", "lookups")} == {1}
 
 
 def test_a_result_never_replaces_an_existing_folder(spark, awkward_dir, delivery):
