@@ -42,7 +42,7 @@ class Deliveries:
         return Deliveries(self.spark, self.folder, [files.as_pattern(entry) for entry in entries])
 
     def named(self, paths: DataFrame) -> DataFrame:
-        """Give each full ``path`` its delivery's ``file_name`` and ``entry``, which is its place in the folder."""
+        """Give each URI ``path`` its delivery's ``file_name`` and ``entry``, which is its place in the folder."""
         depth = len([part for part in files.qualified(self.spark, self.folder).split("/") if part])
         relative = _unescaped(f"regexp_replace(path, {literal('^' + '[^/]+/+' * depth)}, '')")
         in_parts = literal(f"(?s)^((?:[^/]+/)*?){_FOLDER_PREFIX}([^/]*)/.*")

@@ -30,7 +30,8 @@ def ingest_csv(lake: Lake, landing: str, files_per_batch: int = 1000, every: str
             add_flight_files(lake, landed.only(entries), quarantine=True)
 
     arrivals = read_landing(lake.spark, landing, _LISTING, files_per_batch, "binaryFile")
-    return for_each_batch(landed.named(arrivals).select("entry"), lake.bronze(FLIGHTS.name), load, every)
+    entries = landed.named(arrivals.selectExpr("_metadata.file_path AS path")).select("entry")
+    return for_each_batch(entries, lake.bronze(FLIGHTS.name), load, every)
 
 
 def enrich_gold(
