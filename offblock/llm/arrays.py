@@ -57,13 +57,6 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix the bits of unsigned 64-bit integers one to one, with the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def single(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column as one contiguous array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

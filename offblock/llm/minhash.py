@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from offblock.llm.arrays import offsets_of, portions, ranges, run_starts, scramble
+from offblock.functions.hashing import scramble
+from offblock.llm.arrays import offsets_of, portions, ranges, run_starts
 from offblock.llm.words import PORTION_BYTES, hash_ngrams, hash_words
 
 _SHINGLES_AT_ONCE = 1 << 15

@@ -11,12 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offblock.llm.arrays import bytes_of, offsets_of, ranges, scramble
+from offblock.functions.hashing import GOLDEN_STRIDE, scramble
+from offblock.llm.arrays import bytes_of, offsets_of, ranges
 
 # Texts are best hashed in portions of this size, whose arrays fit a processor's cache.
 PORTION_BYTES = 256 << 10
-# The fractional part of the golden ratio, an odd number with well-spread bits.
-_STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +32,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     positions = np.repeat(starts, counts) + 8 * places
     surplus_bits = 8 * np.maximum(0, positions + 8 - np.repeat(ends, counts))
     chunks = np.ndarray(len(data) - 7, "<u8", data, strides=1)[positions] << surplus_bits.view(np.uint64)
-    sums = np.cumsum(scramble(chunks + (places + 1).view(np.uint64) * _STRIDE))[offsets_of(counts)[1:] - 1]
+    sums = np.cumsum(scramble(chunks + (places + 1).view(np.uint64) * GOLDEN_STRIDE))[offsets_of(counts)[1:] - 1]
     return np.diff(sums, prepend=np.uint64(0)), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
 
 
@@ -41,7 +40,7 @@ def hash_ngrams(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
     """The hashes of the word sequences with the given starts and lengths."""
     hashes = np.zeros(len(starts), np.uint64)
     for place in range(np.max(lengths, initial=0)):
-        extended = scramble(hashes * _STRIDE + words.take(starts + place, mode="clip"))
+        extended = scramble(hashes * GOLDEN_STRIDE + words.take(starts + place, mode="clip"))
         np.copyto(hashes, extended, where=place < lengths)
     return hashes
 

@@ -77,7 +77,7 @@ def test_insults_are_caught_in_disguise_and_at_the_end_of_a_long_text(spark, mod
 
     assert scored.columns == ["doc_id", "text", "score", "computed", "odd.name", "suspect_words"]
     found = scored.collect()
-    assert [row.score >= 0.5 for row in found[:-1]] == [False] * len(clean) + [True] * (len(toxic) + 2)
+    assert [row.score >= 0.5 for row in found] == [False] * len(clean) + [True] * (len(toxic) + 3)
     assert all(0 < row.score < 1 for row in found) and found[0].score == found[1].score == found[5].score
     assert found[-1].suspect_words == ["blockhead", "dolt", "nitwit", "oafish"]
 
