@@ -35,7 +35,7 @@ def host_key(host: Column) -> Column:
 
 
 def url_key(url: Column) -> Column:
-    """``https://user@WWW.example.org:81/a?b#c`` as ``org,example,www)/a?b``. A key has no space or control character."""
+    """``https://user@WWW.example.org:81/a?b#c`` as ``org,example,www)/a?b``. Spaces and controls become %20."""
     host = F.regexp_replace(url_host(url), r"^.*@|:\d*$", "")
     key = F.concat_ws("", host_key(host), F.lit(")"), F.regexp_extract(url, "://[^/?#]*([^#]*)", 1))
     return F.regexp_replace(key, r"[\x00-\x20]", "%20")

@@ -96,7 +96,7 @@ def _search_shard(queries: pa.Table, codes: pa.Table, k: int, steps: range) -> p
     asking, stored, ids = _segments(queries), _segments(codes), codes["vec_id"].to_numpy()
     bounds, best = queries["bound"].to_numpy().copy(), np.empty((3, 0), np.int64)
     segments, flips = len(stored), np.bitwise_count(np.arange(1 << _SEGMENT_BITS))
-    tables = [(np.argsort(values, kind="stable"), offsets_of(np.bincount(values, None, len(flips)))) for values in stored]
+    tables = [(keys.argsort(kind="stable"), offsets_of(np.bincount(keys, minlength=len(flips)))) for keys in stored]
 
     for step in steps:
         unfinished, (radius, segment) = np.flatnonzero(bounds >= step), divmod(step, segments)

@@ -82,7 +82,7 @@ class Forest:
         return self.labels(sets), binary_column(np.concatenate(sets), offsets_of(list(map(len, sets))))
 
     def link(self, blocks: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        """Link the texts of one block, or across two. Return each linked text's number of links and smallest relative."""
+        """Link the texts of one block, or across two. Return each one's number of links and smallest relative."""
         ids, distinct = np.unique(tile["id"].to_numpy(), return_index=True)
         tile = tile.take(distinct)
         left, right = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in blocks)
@@ -111,7 +111,7 @@ class Forest:
             if len(rows):
                 exact = _jaccard(data.view(np.uint64), offsets // 8, left[rows], right[columns])
                 similarity[candidates] = exact[candidates[np.ix_(rows, columns)]]
-            # Each link found stands for 1 / chance links. One more, on the threshold, stands for those unlike any found.
+            # Each link found stands for 1 / chance links. An extra one on the threshold allows for the worst.
             found = np.append(similarity[similarity >= self.threshold], self.threshold)
             if not unseen.any() or len(found) >= self.target_recall * (1 / self.chance(found, depth)).sum():
                 break
@@ -131,7 +131,8 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     rows = rows.withColumn("variant", _variant())
     with temporary_steps(docs.sparkSession) as keep:
         columns = "labels array<bigint>, fingerprint binary, size bigint"
-        summaries = materialize(with_computed(for_text_work(rows), forest.summarize, whole_text(), columns).drop("text"))
+        summarized = with_computed(for_text_work(rows), forest.summarize, whole_text(), columns)
+        summaries = materialize(summarized.drop("text"))
         texts = materialize(
             _one_per_id(summaries, "fingerprint", "size", "labels")
             .where("size > 0")

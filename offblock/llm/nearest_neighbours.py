@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import first_per_group, list_column, matrix_of, offsets_of, owners, portions, run_starts, single
+from offblock.llm.arrays import (
+    first_per_group,
+    list_column,
+    matrix_of,
+    offsets_of,
+    owners,
+    portions,
+    run_starts,
+    single,
+)
 from offblock.llm.batches import with_computed
 from offblock.llm.kmeans_tree import KMeansTree
 from offblock.llm.samples import bounded_sample

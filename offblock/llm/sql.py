@@ -20,7 +20,8 @@ sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT one.doc_id, other.doc_id AS partner FROM sized AS one JOIN sized AS other USING (shingle)
     WHERE one.doc_id <> other.doc_id
-    GROUP BY one.doc_id, other.doc_id, one.size, other.size HAVING 5 * count(*) >= 4 * (one.size + other.size - count(*))
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 5 * count(*) >= 4 * (one.size + other.size - count(*))
 ),
 reached AS (
     SELECT doc_id, doc_id AS relative FROM documents
@@ -88,7 +89,8 @@ compared AS (
     SELECT asked.vec_id AS query_id, codes.vec_id, hamming(asked.code, codes.code)::INTEGER AS distance
     FROM codes AS asked JOIN codes ON asked.vec_id <> codes.vec_id WHERE asked.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INTEGER AS rank, vec_id, distance
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INTEGER AS rank,
+       vec_id, distance
 FROM compared QUALIFY rank <= 10"""
 
 ARCHIVED_PAYLOADS = """

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import binary_column, bytes_of, list_column, offsets_of, owners, portions, ranges, run_starts
+from offblock.llm.arrays import binary_column, bytes_of, list_column, owners, portions, ranges, run_starts
 from offblock.llm.batches import for_text_work, whole_text
 from offblock.llm.words import PORTION_BYTES, hash_ngrams, hash_words
 from offblock.operators.unions import union_all
@@ -164,7 +164,10 @@ def _count_and_join(exploded: pa.Table) -> pa.Table:
     return pa.table(rows).filter(exploded["scored"])
 
 
-def _score_block(blocks: pa.Table, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool) -> pa.Table:
+def _score_block(
+    blocks: pa.Table, joined: pa.Table, order: int, backoff: float, total: int, leave_out: bool
+) -> pa.Table:
+    """Score each word of one block by the counts that were joined to it, and sum per document."""
     (block,), joined = blocks.to_pylist(), joined.sort_by("partition")
     (words, places), lengths = _unpack_block(block), np.array(block["lengths"])
     document = owners(lengths).astype(np.int32)

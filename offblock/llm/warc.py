@@ -76,8 +76,8 @@ def write_archive(
         originals = captures.where("role = 'original'").groupBy("digest").agg(F.min("place").alias("original"))
         revisited = originals.withColumn("role", F.lit("revisit"))
         resolved = join_lookup(captures, revisited, ["digest", "role"], spread_by=["page_id"])
-        line = F.concat(_capture_key(), F.to_json(F.struct("url", "size", "place", "original")))
-        write_index(resolved.select(line.alias("line")), written["records"], f"{folder}/index", block_lines, shard_lines)
+        line = F.concat(_capture_key(), F.to_json(F.struct("url", "size", "place", "original"))).alias("line")
+        write_index(resolved.select(line), written["records"], f"{folder}/index", block_lines, shard_lines)
 
 
 def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
@@ -94,7 +94,7 @@ def read_pages(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def read_site(spark: SparkSession, domain: str, folder: str) -> DataFrame:
-    """Read the records of a domain and all its subdomains, as ``read_pages`` does. Their blocks are read in parallel."""
+    """Read the records of a domain and all its subdomains, as ``read_pages`` does, many blocks at a time."""
     folder, host = files.qualified(spark, folder), host_key(F.lit(domain.lower()))
     prefixes = spark.range(1).select(F.explode(F.array(*(F.concat(host, F.lit(end)) for end in "),"))).alias("prefix"))
     blocks = find_blocks(prefixes, f"{folder}/index")

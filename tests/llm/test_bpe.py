@@ -53,8 +53,8 @@ def test_every_kind_of_character_is_split_as_the_library_does(ranks, library):
 
 def test_odd_and_long_texts_encode_as_the_library_does_and_decode_again(spark, ranks, library):
     dice = random.Random(0)
-    texts = [None, "", " ", "we'll\r\n\r\n  x\0", "<|endoftext|>", "東京🛫" * 500, "a" * 10_001, " " * 5000 + "x", "=" * 3333]
-    texts += [prose(dice, 30_000), prose(dice, 2000, "east").replace(" ", ""), " "]
+    texts = [None, "", " ", "we'll\r\n\r\n  x\0", "<|endoftext|>", "東京🛫" * 500, "a" * 10_001]
+    texts += [" " * 5000 + "x", "=" * 3333, prose(dice, 30_000), prose(dice, 2000, "east").replace(" ", ""), " "]
     docs = with_clashes(table(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     found = decode_tokens(encode_texts(docs, ranks), ranks).collect()
     assert len(found) == len(texts)

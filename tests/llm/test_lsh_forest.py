@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -49,7 +48,9 @@ def test_classes_and_links_equal_those_of_all_pairs_when_groups_span_blocks(tigh
     texts += [f"{passage} {prose(dice, dice.randint(3, 40))}" for _ in range(40)]
     texts += [" ".join(road[start : start + 100]) for start in range(0, 300, 10)]
     texts += [prose(dice, 50) for _ in range(20)] + [long, edited(dice, long, 200), long[: len(long) // 2]]
-    texts += [None, None, "", "", "?!", "?!", "!?", "Ka, tuk", "ka TUK!", "tuk ka", "a b c d e f g h", "a b c d e f g h i"]
+    texts += [None, None, "", "", "?!", "?!", "!?", "Ka, tuk", "ka TUK!", "tuk ka"]
+    # These two lie exactly on the threshold.
+    texts += ["a b c d e f g h", "a b c d e f g h i"]
     dice.shuffle(texts)
     docs = with_clashes(table(tight_spark, enumerate(texts)), "id", "labels", "class_id")
     found = similarity_classes(docs, Forest(block_rows=16))

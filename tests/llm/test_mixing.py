@@ -63,9 +63,9 @@ def test_the_repetition_limit_stops_the_flattening(spark, rows):
 
 
 def test_a_mix_that_is_flat_enough_stays_as_it_is_without_python(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "d " * 99_999, None), (4, "", "void")]
-    docs = with_clashes(table(spark, rows, "doc_id bigint, text string, source string"), "epoch", "key", "row", "origin")
-    drawn = mix_sources(docs, MixTarget(entropy=0))
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "d " * 99_999, None)]
+    docs = table(spark, [*rows, (4, "", "void")], "doc_id bigint, text string, source string")
+    drawn = mix_sources(with_clashes(docs, "epoch", "key", "row", "origin"), MixTarget(entropy=0))
     assert rows_of(drawn, "doc_id", "epoch", "exponent", "key") == [(n, 0, 1, ["stale"]) for n in (1, 1, 2, 3, None)]
     assert not any(word in plan_of(drawn) for word in ("Python", "Arrow", "Pandas", "Cartesian"))
 

@@ -58,4 +58,5 @@ def test_rows_are_scored_under_the_counts_of_another_corpus(spark, rows):
 
 def test_tables_without_rows_or_words(spark):
     assert backoff_scores(table(spark, [])).count() == 0
-    assert rows_of(backoff_scores(table(spark, [(1, None), (2, "?")]))) == [(1, 0, 0, 0, 0, None), (2, 0, 0, 0, 0, None)]
+    wordless = table(spark, [(1, None), (2, "?")])
+    assert rows_of(backoff_scores(wordless)) == [(1, 0, 0, 0, 0, None), (2, 0, 0, 0, 0, None)]

@@ -31,7 +31,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_of_equally_long_rules_the_longer_host_and_then_a_block_wins(spark):
-    rules = [SiteRule("allow", "a.net", "/"), SiteRule("block", "net", "/ab"), *(SiteRule(v, "io") for v in ("block", "allow"))]
+    rules = [SiteRule("allow", "a.net", "/"), SiteRule("block", "net", "/ab")]
+    rules += [SiteRule("block", "io"), SiteRule("allow", "io")]
     cases = {"x://a.net/ab": ("allow",), "x://io/": ("block",)}
     assert judged(spark, cases, "verdict", rules=rules) == cases
     with pytest.raises(ValueError, match="must allow or block"):

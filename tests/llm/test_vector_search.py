@@ -27,7 +27,7 @@ def nearest_by_cosine(vectors: dict[int, np.ndarray], asked, k: int) -> list[tup
 
 
 def recall(found, expected) -> float:
-    return len({row[::2] for row in rows_of(found, "query_id", "rank", "vec_id")} & {row[::2] for row in expected}) / len(expected)
+    return len({*rows_of(found, "query_id", "vec_id")} & {row[::2] for row in expected}) / len(expected)
 
 
 @pytest.fixture(scope="module")
@@ -87,4 +87,5 @@ def test_hamming_neighbours_are_exact_across_shards_and_lanes(spark, width, coun
 
     odd = [(1, codes[1]), (None, codes[0]), (7000, None), (7007, b""), (7014, bytes(width + 1))]
     stored = with_clashes(table(spark, [*enumerate(codes), *odd], CODES), "distance", "bound", "shard")
-    assert rows_of(nearest_codes(stored, stored.where("vec_id % 7 = 0"), 6, shard_rows=150, lane_queries=40)) == expected
+    found = nearest_codes(stored, stored.where("vec_id % 7 = 0"), 6, shard_rows=150, lane_queries=40)
+    assert rows_of(found) == expected
