@@ -117,7 +117,7 @@ class Forecasts:
 
 
 def reconcile(parts: Forecasts, total: Forecasts) -> DataFrame:
-    """Scale the best forecasts of the ``parts`` so that each month's add up to the best forecast of their one ``total``.
+    """Scale the best forecasts of the ``parts`` so that each month's add up to the best of their one ``total``.
 
     Negative forecasts count as 0. In a month whose parts are all 0, they share the total equally.
     """

@@ -80,7 +80,8 @@ def select_models(
         blocks = candidates.selectExpr("*", width, f"pmod(xxhash64(unique_id), {shards}) AS shard")
         tasks = max(cores, shards * _TASKS_PER_SHARD)
         fits = blocks.repartition(tasks, *_BLOCK_KEY).groupBy(*_BLOCK_KEY).applyInPandas(fit_block, _FITS)
-        return fits.select("unique_id", "model", F.array("spec").alias("tried"), F.struct(fits.columns[3:]).alias("best"))
+        outcome = F.struct(fits.columns[3:]).alias("best")
+        return fits.select("unique_id", "model", F.array("spec").alias("tried"), outcome)
 
     series, cores = series.select("unique_id", "train"), series.sparkSession.sparkContext.defaultParallelism
     count = max(1, series.count())

@@ -52,7 +52,8 @@ def _count_visits(edges: Edges, damping: float, tolerance: float) -> DataFrame:
     ratio = f"least(greatest(try_divide(visits - back_2, back_2 - back_4), 0), {slowest!r}D)"
     outcome = f"visits + (visits - back_2) * {ratio} / (1 - {ratio}) AS visits", "abs(1 - back_2 / visits) AS moved"
 
-    state = materialize(edges.rows.where("chance IS NULL").selectExpr("month", f"{ROUTE[0]} AS airport", "1D AS visits"))
+    starts = edges.rows.where("chance IS NULL")
+    state = materialize(starts.selectExpr("month", "origin_airport AS airport", "1D AS visits"))
     while True:
         walk = state.select("month", "airport", "visits")
         for left in range(steps, 0, -1):

@@ -80,7 +80,8 @@ def propagate_least(edges: Edges, start: DataFrame, offer: Column) -> DataFrame:
     state = materialize(least.selectExpr("*", "value AS initial", "true AS improved"))
     while True:
         frontier = state.where("improved").select(*keys, "airport", "value")
-        offers = edges.leaving(frontier).select(*keys, F.col("destination_airport").alias("airport"), offer.alias("offer"))
+        reached = edges.leaving(frontier).withColumnRenamed("destination_airport", "airport")
+        offers = reached.select(*keys, "airport", offer.alias("offer"))
         lowered = state.unionByName(offers.where("offer IS NOT NULL"), allowMissingColumns=True)
         lowered = lowered.groupBy(*keys, "airport").agg(
             F.expr("least(min(value), min(offer)) AS value"),

@@ -43,8 +43,8 @@ def latest_deliveries(flights: DataFrame) -> DataFrame:
         F.expr("sum(deliveries) AS deliveries"),
         F.expr("count(*) AS versions"),
     )
-    alone = flights.where(f"NOT ({HAS_KEY})").selectExpr("record_id", *FLIGHTS.columns, "1L AS deliveries", "1L AS versions")
-    return alone.unionByName(latest.select(*KEY, "latest.*", "deliveries", "versions"))
+    alone = flights.selectExpr("record_id", *FLIGHTS.columns, "1L AS deliveries", "1L AS versions")
+    return alone.where(f"NOT ({HAS_KEY})").unionByName(latest.select(*KEY, "latest.*", "deliveries", "versions"))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

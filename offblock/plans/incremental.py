@@ -137,7 +137,7 @@ def _repeated_deliveries(earlier: list[Row], offered: list[Row], batched: DataFr
         for new in offered
         if old[BATCH] == new[BATCH] and old["delivery"] <= new["last_id"] and new["delivery"] <= old["last_id"]
     ]
-    spans = [f"{BATCH} = DATE '{batch}' AND record_id BETWEEN {first} AND {last}" for batch, first, last, _ in overlapped]
+    spans = [f"{BATCH} = DATE '{batch}' AND record_id BETWEEN {low} AND {high}" for batch, low, high, _ in overlapped]
     checksums = batched.selectExpr(*(f"{_CHECKSUM} FILTER (WHERE {span})" for span in spans)).first() if spans else ()
     for old, span, checksum in zip(overlapped, spans, checksums):
         if checksum != old["checksum"]:

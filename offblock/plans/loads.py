@@ -78,9 +78,9 @@ class Load:
         """Log and return an ``ENTRY`` per offered file, with its table's rows and path after the load."""
         sizes = ", ".join(f"'{name}', {rows}L" for name, rows in table_rows.items())
         paths = ", ".join(f"'{name}', {literal(self.lake.bronze(name).location)}" for name in table_rows)
-        tables = (f"map({sizes})[table_name] AS table_rows", f"map({paths})[table_name] AS path", f"{rebuilt} AS rebuilt")
+        tables = f"map({sizes})[table_name] AS table_rows", f"map({paths})[table_name] AS path"
         log = self.lake.bronze(LOAD_LOG)
-        log.replace_partitions(self.marked(entries.selectExpr(*ENTRY, *tables)), [LOAD])
+        log.replace_partitions(self.marked(entries.selectExpr(*ENTRY, *tables, f"{rebuilt} AS rebuilt")), [LOAD])
         return log.read().where(F.col(LOAD) == self.number)
 
 

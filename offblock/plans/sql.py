@@ -120,8 +120,9 @@ GOLD_FLIGHTS_FROM_CSV = f"WITH {PARSED_FILES} {named_flights(_PASSING_FLIGHTS, '
 
 LAYER_CONTENTS_FROM_CSV = f"""
 WITH {PARSED_FILES}, loaded AS {_PASSING_FLIGHTS}
-SELECT table_name, year, month, day, airline, origin_airport, coalesce(total_flights, total_departures) AS total_flights,
-       total_delayed, total_cancelled, avg_departure_delay, avg_arrival_delay, on_time_pct, pct_weather_delay
+SELECT table_name, year, month, day, airline, origin_airport,
+       coalesce(total_flights, total_departures) AS total_flights, total_delayed, total_cancelled,
+       avg_departure_delay, avg_arrival_delay, on_time_pct, pct_weather_delay
 FROM (SELECT 'flights_daily' AS table_name, {_DAILY} FROM loaded GROUP BY year, month, day
       UNION ALL BY NAME SELECT 'flights_monthly' AS table_name, {_MONTHLY} FROM loaded GROUP BY month, airline
       UNION ALL BY NAME SELECT 'flights_by_airport' AS table_name, {_BY_AIRPORT} FROM loaded GROUP BY origin_airport

@@ -34,7 +34,7 @@ def linear_combination(coefficients: Sequence[float], features: Sequence[str]) -
 
 @dataclass(frozen=True)
 class Moments:
-    """Of ``n`` rows: the ranges of their features and, last, their label, and the factor R of ones and those columns."""
+    """Of ``n`` rows: the ranges of the features and, last, the label, and the factor R of ones and those columns."""
 
     n: int
     factor: np.ndarray
