@@ -34,6 +34,8 @@ _COUNTS = "small binary, large binary"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 # A count takes one byte. From this value on it is listed again in full.
 _LARGE = 255
+# Beyond this many partitions of a count table, a task takes several, one after another.
+_MOST_TASKS = 200_000
 # Frees the shuffle files of one n before the next is exploded.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -82,7 +84,7 @@ def _join_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
     """The corpus count of each distinct n-gram of each scored block, in the order of their hashes."""
     columns = f"partition int, block bigint, scored boolean, ngrams binary, {_COUNTS}"
     exploded = blocks.mapInArrow(partial(_explode, n, partitions), columns)
-    by_hash = exploded.repartitionById(partitions, "partition").groupBy("partition")
+    by_hash = exploded.repartitionById(min(partitions, _MOST_TASKS), "partition").groupBy("partition")
     return by_hash.applyInArrow(_count_and_join, f"partition int, block bigint, {_COUNTS}").withColumn("n", F.lit(n))
 
 
