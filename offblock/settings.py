@@ -21,5 +21,5 @@ class Setting:
 # The largest uncompressed lookup that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.offblock.broadcastBytes", 64 << 20)
 
-# The most rows of one key, group or network that a single task is given.
+# The most rows of one key or group that a single task is given.
 ROWS_PER_TASK = Setting("spark.offblock.rowsPerTask", 2_000_000)
