@@ -124,7 +124,9 @@ def search(
     shards = np.ceil(np.bincount(cell_of, index.leaf_sizes) / cell_rows).astype(np.int32)
     route = partial(_route, index.tree, index.leaf_sizes.tolist(), cell_of, shards, visits, k)
     columns = "query_id bigint, embedding array<double>, cell int, shards int, leaves array<int>"
-    routed = materialize(_fitting(index, queries).mapInArrow(route, columns))
+    # A query has few bytes for the work of its traversal, so Spark would merge too many into one task.
+    spread = _fitting(index, queries).repartition(queries.sparkSession.sparkContext.defaultParallelism, "query_id")
+    routed = materialize(spread.mapInArrow(route, columns))
 
     # These two tables have at most a row per leaf.
     cells = routed.groupBy("cell", "shards").agg(F.ceil(F.count("*") / lane_queries).alias("lanes"))
