@@ -19,11 +19,11 @@ from offblock.llm.arrays import bytes_of, cut, list_column, owners, run_starts,
 from offblock.llm.batches import for_text_work, whole_text, with_computed
 from offblock.llm.gru import PADDING, ByteGru, train
 from offblock.llm.samples import draw
-from offblock.operators.joins import join_lookup
 from offblock.operators.ordering import top_k_per_group
 
 UNDETERMINED = "und"
 
+_MOST_LANGUAGES = 256
 _PASSAGE_BYTES = 64
 _WINDOW_BYTES = 128
 _WINDOWS_AT_ONCE = 512
@@ -74,9 +74,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on at most ``passages_per_language`` passages of 64 bytes per language.
 
-    Passages come from anywhere in the texts. Rows without a language and passages without a letter teach nothing, and
-    a repeated text counts once. Without any passage, the model knows no language. Eight ``units`` per direction tell
-    a handful of languages apart; more languages need more units and ``steps``.
+    Passages come from anywhere in the texts of the 256 commonest languages. Rows without a language and passages
+    without a letter teach nothing, and a repeated text counts once. Without any passage, the model knows no language.
+    Eight ``units`` per direction tell a handful of languages apart; more languages need more units and ``steps``.
     """
     sample = _sample_passages(docs, passages_per_language).toArrow()
     if not sample.num_rows:
@@ -111,9 +111,9 @@ def _sample_passages(docs: DataFrame, limit: int) -> DataFrame:
     labelled = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string"), whole_text().cast("binary").alias("text")
     )
-    rates = labelled.groupBy("lang").agg((limit / F.count("*")).alias("rate"))
-    rated = join_lookup(labelled.withColumn("luck", draw("text")), rates, ["lang"], "inner", spread_by=["luck"])
-    takes = F.posexplode(F.array_repeat(F.lit(0), F.floor(F.col("rate") + F.col("luck")).cast("int")))
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(_MOST_LANGUAGES)
+    rated = labelled.join(F.broadcast(sizes), "lang").withColumn("luck", draw("text"))
+    takes = F.posexplode(F.array_repeat(F.lit(0), F.floor(limit / F.col("count") + F.col("luck")).cast("int")))
     room = F.greatest(F.length("text") - _PASSAGE_BYTES, F.lit(0)) + 1
     passage = F.substring("text", (draw("luck", "pos") * room).cast("int") + 1, _PASSAGE_BYTES)
     passages = rated.select("*", takes).select("lang", passage.alias("passage")).distinct()

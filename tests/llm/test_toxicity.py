@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from itertools import product
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
 from offblock.llm import queries
 from offblock.llm.deobfuscation import deobfuscate, readings
-from offblock.llm.toxicity import fit_toxicity_model, score_toxicity
+from offblock.llm.toxicity import fit_logistic, fit_toxicity_model, score_toxicity
 from tests.llm.support import insulting, prose, table, with_clashes
 from tests.support import rows_of
 
@@ -88,6 +89,16 @@ def test_without_examples_every_text_is_clean(spark):
     assert score_toxicity(table(spark, []), blank).count() == 0
 
 
+def test_the_logistic_curve_converges_on_wild_and_separable_evidence():
+    dice = np.random.default_rng(4)
+    for noise in (0, 0.2):
+        features = np.column_stack([np.ones(500), dice.standard_cauchy((500, 2)) ** 2])
+        labels = ((features[:, 1] > 3) ^ (dice.random(500) < noise)).astype(int)
+        coefficients = fit_logistic(features, labels, np.ones(500))
+        misses = (1 + np.tanh(features @ coefficients / 2)) / 2 - labels
+        assert features.T @ misses + 0.1 * coefficients == pytest.approx(np.zeros(3), abs=0.01)
+
+
 def test_accuracy_on_held_out_labels(spark, data_root):
     scores = queries.toxicity(spark, str(data_root / "sf0.01")).toPandas()
     tested = scores[scores.held_out].merge(pd.read_parquet(data_root / "sf0.01/labels.parquet"))
