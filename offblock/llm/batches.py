@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.operators.tuning import computed_once, fill_cores
+from offblock.sources.files import listed_for
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
@@ -29,7 +30,8 @@ def for_text_work(docs: DataFrame) -> DataFrame:
     conf = docs.sparkSession.conf
     if conf.get(_BATCH_BYTES_SETTING, None) is None:
         conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return fill_cores(docs)
+    enough_files = len(listed_for(docs)) >= docs.sparkSession.sparkContext.defaultParallelism
+    return docs if enough_files else fill_cores(docs)
 
 
 def unused_name(df: DataFrame, name: str) -> str:
