@@ -3,7 +3,7 @@
 1. Documents are stored once, as blocks of about a million word numbers.
 2. For each n, every block is exploded into its n-grams. These are summed within the block, so the commonest n-gram
    weighs no more in the shuffle than the rarest, and dealt to partitions by their hash.
-3. Each partition adds up its count table and joins it to the exploded n-grams that were dealt to it.
+3. Summing them gives the count table, which is then joined to the exploded n-grams, partition by partition.
 4. The joined counts return to their blocks, where each word backs off as needed and scores are summed per document.
 
 The n-grams that go from one block to one partition travel as one row of packed arrays. A row per n-gram would take
@@ -31,6 +31,9 @@ from offblock.sources.scratch import materialize, materialize_measured, temporar
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary, n_words bigint"
 _COUNTS = "small binary, large binary"
+_EXPLODED = f"partition int, block bigint, ngrams binary, {_COUNTS}"
+_COUNT_TABLE = f"partition int, ngrams binary, {_COUNTS}"
+_JOINED = f"partition int, block bigint, {_COUNTS}"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 # A count takes one byte. From this value on it is listed again in full.
 _LARGE = 255
@@ -56,36 +59,72 @@ def backoff_scores(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
     spark, leave_out = docs.sparkSession, corpus is None
-    blocks = _blocks(docs, block_words, counted=leave_out, scored=True)
-    if not leave_out:
-        blocks = blocks.unionByName(_blocks(corpus.withColumn("doc_id", F.lit(0)), block_words, True, False))
+    # An n-gram of the counted texts themselves occurs at least once, so their tables need not list a count of one.
+    unlisted = int(leave_out)
 
     with temporary_steps(spark) as keep, overridden(spark, _FREE_SHUFFLES):
-        blocks, words = materialize_measured(
-            blocks.withColumn("block", F.monotonically_increasing_id()),
-            stored="nvl(sum(n_words), 0)",
-            counted="nvl(sum(if(counted, n_words, 0)), 0)",
-        )
-        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(words["stored"] / (2 * block_words)))
-        joined = [materialize(_join_counts(blocks, n, partitions)) for n in range(order, 0, -1)]
-        score = partial(_score_block, order=order, backoff=backoff, total=words["counted"], leave_out=leave_out)
-        together = blocks.where("scored").groupBy("block").cogroup(union_all(joined).groupBy("block"))
+        blocks, words = _store_blocks(docs, block_words)
+        counted, total = blocks, words
+        if not leave_out:
+            counted, total = _store_blocks(corpus.withColumn("doc_id", F.lit(0)), block_words)
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(max(words, total) / (2 * block_words)))
+        joined = []
+        for n in range(order, 0, -1):
+            exploded = _exploded(blocks, n, partitions)
+            counts = _count_table(exploded if leave_out else _exploded(counted, n, partitions), unlisted)
+            joined.append(materialize(_join(exploded, _dealt(counts, partitions), unlisted).withColumn("n", F.lit(n))))
+        score = partial(_score_block, order=order, backoff=backoff, total=total, leave_out=leave_out)
+        together = blocks.groupBy("block").cogroup(union_all(joined).groupBy("block"))
         scores = keep(together.applyInArrow(lambda block, counts: score(block, counts), _SCORES))
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
-def _blocks(docs: DataFrame, block_words: int, counted: bool, scored: bool) -> DataFrame:
+def _store_blocks(docs: DataFrame, block_words: int) -> tuple[DataFrame, int]:
+    """Store documents as numbered blocks, and count their words."""
     texts = for_text_work(docs).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     blocks = texts.mapInArrow(partial(_gather_blocks, block_words), _BLOCKS)
-    return blocks.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
+    stored, found = materialize_measured(blocks.withColumn("block", F.monotonically_increasing_id()), n="sum(n_words)")
+    return stored, found["n"] or 0
 
 
-def _join_counts(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
-    """The corpus count of each distinct n-gram of each scored block, in the order of their hashes."""
-    columns = f"partition int, block bigint, scored boolean, ngrams binary, {_COUNTS}"
-    exploded = blocks.mapInArrow(partial(_explode, n, partitions), columns)
-    by_hash = exploded.repartitionById(min(partitions, _MOST_TASKS), "partition").groupBy("partition")
-    return by_hash.applyInArrow(_count_and_join, f"partition int, block bigint, {_COUNTS}").withColumn("n", F.lit(n))
+def _dealt(rows: DataFrame, partitions: int) -> DataFrame:
+    return rows.repartitionById(min(partitions, _MOST_TASKS), "partition")
+
+
+def _exploded(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
+    return _dealt(blocks.mapInArrow(partial(_explode, n, partitions), _EXPLODED), partitions)
+
+
+def _count_table(exploded: DataFrame, unlisted: int) -> DataFrame:
+    """A row per partition, with its sorted n-grams that occur more than ``unlisted`` times and their counts."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        ngrams = _ngrams(rows)[0]
+        order = np.argsort(ngrams, kind="stable")
+        starts = run_starts(ngrams[order])
+        counts = np.add.reduceat(_unpack_counts(rows)[order], starts)
+        ngrams, counts = ngrams[order[starts[counts > unlisted]]], counts[counts > unlisted]
+        offsets = np.array([0, len(ngrams)])
+        packed = {"ngrams": binary_column(ngrams, offsets), **_pack_counts(counts, offsets)}
+        return pa.table({"partition": rows["partition"][:1], **packed})
+
+    return exploded.groupBy("partition").applyInArrow(add_up, _COUNT_TABLE)
+
+
+def _join(exploded: DataFrame, count_table: DataFrame, unlisted: int) -> DataFrame:
+    """Left-join the count table to exploded n-grams. Only the counts go on, in the order of their n-grams."""
+
+    def look_up(rows: pa.Table, table: pa.Table) -> pa.Table:
+        (ngrams, offsets), (listed, _) = _ngrams(rows), _ngrams(table)
+        counts = np.full(len(ngrams), unlisted)
+        if len(listed):
+            places = np.minimum(np.searchsorted(listed, ngrams), len(listed) - 1)
+            np.copyto(counts, _unpack_counts(table)[places], where=listed[places] == ngrams)
+        return pa.table({"partition": rows["partition"], "block": rows["block"], **_pack_counts(counts, offsets)})
+
+    # Naming the columns anew tells Spark which side is meant when the table stems from the same rows.
+    asking = exploded.toDF(*exploded.columns)
+    return asking.groupBy("partition").cogroup(count_table.groupBy("partition")).applyInArrow(look_up, _JOINED)
 
 
 def _gather_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +164,11 @@ def _unpack_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(block["vocabulary"], np.uint64)[numbers], ranges(0, block["lengths"])
 
 
+def _ngrams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(rows["ngrams"])
+    return data.view(np.uint64), offsets // 8
+
+
 def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
     large = np.flatnonzero(counts >= _LARGE)
     return {
@@ -140,30 +184,16 @@ def _unpack_counts(rows: pa.Table) -> np.ndarray:
 
 
 def _explode(n: int, partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and partition, the block's distinct n-grams in that range of hashes and what they add to it."""
+    """For each block and partition, the block's distinct n-grams in that range of hashes and their counts there."""
     for block in (block for batch in batches for block in batch.to_pylist()):
         words, places = _unpack_block(block)
         ngrams = np.sort(hash_ngrams(words, np.flatnonzero(places >= n - 1) - (n - 1), n))
         starts = run_starts(ngrams)
-        ngrams, counts = ngrams[starts], np.diff(starts, append=len(ngrams)) * block["counted"]
+        ngrams, counts = ngrams[starts], np.diff(starts, append=len(ngrams))
         partition = ((ngrams >> 32) * np.uint64(partitions) >> 32).astype(np.int32)
         offsets = np.append(run_starts(partition), len(ngrams))
-        rows = {name: np.full(len(offsets) - 1, block[name]) for name in ("block", "scored")}
-        packed = {"ngrams": binary_column(ngrams, offsets), **_pack_counts(counts, offsets)}
-        yield pa.record_batch({"partition": partition[offsets[:-1]], **rows, **packed})
-
-
-def _count_and_join(exploded: pa.Table) -> pa.Table:
-    """Add up one partition of the count table, and merge-join it to the n-grams of the blocks."""
-    data, offsets = bytes_of(exploded["ngrams"])
-    order = np.argsort(data.view(np.uint64), kind="stable")
-    starts = run_starts(data.view(np.uint64)[order])
-    count_table = np.add.reduceat(_unpack_counts(exploded)[order], starts)
-
-    joined = np.empty(len(order), np.int64)
-    joined[order] = np.repeat(count_table, np.diff(starts, append=len(order)))
-    rows = {"partition": exploded["partition"], "block": exploded["block"], **_pack_counts(joined, offsets // 8)}
-    return pa.table(rows).filter(exploded["scored"])
+        places = {"partition": partition[offsets[:-1]], "block": np.full(len(offsets) - 1, block["block"])}
+        yield pa.record_batch({**places, "ngrams": binary_column(ngrams, offsets), **_pack_counts(counts, offsets)})
 
 
 def _score_block(
