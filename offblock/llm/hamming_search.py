@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from offblock.llm.arrays import binary_column, bytes_of, first_per_group, offsets_of, portions, ranges
 from offblock.llm.batches import with_computed
-from offblock.llm.vectors import each_of, one_of, ranked, usable_vectors
+from offblock.llm.tiles import each_of, one_of
+from offblock.llm.vectors import ranked, usable_vectors
 from offblock.operators.ordering import top_k_per_group
 from offblock.sources.scratch import materialize, materialize_measured, temporary_steps
 

@@ -30,7 +30,8 @@ from offblock.llm.arrays import (
 from offblock.llm.batches import with_computed
 from offblock.llm.kmeans_tree import KMeansTree
 from offblock.llm.samples import bounded_sample
-from offblock.llm.vectors import each_of, one_of, ranked, usable_vectors
+from offblock.llm.tiles import each_of, one_of
+from offblock.llm.vectors import ranked, usable_vectors
 from offblock.sources.scratch import materialize, temporary_steps
 
 _FOUND = "query_id bigint, vec_id bigint, score double, leaf int"

@@ -29,13 +29,3 @@ def ranked(found: DataFrame, k: int, nearest_first: Column) -> DataFrame:
     """Each query's first ``k`` neighbours with their ``rank`` from 1. Ties go to the smaller ``vec_id``."""
     first = top_k_per_group(found, k, ["query_id"], [nearest_first, "vec_id"])
     return first.select("query_id", F.col("position").cast("int").alias("rank"), *found.drop("query_id").columns)
-
-
-def each_of(count: Column | int) -> Column:
-    """Repeat a row under each number from 0 up to ``count``."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))
-
-
-def one_of(count: Column | int, key: str) -> Column:
-    """Give a row one number from 0 up to ``count``, by the hash of its ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
