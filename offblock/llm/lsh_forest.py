@@ -46,8 +46,8 @@ class Forest:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    target_recall: float = 0.99999
-    trees: int = 40
+    target_recall: float = 1 - 1e-8
+    trees: int = 64
     block_rows: int = 1024
 
     def __post_init__(self) -> None:
