@@ -14,7 +14,7 @@ from offblock.operators.tuning import computed_once, fill_cores
 from offblock.sources.files import listed_for
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def whole_text(name: str = "text") -> Column:
@@ -23,7 +23,7 @@ def whole_text(name: str = "text") -> Column:
 
 
 def for_text_work(docs: DataFrame) -> DataFrame:
-    """Prepare costly work per text: use all cores, and make Arrow batches 8 MB unless the session sets their size.
+    """Prepare costly work per text: use all cores, and make Arrow batches 4 MB unless the session sets their size.
 
     Work on a batch takes some tens of times its size, which at Spark's default would crowd an executor's memory.
     """
@@ -52,7 +52,10 @@ def with_computed(
     schema = StructType.fromDDL(columns)
 
     def compute(values: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(work(values)), schema.names)
+        results = pa.StructArray.from_arrays(list(work(values)), schema.names)
+        # A worker outlives its task, and what Arrow keeps in reserve is lost to NumPy and Python in the next.
+        pa.default_memory_pool().release_unused()
+        return results
 
     result = unused_name(df, "computed")
     computed = computed_once(df, result, F.arrow_udf(compute, schema)(argument))

@@ -22,7 +22,7 @@ import heapq
 from array import array
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import AnyStr
+from typing import AnyStr, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +35,16 @@ from offblock.llm.arrays import cut, list_column, offsets_of
 from offblock.llm.batches import for_text_work, whole_text, with_computed
 from offblock.llm.storage import Folder
 
+# A segmentation: the matches of a text, or the tokens of a match.
+Items = TypeVar("Items", list[str], tuple[bytes, ...])
+
 # The split pattern that goes with the public byte-level rank files: contractions, words, numbers, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_CHARACTERS = 2048
 _LEAF_BYTES = 6
 _LEAF_TOKENS = 256
-_MOST_REMEMBERED = 400_000
+_MOST_REMEMBERED = 300_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -65,10 +68,19 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null list counts as empty. A list that holds a null or an unknown id gives null.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    return with_computed(docs, partial(_concatenate, tokens), ids, "decoded binary")
+    tokens, ids = _tokens_by_id(ranks), F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
+    return with_computed(docs, lambda lists: [_concatenate(tokens, lists)], ids, "decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts``, in one Python worker per task instead of two."""
+    encoder, tokens = Encoder(ranks), _tokens_by_id(ranks)
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder.batch(texts)
+        return [ids, _concatenate(tokens, ids)]
+
+    return with_computed(for_text_work(docs), both_ways, whole_text(), "token_ids array<int>, decoded binary")
 
 
 class Encoder:
@@ -91,7 +103,7 @@ class Encoder:
         return (list_column(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed])),)
 
 
-def reduce_halves(data: AnyStr, segment: Callable[[AnyStr], list[AnyStr]], leaf: int, margin: int) -> list[AnyStr]:
+def reduce_halves(data: AnyStr, segment: Callable[[AnyStr], Items], leaf: int, margin: int) -> Items:
     """Compute ``segment(data)`` from halves of halves, down to pieces no longer than ``leaf``."""
     if len(data) <= leaf:
         return segment(data)
@@ -100,7 +112,7 @@ def reduce_halves(data: AnyStr, segment: Callable[[AnyStr], list[AnyStr]], leaf:
     return join(left, reduce_halves(data[middle:], segment, leaf, margin), segment, margin)
 
 
-def join(left: list[AnyStr], right: list[AnyStr], segment: Callable[[AnyStr], list[AnyStr]], margin: int) -> list:
+def join(left: Items, right: Items, segment: Callable[[AnyStr], Items], margin: int) -> Items:
     """Join two segmentations, doubling the window at the seam until ``margin`` items at both its ends stay."""
     if not left or not right:
         return left or right
@@ -115,7 +127,7 @@ def join(left: list[AnyStr], right: list[AnyStr], segment: Callable[[AnyStr], li
         before, after = before * (2 - left_stays), after * (2 - right_stays)
 
 
-def merge_pairs(ranks: Mapping[bytes, int], data: bytes) -> list[bytes]:
+def merge_pairs(ranks: Mapping[bytes, int], data: bytes) -> tuple[bytes, ...]:
     """Encode a leaf or a window: keep merging the two neighbours that make the token of lowest rank."""
     size = len(data)
     end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
@@ -130,7 +142,7 @@ def merge_pairs(ranks: Mapping[bytes, int], data: bytes) -> list[bytes]:
             heapq.heappush(merges, (rank, start_before[start], start, end))
         if end < size and (rank := ranks.get(data[start : end_of[end]])) is not None:
             heapq.heappush(merges, (rank, start, end, end_of[end]))
-    return [data[start : end_of[start]] for start in range(size) if end_of[start]]
+    return tuple([data[start : end_of[start]] for start in range(size) if end_of[start]])
 
 
 class _Memory(dict):
@@ -155,7 +167,12 @@ def _packed_ids(ranks: Mapping[bytes, int], merged: _Memory, match: str) -> byte
     return array("i", [ranks[token] for token in tokens]).tobytes()
 
 
-def _concatenate(tokens: pa.Array, lists: pa.Array) -> tuple[pa.Array]:
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
+def _concatenate(tokens: pa.Array, lists: pa.Array) -> pa.Array:
     """Decode leaves of ids, then concatenate neighbours level by level until each list is one node."""
     ids = lists.flatten().fill_null(-1).to_numpy()
     nodes = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
@@ -164,4 +181,4 @@ def _concatenate(tokens: pa.Array, lists: pa.Array) -> tuple[pa.Array]:
         owner, starts, _ = cut(offsets_of(counts), fan_in)
         nodes = pc.binary_join(list_column(nodes, np.append(starts, len(nodes))), b"")
         counts, fan_in = np.bincount(owner, minlength=len(lists)), 2
-    return (pc.binary_join(list_column(nodes, offsets_of(counts)), b""),)
+    return pc.binary_join(list_column(nodes, offsets_of(counts)), b"")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.llm.bpe import decode_tokens, encode_texts, read_ranks
+from offblock.llm.bpe import encode_and_decode, read_ranks
 from offblock.llm.hamming_search import nearest_codes, sign_codes
 from offblock.llm.language_id import fit_language_model, identify_languages
 from offblock.llm.lsh_forest import similarity_classes
@@ -96,8 +96,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report the number of tokens and the digests of both results."""
-    ranks = multilingual_ranks()
-    return decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), multilingual_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
