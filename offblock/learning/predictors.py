@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from offblock.functions import measures
 from offblock.learning.features import CATEGORIES, EFFECTS, CategoryEffects, split_by_month, with_categories
-from offblock.regression.least_squares import Fit, Moments, linear_combination
+from offblock.regression.least_squares import Fit, linear_combination, moments_of
 from offblock.sources.scratch import materialize
 
 LAST_TRAINING_MONTH = 9
 
 _KNOWN_AT_TAKEOFF = ("taxi_out", "departure_delay", "scheduled_time")
+# A feature adds nothing to the others if their correlation matrix then has an eigenvalue below this.
+_REDUNDANT_BELOW = 1e-10
 
 
 def late_arrival_probability(
@@ -66,9 +68,9 @@ def arrival_delay_at_takeoff(flights: DataFrame, last_training_month: int = LAST
     training, scoring = (effects.add_to(part.fillna(means.asDict()), ["record_id"]) for part in parts)
 
     features = [*_KNOWN_AT_TAKEOFF, *EFFECTS]
-    moments, chosen, coefficients = Moments.of(training, features, "added"), [], [means["added"]]
+    moments, chosen, coefficients = moments_of(training, [*features, "added"]), [], [means["added"]]
     for candidate in range(len(features)):
-        if fit := Fit.solve(moments, np.array([*chosen, candidate])):
+        if fit := Fit.solve(moments, np.array([*chosen, candidate]), _REDUNDANT_BELOW):
             chosen, coefficients = [*chosen, candidate], fit.coefficients
     added = linear_combination(coefficients, [features[index] for index in chosen])
     return scoring.select("record_id", "arrival_delay", (F.col("departure_delay") + added).alias("predicted"))
