@@ -6,7 +6,7 @@ node stand side by side. The more alike two texts are, the longer the prefix tha
 1. Texts with equal shingles are merged first, so a group of copies of any size is one entry.
 2. Spark keeps the branches that texts share at the shortest prefix that could be needed, and deals related texts into
    the same blocks of bounded size. Only these texts are read a second time.
-3. A task takes one block, or those texts of two blocks that share a branch. It matches whole labels first and shortens
+3. A task takes one block, or two blocks whose texts share branches. It matches whole labels first and shortens
    the prefix until the target recall is reached, computing the exact similarity of each new candidate.
 4. It reports a count of links and one edge per text, never the pairs. The edges are merged into classes.
 """
@@ -25,14 +25,16 @@ from offblock.llm.arrays import binary_column, bytes_of, matrix_of, offsets_of,
 from offblock.llm.batches import for_text_work, unused_name, whole_text, with_computed
 from offblock.llm.components import component_roots
 from offblock.llm.minhash import shingle_sets, signatures
+from offblock.llm.tiles import each_of, one_of
 from offblock.operators.joins import join_lookup
 from offblock.operators.ordering import top_k_per_group
-from offblock.sources.scratch import materialize, temporary_steps
+from offblock.sources.scratch import materialize, materialize_measured, temporary_steps
 
 # A label holds the number of its tree above this many digits of so many bits.
 _DEPTH, _DIGIT_BITS = 8, 7
 # A text weighs one row in a block, and one more for every so many shingles.
 _SHINGLES_PER_ROW = 1000
+_SMALLEST_BLOCK = 64
 _CELLS_AT_ONCE = 1 << 21
 
 
@@ -41,7 +43,7 @@ class Forest:
     """Which texts count as similar, and how hard to look for them.
 
     ``target_recall`` is the share of all links that is expected to be found. Fewer ``trees`` reach it too, but by
-    shorter prefixes and so with more candidates. A task compares two blocks of about ``block_rows`` texts.
+    shorter prefixes and so with more candidates. A task compares two blocks of up to about ``block_rows`` texts.
     """
 
     shingle_words: int = 5
@@ -177,20 +179,27 @@ def _one_per_id(summaries: DataFrame, *columns: str) -> DataFrame:
 
 
 def _link_blocks(rows: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Send each text's shingles to one task for every block in which it has a candidate, and link them there."""
-    visits = _plan_visits(texts, forest).join(texts.select("id", "variant", "copies"), "id")
-    visitors = join_lookup(for_text_work(rows), visits, ["id", "variant"], "inner", spread_by=["id"])
+    """Send each text's shingles to one task for every block in which it may have a candidate, and link them there."""
+    visits = materialize(_plan_visits(texts, forest))
+    wanted = texts.select("id", "variant", "copies").join(visits, "id", "left_semi")
+    visitors = join_lookup(for_text_work(rows), wanted, ["id", "variant"], "inner", spread_by=["id"])
+    shingled = with_computed(visitors, forest.expand, whole_text(), "labels array<bigint>, shingles binary")
+    block, other = F.xxhash64("home", one_of(F.col("parts"), "id")), F.xxhash64("host", "part")
     return (
-        with_computed(visitors, forest.expand, whole_text(), "labels array<bigint>, shingles binary")
-        .select("id", "copies", "block", "labels", "shingles", F.explode("others").alias("other"))
-        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+        join_lookup(shingled, visits, ["id"], "inner", spread_by=["id"])
+        .withColumn("part", each_of(F.col("host_parts")))
+        .withColumns({"block": block, "first": F.least(block, other), "second": F.greatest(block, other)})
+        .select("first", "second", "block", "id", "copies", "labels", "shingles")
         .groupBy("first", "second")
         .applyInArrow(lambda blocks, tile: forest.link(blocks, tile), "id bigint, links bigint, root bigint")
     )
 
 
 def _plan_visits(texts: DataFrame, forest: Forest) -> DataFrame:
-    """For each text that shares a branch: its ``block``, and the ``others`` that hold texts of its branches."""
+    """Give each text that shares a branch a ``home``, and a row for each ``host``: a home of texts of its branches.
+
+    A home is cut into ``parts`` blocks, and a host into ``host_parts``.
+    """
     node = F.shiftright("label", _DIGIT_BITS * (_DEPTH - forest.shortest_prefix)).alias("node")
     entries = texts.select("id", "size", F.explode("labels").alias("label")).select("id", "size", node)
     shared = entries.groupBy("node").agg(F.min("id").alias("home"), F.count("*").alias("texts")).where("texts > 1")
@@ -199,16 +208,19 @@ def _plan_visits(texts: DataFrame, forest: Forest) -> DataFrame:
     # A text's home is the smallest id within two steps. Any home gives the same links; a shared one saves visits.
     least_home, members = F.min("home").alias("home"), branches.drop("home")
     nearest = members.join(branches.groupBy("id").agg(least_home), "id").groupBy("node").agg(least_home)
-    homes = materialize(join_lookup(members, nearest, ["node"], spread_by=["id"]).groupBy("id", "size").agg(least_home))
-    weight = F.sum(1 + F.col("size") / _SHINGLES_PER_ROW)
-    crowded = homes.groupBy("home").agg(F.ceil(weight / forest.block_rows).alias("parts")).where("parts > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")
-    blocks = join_lookup(homes, crowded, ["home"], spread_by=["id"]).select("id", block)
-
-    placed = materialize(members.select("id", "node").join(blocks, "id"))
-    present = placed.select("node", F.col("block").alias("other")).distinct()
-    meetings = join_lookup(placed, present, ["node"], "inner", spread_by=["id"])
-    return meetings.groupBy("id", "block").agg(F.collect_set("other").alias("others"))
+    homes = join_lookup(members, nearest, ["node"], spread_by=["id"]).groupBy("id", "size").agg(least_home)
+    weight = f"sum(1 + size / {_SHINGLES_PER_ROW})"
+    homes, total = materialize_measured(homes, weight=f"nvl({weight}, 0)")
+
+    # Large blocks need fewer visits, but none should be more than a task's fair share of the texts.
+    fair_share = total["weight"] / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.ceil(F.expr(weight) / min(forest.block_rows, max(fair_share, _SMALLEST_BLOCK))).alias("parts")
+    crowded = homes.groupBy("home").agg(parts).where("parts > 1")
+    homes = join_lookup(homes, crowded, ["home"], spread_by=["id"]).selectExpr("id", "home", "nvl(parts, 1) AS parts")
+
+    placed = materialize(members.select("id", "node").join(homes, "id"))
+    hosts = placed.selectExpr("node", "home AS host", "parts AS host_parts").distinct()
+    return join_lookup(placed, hosts, ["node"], "inner", spread_by=["id"]).drop("node").distinct()
 
 
 def _sharing_prefix(labels: np.ndarray, tries: np.ndarray, holders: np.ndarray, depth: int) -> np.ndarray:
