@@ -95,7 +95,8 @@ class Encoder:
 
     def text(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
-        matches = reduce_halves(text, self._pattern.findall, _LEAF_CHARACTERS, margin=2)
+        # Letting other threads run during every match would add a third to the time of splitting.
+        matches = reduce_halves(text, partial(self._pattern.findall, concurrent=False), _LEAF_CHARACTERS, margin=2)
         return b"".join(map(self._packed.__getitem__, matches))
 
     def batch(self, texts: pa.Array) -> tuple[pa.Array]:
