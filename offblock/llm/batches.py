@@ -14,7 +14,7 @@ from offblock.operators.tuning import computed_once, fill_cores
 from offblock.sources.files import listed_for
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def whole_text(name: str = "text") -> Column:
@@ -23,7 +23,7 @@ def whole_text(name: str = "text") -> Column:
 
 
 def for_text_work(docs: DataFrame) -> DataFrame:
-    """Prepare costly work per text: use all cores, and make Arrow batches 4 MB unless the session sets their size.
+    """Prepare costly work per text: use all cores, and make Arrow batches 2 MB unless the session sets their size.
 
     Work on a batch takes some tens of times its size, which at Spark's default would crowd an executor's memory.
     """

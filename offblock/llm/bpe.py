@@ -42,9 +42,9 @@ Items = TypeVar("Items", list[str], tuple[bytes, ...])
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_CHARACTERS = 2048
-_LEAF_BYTES = 6
+_LEAF_BYTES = 5
 _LEAF_TOKENS = 256
-_MOST_REMEMBERED = 300_000
+_REMEMBERED_MATCHES, _REMEMBERED_WINDOWS = 170_000, 340_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -90,8 +90,10 @@ class Encoder:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._merged = _Memory(partial(merge_pairs, ranks))
-        self._packed = _Memory(partial(_packed_ids, ranks, self._merged))
+        # Remembered tokens are the vocabulary's own objects, so they take no further room.
+        shared = {token: token for token in ranks}.__getitem__
+        merged = _Memory(lambda data: tuple(map(shared, merge_pairs(ranks, data))), _REMEMBERED_WINDOWS)
+        self._packed = _Memory(partial(_packed_ids, ranks, merged), _REMEMBERED_MATCHES)
 
     def text(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
@@ -149,13 +151,13 @@ def merge_pairs(ranks: Mapping[bytes, int], data: bytes) -> tuple[bytes, ...]:
 class _Memory(dict):
     """The results of a function by argument. It starts afresh when full, and keeps no long argument."""
 
-    def __init__(self, compute: Callable) -> None:
-        self.compute = compute
+    def __init__(self, compute: Callable, capacity: int) -> None:
+        self.compute, self.capacity = compute, capacity
 
     def __missing__(self, key):
         value = self.compute(key)
         if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= _MOST_REMEMBERED:
+            if len(self) >= self.capacity:
                 self.clear()
             self[key] = value
         return value
