@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,9 @@ from offblock.sources.scratch import materialize, materialize_measured, temporar
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, words binary, n_words bigint"
 _COUNTS = "small binary, large binary"
-_EXPLODED = f"partition int, block bigint, ngrams binary, {_COUNTS}"
+_EXPLODED = f"partition int, block int, ngrams binary, {_COUNTS}"
 _COUNT_TABLE = f"partition int, ngrams binary, {_COUNTS}"
-_JOINED = f"partition int, block bigint, {_COUNTS}"
+_JOINED = f"partition int, block int, {_COUNTS}"
 _SCORES = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unknown bigint, log10_score double"
 # A count takes one byte. From this value on it is listed again in full.
 _LARGE = 255
@@ -43,6 +44,14 @@ _MOST_TASKS = 200_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class _Blocks(NamedTuple):
+    """Stored documents: a row per ``block``, each under one of so many ``numbers``, with so many ``words`` in all."""
+
+    rows: DataFrame
+    numbers: int
+    words: int
+
+
 def backoff_scores(
     docs: DataFrame, corpus: DataFrame | None = None, order: int = 3, backoff: float = 0.4, block_words: int = 1 << 20
 ) -> DataFrame:
@@ -63,36 +72,39 @@ def backoff_scores(
     unlisted = int(leave_out)
 
     with temporary_steps(spark) as keep, overridden(spark, _FREE_SHUFFLES):
-        blocks, words = _store_blocks(docs, block_words)
-        counted, total = blocks, words
-        if not leave_out:
-            counted, total = _store_blocks(corpus.withColumn("doc_id", F.lit(0)), block_words)
-        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(max(words, total) / (2 * block_words)))
+        blocks = _store_blocks(docs, block_words)
+        counted = blocks if leave_out else _store_blocks(corpus.withColumn("doc_id", F.lit(0)), block_words)
+        most_words = max(blocks.words, counted.words)
+        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(most_words / (2 * block_words)))
         joined = []
         for n in range(order, 0, -1):
             exploded = _exploded(blocks, n, partitions)
             counts = _count_table(exploded if leave_out else _exploded(counted, n, partitions), unlisted)
             joined.append(materialize(_join(exploded, _dealt(counts, partitions), unlisted).withColumn("n", F.lit(n))))
-        score = partial(_score_block, order=order, backoff=backoff, total=total, leave_out=leave_out)
-        together = blocks.groupBy("block").cogroup(union_all(joined).groupBy("block"))
+        score = partial(_score_block, order=order, backoff=backoff, total=counted.words, leave_out=leave_out)
+        texts, found = (_dealt(side, blocks.numbers, "block") for side in (blocks.rows, union_all(joined)))
+        together = texts.groupBy("block").cogroup(found.groupBy("block"))
         scores = keep(together.applyInArrow(lambda block, counts: score(block, counts), _SCORES))
     return scores.withColumn("perplexity", F.pow(10.0, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
-def _store_blocks(docs: DataFrame, block_words: int) -> tuple[DataFrame, int]:
-    """Store documents as numbered blocks, and count their words."""
+def _store_blocks(docs: DataFrame, block_words: int) -> _Blocks:
     texts = for_text_work(docs).select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     blocks = texts.mapInArrow(partial(_gather_blocks, block_words), _BLOCKS)
-    stored, found = materialize_measured(blocks.withColumn("block", F.monotonically_increasing_id()), n="sum(n_words)")
-    return stored, found["n"] or 0
+    placed = blocks.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % (1 << 33)})
+    stored, found = materialize_measured(placed, words="sum(n_words)", tasks="max(task) + 1", turns="max(turn) + 1")
+    turns, tasks = found["turns"] or 1, found["tasks"] or 1
+    numbered = stored.withColumn("block", F.expr(f"int(task * {turns} + turn)"))
+    return _Blocks(numbered, tasks * turns, found["words"] or 0)
 
 
-def _dealt(rows: DataFrame, partitions: int) -> DataFrame:
-    return rows.repartitionById(min(partitions, _MOST_TASKS), "partition")
+def _dealt(rows: DataFrame, count: int, number: str = "partition") -> DataFrame:
+    """Give each value of a ``number`` from 0 up to ``count`` a task of its own, which hashing would not."""
+    return rows.repartitionById(min(count, _MOST_TASKS), number)
 
 
-def _exploded(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
-    return _dealt(blocks.mapInArrow(partial(_explode, n, partitions), _EXPLODED), partitions)
+def _exploded(blocks: _Blocks, n: int, partitions: int) -> DataFrame:
+    return _dealt(blocks.rows.mapInArrow(partial(_explode, n, partitions), _EXPLODED), partitions)
 
 
 def _count_table(exploded: DataFrame, unlisted: int) -> DataFrame:
@@ -192,7 +204,7 @@ def _explode(n: int, partitions: int, batches: Iterator[pa.RecordBatch]) -> Iter
         ngrams, counts = ngrams[starts], np.diff(starts, append=len(ngrams))
         partition = ((ngrams >> 32) * np.uint64(partitions) >> 32).astype(np.int32)
         offsets = np.append(run_starts(partition), len(ngrams))
-        places = {"partition": partition[offsets[:-1]], "block": np.full(len(offsets) - 1, block["block"])}
+        places = {"partition": partition[offsets[:-1]], "block": np.full(len(offsets) - 1, block["block"], np.int32)}
         yield pa.record_batch({**places, "ngrams": binary_column(ngrams, offsets), **_pack_counts(counts, offsets)})
 
 
