@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.sql_text import identifier
@@ -14,6 +14,7 @@ from offblock.operators.ordering import nulls_last, with_position
 from offblock.plans.loads import LOAD, loads_in
 from offblock.schemas import FLIGHT_MONTH, ValidationError
 from offblock.sources import files
+from offblock.sources.partitions import without_write_sort
 from offblock.sources.scratch import materialize_measured
 from offblock.sources.tables import Table, Written
 
@@ -34,15 +35,19 @@ def store_by_delivery_day(table: Table, flights: DataFrame) -> Written:
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written:
     """Rewrite a flights table into partitions by flight month, with files of about the target size.
 
-    A month is cut into as many pieces as its rows need files, and the pieces are spread over the tasks. The old
-    files stay in use until the new ones hold the same number of rows in every month. Loads of CSV files are merged
-    under the number of the last, so that further ones can be added.
+    A month is cut into as many runs of days as its rows need files, and the runs are spread over the tasks, which
+    write them without sorting. The old files stay in use until the new ones hold the same number of rows in every
+    month. Loads of CSV files are merged under the number of the last, so that further ones can be added.
     """
     rows, partition_by = table.read().drop(DELIVERY_DAY), FLIGHT_MONTH
     if loads := loads_in(table):
         rows, partition_by = rows.withColumn(LOAD, F.expr(f"{max(loads)}L")), (*FLIGHT_MONTH, LOAD)
-    months, total = materialize_measured(
-        rows.groupBy(*FLIGHT_MONTH).count(), row_count="coalesce(sum(count), 0)", months="count(*)"
+    date, month = (*FLIGHT_MONTH, "day"), Window.partitionBy(*FLIGHT_MONTH)
+    counted = rows.groupBy(*date).agg(F.expr("count(*) AS _day_rows"))
+    counted = counted.withColumn("_month_rows", F.sum("_day_rows").over(month))
+    counted = counted.withColumn("_earlier_rows", F.sum("_day_rows").over(month.orderBy("day")) - F.col("_day_rows"))
+    days, total = materialize_measured(
+        counted, row_count="coalesce(sum(_day_rows), 0)", months="count_if(_earlier_rows = 0)"
     )
     stored_bytes = max(1, files.total_bytes(table.spark, table.location))
     rows_per_file = max(1, target_file_bytes * total["row_count"] // stored_bytes)
@@ -50,21 +55,24 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Written
 
     columns = list(map(identifier, rows.columns))
     identity = [name for name in ("record_id", "source_id", "file_name", "line_no") if name in rows.columns] or columns
-    pieces = months.selectExpr(*FLIGHT_MONTH, f"ceil(count / {rows_per_file}) AS _pieces")
+    pieces = f"ceil(_month_rows / {rows_per_file})"
+    piece = F.expr(f"(_earlier_rows + pmod(_hash, _day_rows)) * {pieces} div _month_rows")
+    # A struct equals its like even where a part of the date is null.
+    dated = rows.withColumns({"_date": F.struct(*date), "_hash": F.xxhash64(*identity)})
     rewritten = (
-        join_lookup(rows.withColumn("_hash", F.xxhash64(*identity)), pieces, FLIGHT_MONTH, spread_by=["_hash"])
-        .repartition(tasks, *FLIGHT_MONTH, F.pmod("_hash", "_pieces"))
+        join_lookup(dated, days.withColumn("_date", F.struct(*date)).drop(*date), ["_date"], spread_by=["_hash"])
+        .repartitionById(tasks, F.pmod(F.hash(*FLIGHT_MONTH) + piece, F.lit(tasks)).cast("int"))
         .select(*columns)
-        .sortWithinPartitions(*partition_by, "day")
     )
 
     def require_same_counts(written: DataFrame) -> None:
-        both = written.groupBy(*FLIGHT_MONTH).count().union(months.selectExpr(*FLIGHT_MONTH, "-count"))
+        both = written.groupBy(*FLIGHT_MONTH).count().union(days.selectExpr(*FLIGHT_MONTH, "-_day_rows"))
         if not both.groupBy(*FLIGHT_MONTH).agg(F.expr("sum(count) AS gained")).where("gained <> 0").isEmpty():
             raise ValidationError(f"compaction changed the row counts of {table}; the old files stay in use")
 
     most_rows = math.ceil(_OVERSHOOT * rows_per_file)
-    return table.overwrite(rewritten, partition_by, require_same_counts, maxRecordsPerFile=most_rows)
+    with without_write_sort(rewritten) as unsorted:
+        return table.overwrite(unsorted, partition_by, require_same_counts, maxRecordsPerFile=most_rows)
 
 
 def describe_months(table: Table) -> DataFrame:

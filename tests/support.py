@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
+import re
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -89,6 +91,18 @@ def data_files(folder) -> list[Path]:
     return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*.parquet"))
 
 
+@contextmanager
+def write_plans(spark, table) -> Iterator[list[str]]:
+    """Give a list that, after the ``with`` block, holds the physical plans of the block's writes to a table."""
+    plans, began = [], time.time() * 1000
+    yield plans
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+    while executions.hasNext() and (execution := executions.next()).submissionTime() >= began:
+        if re.search(rf"Arguments: \S*{re.escape(table.path)}[.,]", plan := execution.physicalPlanDescription()):
+            plans.append(plan)
+
+
 class Stopped(Exception):
     """A made-up failure in the middle of a job."""
 

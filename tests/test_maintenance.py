@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from offblock.plans.sql import FLIGHT_MONTHS
 from offblock.schemas import ValidationError
 from offblock.sources.inputs import read_input
 from offblock.sources.tables import Table
-from tests.support import assert_same, at, data_files, flight, frame, rows_of, run_duckdb, stopping, update
+from tests.support import assert_same, at, data_files, flight, frame, rows_of, run_duckdb, stopping, update, write_plans
 
 JANUARY = [flight(1, departure_delay=10.0), flight(2, day=2)]
 FEBRUARY = [flight(3, month=2, received_at=at(2, 3)), flight(4, departure_delay=-4.0, received_at=at(2, 20))]
@@ -115,6 +116,19 @@ def test_compaction_cuts_a_large_month_into_files_and_survives_a_stop(spark, lak
     assert_same(table.read().select(*flights.columns), flights)
 
 
+def test_compaction_writes_runs_of_days_without_sorting_them(spark, lake):
+    table = lake.bronze("flights")
+    flights = frame(spark, [flight(n, day=n % 29 or None, month=1 if n else None) for n in range(2900)])
+    layout.store_by_delivery_day(table, flights)
+    with write_plans(spark, table) as plans:
+        layout.compact(table, sum(file.stat().st_size for file in data_files(table.location)) // 4)
+    assert len(plans) == 1 and " Sort " not in plans[0]
+    assert_same(table.read().select(*flights.columns), flights)
+    january = data_files(f"{table.location}/year=2015/month=1")
+    days = sorted(sorted(pq.read_table(file)["day"].drop_null().to_pylist()) for file in january)
+    assert len(days) >= 4 and all(earlier[-1] <= later[0] for earlier, later in pairwise(days))
+
+
 def test_exported_files_read_in_name_order_give_ascending_positions(spark, lake, data_root):
     table, flights = lake.gold(layout.TIMETABLE), read_input(spark, str(data_root / "sf0.01"), "flights")
     for _ in range(2):
