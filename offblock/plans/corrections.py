@@ -16,7 +16,7 @@ from offblock.plans.silver import MONTHLY, TALLIED_COLUMNS
 from offblock.schemas import FLIGHT_MONTH, FLIGHTS
 from offblock.session import concurrently
 from offblock.sources.lake import Lake
-from offblock.sources.partitions import in_partitions_of, merge_partitions
+from offblock.sources.partitions import in_partitions_of, merge_partitions, without_write_sort
 from offblock.sources.tables import Table, Written
 
 LATEST_DELIVERIES = "flights_latest"
@@ -85,7 +85,8 @@ def record_updates(table: Table, updates: DataFrame, partition_by: Sequence[str]
 def store_current_flights(lake: Lake, flights: DataFrame) -> Written:
     """Start the corrected table afresh from the delivered flights, forgetting any earlier updates."""
     lake.bronze(LATEST_UPDATES).drop()
-    return lake.bronze(CURRENT_FLIGHTS).overwrite(as_current(flights), FLIGHT_MONTH)
+    with without_write_sort(as_current(flights)) as rows:
+        return lake.bronze(CURRENT_FLIGHTS).overwrite(rows, FLIGHT_MONTH)
 
 
 def merge_updates(lake: Lake, updates: DataFrame) -> None:

@@ -160,6 +160,16 @@ def test_feeds_can_come_in_any_order_twice_or_after_a_stop(spark, lake):
     assert rows_of(lake.bronze(corrections.UNKEYED_UPDATES).read(), "update_id") == [(3,)]
 
 
+def test_flights_are_stored_and_merged_without_sorting_them(spark, lake):
+    current = lake.bronze(corrections.CURRENT_FLIGHTS)
+    with write_plans(spark, current) as plans:
+        corrections.store_current_flights(lake, frame(spark, [flight(n, month=n % 40) for n in range(120)]).coalesce(1))
+        assert spark.table(current.sql_name).count() == 120
+        corrections.merge_updates(lake, frame(spark, [update(1, 1, at(2, 1), withdrawn=True)], "flight_updates"))
+    assert len(plans) == 2 and not any(" Sort " in plan for plan in plans)
+    assert rows_of(spark.table(current.sql_name), "source_id", "month") == [(n, n % 40) for n in range(120) if n != 1]
+
+
 def test_the_monthly_table_gains_and_loses_groups_once(spark, lake):
     lake.bronze("flights").overwrite(frame(spark, ALL_BATCHES))
     MONTHLY.store(lake, MONTHLY.of(frame(spark, ALL_BATCHES)))
