@@ -36,7 +36,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     """A row of 32-bit values per set. Two rows agree in a column with a chance of the sets' Jaccard similarity."""
-    multipliers = scramble(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    multipliers = _multipliers(length)
     sizes = np.array([len(shingles) for shingles in sets], int)
     filled, least = np.flatnonzero(sizes), np.zeros((len(sets), length), np.uint32)
     for group in portions(sizes[filled], _SHINGLES_AT_ONCE):
@@ -45,3 +45,16 @@ def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
         least[rows] = np.transpose([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers])
     # Minima are small numbers. Mixing makes each of their bits equally telling.
     return scramble(least.astype(np.uint64)).astype(np.uint32)
+
+
+def least_shingles(sets: list[np.ndarray], length: int) -> np.ndarray:
+    """The 64-bit shingles behind the values of ``signatures``. Among millions of sets, those also agree by chance."""
+    multipliers, least = _multipliers(length)[:, None], np.zeros((len(sets), length), np.uint64)
+    for row, shingles in enumerate(sets):
+        if len(shingles):
+            least[row] = shingles[(shingles.astype(np.uint32) * multipliers).argmin(axis=1)]
+    return least
+
+
+def _multipliers(length: int) -> np.ndarray:
+    return scramble(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32) | 1

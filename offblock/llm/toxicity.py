@@ -8,7 +8,7 @@ logistic curve turns the amount and the density of the evidence there into a cha
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from offblock.llm.arrays import matrix_of, rows_column
 from offblock.llm.batches import for_text_work, whole_text, with_computed
 from offblock.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
-from offblock.llm.minhash import shingle_sets, signatures
-from offblock.llm.samples import bounded_sample
-from offblock.operators.unions import union_all
+from offblock.llm.minhash import least_shingles, shingle_sets
+from offblock.operators.joins import join_lookup
 from offblock.sources.scratch import materialize, materialize_measured, temporary_steps
 
 # A word beginning has this many letters, and a whole word at most so many.
@@ -37,6 +36,9 @@ _COPY_TESTS = 3
 _RIDGE = 0.1
 _SMALLEST_STEP = 1e-9
 
+# For given coefficients, the examples' logistic loss with its slope and its curvature.
+_Misfit = Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -52,8 +54,8 @@ class ToxicityModel:
         return _logistic((features * self.coefficients).sum(axis=1)), suspect_words
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5000) -> ToxicityModel:
-    """Learn from the whole texts of at most ``rows_per_class`` toxic and as many clean documents.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the whole texts of all labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Other labels and null ids are
     ignored, a document with both labels is toxic, and repeated rows and near copies count once. Without toxic examples
@@ -61,20 +63,16 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = known.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
-    picked = union_all(
-        bounded_sample(known.where(F.col("toxic") == label), "doc_id", rows_per_class, size)
-        for label, size in enumerate(sizes)
-    )
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked), "doc_id")
+    texts = docs.select("doc_id", whole_text().alias("text"))
 
     with temporary_steps(docs.sparkSession):
-        sample = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        characters = fit_character_model(sample)
-        restored = materialize(deobfuscate(_without_copies(sample), characters).select("restored", "toxic"))
+        with temporary_steps(docs.sparkSession) as keep:
+            labelled = materialize(join_lookup(texts, known, ["doc_id"], "inner", spread_by=["text"]))
+            examples = _one_per_document(labelled)
+            characters = fit_character_model(for_text_work(examples))
+            restored = keep(deobfuscate(_without_copies(examples), characters).select("restored", "toxic"))
         lexicon = _learn_lexicon(restored)
-        rows_per_example = np.maximum(np.array(sizes) / rows_per_class, 1)
-        return ToxicityModel(characters, lexicon, _calibrate(restored, lexicon, rows_per_example))
+        return ToxicityModel(characters, lexicon, _calibrate(restored, lexicon))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,20 +87,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The coefficients of a ridge logistic regression, by Newton steps that are halved until they descend."""
 
-    def loss(coefficients: np.ndarray) -> float:
-        misfit = np.logaddexp(0, (1 - 2 * labels) * (features @ coefficients))
-        return weights @ misfit + _RIDGE / 2 * coefficients @ coefficients
+    def misfit(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        log_odds = features @ coefficients
+        chances, loss = _logistic(log_odds), weights @ np.logaddexp(0, (1 - 2 * labels) * log_odds)
+        curvature = features.T * (weights * chances * (1 - chances)) @ features
+        return loss, features.T @ (weights * (chances - labels)), curvature
+
+    return _descend(misfit, np.zeros(features.shape[1]))
+
 
-    best = np.zeros(features.shape[1])
-    while True:
-        chances = _logistic(features @ best)
-        curvature = features.T * (weights * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(best))
-        step = np.linalg.solve(curvature, features.T @ (weights * (chances - labels)) + _RIDGE * best)
-        while np.abs(step).max() > _SMALLEST_STEP and not loss(best - step) < loss(best):
+def _descend(misfit: _Misfit, best: np.ndarray) -> np.ndarray:
+    """Minimize a misfit plus the ridge penalty, from a first guess."""
+
+    def loss_and_step(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, slope, curvature = misfit(coefficients)
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(slope)), slope + _RIDGE * coefficients)
+        return loss + _RIDGE / 2 * coefficients @ coefficients, step
+
+    least, step = loss_and_step(best)
+    while np.abs(step).max() > _SMALLEST_STEP:
+        loss, next_step = loss_and_step(best - step)
+        if loss < least:
+            best, least, step = best - step, loss, next_step
+        else:
             step /= 2
-        if not np.abs(step).max() > _SMALLEST_STEP:
-            return best
-        best -= step
+    return best
 
 
 def _weigh(lexicon: Mapping[str, float], restored: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -132,17 +141,28 @@ def _worst_passage(hits: Mapping[int, float]) -> float:
     return (totals[1:] - totals[np.searchsorted(positions, positions - _PASSAGE, "right")]).max()
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
+def _one_per_document(labelled: DataFrame) -> DataFrame:
+    """Keep the greatest text of each id. Only the texts of repeated ids are shuffled."""
+    repeated = materialize(labelled.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return labelled
+    once = join_lookup(labelled, repeated, ["doc_id"], "left_anti", spread_by=["text"])
+    often = join_lookup(labelled, repeated, ["doc_id"], "left_semi", spread_by=["text"])
+    return once.unionByName(materialize(often.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))))
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
     """Keep one of each group of near copies, whose harmless rare words would otherwise pass for cues."""
 
     def sign(texts: pa.Array) -> list[pa.Array]:
-        return [rows_column(signatures(shingle_sets(texts, 5), _COPY_TESTS).view(np.int32))]
+        return [rows_column(least_shingles(shingle_sets(texts, 5), _COPY_TESTS).view(np.int64))]
 
-    signed = with_computed(sample, sign, F.col("text"), "signature array<int>")
+    signed = with_computed(for_text_work(examples), sign, F.col("text"), "signature array<bigint>")
     tests = signed.select("doc_id", "toxic", F.posexplode("signature"))
     firsts = tests.groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
     originals = firsts.groupBy("doc_id").count().where(F.col("count") == _COPY_TESTS)
-    return sample.join(F.broadcast(originals), "doc_id", "left_semi")
+    copies = examples.select("doc_id").join(originals, "doc_id", "left_anti")
+    return join_lookup(for_text_work(examples), copies, ["doc_id"], "left_anti", spread_by=["doc_id"])
 
 
 def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
@@ -168,8 +188,8 @@ def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
     return {f" {cue}": log_odds for cue, log_odds in surest.select("cue", F.log(odds)).collect()}
 
 
-def _calibrate(restored: DataFrame, lexicon: Mapping[str, float], rows_per_example: np.ndarray) -> np.ndarray:
-    """Fit the logistic curve, weighting the examples by the labelled rows that they stand for."""
+def _calibrate(restored: DataFrame, lexicon: Mapping[str, float]) -> np.ndarray:
+    """Fit the logistic curve to all examples, with one aggregation for each Newton step."""
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
         return [rows_column(_weigh(lexicon, texts)[0])]
@@ -177,11 +197,29 @@ def _calibrate(restored: DataFrame, lexicon: Mapping[str, float], rows_per_examp
     weighed = with_computed(restored, weigh, F.col("restored"), "features array<double>").drop("restored")
     # One clean text without evidence is always among the examples, so that no examples at all mean no alarm.
     blank = restored.sparkSession.range(1).selectExpr("0 AS toxic", "array(1D, 0D, 0D) AS features")
-    examples = weighed.unionByName(blank).toArrow()
-    features, toxic = matrix_of(examples["features"]), examples["toxic"].to_numpy()
-    # In a fixed order, the examples give the same curve to the last bit however they were partitioned.
-    order = np.lexsort((toxic, *features.T))
-    return fit_logistic(features[order], toxic[order], rows_per_example[toxic[order]] / rows_per_example.min())
+    examples = materialize(weighed.unionByName(blank).groupBy("toxic", "features").count())
+
+    # A histogram gives a first guess that saves most steps. It is small, because a passage bounds the features.
+    cells = examples.groupBy("toxic", F.transform("features", lambda feature: F.round(4 * feature) / 4).alias("cell"))
+    histogram = cells.agg(F.sum("count").alias("count")).orderBy("toxic", "cell").toArrow()
+    guess = fit_logistic(matrix_of(histogram["cell"]), histogram["toxic"].to_numpy(), histogram["count"].to_numpy())
+    return _descend(lambda coefficients: _total_misfit(examples, coefficients), guess)
+
+
+def _total_misfit(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, slope and curvature of the ``features`` and labels that each occur ``count`` times."""
+    size, inputs = len(coefficients), [f"features[{place}]" for place in range(len(coefficients))]
+    log_odds = " + ".join(f"{value!r}D * {x}" for value, x in zip(coefficients.tolist(), inputs))
+    scored = examples.selectExpr("*", f"{log_odds} AS log_odds").selectExpr("*", "1 / (1 + exp(-log_odds)) AS chance")
+    terms = [
+        "greatest((1 - 2 * toxic) * log_odds, 0) + log1p(exp(-abs(log_odds)))",
+        *(f"(chance - toxic) * {x}" for x in inputs),
+        *(f"chance * (1 - chance) * {x} * {y}" for x in inputs for y in inputs),
+    ]
+    # Decimals add up exactly, so the examples give the same curve to the last bit however they were partitioned.
+    sums = scored.selectExpr(*(f"sum(CAST(count * ({term}) AS decimal(38, 20)))" for term in terms)).first()
+    totals = np.array(sums, float)
+    return totals[0], totals[1 : size + 1], totals[size + 1 :].reshape(size, size)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -31,6 +31,17 @@ def insulting(dice: random.Random, text: str) -> str:
     return " ".join(words)
 
 
+def rare_insults() -> tuple[list, list, list[str]]:
+    """Made-up documents, their labels and 1,500 made-up insults, each seen barely often enough to be learned."""
+    dice = random.Random(0)
+    words = list(dict.fromkeys("".join(dice.sample("bdfghklmnprstvz", 7)) + "a" for _ in range(70_000)))
+    insults, others = words[:1500], words[1500:]
+    texts = [f"{insult} {others.pop()}" for insult in insults * 6]
+    labels = [(n, int(n < len(texts))) for n in range(len(texts) + 6000)]
+    texts += [" ".join(dice.sample(others, 12)) for _ in range(6000)]
+    return list(enumerate(texts)), labels, insults
+
+
 def arrow_rows(rows, columns: str) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(columns))
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -10,10 +10,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from offblock.llm import queries
+from offblock.llm import queries, toxicity
 from offblock.llm.deobfuscation import deobfuscate, readings
+from offblock.llm.minhash import least_shingles, signatures
 from offblock.llm.toxicity import fit_logistic, fit_toxicity_model, score_toxicity
-from tests.llm.support import insulting, prose, table, with_clashes
+from tests.llm.support import insulting, prose, rare_insults, table, with_clashes
 from tests.support import rows_of
 
 LABELS = "doc_id bigint, toxic int"
@@ -89,6 +90,29 @@ def test_without_examples_every_text_is_clean(spark):
     assert score_toxicity(table(spark, []), blank).count() == 0
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    docs, labels, insults = rare_insults()
+    learned = fit_toxicity_model(table(spark, docs), table(spark, labels, LABELS))
+    assert len({learned.lexicon.get(f" {insult} ") for insult in insults} | {None}) == 2
+    assert (learned.score(pa.array(insults))[0] >= 0.5).all()
+
+
+def test_the_curve_is_that_of_all_examples_however_they_are_partitioned(spark, model):
+    dice = random.Random(5)
+    texts = [insulting(dice, prose(dice, n % 90)) if n % 3 == 0 else prose(dice, 9) for n in range(600)]
+    labels = [int((n % 3 == 0) != (dice.random() < 0.1)) for n in range(600)]
+    features, _ = toxicity._weigh(model.lexicon, pa.array([*texts, ""]))
+    restored = table(spark, zip(texts, labels), "restored string, toxic int")
+    whole, spread = (toxicity._calibrate(restored.repartition(parts), model.lexicon).tolist() for parts in (1, 7))
+    assert whole == spread == pytest.approx(fit_logistic(features, np.array([*labels, 0]), np.ones(601)), abs=1e-6)
+
+
+def test_shingles_whose_short_hashes_collide_are_told_apart():
+    sets = [np.array([shingle], np.uint64) for shingle in (7, 7 + (1 << 40), 7)]
+    assert len(np.unique(signatures(sets, 3), axis=0)) == 1
+    assert least_shingles(sets, 3).tolist() == [[7] * 3, [7 + (1 << 40)] * 3, [7] * 3]
+
+
 def test_the_logistic_curve_converges_on_wild_and_separable_evidence():
     dice = np.random.default_rng(4)
     for noise in (0, 0.2):
