@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from offblock.sources.scratch import materialize
-from tests.llm.support import DOCUMENTS, insulting, prose, table, with_clashes, write_tables
+from tests.llm.support import DOCUMENTS, insulting, prose, rare_insults, table, with_clashes, write_tables
 from tests.support import rows_of
 
 TOXIC = set(range(0, 240, 6))
@@ -50,6 +50,13 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, rows, data_dir):
     assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(docs)
 
 
+def test_the_toxicity_stage_learns_from_all_labels(spark, tmp_path):
+    docs, labels, insults = rare_insults()
+    data_dir = write_tables(tmp_path, documents=(docs, DOCUMENTS), labels=(labels, "doc_id bigint, toxic int"))
+    unseen = table(spark, enumerate(["harmless", *insults]), DOCUMENTS)
+    assert rows_of(corpus_pipeline.drop_toxic(spark, unseen, data_dir), "text") == [("harmless",)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     data_dir = write_tables(tmp_path, documents=([], DOCUMENTS), labels=([], "doc_id bigint, toxic int"))
     assert corpus_pipeline.run(spark, data_dir).count() == 0
