@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import product
 from typing import NamedTuple
 
@@ -35,6 +36,9 @@ _FIRST_ORDERS = [
 _FIRST_GUESS = {"ar": 0.1, "ma": 0.2, "sar": 0.1, "sma": 0.5}
 _EDGE = 0.99
 
+_TRIALS_AT_ONCE = 1024
+_FORECASTS_AT_ONCE = 32
+
 
 class Form(NamedTuple):
     """The orders of the four lag polynomials and of the differences, and whether those have a mean."""
@@ -103,14 +107,18 @@ def fit(block: Block, form: Form) -> Fitted:
     }
     if form.constant:
         unknowns["constant"] = Unknown((known.y * known.seen).sum(-1) / known.n)
-    values, squares, converged = minimize_squares(known, unknowns, _residuals)
+    values, squares, converged = minimize_squares(known, unknowns, _residuals, _TRIALS_AT_ONCE)
 
     # A root on the unit circle means the wrong differencing, except that a fixed season puts one in "sma".
     score = known.aicc(squares, len(unknowns))
     for name in values.keys() - {"sma1", "constant"}:
         score[np.abs(values[name][:, 0]) >= _EDGE] = np.inf
     summing = np.linalg.inv(differencing[-block.horizon :, -block.horizon :])
-    return Fitted(score, *_forecast(whole, values, summing), _parameters(block, values, form), converged)
+    forecasts = [
+        _forecast(whole.take(rows), {name: value[rows] for name, value in values.items()}, summing)
+        for rows in np.array_split(np.arange(len(score)), 1 + len(score) // _FORECASTS_AT_ONCE)
+    ]
+    return Fitted(score, *map(np.concatenate, zip(*forecasts)), _parameters(block, values, form), converged)
 
 
 def _is_possible(form: Form, points: int, period: int) -> bool:
@@ -144,37 +152,69 @@ def _polynomial(values: Values, name: str) -> list[np.ndarray | float]:
     return terms
 
 
+@lru_cache(maxsize=64)
+def _waves(angles: int, lags: int, spacing: int) -> np.ndarray:
+    """The cosines of so many evenly spaced lags at angles from 0 to pi, shaped (lag, angle)."""
+    return np.cos(np.outer(np.arange(lags) * spacing, np.linspace(0, np.pi, angles)))
+
+
+@lru_cache(maxsize=4)
+def _cosine_transform(angles: int, lags: int) -> np.ndarray:
+    """The matrix that turns a spectrum into autocovariances by the trapezoid rule."""
+    cosines = np.cos(np.outer(np.linspace(0, np.pi, angles), np.arange(lags))) / (angles - 1)
+    cosines[[0, -1]] /= 2
+    return cosines
+
+
 def _autocovariances(block: Block, values: Values, points: int) -> np.ndarray:
     """The process's autocovariances for unit shocks, shaped (series, trial, lag), from its spectrum."""
-    angles = np.linspace(0, np.pi, 3 * block.period * ((points + block.horizon) // block.period + 2) + 1)
-    spectrum = np.ones((len(block.y), 1, len(angles)))
+    angles, spectrum = 3 * block.period * ((points + block.horizon) // block.period + 2) + 1, None
     for name in _FIRST_GUESS:
         terms = _polynomial(values, name)
         if len(terms) > 1:
-            lags = np.arange(len(terms))
+            lags = range(len(terms))
             weights = np.stack([sum(a * b for a, b in zip(terms, terms[k:])) * (2 if k else 1) for k in lags], -1)
-            gain = weights @ np.cos(np.outer(lags * (block.period if name in ("sar", "sma") else 1), angles))
-            spectrum = spectrum / gain if name in ("ar", "sar") else spectrum * gain
+            gain = weights @ _waves(angles, len(terms), block.period if name in ("sar", "sma") else 1)
+            if name in ("ar", "sar"):
+                np.divide(1.0 if spectrum is None else spectrum, gain, out=gain)
+            elif spectrum is not None:
+                gain *= spectrum
+            spectrum = gain
+    if spectrum is None:
+        spectrum = np.ones((len(block.y), 1, angles))
     # An FFT would round a row differently depending on the rows beside it.
-    cosines = np.cos(np.outer(angles, np.arange(block.width))) / (len(angles) - 1)
-    cosines[[0, -1]] /= 2
-    return spectrum @ cosines
+    return spectrum @ _cosine_transform(angles, block.width)
 
 
 def _residuals(block: Block, values: Values) -> np.ndarray:
     """Standardized one-step errors by the Schur recursion, scaled so that their squares give the likelihood."""
     centred = block.y[:, None] - (values["constant"][..., None] if "constant" in values else 0)
     both = np.broadcast_arrays(centred, _autocovariances(block, values, block.width))
-    errors, forward = (np.moveaxis(each, -1, 0).copy() for each in both)
+    errors, covariances = (each.reshape(-1, block.width).T.copy() for each in both)
+    variances, longest = np.ones_like(errors), block.n.max()
+    variances[:longest] = _whiten(errors[:longest], covariances[:longest])
+    errors, variances = (each.T.copy().reshape(both[0].shape) for each in (errors, variances))
+    errors *= np.sqrt(np.divide(geometric_mean(variances, block), variances, out=variances), out=variances)
+    return np.where(block.seen[:, None], errors, 0)
+
+
+def _whiten(errors: np.ndarray, forward: np.ndarray) -> np.ndarray:
+    """Turn columns of points into one-step errors in place and return their variances. Uses up the autocovariances."""
     backward, variances = forward.copy(), np.empty_like(forward)
-    for t in range(block.width):
-        variances[t] = forward[0]
-        errors[t + 1 :] -= forward[1:] * (errors[t] / forward[0])
-        forward, backward = forward[:-1], backward[1:]
-        reflection = backward[:1] / forward[:1]
-        forward, backward = forward - reflection * backward, backward - reflection * forward
-    errors, variances = (np.moveaxis(each, 0, -1).copy() for each in (errors, variances))
-    return np.where(block.seen[:, None], errors * np.sqrt(geometric_mean(variances, block) / variances), 0)
+    ahead, behind = np.empty((2, *forward.shape))
+    with np.errstate():
+        # With its usual buffer, NumPy would copy the rows into longer runs before multiplying them.
+        np.setbufsize(128)
+        for t in range(len(errors) - 1):
+            variance, ahead, behind, backward = forward[0], ahead[:-1], behind[:-1], backward[1:]
+            variances[t], later = variance, errors[t + 1 :]
+            later -= np.multiply(forward[1:], errors[t] / variance, out=ahead)
+            forward, reflection = forward[:-1], backward[0] / variance
+            np.multiply(forward, reflection, out=behind)
+            forward -= np.multiply(backward, reflection, out=ahead)
+            backward -= behind
+    variances[-1] = forward[0]
+    return variances
 
 
 def _forecast(whole: Block, values: Values, summing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

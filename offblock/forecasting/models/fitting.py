@@ -82,11 +82,15 @@ class Unknown(NamedTuple):
 
 
 def minimize_squares(
-    block: Block, unknowns: dict[str, Unknown], residuals: Callable[[Block, Values], np.ndarray]
+    block: Block,
+    unknowns: dict[str, Unknown],
+    residuals: Callable[[Block, Values], np.ndarray],
+    trials_at_once: int = 4096,
 ) -> tuple[Values, np.ndarray, np.ndarray]:
     """Minimize each series' squared residuals by Levenberg-Marquardt; return its values, the sum and if it settled.
 
-    ``residuals`` returns an array shaped (series, trial, time). A series leaves the search once it has settled.
+    ``residuals`` returns an array shaped (series, trial, time). It is given about ``trials_at_once`` trials at a
+    time, so that its arrays stay in the processor's cache. A series leaves the search once it has settled.
     """
     count, size = len(block.y), len(unknowns)
     low, high = np.array([each.low for each in unknowns.values()]), np.array([each.high for each in unknowns.values()])
@@ -97,10 +101,8 @@ def minimize_squares(
     def named(points: np.ndarray) -> Values:
         return {name: points[..., column].copy() for column, name in enumerate(unknowns)}
 
-    rows, trial = np.arange(count), best.copy()
-    squares, damping = np.full(count, np.inf), np.full(count, 0.3)
-    curvature, slope = np.zeros((count, size, size)), np.zeros((count, size))
-    for _ in range(_MOST_STEPS if size else 1):
+    def attempt(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        """Move each series to its trial if that is better, and return those that have not settled."""
         # The first evaluation is the trial itself, and each further one nudges one parameter for its derivative.
         probed = residuals(block.take(rows), named(trial[:, None] + _NUDGE * np.eye(size + 1, size, -1)))
         jacobian, tried = (probed[:, 1:] - probed[:, :1]) / _NUDGE, (probed[:, 0] ** 2).sum(-1)
@@ -111,7 +113,14 @@ def minimize_squares(
         best[moved], squares[moved] = trial[better], tried[better]
         curvature[moved], slope[moved] = jacobian @ jacobian.mT, (jacobian * probed[better, :1]).sum(-1)
         damping[rows] = np.maximum(damping[rows] * np.where(better, 0.25, 8), 1e-8)
-        rows = rows[~settled & (damping[rows] < 1e5)]
+        return rows[~settled & (damping[rows] < 1e5)]
+
+    rows, trial = np.arange(count), best.copy()
+    squares, damping = np.full(count, np.inf), np.full(count, 0.3)
+    curvature, slope = np.zeros((count, size, size)), np.zeros((count, size))
+    for _ in range(_MOST_STEPS if size else 1):
+        parts = max(1, round(len(rows) * (size + 1) / trials_at_once))
+        rows = np.concatenate(list(map(attempt, np.array_split(rows, parts), np.array_split(trial, parts))))
         if not len(rows):
             break
 

@@ -17,11 +17,13 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.forecasting.models import arima, ets, theta
 from offblock.forecasting.models.fitting import Block, Fitted
+from offblock.operators.unions import union_all
 from offblock.sources.scratch import discard, materialize_measured
 
 
@@ -44,12 +46,12 @@ MODELS = {
 SEASON_LENGTH = 12
 HORIZON = 9
 
-_SERIES_PER_BLOCK = 1024
-# The candidates of a shard of series make a hundred blocks or more, which so many tasks share.
-_TASKS_PER_SHARD = 4
+_SERIES_PER_BLOCK = 4096
+_FITS_PER_TASK = 3 * _SERIES_PER_BLOCK
 # Series are padded to a multiple of this, so that those of similar length share a block.
 _WIDTH_STEP = 12
-_BLOCK_KEY = ("model", "spec", "width", "shard")
+_FORM_KEY = ("model", "spec", "width")
+_BLOCK_KEY = (*_FORM_KEY, "shard")
 
 _PROPOSALS = "unique_id string, train array<double>, candidates array<struct<model: string, spec: string>>"
 _FITS = """unique_id string, model string, spec string, form string, seasonal boolean, parameters map<string, double>,
@@ -70,16 +72,14 @@ def select_models(
         raise ValueError(f"unknown models {unknown}; expected some of {sorted(MODELS)}")
     families = {name: MODELS[name] for name in models}
 
-    def fit_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        model, spec, width, _ = key
-        family, block = families[model], Block.of(rows["train"].tolist(), width, period, horizon)
-        return _fit(family, family.form(*json.loads(spec)), block, rows[["unique_id", "model", "spec"]])
+    def fit_block(key: tuple, rows: pa.Table) -> pa.Table:
+        model, spec, width, _ = (part.as_py() for part in key)
+        family, block = families[model], Block.of(rows["train"].to_numpy(), width, period, horizon)
+        return _fit(family, family.form(*json.loads(spec)), block, rows.select(["unique_id", "model", "spec"]))
 
-    def fit_all(candidates: DataFrame) -> DataFrame:
-        width = f"ceil(size(train) / {_WIDTH_STEP}) * {_WIDTH_STEP} AS width"
-        blocks = candidates.selectExpr("*", width, f"pmod(xxhash64(unique_id), {shards}) AS shard")
-        tasks = max(cores, shards * _TASKS_PER_SHARD)
-        fits = blocks.repartition(tasks, *_BLOCK_KEY).groupBy(*_BLOCK_KEY).applyInPandas(fit_block, _FITS)
+    def fit_all(candidates: DataFrame, count: int) -> DataFrame:
+        blocks = _in_blocks(candidates).repartition(max(cores, math.ceil(count / _FITS_PER_TASK)), *_BLOCK_KEY)
+        fits = blocks.groupBy(*_BLOCK_KEY).applyInArrow(fit_block, _FITS)
         outcome = F.struct(fits.columns[3:]).alias("best")
         return fits.select("unique_id", "model", F.array("spec").alias("tried"), outcome)
 
@@ -88,12 +88,17 @@ def select_models(
     shards = math.ceil(count / _SERIES_PER_BLOCK)
     propose = partial(_propose, families=families, period=period)
     proposed = series.repartition(max(shards, min(count, cores)), "unique_id").mapInPandas(propose, _PROPOSALS)
-    selected, untried = _select(fit_all(proposed.selectExpr("unique_id", "train", "inline(candidates)")))
+    proposed, found = materialize_measured(proposed, forms="nvl(sum(size(candidates)), 0)")
+    first_up = proposed.selectExpr("unique_id", "train", "inline(candidates)")
+    selected, untried = _select(fit_all(first_up, found["forms"]))
+    discard(proposed)
+    settled = []
     while untried:
-        next_up = selected.selectExpr("unique_id", "model", "explode(untried) AS spec").join(series, "unique_id")
-        previous, (selected, untried) = selected, _select(fit_all(next_up).unionByName(selected.drop("untried")))
-        discard(previous)
-    fitted = selected.where("best IS NOT NULL")
+        settled.append(selected.where("size(untried) = 0"))
+        searching = selected.where("size(untried) > 0")
+        next_up = searching.selectExpr("unique_id", "model", "explode(untried) AS spec").join(series, "unique_id")
+        selected, untried = _select(fit_all(next_up, untried).unionByName(searching.drop("untried")))
+    fitted = union_all([*settled, selected]).where("best IS NOT NULL")
     return fitted.selectExpr("unique_id", "model", "best.*", "bigint(size(tried)) AS candidates").drop("neighbours")
 
 
@@ -107,6 +112,14 @@ def forecast_steps(selected: DataFrame, level: int = 90) -> DataFrame:
     )
 
 
+def _in_blocks(candidates: DataFrame) -> DataFrame:
+    """Add ``width`` and ``shard``. A form gets only the shards that it fills, as every block has a fixed cost."""
+    padded = candidates.selectExpr("*", f"ceil(size(train) / {_WIDTH_STEP}) * {_WIDTH_STEP} AS width")
+    shards = padded.groupBy(*_FORM_KEY).agg(F.expr(f"ceil(count(*) / {_SERIES_PER_BLOCK}) AS shards"))
+    counted = padded.join(F.broadcast(shards), list(_FORM_KEY))
+    return counted.withColumn("shard", F.expr("pmod(xxhash64(unique_id), shards)")).drop("shards")
+
+
 def _select(fits: DataFrame) -> tuple[DataFrame, int]:
     """Store each model's best fit per series with the forms ``tried`` so far, and count its ``untried`` neighbours."""
     # Of equally good forms the one with the shortest name, which is the simplest, wins.
@@ -134,7 +147,7 @@ def _propose(batches: Iterator[pd.DataFrame], families: Mapping[str, Family], pe
         yield batch.assign(candidates=batch["train"].map(candidates))
 
 
-def _fit(family: Family, form: Any, block: Block, labels: pd.DataFrame) -> pd.DataFrame:
+def _fit(family: Family, form: Any, block: Block, labels: pa.Table) -> pa.Table:
     """Fit one form to a block. A series on which it breaks down numerically gets no score."""
     with np.errstate(all="ignore"):
         fitted = family.fit(block, form)
@@ -142,16 +155,25 @@ def _fit(family: Family, form: Any, block: Block, labels: pd.DataFrame) -> pd.Da
         mean = np.where(constant, block.y[:, :1], fitted.mean) * block.scale[:, None]
         deviation = np.where(constant, 0.0, fitted.deviation) * block.scale[:, None]
     usable = (np.isfinite(mean) & np.isfinite(deviation)).all(axis=1)
-    nearby = {n: family.neighbours(form, n, block.period) if family.neighbours else [] for n in set(block.n.tolist())}
-    specs = {n: [json.dumps(other) for other in others] for n, others in nearby.items()}
-    return labels.assign(
-        form=str(form),
-        seasonal=form.seasonal,
-        parameters=[{name: values[row] for name, values in fitted.parameters.items()} for row in range(len(labels))],
-        converged=fitted.converged,
-        criterion=family.criterion,
-        score=np.where(usable, fitted.score, np.nan),
-        mean=list(mean),
-        deviation=list(deviation),
-        neighbours=[[] if settled else specs[n] for n, settled in zip(block.n, constant[:, 0])],
-    )
+    lengths, length_at = np.unique(block.n, return_inverse=True)
+    nearby = [family.neighbours(form, n, block.period) if family.neighbours else [] for n in lengths.tolist()]
+    specs = pa.array([[json.dumps(other) for other in others] for others in [*nearby, []]], pa.list_(pa.string()))
+
+    def entries(matrix: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
+        return offsets, pa.array(matrix.ravel(), pa.float64(), from_pandas=True)
+
+    count, names = len(labels), list(fitted.parameters)
+    offsets, values = entries(np.reshape(list(fitted.parameters.values()), (len(names), count)).T)
+    outcome = {
+        "form": pa.repeat(str(form), count),
+        "seasonal": pa.repeat(form.seasonal, count),
+        "parameters": pa.MapArray.from_arrays(offsets, pa.array(names * count, pa.string()), values),
+        "converged": fitted.converged,
+        "criterion": pa.repeat(family.criterion, count),
+        "score": pa.array(np.where(usable, fitted.score, np.nan), from_pandas=True),
+        "mean": pa.ListArray.from_arrays(*entries(mean)),
+        "deviation": pa.ListArray.from_arrays(*entries(deviation)),
+        "neighbours": specs.take(np.where(constant[:, 0], len(nearby), length_at)),
+    }
+    return pa.table(dict(zip(labels.column_names, labels.columns)) | outcome)

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from offblock.forecasting import queries
+from offblock.forecasting import queries, search
 from offblock.forecasting.forecasts import Forecasts, reconcile
 from offblock.forecasting.models import arima, ets, fitting, theta
 from offblock.forecasting.models.fitting import Block
@@ -118,6 +118,15 @@ def test_neither_withheld_points_nor_other_series_affect_a_forecast(spark, known
     assert rows_of(alone.steps(), *columns) == rows_of(known.steps().where("unique_id = 'wave'"), *columns)
 
 
+def test_a_rare_form_is_fitted_in_one_block_however_many_series_there_are(spark):
+    count = 3 * search._SERIES_PER_BLOCK
+    series = spark.range(count).selectExpr("id", "string(id) AS unique_id", "array_repeat(1D, 20) AS train")
+    specs = "explode(IF(id % 100 = 0, array('common', 'rare'), array('common'))) AS spec"
+    blocks = search._in_blocks(series.selectExpr("unique_id", "train", "'AutoARIMA' AS model", specs)).toPandas()
+    assert blocks.groupby("spec").shard.nunique().to_dict() == {"common": 3, "rare": 1}
+    assert len(blocks) == count + len(range(0, count, 100))
+
+
 def test_an_unknown_model_is_refused(spark):
     with pytest.raises(ValueError, match="unknown models"):
         Forecasts.fit(history(spark, wave=WAVE), ["Crystal"])
