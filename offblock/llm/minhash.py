@@ -34,6 +34,13 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """The exact share of two sets' shingles that both hold. Two empty sets are equal."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    either = len(one) + len(other) - shared
+    return shared / either if either else 1.0
+
+
 def signatures(sets: list[np.ndarray], length: int) -> np.ndarray:
     """A row of 32-bit values per set. Two rows agree in a column with a chance of the sets' Jaccard similarity."""
     multipliers = _multipliers(length)

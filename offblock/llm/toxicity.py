@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from offblock.llm.arrays import matrix_of, rows_column
 from offblock.llm.batches import for_text_work, whole_text, with_computed
 from offblock.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
-from offblock.llm.minhash import least_shingles, shingle_sets
+from offblock.llm.minhash import jaccard, least_shingles, shingle_sets
 from offblock.operators.joins import join_lookup
 from offblock.sources.scratch import materialize, materialize_measured, temporary_steps
 
@@ -31,8 +31,10 @@ _LEAST_ODDS, _LEAST_SIGNIFICANCE = 8.0, 8.0
 _MOST_CUES = 50_000
 # A passage is so many characters long. For its density, a few more keep one cue in a tiny text from being a flood.
 _PASSAGE, _PASSAGE_PADDING = 2500, 300
-# Examples that agree in one of so many MinHash values count as copies of each other.
-_COPY_TESTS = 3
+# Examples that agree in one of so many MinHash values are compared, and are copies from this Jaccard similarity on.
+_COPY_TESTS, _COPY_SIMILARITY = 3, 0.5
+_SHINGLE_WORDS = 5
+_SUSPECTS_PER_PORTION = 256
 _RIDGE = 0.1
 _SMALLEST_STEP = 1e-9
 
@@ -152,17 +154,43 @@ def _one_per_document(labelled: DataFrame) -> DataFrame:
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """Keep one of each group of near copies, whose harmless rare words would otherwise pass for cues."""
+    """Drop near copies of earlier examples, whose harmless rare words would otherwise pass for cues.
+
+    Texts that merely share a phrase agree in a MinHash value now and then, so each suspect is compared exactly.
+    """
+
+    def compare(pairs: pa.Array) -> list[np.ndarray]:
+        sets = shingle_sets(pairs.flatten(), _SHINGLE_WORDS)
+        return [np.fromiter(map(jaccard, sets[::2], sets[1::2]), float)]
+
+    suspects, texts = materialize(_suspected_copies(examples)), examples.select("doc_id", "text")
+    needed = suspects.selectExpr("original AS doc_id", "portion").distinct()
+    later, earlier = (join_lookup(texts, ids, ["doc_id"], "inner", spread_by=["doc_id"]) for ids in (suspects, needed))
+    # Whole texts are too large to broadcast, however small their files make them look.
+    originals = earlier.selectExpr("doc_id AS original", "portion", "text AS original_text").hint("merge")
+    pairs = later.join(originals, ["original", "portion"])
+    compared = with_computed(pairs, compare, F.array("text", "original_text"), "similarity double")
+    copies = materialize(compared.where(F.col("similarity") >= _COPY_SIMILARITY).select("doc_id"))
+    return join_lookup(for_text_work(examples), copies, ["doc_id"], "left_anti", spread_by=["doc_id"])
+
+
+def _suspected_copies(examples: DataFrame) -> DataFrame:
+    """Pair each ``doc_id`` with every ``original``, the first example of its label to have one of its hashes.
+
+    The suspects of one original are dealt into portions, so that a large group of copies spreads over many tasks.
+    """
 
     def sign(texts: pa.Array) -> list[pa.Array]:
-        return [rows_column(least_shingles(shingle_sets(texts, 5), _COPY_TESTS).view(np.int64))]
+        return [rows_column(least_shingles(shingle_sets(texts, _SHINGLE_WORDS), _COPY_TESTS).view(np.int64))]
 
     signed = with_computed(for_text_work(examples), sign, F.col("text"), "signature array<bigint>")
-    tests = signed.select("doc_id", "toxic", F.posexplode("signature"))
-    firsts = tests.groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _COPY_TESTS)
-    copies = examples.select("doc_id").join(originals, "doc_id", "left_anti")
-    return join_lookup(for_text_work(examples), copies, ["doc_id"], "left_anti", spread_by=["doc_id"])
+    # The two stricter hashes bring copies together even if each of their values first occurs in an unrelated text.
+    hashes = F.concat("signature", F.array(F.xxhash64("signature"), F.xxhash64("text")))
+    tests, key = materialize(signed.select("doc_id", "toxic", F.posexplode(hashes))), ["toxic", "pos", "col"]
+    groups = tests.groupBy(*key).agg(F.min("doc_id").alias("original"), F.count("*").alias("size")).where("size > 1")
+    suspects = join_lookup(tests, groups, key, "inner", spread_by=["doc_id"]).where("doc_id != original")
+    portion = F.pmod(F.xxhash64("doc_id"), F.ceil(F.max("size") / _SUSPECTS_PER_PORTION))
+    return suspects.groupBy("doc_id", "original").agg(portion.alias("portion"))
 
 
 def _learn_lexicon(restored: DataFrame) -> dict[str, float]:

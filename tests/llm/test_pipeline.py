@@ -57,6 +57,17 @@ def test_the_toxicity_stage_learns_from_all_labels(spark, tmp_path):
     assert rows_of(corpus_pipeline.drop_toxic(spark, unseen, data_dir), "text") == [("harmless",)]
 
 
+def test_the_toxicity_stage_learns_from_texts_that_merely_share_a_footer(spark, tmp_path):
+    # The insults and the footer are made up for this test.
+    dice, insults = random.Random(1), rare_insults()[2][:40]
+    footer, openings = prose(dice, 20), insults * 6 + [""] * 1500
+    docs = [(n, f"{opening} {prose(dice, 20)} {footer}") for n, opening in enumerate(openings)]
+    labels = [(n, int(opening != "")) for n, opening in enumerate(openings)]
+    data_dir = write_tables(tmp_path, documents=(docs, DOCUMENTS), labels=(labels, "doc_id bigint, toxic int"))
+    unseen = table(spark, enumerate([footer, *insults]), DOCUMENTS)
+    assert rows_of(corpus_pipeline.drop_toxic(spark, unseen, data_dir), "text") == [(footer,)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     data_dir = write_tables(tmp_path, documents=([], DOCUMENTS), labels=([], "doc_id bigint, toxic int"))
     assert corpus_pipeline.run(spark, data_dir).count() == 0

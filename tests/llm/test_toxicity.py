@@ -97,6 +97,16 @@ def test_every_labelled_document_is_learned_from(spark):
     assert (learned.score(pa.array(insults))[0] >= 0.5).all()
 
 
+def test_only_true_copies_are_left_out_of_the_examples(tight_spark):
+    dice = random.Random(6)
+    footer, popular = prose(dice, 20), prose(dice, 200)
+    distinct = [*(f"{prose(dice, 30)} {footer}" for _ in range(100)), footer, popular, ""]
+    copies = [footer, "", *(f"{popular} {n}" for n in range(600))]
+    rows = [*((n, text, 0) for n, text in enumerate(distinct + copies)), (9999, popular, 1)]
+    kept = toxicity._without_copies(table(tight_spark, rows, "doc_id bigint, text string, toxic int"))
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(len(distinct)), 9999]
+
+
 def test_the_curve_is_that_of_all_examples_however_they_are_partitioned(spark, model):
     dice = random.Random(5)
     texts = [insulting(dice, prose(dice, n % 90)) if n % 3 == 0 else prose(dice, 9) for n in range(600)]
