@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 from itertools import product
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from offblock.forecasting.models.fitting import (
     minimize_squares,
     moving_trend,
     phase_means,
+    time_last,
+    workspace,
 )
 
 # The 5% critical value of the KPSS level test, and the seasonal strength from which a season is differenced.
@@ -36,8 +39,9 @@ _FIRST_ORDERS = [
 _FIRST_GUESS = {"ar": 0.1, "ma": 0.2, "sar": 0.1, "sma": 0.5}
 _EDGE = 0.99
 
-_TRIALS_AT_ONCE = 1024
-_FORECASTS_AT_ONCE = 32
+_TRIALS_AT_ONCE = 640
+_FORECASTS_AT_ONCE = 256
+_SPECTRA_PER_TILE, _TILES_AT_ONCE = 24, 6
 
 
 class Form(NamedTuple):
@@ -73,12 +77,7 @@ def forms(y: np.ndarray, period: int) -> list[Form]:
     most_differences = 2 - seasonal_differences
     while differences < most_differences and len(rest) > 3 and not is_flat(rest, y) and _kpss(rest) > _KPSS_CRITICAL:
         rest, differences = np.diff(rest), differences + 1
-
-    offered = (
-        Form(ar, differences, ma, sar, seasonal_differences, sma, constant)
-        for (ar, ma, sar, sma), constant in product(_FIRST_ORDERS, (True, False))
-    )
-    return [form for form in offered if _is_possible(form, len(y), period)]
+    return list(_first_forms(differences, seasonal_differences, len(y), period))
 
 
 def neighbours(form: Form, points: int, period: int) -> list[Form]:
@@ -112,15 +111,24 @@ def fit(block: Block, form: Form) -> Fitted:
     # A root on the unit circle means the wrong differencing, except that a fixed season puts one in "sma".
     score = known.aicc(squares, len(unknowns))
     for name in values.keys() - {"sma1", "constant"}:
-        score[np.abs(values[name][:, 0]) >= _EDGE] = np.inf
+        score[np.abs(values[name][0]) >= _EDGE] = np.inf
     summing = np.linalg.inv(differencing[-block.horizon :, -block.horizon :])
     forecasts = [
-        _forecast(whole.take(rows), {name: value[rows] for name, value in values.items()}, summing)
+        _forecast(whole.take(rows), {name: value[:, rows] for name, value in values.items()}, summing)
         for rows in np.array_split(np.arange(len(score)), 1 + len(score) // _FORECASTS_AT_ONCE)
     ]
     return Fitted(score, *map(np.concatenate, zip(*forecasts)), _parameters(block, values, form), converged)
 
 
+@lru_cache(maxsize=1024)
+def _first_forms(differences: int, seasonal_differences: int, points: int, period: int) -> tuple[Form, ...]:
+    offered = (
+        Form(ar, differences, ma, sar, seasonal_differences, sma, constant)
+        for (ar, ma, sar, sma), constant in product(_FIRST_ORDERS, (True, False))
+    )
+    return tuple(form for form in offered if _is_possible(form, points, period))
+
+
 def _is_possible(form: Form, points: int, period: int) -> bool:
     if min(form) < 0 or (form.constant and form.differences + form.seasonal_differences > 1):
         return False
@@ -167,73 +175,105 @@ def _cosine_transform(angles: int, lags: int) -> np.ndarray:
 
 
 def _autocovariances(block: Block, values: Values, points: int) -> np.ndarray:
-    """The process's autocovariances for unit shocks, shaped (series, trial, lag), from its spectrum."""
-    angles, spectrum = 3 * block.period * ((points + block.horizon) // block.period + 2) + 1, None
+    """The process's autocovariances for unit shocks, shaped (lag, trial, series), from its spectrum.
+
+    If all series have the same coefficients, as they do at the first guess, one stands for them all.
+    """
+    angles = 3 * block.period * ((points + block.horizon) // block.period + 2) + 1
+    cosines = _cosine_transform(angles, block.width)
+    coefficients = {name: value for name, value in values.items() if name != "constant"}
+    if not coefficients:
+        return (np.ones(angles) @ cosines)[:, None, None]
+    if all((value == value[:, :1]).all() for value in coefficients.values()):
+        coefficients = {name: value[:, :1] for name, value in coefficients.items()}
+    trials, series = next(iter(coefficients.values())).shape
+
+    # Tiles of one size round a row alike whatever rows are beside it, which an FFT or one large product would not.
+    tiles, gains = math.ceil(trials * series / _SPECTRA_PER_TILE), {}
     for name in _FIRST_GUESS:
-        terms = _polynomial(values, name)
+        terms = _polynomial(coefficients, name)
         if len(terms) > 1:
-            lags = range(len(terms))
-            weights = np.stack([sum(a * b for a, b in zip(terms, terms[k:])) * (2 if k else 1) for k in lags], -1)
-            gain = weights @ _waves(angles, len(terms), block.period if name in ("sar", "sma") else 1)
+            weights = np.eye(1, len(terms)).repeat(tiles * _SPECTRA_PER_TILE, axis=0)
+            for k in range(len(terms)):
+                weights[: trials * series, k] = sum(a * b for a, b in zip(terms, terms[k:])).ravel() * (2 if k else 1)
+            waves = _waves(angles, len(terms), block.period if name in ("sar", "sma") else 1)
+            gains[name] = weights.reshape(tiles, _SPECTRA_PER_TILE, -1), waves
+
+    covariances = np.empty((block.width, tiles, _SPECTRA_PER_TILE))
+    for first in range(0, tiles, _TILES_AT_ONCE):
+        some, spectrum = slice(first, first + _TILES_AT_ONCE), None
+        for name, (weights, waves) in gains.items():
+            gain = weights[some] @ waves
             if name in ("ar", "sar"):
                 np.divide(1.0 if spectrum is None else spectrum, gain, out=gain)
             elif spectrum is not None:
                 gain *= spectrum
             spectrum = gain
-    if spectrum is None:
-        spectrum = np.ones((len(block.y), 1, angles))
-    # An FFT would round a row differently depending on the rows beside it.
-    return spectrum @ _cosine_transform(angles, block.width)
+        covariances[:, some] = (spectrum @ cosines).transpose(2, 0, 1)
+    return covariances.reshape(block.width, -1)[:, : trials * series].reshape(-1, trials, series)
 
 
 def _residuals(block: Block, values: Values) -> np.ndarray:
     """Standardized one-step errors by the Schur recursion, scaled so that their squares give the likelihood."""
-    centred = block.y[:, None] - (values["constant"][..., None] if "constant" in values else 0)
-    both = np.broadcast_arrays(centred, _autocovariances(block, values, block.width))
-    errors, covariances = (each.reshape(-1, block.width).T.copy() for each in both)
-    variances, longest = np.ones_like(errors), block.n.max()
-    variances[:longest] = _whiten(errors[:longest], covariances[:longest])
-    errors, variances = (each.T.copy().reshape(both[0].shape) for each in (errors, variances))
+    errors, factor = _whiten(block, values, _autocovariances(block, values, block.width), block.n.max())
+    errors, variances, padding = time_last(errors), time_last(np.broadcast_to(factor[:, 0], errors.shape)), ~block.seen
+    variances[:, padding] = 1
     errors *= np.sqrt(np.divide(geometric_mean(variances, block), variances, out=variances), out=variances)
-    return np.where(block.seen[:, None], errors, 0)
+    errors[:, padding] = 0
+    return errors
+
 
+def _whiten(
+    block: Block, values: Values, covariances: np.ndarray, steps: int, reach: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take from the first ``steps`` entries of each series what its points before them predict.
 
-def _whiten(errors: np.ndarray, forward: np.ndarray) -> np.ndarray:
-    """Turn columns of points into one-step errors in place and return their variances. Uses up the autocovariances."""
-    backward, variances = forward.copy(), np.empty_like(forward)
-    ahead, behind = np.empty((2, *forward.shape))
+    Returns these errors, shaped (time, trial, series), and the covariances of each time's shock with ``reach`` entries
+    from that time on, shaped (time, lag, trial, series). That of lag 0 is the shock's variance.
+    """
+    centred, shortest = block.y.T[:, None] - values.get("constant", 0.0), block.n.min()
+    errors = workspace(np.broadcast_shapes(centred.shape, covariances.shape))
+    forward, backward, behind = (workspace(covariances[:steps].shape) for _ in range(3))
+    errors[:], forward[:], backward[:] = centred, covariances[:steps], covariances[:steps]
+    factor, known = np.ones((block.width, reach, *forward.shape[1:])), workspace(errors.shape)
+    ahead = known.ravel()[: forward.size].reshape(forward.shape)
     with np.errstate():
         # With its usual buffer, NumPy would copy the rows into longer runs before multiplying them.
         np.setbufsize(128)
-        for t in range(len(errors) - 1):
-            variance, ahead, behind, backward = forward[0], ahead[:-1], behind[:-1], backward[1:]
-            variances[t], later = variance, errors[t + 1 :]
-            later -= np.multiply(forward[1:], errors[t] / variance, out=ahead)
+        for t, left in enumerate(range(steps - 1, 0, -1)):
+            variance, later, backward = forward[0], errors[t + 1 : steps], backward[1:]
+            factor[t, : left + 1], weight = forward[:reach], errors[t] / variance
+            if t >= shortest:
+                weight = np.where(t < block.n, weight, 0)
+            later -= np.multiply(forward[1:], weight, out=known[:left])
             forward, reflection = forward[:-1], backward[0] / variance
-            np.multiply(forward, reflection, out=behind)
-            forward -= np.multiply(backward, reflection, out=ahead)
-            backward -= behind
-    variances[-1] = forward[0]
-    return variances
+            reflected = np.multiply(forward, reflection, out=behind[:left])
+            forward -= np.multiply(backward, reflection, out=ahead[:left])
+            backward -= reflected
+    factor[steps - 1, 0] = forward[0]
+    return errors, factor
 
 
 def _forecast(whole: Block, values: Values, summing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean and deviation of each future point. ``summing`` turns future differences back into points.
 
-    The future rows of the covariances' Cholesky factor give both the expectation, from the shocks so far, and the
-    exposure to those still to come.
+    Run on into the future, the Schur recursion gives both the expectation, from the shocks so far, and the exposure
+    to those still to come.
     """
-    time, constant = np.arange(whole.width), values.get("constant", 0.0)
-    covariances = _autocovariances(whole, values, whole.width - whole.horizon)[:, 0, np.abs(time - time[:, None])]
-    factor = np.linalg.cholesky(covariances * (1 + 1e-10 * np.eye(whole.width)))
-    shocks = np.linalg.solve(factor, (whole.y - constant)[..., None])[..., 0] * whole.seen
-    noise = (shocks**2).sum(-1) / np.maximum(whole.n - len(values), 1)
-
+    covariances = _autocovariances(whole, values, whole.width - whole.horizon)
+    covariances[0] *= 1 + 1e-10
+    errors, factor = _whiten(whole, values, covariances, whole.n.max() + whole.horizon, whole.horizon)
+    errors = time_last(errors)[0]
+    factor = np.broadcast_to(factor[:, :, 0].transpose(2, 0, 1), (*errors.shape, whole.horizon))
+    squares = np.divide(errors**2, factor[..., 0], out=np.zeros_like(errors), where=whole.seen)
+    noise = squares.sum(-1) / np.maximum(whole.n - len(values), 1)
+
+    coming, (step, shock) = whole.future(factor), np.tril_indices(whole.horizon)
+    exposure = np.zeros(coming.shape)
+    exposure[:, step, shock] = coming[:, shock, step - shock] / np.sqrt(coming[:, shock, 0])
+    variance = noise[:, None] * ((summing @ exposure) ** 2).sum(-1)
     # Beyond its last point a differenced series holds what the known points contribute to each future difference.
-    exposure = whole.future(factor)
-    expected = constant + (exposure * shocks[:, None]).sum(-1) - whole.future(whole.y)
-    variance = noise[:, None] * ((summing @ (exposure * ~whole.seen[:, None])) ** 2).sum(-1)
-    return (summing * expected[:, None]).sum(-1), np.sqrt(variance)
+    return (summing * -whole.future(errors)[:, None]).sum(-1), np.sqrt(variance)
 
 
 def _parameters(block: Block, values: Values, form: Form) -> dict[str, np.ndarray]:
@@ -241,8 +281,8 @@ def _parameters(block: Block, values: Values, form: Form) -> dict[str, np.ndarra
     parameters = {}
     for name in _FIRST_GUESS:
         for lag, term in enumerate(_polynomial(values, name)[1:], 1):
-            parameters[f"{name}{lag}"] = -term[:, 0] if name in ("ar", "sar") else term[:, 0]
+            parameters[f"{name}{lag}"] = -term[0] if name in ("ar", "sar") else term[0]
     if form.constant:
         steps = block.period if form.seasonal_differences else 1
-        parameters[form.constant_name] = block.scale * values["constant"][:, 0] / steps
+        parameters[form.constant_name] = block.scale * values["constant"][0] / steps
     return parameters

@@ -16,6 +16,7 @@ from offblock.forecasting.models.fitting import (
     geometric_mean,
     minimize_squares,
     prediction_variance,
+    time_last,
 )
 
 # The fewest points on which the AICc of each kind of trend is defined. A season needs one period more.
@@ -56,8 +57,8 @@ def fit(block: Block, form: Form) -> Fitted:
     unknowns = _unknowns(block, form)
     values, squares, converged = minimize_squares(block, unknowns, partial(_residuals, form=form))
 
-    whole, weights = block.extended(), _weights(values)
-    path = _predictions(whole, values, form)[:, 0]
+    whole, weights = block.extended(), _weights({name: value.T for name, value in values.items()})
+    path = _predictions(whole, values, form)[0]
     mean, relative = block.future(path), form.error == "M"
     errors = np.where(whole.seen, (whole.y - path) / (path if relative else 1), 0)
     noise = prediction_variance((errors**2).sum(-1), block.n, len(unknowns))
@@ -102,28 +103,39 @@ def _weights(values: Values) -> Values:
 
 def _predictions(block: Block, values: Values, form: Form) -> np.ndarray:
     """Predict each point from those before it. Beyond a series' end the states run on uncorrected."""
-    weights, multiplies = _weights(values), form.season == "M"
+    weights, multiplies, trends = _weights(values), form.season == "M", form.trend != "N"
     offsets = [value for name, value in values.items() if name.startswith("season")]
     seasons = [offset + multiplies for offset in (*offsets, -sum(offsets))]
-    level, slope, path = values["level"], values.get("slope", 0.0), []
-    for t, (actual, seen) in enumerate(zip(block.y.T[..., None], block.seen.T[..., None])):
-        slope, season = slope * weights["phi"], seasons[t % len(seasons)]
-        trend = level + slope
-        path.append(trend * season if multiplies else trend + season)
-
-        error = (actual - path[-1]) * seen
-        trend_error, season_error = (error / season, error / trend) if multiplies else (error, error)
-        level = trend + weights["alpha"] * trend_error
-        slope = slope + weights["beta"] * trend_error
-        seasons[t % len(seasons)] = season + weights["gamma"] * season_error
-    return np.stack(path, axis=-1)
+    level, slope, shortest = values["level"].copy(), np.copy(values.get("slope", 0.0)), block.n.min()
+    path, (error, change) = np.empty((block.width, *level.shape)), np.empty((2, *level.shape))
+    for t, (actual, predicted) in enumerate(zip(block.y.T.copy(), path)):
+        if form.trend == "Ad":
+            slope *= weights["phi"]
+        if trends:
+            level += slope
+        season = seasons[t % len(seasons)]
+        (np.multiply if multiplies else np.add)(level, season, out=predicted)
+
+        np.subtract(actual, predicted, out=error)
+        if t >= shortest:
+            error *= t < block.n
+        trend_error, season_error = (error / season, error / level) if multiplies else (error, error)
+        level += np.multiply(weights["alpha"], trend_error, out=change)
+        if trends:
+            slope += np.multiply(weights["beta"], trend_error, out=change)
+        if form.seasonal:
+            season += np.multiply(weights["gamma"], season_error, out=change)
+    return time_last(path)
 
 
 def _residuals(block: Block, values: Values, form: Form) -> np.ndarray:
-    path, seen = _predictions(block, values, form), block.seen[:, None]
-    errors = (block.y[:, None] - path) * seen
-    if form.error == "A":
-        return errors
-    # Scaling relative errors by the predictions' geometric mean turns their likelihood into a sum of squares.
-    size = np.where(seen, np.abs(path), 1)
-    return errors / size * geometric_mean(size, block)
+    path, padding = _predictions(block, values, form), ~block.seen
+    errors = block.y - path
+    errors[:, padding] = 0
+    if form.error == "M":
+        # Scaling relative errors by the predictions' geometric mean turns their likelihood into a sum of squares.
+        size = np.abs(path, out=path)
+        size[:, padding] = 1
+        errors /= size
+        errors *= geometric_mean(size, block)
+    return errors

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -13,8 +14,11 @@ PERFECT_FIT = 1e-16
 _MOST_STEPS = 200
 _SETTLED_CHANGE = 1e-4
 _NUDGE = 1e-6
+_STEEPEST = 1e8
+# So many doubles fill a line of the processor's cache. Rows of whole lines are the fastest to work on.
+_CACHE_LINE = 8
 
-# Parameter values by name, each shaped (series, trial), so that many trials are evaluated in one pass over time.
+# Parameter values by name, each shaped (trial, series), so that many trials are evaluated in one pass over time.
 Values = dict[str, np.ndarray]
 
 
@@ -85,52 +89,79 @@ def minimize_squares(
     block: Block,
     unknowns: dict[str, Unknown],
     residuals: Callable[[Block, Values], np.ndarray],
-    trials_at_once: int = 4096,
+    trials_at_once: int = 2048,
 ) -> tuple[Values, np.ndarray, np.ndarray]:
     """Minimize each series' squared residuals by Levenberg-Marquardt; return its values, the sum and if it settled.
 
-    ``residuals`` returns an array shaped (series, trial, time). It is given about ``trials_at_once`` trials at a
-    time, so that its arrays stay in the processor's cache. A series leaves the search once it has settled.
+    ``residuals`` returns a new array shaped (trial, series, time). It is given about ``trials_at_once`` trials at a
+    time, so that its arrays stay in the processor's cache. A series leaves the search once it has settled, and its
+    derivatives are taken only where a further step starts.
     """
     count, size = len(block.y), len(unknowns)
     low, high = np.array([each.low for each in unknowns.values()]), np.array([each.high for each in unknowns.values()])
     best = np.empty((count, size))
     for column, unknown in enumerate(unknowns.values()):
         best[:, column] = unknown.start
+    # The first evaluation is the trial itself, and each further one nudges one parameter for its derivative.
+    nudges, diagonal = _NUDGE * np.eye(size + 1, size, -1)[:, None], np.arange(size)
 
     def named(points: np.ndarray) -> Values:
         return {name: points[..., column].copy() for column, name in enumerate(unknowns)}
 
+    def parts(rows: np.ndarray, trials: int) -> list[np.ndarray]:
+        lines = math.ceil(len(rows) / max(1, round(len(rows) * trials / trials_at_once)) / _CACHE_LINE)
+        length = _CACHE_LINE * max(1, lines)
+        return [rows[first : first + length] for first in range(0, len(rows), length)]
+
     def attempt(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
         """Move each series to its trial if that is better, and return those that have not settled."""
-        # The first evaluation is the trial itself, and each further one nudges one parameter for its derivative.
-        probed = residuals(block.take(rows), named(trial[:, None] + _NUDGE * np.eye(size + 1, size, -1)))
-        jacobian, tried = (probed[:, 1:] - probed[:, :1]) / _NUDGE, (probed[:, 0] ** 2).sum(-1)
-        better = (tried < squares[rows]) & (np.abs(jacobian) < 1e8).all((1, 2))
-        settled = (np.abs(squares[rows] - tried) <= _SETTLED_CHANGE * tried) | (tried < PERFECT_FIT**1.5)
-
-        moved, jacobian = rows[better], jacobian[better]
-        best[moved], squares[moved] = trial[better], tried[better]
-        curvature[moved], slope[moved] = jacobian @ jacobian.mT, (jacobian * probed[better, :1]).sum(-1)
+        # For a few series, a second pass over time would cost more than the derivatives that it spares.
+        few = 2 * len(rows) * (size + 1) <= trials_at_once
+        probed = residuals(block.take(rows), named(trial + (nudges if few else nudges[:1])))
+        tried = (probed[0] ** 2).sum(-1)
+        better = tried < squares[rows]
+        settled = (np.abs(squares[rows] - tried) <= _SETTLED_CHANGE * tried) | (tried < PERFECT_FIT**1.5) | (size == 0)
+
+        for part in parts(np.flatnonzero(better & ~settled), size):
+            errors = probed[0, part]
+            nudged = probed[1:, part] if few else residuals(block.take(rows[part]), named(trial[part] + nudges[1:]))
+            sound, new_curvature, new_slope = _linearize(nudged, errors)
+            better[part], moved = sound, rows[part[sound]]
+            curvature[moved], slope[moved] = new_curvature[sound], new_slope[sound]
+        best[rows[better]], squares[rows[better]] = trial[better], tried[better]
         damping[rows] = np.maximum(damping[rows] * np.where(better, 0.25, 8), 1e-8)
         return rows[~settled & (damping[rows] < 1e5)]
 
-    rows, trial = np.arange(count), best.copy()
-    squares, damping = np.full(count, np.inf), np.full(count, 0.3)
+    def next_trial(rows: np.ndarray) -> np.ndarray:
+        # A parameter that presses against its bound sits this step out.
+        free = ~np.where(slope[rows] > 0, best[rows] <= low, best[rows] >= high)
+        system = curvature[rows]
+        system[~free], system.mT[~free] = 0, 0
+        own = system[:, diagonal, diagonal]
+        system[:, diagonal, diagonal] = own + damping[rows, None] * (own + squares[rows, None].clip(1e-30, 1))
+        step = np.linalg.solve(system, (slope[rows] * free)[..., None])[..., 0]
+        return np.clip(best[rows] - step, low, high)
+
+    rows, squares, damping = np.arange(count), np.full(count, np.inf), np.full(count, 0.3)
     curvature, slope = np.zeros((count, size, size)), np.zeros((count, size))
-    for _ in range(_MOST_STEPS if size else 1):
-        parts = max(1, round(len(rows) * (size + 1) / trials_at_once))
-        rows = np.concatenate(list(map(attempt, np.array_split(rows, parts), np.array_split(trial, parts))))
+    for step in range(_MOST_STEPS):
         if not len(rows):
             break
+        rows = np.concatenate([attempt(part, next_trial(part) if step else best[part]) for part in parts(rows, 1)])
+    return named(best[None]), squares, ~np.isin(np.arange(count), rows)
 
-        # A parameter that presses against its bound sits this step out.
-        free = ~np.where(slope[rows] > 0, best[rows] <= low, best[rows] >= high)
-        system = curvature[rows] * free[:, :, None] * free[:, None]
-        system += np.eye(size) * damping[rows, None, None] * (system + squares[rows, None, None].clip(1e-30, 1))
-        step = np.linalg.solve(system, (slope[rows] * free)[..., None])[..., 0]
-        trial = np.clip(best[rows] - step, low, high)
-    return named(best[:, None]), squares, ~np.isin(np.arange(count), rows) | (size == 0)
+
+def _linearize(nudged: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per series: whether its derivatives are sound, and the curvature and slope they give. Uses up ``nudged``."""
+    nudged -= errors
+    nudged /= _NUDGE
+    jacobian = nudged.swapaxes(0, 1)
+    curvature = jacobian @ jacobian.mT
+    # Derivatives whose squares add up to little need no check one by one.
+    sound = np.trace(curvature, axis1=1, axis2=2) < _STEEPEST
+    sound[~sound] = (np.abs(jacobian[~sound]) < _STEEPEST).all((1, 2))
+    nudged *= errors
+    return sound, curvature, nudged.sum(-1).T
 
 
 def prediction_variance(squares: np.ndarray, points: np.ndarray, estimates: int) -> np.ndarray:
@@ -139,9 +170,21 @@ def prediction_variance(squares: np.ndarray, points: np.ndarray, estimates: int)
 
 
 def geometric_mean(values: np.ndarray, block: Block) -> np.ndarray:
-    """Average positive values, shaped (series, trial, time), over each series' own points."""
-    logs = np.log(np.where(block.seen[:, None], values, 1))
-    return np.exp(logs.sum(-1, keepdims=True) / block.n[:, None, None])
+    """Average positive values, shaped (trial, series, time) and 1 at padding, over each series' own points."""
+    return np.exp(np.log(values).sum(-1, keepdims=True) / block.n[:, None])
+
+
+def workspace(shape: tuple[int, ...]) -> np.ndarray:
+    """An unfilled array that starts where a cache line does."""
+    size = math.prod(shape)
+    room = np.empty(size + _CACHE_LINE)
+    start = -room.ctypes.data // room.itemsize % _CACHE_LINE
+    return room[start : start + size].reshape(shape)
+
+
+def time_last(values: np.ndarray) -> np.ndarray:
+    """Copy an array that was filled time by time into the shape (trial, series, time)."""
+    return values.transpose(1, 2, 0).copy()
 
 
 def moving_trend(y: np.ndarray, period: int) -> np.ndarray:

@@ -18,6 +18,7 @@ from offblock.forecasting.models.fitting import (
     moving_trend,
     phase_means,
     prediction_variance,
+    time_last,
 )
 
 # The normal quantile of the 90% test on the autocorrelation one period apart.
@@ -59,12 +60,12 @@ def fit(block: Block, form: Form) -> Fitted:
         unknowns["share"] = Unknown(_STANDARD_SHARE, 0, 0.9999)
     values, _, converged = minimize_squares(adjusted, unknowns, partial(_residuals, form=form))
 
-    path, scored = _predictions(adjusted, values, form)[:, 0], _after_start(adjusted)
+    path, scored = _predictions(adjusted, values, form)[0], _after_start(adjusted)
     squares, points = ((adjusted.y - path) ** 2 * scored).sum(-1), scored.sum(-1)
     noise = prediction_variance(squares, points, len(unknowns) + (block.period - 1 if form.seasonal else 0))
-    deviation = np.sqrt(noise[:, None] * (1 + np.arange(block.horizon) * values["alpha"] ** 2)) * block.future(factor)
-    share = values["share"][:, 0] if form.optimized else np.full(len(points), _STANDARD_SHARE)
-    parameters = {"alpha": values["alpha"][:, 0], "theta": 1 / (1 - share)}
+    deviation = np.sqrt(noise[:, None] * (1 + np.arange(block.horizon) * values["alpha"].T ** 2)) * block.future(factor)
+    share = values["share"][0] if form.optimized else np.full(len(points), _STANDARD_SHARE)
+    parameters = {"alpha": values["alpha"][0], "theta": 1 / (1 - share)}
     score = np.maximum(squares / points, PERFECT_FIT) * block.scale**2
     return Fitted(score, block.future(path * factor + shift), deviation, parameters, converged)
 
@@ -100,22 +101,23 @@ def _season(block: Block, form: Form) -> tuple[np.ndarray, np.ndarray]:
 def _predictions(block: Block, values: Values, form: Form) -> np.ndarray:
     """Predict each point from those before it. Beyond a series' end its predictions stand in for its points."""
     level, alpha, share = values["level"], values["alpha"], values.get("share", _STANDARD_SHARE)
-    n, time = block.n[:, None], np.arange(1, block.width + 1)
+    n, time = block.n, np.arange(1, block.width + 1)
     mean = slope = 0.0
     if not form.dynamic:
-        mean = block.y.sum(-1, keepdims=True) / n
-        slope = ((time - (n + 1) / 2) * block.y).sum(-1, keepdims=True) * 12 / np.maximum(n**3 - n, 1)
-
-    path, decay = [], 1.0
-    for t, actual, seen in zip(time, block.y.T[..., None], block.seen.T[..., None]):
-        intercept = mean - slope * (t if form.dynamic else n + 1) / 2
-        path.append(level + share * (decay * intercept + (1 - decay * (1 - alpha)) / alpha * slope))
-        point = np.where(seen, actual, path[-1])
-        level, decay = level + alpha * (point - level), decay * (1 - alpha)
+        mean = block.y.sum(-1) / n
+        slope = ((time - (n[:, None] + 1) / 2) * block.y).sum(-1) * 12 / np.maximum(n**3 - n, 1)
+
+    path, decay, fading, shortest = np.empty((block.width, *level.shape)), 1.0, 1 - alpha, n.min()
+    for t, actual, predicted in zip(time.tolist(), block.y.T.copy(), path):
+        intercept, next_decay = mean - slope * (t if form.dynamic else n + 1) / 2, decay * fading
+        np.add(level, share * (decay * intercept + (1 - next_decay) / alpha * slope), out=predicted)
+        point = actual if t <= shortest else np.where(t <= n, actual, predicted)
+        level, decay = level + alpha * (point - level), next_decay
         if form.dynamic:
-            slope = ((t - 2) * slope + 6 / t * (point - mean)) / (t + 1) if t > 1 else 0.0
-            mean = mean + (point - mean) / t
-    return np.stack(path, axis=-1)
+            surprise = point - mean
+            slope = ((t - 2) * slope + 6 / t * surprise) / (t + 1) if t > 1 else 0.0
+            mean = mean + surprise / t
+    return time_last(path)
 
 
 def _after_start(block: Block) -> np.ndarray:
@@ -125,4 +127,4 @@ def _after_start(block: Block) -> np.ndarray:
 
 def _residuals(block: Block, values: Values, form: Form) -> np.ndarray:
     counted = _after_start(block) if form.dynamic else block.seen
-    return (block.y[:, None] - _predictions(block, values, form)) * counted[:, None]
+    return (block.y - _predictions(block, values, form)) * counted

@@ -236,6 +236,35 @@ def test_arima_likelihood_and_forecast_equal_the_closed_form_of_an_ar1():
     assert_allclose(fitted.deviation[0] ** 2, squares / 46 * np.cumsum(phi ** np.array([0, 2, 4])), rtol=1e-6)
 
 
+def test_no_derivatives_are_taken_for_series_that_have_settled(monkeypatch):
+    trials, residuals = [], ets._residuals
+
+    def counted(block, values, form):
+        trials.append(values["alpha"].size)
+        return residuals(block, values, form)
+
+    monkeypatch.setattr(ets, "_residuals", counted)
+    assert ets.fit(block_of(np.ones((1000, 36))), ets.Form(season="A")).converged.all()
+    assert sum(trials) == 1000
+
+
+@pytest.mark.parametrize(
+    ("family", "form"),
+    [
+        (arima, arima.Form(2, 0, 1, 1, 1, 1, True)),
+        (ets, ets.Form("M", "Ad", "M")),
+        (theta, theta.Form(True, True, "additive")),
+    ],
+)
+def test_a_series_is_fitted_alike_alone_and_in_a_large_block(family, form):
+    noisy = WAVE + np.random.default_rng(5).normal(0, 5, (700, 60))
+    series = [y[: 49 + row % 12] for row, y in enumerate(noisy)]
+    together = family.fit(Block.of(series, 60, 12, 9), form)
+    for row in (0, 347, 699):
+        alone = family.fit(Block.of([series[row]], 60, 12, 9), form)
+        assert [each[0].tolist() for each in alone[:3]] == [each[row].tolist() for each in together[:3]]
+
+
 def test_planted_parameters_are_recovered():
     shocks = np.random.default_rng(3).normal(0, 0.01, (60, 120))
     smoothed = 1 + shocks + 0.4 * (np.cumsum(shocks, axis=1) - shocks)
