@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from statistics import NormalDist
 from typing import Any, NamedTuple
 
@@ -134,14 +134,14 @@ def _select(fits: DataFrame) -> tuple[DataFrame, int]:
 def _propose(batches: Iterator[pd.DataFrame], families: Mapping[str, Family], period: int) -> Iterator[pd.DataFrame]:
     """Give each series the list of forms to try, each as its model's name and its fields in JSON."""
 
+    @cache
+    def candidate(model: str, form: Any) -> dict[str, str]:
+        return {"model": model, "spec": json.dumps(form)}
+
     def candidates(y: np.ndarray) -> list[dict[str, str]]:
         # A constant series needs no search: each model's first form, its simplest, reproduces it.
         most = 1 if np.ptp(y) == 0 else None
-        return [
-            {"model": model, "spec": json.dumps(form)}
-            for model, family in families.items()
-            for form in family.forms(y, period)[:most]
-        ]
+        return [candidate(model, form) for model, family in families.items() for form in family.forms(y, period)[:most]]
 
     for batch in batches:
         yield batch.assign(candidates=batch["train"].map(candidates))

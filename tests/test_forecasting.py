@@ -127,6 +127,14 @@ def test_a_rare_form_is_fitted_in_one_block_however_many_series_there_are(spark)
     assert len(blocks) == count + len(range(0, count, 100))
 
 
+def test_a_proposed_form_is_described_once_however_many_series_get_it():
+    batch = pd.DataFrame({"unique_id": ["a", "b"], "train": [WAVE, 2 * WAVE]})
+    one, other = next(search._propose(iter([batch]), search.MODELS, 12)).candidates
+    expected = [(model, list(form)) for model, family in search.MODELS.items() for form in family.forms(WAVE, 12)]
+    assert [(each["model"], json.loads(each["spec"])) for each in one] == expected
+    assert all(mine is theirs for mine, theirs in zip(one, other, strict=True))
+
+
 def test_an_unknown_model_is_refused(spark):
     with pytest.raises(ValueError, match="unknown models"):
         Forecasts.fit(history(spark, wave=WAVE), ["Crystal"])
