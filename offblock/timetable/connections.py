missed_connections: tile flights after the shuffle

Symptom: Counting the connections of 2,339,702 flights (0.06 GB) wrote and read 545 MB of shuffle.
Evidence: Each flight was copied into about 14 blocks of time before the window's shuffle, which alone moved 32,007,914 rows and 480 MB.
Fix: Deal the counted departures and arrivals by airline, airport and 512-minute stretch, and copy them into blocks in the task that sums them. That task sorts by block start first, and the number of tasks follows the input's size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1264 -> 829 s, shuffle 7.05 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 8762 -> 3996 s, shuffle 40.98 -> 4.05 GB, spill 11.30 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 1509 -> 747 s, shuffle 7.03 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions import times
 from offblock.operators.ordering import with_previous
+from offblock.operators.tuning import planned_bytes
 from offblock.schemas import ROUTE
 
 # Time is cut into aligned blocks of these many minutes, largest first.
 _BLOCK_MINUTES = (16, 4, 1)
+# Flights are dealt to tasks in long blocks: few connections cross their ends, yet a hub has several in a day.
+_LONG_BLOCK_MINUTES = 32 * _BLOCK_MINUTES[0]
+_DEALT_BY = ("airline", "airport", "long_block")
+# A flight is entered in about so many blocks, and a task is given input that grows to about so many bytes.
+_BLOCKS_PER_FLIGHT = 14
+_TASK_BYTES = 32 << 20
+# The place of departures in ``_tilings``, after the two kinds of arrival.
+_DEPARTURE = 2
 # No flight can be planned to last longer than the calendar.
 _LONGEST_FLIGHT = 10_000 * 366 * times.MINUTES_PER_DAY
 
@@ -50,7 +60,8 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
 
     Pairs grow with the square of the traffic, so they are counted without being listed. Each arrival's span of
     departure minutes is tiled with about a dozen aligned blocks of time. Within a block, a running sum in order
-    of actual time tells how many of its departures left late enough for each arrival.
+    of actual time tells how many of its departures left late enough for each arrival. Flights are tiled only once
+    they are in the task that sums them, so the tiles are never shuffled.
     """
     # Infinite delays make a cancelled departure too early, and a cancelled arrival too late, for any connection.
     timed = flights.where(times.has_planned_departure()).select(
@@ -61,8 +72,10 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
         F.expr("IF(cancelled = 1, double('-inf'), coalesce(departure_delay, 0)) AS departure_delay"),
         F.expr("IF(cancelled = 1, double('inf'), coalesce(arrival_delay, 0)) AS arrival_delay"),
     )
-    events = _departures_by_block(timed).unionByName(_arrivals_by_block(timed, shortest, longest))
-    latest_first = Window.partitionBy("airline", "airport", "span", "start").orderBy(F.desc("moment"), "arriving")
+    movements = _departures_by_block(timed).unionByName(_arrivals_by_block(timed, shortest, longest))
+    events = _tiled(movements.repartition(_task_count(flights), *_DEALT_BY), longest - shortest)
+    # A sort is fastest if its first column tells most rows apart.
+    latest_first = Window.partitionBy("start", "span", *_DEALT_BY).orderBy(F.desc("moment"), "arriving")
     offered = F.sum("departing").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     caught = F.sum("departing").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     pairs = events.withColumns({"offered": offered, "caught": caught}).selectExpr(
@@ -78,26 +91,25 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
 
 
 def _departures_by_block(timed: DataFrame) -> DataFrame:
-    """Enter each departure in the one block of every size that holds its planned minute, at its actual ``moment``."""
+    """Enter each departure in the long block that holds its planned minute, at its actual ``moment``."""
     return (
         timed.groupBy("airline", "origin_airport", "planned", "departure_delay")
         .count()
-        .selectExpr("*", f"explode(array{_BLOCK_MINUTES}) AS span")
         .selectExpr(
             "airline",
             "origin_airport AS airport",
-            "span",
-            "planned - pmod(planned, span) AS start",
+            f"{_DEPARTURE} AS kind",
+            "count",
+            f"{_long_block('planned')} AS long_block",
+            "planned AS first_minute",
             "planned + departure_delay AS moment",
-            "count AS departing",
-            "0L AS arriving",
         )
     )
 
 
 def _arrivals_by_block(timed: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Enter each arrival in the blocks that tile its connecting minutes, at the ``moment`` its passengers are ready."""
-    tiles = f"{_tilings(longest - shortest)}[on_whole_minute][int(pmod(first_minute, {_BLOCK_MINUTES[0]}))]"
+    """Enter each arrival in the long blocks of its connecting minutes, at the ``moment`` its passengers are ready."""
+    last_minute = f"first_minute + {longest - shortest}"
     return (
         timed.where(f"abs(scheduled_time) < {_LONGEST_FLIGHT}")
         .groupBy(
@@ -108,16 +120,48 @@ def _arrivals_by_block(timed: DataFrame, shortest: int, longest: int) -> DataFra
             F.expr(f"planned + scheduled_time + arrival_delay + {shortest} AS moment"),
         )
         .count()
-        .selectExpr("*", f"inline({tiles})")
         .selectExpr(
             "airline",
             "destination_airport AS airport",
+            "on_whole_minute AS kind",
+            "count",
+            f"explode(sequence({_long_block('first_minute')}, {_long_block(last_minute)})) AS long_block",
+            "first_minute",
+            "moment",
+        )
+    )
+
+
+def _long_block(minute: str) -> str:
+    """SQL for the number of the long block that holds a minute."""
+    return f"floor(({minute}) / {_LONG_BLOCK_MINUTES})"
+
+
+def _task_count(flights: DataFrame) -> int:
+    """Enough tasks for the tiles, where Spark would size them by the far fewer rows that it shuffles.
+
+    Long blocks fill tasks unevenly, so there are at least twice the session's partitions. The upper bound is for
+    input whose size the planner does not know, and therefore takes to be huge.
+    """
+    partitions = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(planned_bytes(flights) * _BLOCKS_PER_FLIGHT / _TASK_BYTES)
+    return max(2 * partitions, min(needed, _BLOCKS_PER_FLIGHT * partitions))
+
+
+def _tiled(movements: DataFrame, minutes: int) -> DataFrame:
+    """Enter departures and arrivals in those of their blocks that lie within their long block."""
+    tiles = f"{_tilings(minutes)}[kind][int(pmod(first_minute, {_BLOCK_MINUTES[0]}))]"
+    return (
+        movements.selectExpr("*", f"inline({tiles})")
+        .selectExpr(
+            *_DEALT_BY,
             "span",
             "first_minute + shift AS start",
             "moment",
-            "0L AS departing",
-            "count AS arriving",
+            f"IF(kind = {_DEPARTURE}, count, 0) AS departing",
+            f"IF(kind = {_DEPARTURE}, 0, count) AS arriving",
         )
+        .where(f"{_long_block('start')} = long_block")
     )
 
 
@@ -132,6 +176,7 @@ def _tilings(minutes: int) -> str:
     """SQL for the blocks that tile a span, by whether it has one more minute and by where in a block it starts.
 
     An arrival on a whole minute reaches both ends of its span, and so one departure minute more than others do.
+    Departures come last, and have the one block of every size that holds their planned minute.
     """
 
     def tiling(start: int, length: int) -> list[dict[str, int]]:
@@ -142,5 +187,7 @@ def _tilings(minutes: int) -> str:
             shift += span
         return blocks
 
-    tilings = [[tiling(start, minutes + extra) for start in range(_BLOCK_MINUTES[0])] for extra in (0, 1)]
+    starts = range(_BLOCK_MINUTES[0])
+    tilings = [[tiling(start, minutes + extra) for start in starts] for extra in (0, 1)]
+    tilings.append([[{"span": size, "shift": -(start % size)} for size in _BLOCK_MINUTES] for start in starts])
     return f"from_json('{json.dumps(tilings)}', 'array<array<array<struct<span: int, shift: int>>>>')"

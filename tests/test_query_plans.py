@@ -82,6 +82,20 @@ def test_connections_are_counted_without_any_join(flights):
     assert not re.search("Join|Cartesian", plan_of(missed_connections(flights)))
 
 
+def test_connections_are_tiled_in_the_task_that_sums_them(flights):
+    stages = plan_of(missed_connections(flights)).split("Exchange ")
+    assert ["partial_sum" in stage for stage in stages if "inline(" in stage] == [True]
+
+
+def test_more_flights_get_more_tasks_for_their_connections(spark, flights):
+    def tasks(rows: int) -> int:
+        many = spark.range(rows).selectExpr(*(f"CAST(id AS {kind}) AS {name}" for name, kind in flights.dtypes))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(missed_connections(many))).group(1))
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": 200}):
+        assert tasks(10**3) < tasks(10**7) < tasks(10**8)
+
+
 def test_repeats_are_resolved_without_any_join(flights):
     plan = plan_of(latest_deliveries(flights))
     assert "Join" not in plan and shuffles(plan) == 2
