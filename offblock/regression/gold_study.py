@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.joins import join_lookup
 from offblock.operators.sampling import bernoulli_sample
 from offblock.plans.gold import GOLD_TABLE
 from offblock.regression import diagnostics
 from offblock.regression.delay_model import LABEL, Regression, modelling_rows
 from offblock.session import concurrently
+from offblock.sources import files
 from offblock.sources.lake import Lake
 from offblock.sources.results import result_frame
 
@@ -44,7 +48,8 @@ def store_study(lake: Lake, gold_table: str = GOLD_TABLE) -> DataFrame:
     results = {
         COEFFICIENTS: regression.coefficients(),
         RESIDUALS: regression.scored().select(*STORED_ORDER, LABEL, "predicted", "residual"),
-        QUANTILES: diagnostics.residual_qq(regression, STORED_ORDER),
+        # Equal residuals give the same points in any order, and the row number is enough to spread them over tasks.
+        QUANTILES: diagnostics.residual_qq(regression, ["gold_row"]),
     }
     concurrently(lake.spark, lambda name: lake.gold(name).overwrite(results[name]), results)
 
@@ -53,10 +58,24 @@ def store_study(lake: Lake, gold_table: str = GOLD_TABLE) -> DataFrame:
         parts = (
             regression.summary(),
             regression.collinearity(),
-            diagnostics.residual_diagnostics(regression, STORED_ORDER),
+            diagnostics.residual_diagnostics(_with_files_numbered(regression), STORED_ORDER),
             lake.gold(QUANTILES).read().selectExpr("corr(sample_quantile, normal_quantile) AS qq_correlation"),
         )
         rows.append({name: value for part in parts for name, value in part.first().asDict().items()})
     columns = ", ".join(["n bigint", *(f"{name} double" for name in _FIGURES)])
     lake.gold(SUMMARY).overwrite(result_frame(lake.spark, rows, columns))
     return lake.gold(SUMMARY).read()
+
+
+def _with_files_numbered(regression: Regression) -> Regression:
+    """Replace each row's ``gold_file`` with a number that sorts alike. A path is many times as wide as a residual."""
+    # A listing may say file:/// where a row's metadata says file:/.
+    paths = sorted(path.replace(":///", ":/", 1) for path in files.listed_for(regression.rows))
+    numbers = result_frame(
+        regression.rows.sparkSession,
+        ({"gold_file": path, "file_no": number} for number, path in enumerate(paths)),
+        "gold_file string, file_no int",
+    )
+    rows = join_lookup(regression.rows, numbers, ["gold_file"], spread_by=["gold_row"])
+    number = F.expr("coalesce(file_no, raise_error('gold has changed during the study: ' || gold_file))")
+    return replace(regression, rows=rows.withColumn("gold_file", number).drop("file_no"))

@@ -92,15 +92,23 @@ def data_files(folder) -> list[Path]:
 
 
 @contextmanager
-def write_plans(spark, table) -> Iterator[list[str]]:
-    """Give a list that, after the ``with`` block, holds the physical plans of the block's writes to a table."""
+def executed_plans(spark) -> Iterator[list[str]]:
+    """Give a list that, after the ``with`` block, holds the physical plans of all that the block ran."""
     plans, began = [], time.time() * 1000
     yield plans
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     executions = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
     while executions.hasNext() and (execution := executions.next()).submissionTime() >= began:
-        if re.search(rf"Arguments: \S*{re.escape(table.path)}[.,]", plan := execution.physicalPlanDescription()):
-            plans.append(plan)
+        plans.append(execution.physicalPlanDescription())
+
+
+@contextmanager
+def write_plans(spark, table) -> Iterator[list[str]]:
+    """Give a list that, after the ``with`` block, holds the physical plans of the block's writes to a table."""
+    writes = []
+    with executed_plans(spark) as plans:
+        yield writes
+    writes.extend(plan for plan in plans if re.search(rf"Arguments: \S*{re.escape(table.path)}[.,]", plan))
 
 
 class Stopped(Exception):

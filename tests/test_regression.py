@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
+import re
+from dataclasses import replace
 from statistics import NormalDist
 
 import numpy as np
@@ -19,7 +21,7 @@ from offblock.regression import diagnostics, gold_study, groups, queries, robust
 from offblock.regression.delay_model import FEATURES, LABEL, Regression, modelling_rows
 from offblock.schemas import CAUSES
 from offblock.sources.inputs import read_input
-from tests.support import flight, frame, rows_of, run_duckdb
+from tests.support import assert_same, executed_plans, flight, frame, rows_of, run_duckdb
 
 
 def usable(flights: pd.DataFrame) -> pd.DataFrame:
@@ -93,6 +95,34 @@ def test_a_second_study_replaces_all_results_even_with_none(spark, lake):
     assert [lake.gold(name).read().count() for name in names] == [8, 0, 0, 0]
 
 
+def test_the_study_neither_shuffles_nor_sorts_file_paths(spark, lake):
+    lake.gold(GOLD_TABLE).overwrite(frame(spark, made_up(30, noisy)))
+    with executed_plans(spark) as plans:
+        gold_study.store_study(lake)
+    text = "\n".join(plans)
+    paths = set(re.findall(r"file_path\S* AS (\w+#\d+)", text))
+    held = set(re.findall(r"\w+#\d+", " ".join(re.findall(r"\) (?:Sort|Exchange)\b.*\nInput (.*)", text))))
+    assert paths and held and not paths & held
+
+
+@pytest.mark.parametrize("session", ["spark", "tight_spark"])
+def test_the_study_keeps_the_stored_order_of_many_files_with_repeated_and_unusable_rows(request, lake, session):
+    spark = request.getfixturevalue(session)
+    lake = replace(lake, spark=spark, root=f"file://{lake.root} 100% é")
+    flights = made_up(40, noisy)
+    flights += [*flights[:1] * 20, flight(-1), flight(-2, cancelled=None)]
+    stored = frame(spark, [row | {"month": 1 + index % 12} for index, row in enumerate(flights)])
+    lake.gold(GOLD_TABLE).overwrite(stored.coalesce(2), ["month"])
+
+    summary = gold_study.store_study(lake).first()
+    ordered = rows_of(lake.gold(gold_study.RESIDUALS).read(), *gold_study.STORED_ORDER, "residual")
+    paths, _, residuals = map(np.array, zip(*ordered))
+    assert summary.n == 60 and all(path.endswith(".parquet") for path in paths)
+    assert summary.durbin_watson == pytest.approx((np.diff(residuals) ** 2).sum() / (residuals @ residuals))
+    by_full_order = diagnostics.residual_qq(gold_study.fit_on_gold(lake), gold_study.STORED_ORDER)
+    assert_same(lake.gold(gold_study.QUANTILES).read(), by_full_order)
+
+
 @pytest.mark.parametrize(
     "wild",
     [dict.fromkeys(("departure_delay", "airline_delay", LABEL), 999999999.0), {"airline_delay": 1e11, LABEL: 1e11}],
