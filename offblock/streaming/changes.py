@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.operators.joins import join_lookup
 from offblock.plans.corrections import HAS_KEY, KEY, record_updates
 from offblock.schemas import FLIGHT_DAY, FLIGHTS
-from offblock.sources.partitions import in_partitions_of
+from offblock.sources.partitions import in_partitions_of, listed_partitions, materialize_with_filter
 from offblock.sources.scratch import materialize
 from offblock.sources.tables import Table
 from offblock.streaming.running import BATCH_ID, for_each_batch, store_batch
@@ -27,11 +27,7 @@ def drop_copies(flights: DataFrame, table: Table, every: str | None = None) -> S
     """Append each distinct flight record once. A record that comes again with any value changed is no copy."""
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            earlier = table.read().where(in_partitions_of(batch, FLIGHT_DAY)).where(f"{BATCH_ID} < {batch_id}")
-            unseen = _distinct_and_absent_from(batch, earlier.select(*batch.columns))
-        else:
-            unseen = batch.distinct()
+        unseen = _distinct_and_absent_from(batch, table, batch_id) if table.exists() else batch.distinct()
         store_batch(table, unseen, batch_id, FLIGHT_DAY)
 
     return for_each_batch(flights.select(*FLIGHTS.columns), table, append_unseen, every)
@@ -73,11 +69,19 @@ def match_corrections(
     return for_each_batch(events.where(HAS_KEY), table, append_matches, every)
 
 
-def _distinct_and_absent_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``rows EXCEPT stored``, shuffling only the stored rows whose hash says that they may be copies."""
+def _distinct_and_absent_from(rows: DataFrame, table: Table, batch_id: int) -> DataFrame:
+    """``rows EXCEPT`` those of earlier batches, shuffling only the stored rows whose hash says they may be copies.
+
+    Only a late row, of a day that the table already has, can repeat a stored one, so no other is hashed. Each use of
+    a batch reads all its columns again, which is why the hashes and the days to look at come from the same pass.
+    """
+    earlier = F.col(BATCH_ID) < batch_id
+    undated = F.expr(" OR ".join(f"{column} IS NULL" for column in FLIGHT_DAY))
+    late = rows.where(in_partitions_of(listed_partitions(table).where(earlier).dropna(), FLIGHT_DAY) | undated)
     digest = F.xxhash64(*rows.columns).alias("digest")
-    digests = rows.select(digest).distinct()
-    suspects = join_lookup(stored.select("*", digest), digests, ["digest"], "left_semi", spread_by=rows.columns)
+    digests, on_late_days = materialize_with_filter(late.select(*FLIGHT_DAY, digest).distinct(), FLIGHT_DAY)
+    stored = table.read().where(earlier & (on_late_days | undated)).select(*rows.columns, digest)
+    suspects = join_lookup(stored, digests.select("digest"), ["digest"], "left_semi", spread_by=rows.columns)
     both = rows.selectExpr("*", "true AS is_new").union(suspects.selectExpr(*rows.columns, "false"))
     return both.groupBy(*rows.columns).agg(F.expr("every(is_new) AS is_new")).where("is_new").drop("is_new")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,6 +30,7 @@ from tests.support import (
     stopping,
     update,
     write_files,
+    write_inputs,
 )
 
 PIECES = 3
@@ -98,6 +100,45 @@ def test_a_batch_of_one_day_neither_reads_nor_rewrites_the_rest_of_its_month(lak
     assert JOBS[name].table(lake).read().count() == 4
 
 
+def drop_copies_of(batches: list[list[dict]], table: Table, landing: Path):
+    """Stream each list of flights as a batch of its own, and return the finished query."""
+    landing.mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table("flights", rows), landing / f"{number}.parquet")
+        os.utime(landing / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    query = changes.drop_copies(read_landing(table.spark, str(landing), SCHEMAS["flights"], files_per_batch=1), table)
+    query.awaitTermination()
+    return query
+
+
+def test_a_batch_is_read_twice_and_only_its_late_rows_are_looked_up(lake, tmp_path, monkeypatch):
+    joined, join_lookup = [], changes.join_lookup
+
+    def counting(stored, digests, *args, **kwargs):
+        joined.append((stored.count(), digests.count()))
+        return join_lookup(stored, digests, *args, **kwargs)
+
+    monkeypatch.setattr(changes, "join_lookup", counting)
+    first = [flight(1, day=1), flight(2, day=2)]
+    second = [flight(2, day=2), flight(3, day=2), *(flight(number, day=3) for number in range(8))]
+    table = lake.bronze("streamed")
+    query = drop_copies_of([first, second], table, tmp_path / "landing")
+    # Spark counts a batch's rows again each time that they are read.
+    assert [progress.numInputRows for progress in query.recentProgress] == [len(first), 2 * len(second)]
+    assert joined == [(1, 2)] and table.read().count() == 11
+
+
+@pytest.mark.parametrize("session", ["spark", "tight_spark"])
+def test_copies_are_dropped_among_nulls_repeated_ids_and_empty_batches(request, lake, tmp_path, session):
+    odd = [flight(1), flight(1, tail_number=""), flight(1, airline=None), flight(2, day=-99), flight(3, day=None)]
+    changed = [row | {"departure_delay": 5.0} for row in odd]
+    batches = [[], odd * 2, [flight(4, day=2)], [], odd + changed * 30]
+    table = replace(lake, spark=request.getfixturevalue(session)).bronze("streamed")
+    drop_copies_of(batches, table, tmp_path / "landing")
+    expected = run_duckdb(sql.DISTINCT_FLIGHTS, write_inputs(tmp_path / "whole", flights=sum(batches, [])))
+    assert_same(table.read().select(*expected.column_names), expected)
+
+
 def test_gold_grows_from_run_to_run(spark, lake, awkward_dir, tmp_path):
     table, feed = lake.gold("streamed"), Feed(spark, awkward_dir, "flights", tmp_path)
     lookups = [read_input(spark, awkward_dir, name) for name in ("airlines", "airports")]
