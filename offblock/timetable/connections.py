missed_connections: shuffle departures and arrivals once

Symptom: Counting the connections of 2,339,702 flights (0.06 GB) wrote and read 149 MB of shuffle.
Evidence: Departures and arrivals were shuffled to merge equal ones, which took 65 MB and removed 0.5% of the rows, and then again to reach the task that sums them.
Fix: Deal them once by airline, airport and stretch of time, and merge equal ones in that task before tiling. Each task gets half as much input, to leave room for the merging.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1264 -> 829 s, shuffle 7.05 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 8762 -> 3996 s, shuffle 40.98 -> 4.05 GB, spill 11.30 -> 0.00 GB, read 2.32 -> 2.32 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 1509 -> 747 s, shuffle 7.03 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -18,8 +18,9 @@ _BLOCK_MINUTES = (16, 4, 1)
 # Flights are dealt to tasks in long blocks: few connections cross their ends, yet a hub has several in a day.
 _LONG_BLOCK_MINUTES = 32 * _BLOCK_MINUTES[0]
 _DEALT_BY = ("airline", "airport", "long_block")
-# A flight is entered in about so many blocks, and a task is given input that grows to about so many bytes.
-_BLOCKS_PER_FLIGHT = 14
+# A flight is entered in about 14 blocks, and as much room again is left for counting equal flights beforehand.
+_GROWTH_IN_TASK = 2 * 14
+# A task is given input that grows to about so many bytes.
 _TASK_BYTES = 32 << 20
 # The place of departures in ``_tilings``, after the two kinds of arrival.
 _DEPARTURE = 2
@@ -60,8 +61,8 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
 
     Pairs grow with the square of the traffic, so they are counted without being listed. Each arrival's span of
     departure minutes is tiled with about a dozen aligned blocks of time. Within a block, a running sum in order
-    of actual time tells how many of its departures left late enough for each arrival. Flights are tiled only once
-    they are in the task that sums them, so the tiles are never shuffled.
+    of actual time tells how many of its departures left late enough for each arrival. Departures and arrivals are
+    shuffled once: the task that sums them also merges the equal ones and tiles what is left.
     """
     # Infinite delays make a cancelled departure too early, and a cancelled arrival too late, for any connection.
     timed = flights.where(times.has_planned_departure()).select(
@@ -73,7 +74,8 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
         F.expr("IF(cancelled = 1, double('inf'), coalesce(arrival_delay, 0)) AS arrival_delay"),
     )
     movements = _departures_by_block(timed).unionByName(_arrivals_by_block(timed, shortest, longest))
-    events = _tiled(movements.repartition(_task_count(flights), *_DEALT_BY), longest - shortest)
+    counted = movements.repartition(_task_count(flights), *_DEALT_BY).groupBy(*movements.columns).count()
+    events = _tiled(counted, longest - shortest)
     # A sort is fastest if its first column tells most rows apart.
     latest_first = Window.partitionBy("start", "span", *_DEALT_BY).orderBy(F.desc("moment"), "arriving")
     offered = F.sum("departing").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -92,18 +94,13 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 12
 
 def _departures_by_block(timed: DataFrame) -> DataFrame:
     """Enter each departure in the long block that holds its planned minute, at its actual ``moment``."""
-    return (
-        timed.groupBy("airline", "origin_airport", "planned", "departure_delay")
-        .count()
-        .selectExpr(
-            "airline",
-            "origin_airport AS airport",
-            f"{_DEPARTURE} AS kind",
-            "count",
-            f"{_long_block('planned')} AS long_block",
-            "planned AS first_minute",
-            "planned + departure_delay AS moment",
-        )
+    return timed.selectExpr(
+        "airline",
+        "origin_airport AS airport",
+        f"{_DEPARTURE} AS kind",
+        f"{_long_block('planned')} AS long_block",
+        "planned AS first_minute",
+        "planned + departure_delay AS moment",
     )
 
 
@@ -112,19 +109,17 @@ def _arrivals_by_block(timed: DataFrame, shortest: int, longest: int) -> DataFra
     last_minute = f"first_minute + {longest - shortest}"
     return (
         timed.where(f"abs(scheduled_time) < {_LONGEST_FLIGHT}")
-        .groupBy(
+        .selectExpr(
             "airline",
             "destination_airport",
-            F.expr(f"planned + ceil(scheduled_time) + {shortest} AS first_minute"),
-            F.expr("int(scheduled_time = floor(scheduled_time)) AS on_whole_minute"),
-            F.expr(f"planned + scheduled_time + arrival_delay + {shortest} AS moment"),
+            f"planned + ceil(scheduled_time) + {shortest} AS first_minute",
+            "int(scheduled_time = floor(scheduled_time)) AS on_whole_minute",
+            f"planned + scheduled_time + arrival_delay + {shortest} AS moment",
         )
-        .count()
         .selectExpr(
             "airline",
             "destination_airport AS airport",
             "on_whole_minute AS kind",
-            "count",
             f"explode(sequence({_long_block('first_minute')}, {_long_block(last_minute)})) AS long_block",
             "first_minute",
             "moment",
@@ -144,8 +139,8 @@ def _task_count(flights: DataFrame) -> int:
     input whose size the planner does not know, and therefore takes to be huge.
     """
     partitions = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = math.ceil(planned_bytes(flights) * _BLOCKS_PER_FLIGHT / _TASK_BYTES)
-    return max(2 * partitions, min(needed, _BLOCKS_PER_FLIGHT * partitions))
+    needed = math.ceil(planned_bytes(flights) * _GROWTH_IN_TASK / _TASK_BYTES)
+    return max(2 * partitions, min(needed, _GROWTH_IN_TASK * partitions))
 
 
 def _tiled(movements: DataFrame, minutes: int) -> DataFrame:

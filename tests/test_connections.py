@@ -60,5 +60,12 @@ def test_odd_flights_have_the_connections_of_all_their_pairs(spark, shortest, lo
     assert counted and Counter(counted) == Counter(listed_pairs(odd_flights(), shortest, longest))
 
 
+def test_every_copy_of_a_much_repeated_flight_makes_its_own_connections(spark):
+    inbound = flight(1, scheduled_departure=800, scheduled_time=60.0)
+    onward = flight(2, origin_airport="JFK", destination_airport="LAX", scheduled_departure=1000)
+    found = missed_connections(frame(spark, [inbound] * 3000 + [onward] * 2000 + [onward | {"cancelled": 1}]))
+    assert rows_of(found, "airport", "connections", "missed") == [("JFK", 3000 * 2001, 3000)]
+
+
 def test_no_flights_have_no_connections(spark):
     assert missed_connections(frame(spark, [])).isEmpty()

@@ -87,6 +87,13 @@ def test_connections_are_tiled_in_the_task_that_sums_them(flights):
     assert ["partial_sum" in stage for stage in stages if "inline(" in stage] == [True]
 
 
+def test_connecting_flights_are_shuffled_once_and_merged_before_they_are_tiled(flights):
+    plan = plan_of(missed_connections(flights))
+    # The second shuffle carries only each task's totals per airline and airport.
+    assert shuffles(plan) == 2
+    assert plan.index("inline(") < plan.index("partial_count") < plan.index("REPARTITION_BY_NUM")
+
+
 def test_more_flights_get_more_tasks_for_their_connections(spark, flights):
     def tasks(rows: int) -> int:
         many = spark.range(rows).selectExpr(*(f"CAST(id AS {kind}) AS {name}" for name, kind in flights.dtypes))
