@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import AbstractContextManager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators.joins import join_lookup
@@ -12,7 +14,8 @@ from offblock.operators.sampling import bernoulli_sample
 from offblock.plans.gold import GOLD_TABLE
 from offblock.regression import diagnostics
 from offblock.regression.delay_model import LABEL, Regression, modelling_rows
-from offblock.session import concurrently
+from offblock.session import concurrently, overridden
+from offblock.settings import ROWS_PER_TASK
 from offblock.sources import files
 from offblock.sources.lake import Lake
 from offblock.sources.results import result_frame
@@ -25,6 +28,9 @@ SUMMARY = "regression_summary"
 # Gold has no ids, so its rows are identified and ordered by where they are stored.
 STORED_ORDER = ("gold_file", "gold_row")
 
+# A task holds its slice of residuals twice, in a sort and in a window, at about 200 bytes a row in all.
+_SLICE_SHARE = 1 / 8
+
 _FIGURES = (
     *("r2", "adj_r2", "rmse", "f_value", "f_p_value", "log_likelihood", "aic", "bic", "range_min", "range_max"),
     "condition_number",
@@ -45,20 +51,24 @@ def store_study(lake: Lake, gold_table: str = GOLD_TABLE) -> DataFrame:
     A singular design is logged as such, and leaves null coefficients and three empty tables.
     """
     regression = fit_on_gold(lake, gold_table)
+    numbered = _with_files_numbered(regression)
+    with _small_slices(lake.spark):
+        quantiles = diagnostics.residual_qq(numbered, STORED_ORDER)
     results = {
         COEFFICIENTS: regression.coefficients(),
         RESIDUALS: regression.scored().select(*STORED_ORDER, LABEL, "predicted", "residual"),
-        # Equal residuals give the same points in any order, and the row number is enough to spread them over tasks.
-        QUANTILES: diagnostics.residual_qq(regression, ["gold_row"]),
+        QUANTILES: quantiles,
     }
     concurrently(lake.spark, lambda name: lake.gold(name).overwrite(results[name]), results)
 
     rows = []
     if regression.fit:
+        with _small_slices(lake.spark):
+            shape = diagnostics.residual_diagnostics(numbered, STORED_ORDER)
         parts = (
             regression.summary(),
             regression.collinearity(),
-            diagnostics.residual_diagnostics(_with_files_numbered(regression), STORED_ORDER),
+            shape,
             lake.gold(QUANTILES).read().selectExpr("corr(sample_quantile, normal_quantile) AS qq_correlation"),
         )
         rows.append({name: value for part in parts for name, value in part.first().asDict().items()})
@@ -67,6 +77,11 @@ def store_study(lake: Lake, gold_table: str = GOLD_TABLE) -> DataFrame:
     return lake.gold(SUMMARY).read()
 
 
+def _small_slices(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut the orders planned in a ``with`` block into slices that hold only a share of a task's usual rows."""
+    return overridden(spark, {ROWS_PER_TASK.key: math.ceil(ROWS_PER_TASK.of(spark) * _SLICE_SHARE)})
+
+
 def _with_files_numbered(regression: Regression) -> Regression:
     """Replace each row's ``gold_file`` with a number that sorts alike. A path is many times as wide as a residual."""
     # A listing may say file:/// where a row's metadata says file:/.

@@ -20,6 +20,8 @@ from offblock.plans.sql import GOLD_FLIGHTS
 from offblock.regression import diagnostics, gold_study, groups, queries, robust
 from offblock.regression.delay_model import FEATURES, LABEL, Regression, modelling_rows
 from offblock.schemas import CAUSES
+from offblock.session import overridden
+from offblock.settings import ROWS_PER_TASK
 from offblock.sources.inputs import read_input
 from tests.support import assert_same, executed_plans, flight, frame, rows_of, run_duckdb
 
@@ -105,6 +107,32 @@ def test_the_study_neither_shuffles_nor_sorts_file_paths(spark, lake):
     assert paths and held and not paths & held
 
 
+@pytest.mark.parametrize(("copies", "slices"), [(0, 4), (80, 12)])
+def test_the_study_sorts_residuals_in_more_small_slices_as_gold_grows(spark, lake, copies, slices):
+    flights = made_up(40, noisy)
+    lake.gold(GOLD_TABLE).overwrite(frame(spark, flights + flights[:1] * copies).coalesce(1))
+    with overridden(spark, {ROWS_PER_TASK.key: 80}), executed_plans(spark) as plans:
+        gold_study.store_study(lake)
+        assert ROWS_PER_TASK.of(spark) == 80
+    dealt = [re.search(r"shufflepartitionidpassthrough\(.*, (\d+)\),", plan, re.IGNORECASE) for plan in plans]
+    assert [int(found[1]) for found in dealt if found] == [slices, slices]
+    per_task = lake.gold(gold_study.QUANTILES).read().groupBy("_metadata.file_path").count()
+    assert rows_of(per_task, "count") == [(10,)] * slices
+
+
+def test_copies_at_the_same_place_in_many_files_get_positions_of_their_own(spark, lake):
+    flights = made_up(12, noisy)
+    lake.gold(GOLD_TABLE).overwrite(frame(spark, flights + flights[:1] * 18), maxRecordsPerFile=1)
+    with overridden(spark, {ROWS_PER_TASK.key: 8}):
+        gold_study.store_study(lake)
+    assert rows_of(lake.gold(gold_study.QUANTILES).read(), "position") == [(position,) for position in range(1, 31)]
+
+
+def test_empty_gold_has_no_summary(spark, lake):
+    lake.gold(GOLD_TABLE).overwrite(frame(spark, []))
+    assert gold_study.store_study(lake).isEmpty() and lake.gold(gold_study.QUANTILES).read().isEmpty()
+
+
 @pytest.mark.parametrize("session", ["spark", "tight_spark"])
 def test_the_study_keeps_the_stored_order_of_many_files_with_repeated_and_unusable_rows(request, lake, session):
     spark = request.getfixturevalue(session)
